@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 
 from swipesieve.feature_tables import FEATURE_TABLE, build_feature_table, feature_names
 from swipesieve.functions.numeric import is_binary
+from swipesieve.functions.sql import quote
 from swipesieve.medallion import LOAD, Medallion, landing_folder, load_csv
 from swipesieve.models.experiment import Lineage
 from swipesieve.models.lifecycle import ModelLifecycle
+from swipesieve.models.scoring import register_function
 from swipesieve.operators.lookup import FeatureLookup, training_set
-from swipesieve.schema import KEY, VERDICT
+from swipesieve.schema import KEY, SQL_FUNCTION, VERDICT
 from swipesieve.sources.json_folders import RECORDS_PER_FILE, LandingFolder
 from swipesieve.sources.json_lines import LANDING_FORMAT
 from swipesieve.sources.text_files import stream_lines
 from swipesieve.storage.folders import Folder
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.scratch import materialize
+from swipesieve.storage.tables import AppendTable, stored_specs
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming import ingest
 from swipesieve.streaming.runner import Pace, finish_all
@@ -56,9 +59,8 @@ class Deployment:
         """Create the feature table and start it with the silver features of the batch load."""
         build_feature_table(self.workspace, Medallion.declare(self.workspace).features.read(LOAD), fed_by_landing=True)
 
-    def train(self) -> None:
-        """Train on the batch load alone, log the metrics, and put the model in Production."""
-        run_id = self.workspace.folder.path.rpartition("/")[2]
+    def train(self, run_id: str = "first_training") -> None:
+        """Train on the batch load alone, log the metrics, and put the model in Production, once per ``run_id``."""
         if self.model.has_released(run_id):
             return
         features = self._features()
@@ -89,6 +91,15 @@ class Deployment:
         model = self.model.registry.load(self.model.name)
         return start_gold_scoring(keys, self._features(), lambda: model, pace, ["amount"], rescan).finish()
 
+    def expose_to_sql(self) -> None:
+        """Let this session's SQL use the deployment's tables by their bare names, and call ``detect_anomaly``."""
+        workspace = self.workspace
+        for spec in stored_specs(workspace):
+            (KeyedTable if spec.keys else AppendTable).open(workspace, spec.name)
+        workspace.spark.catalog.setCurrentDatabase(quote(workspace.database))
+        production = self.model.registry.load(self.model.name).ensemble
+        register_function(workspace.spark, SQL_FUNCTION, production, feature_names(self._features()))
+
     def tear_down(self) -> None:
         """Drop the tables, the database, the model, the feeds and the checkpoints. Safe to repeat.
 

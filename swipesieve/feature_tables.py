@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from swipesieve.functions.sql import quote
 from swipesieve.operators.audits import undo_actions
 from swipesieve.operators.latest import latest_per_key
+from swipesieve.operators.parallelism import together
 from swipesieve.schema import KEY, LANDING_ORDER, LANDING_PLACE, UPDATE_ORDER
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.tables import TableSpec, quarantine_table
@@ -50,8 +51,12 @@ def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
     """Merge the change feed's new batches in order; in each, a key's last row wins. Keyless rows are quarantined."""
     batch, *order = UPDATE_ORDER
     rejected = updates.where(~_has_key(table))
-    quarantine_table(table.workspace, f"{table.spec.name}_updates", rejected.schema).append_batches(rejected, batch)
-    table.merge_batches(updates.where(_has_key(table)), batch, order)
+    quarantine = quarantine_table(table.workspace, f"{table.spec.name}_updates", rejected.schema)
+    together(
+        table.spark,
+        lambda: quarantine.append_batches(rejected, batch),
+        lambda: table.merge_batches(updates.where(_has_key(table)), batch, order),
+    )
 
 
 def roll_back(table: KeyedTable, batch: int) -> DataFrame:
@@ -66,7 +71,8 @@ def compact_through(table: KeyedTable, batch: int) -> DataFrame:
     """Fold all batches up to ``batch`` into the snapshot, and return the log that is left, by ``batch_no``."""
     version = table.version_after_batch(batch)
     table.compact(version)
-    later = (F.when(F.col("version") == made, number) for number, made in table.batch_versions().items() if made > version)
+    kept = {number: made for number, made in table.batch_versions().items() if made > version}
+    later = (F.when(F.col("version") == made, number) for number, made in kept.items())
     return table.read_log().select(KEY, F.coalesce(*later, F.lit(batch)).alias("batch_no"), *feature_names(table))
 
 

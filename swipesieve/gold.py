@@ -8,8 +8,8 @@ from pyspark.sql.types import StructField, StructType
 
 from swipesieve.functions.temporal import is_before
 from swipesieve.models.registry import ModelVersion
-from swipesieve.models.scoring import score_keys, with_scores
-from swipesieve.operators.reshape import stack
+from swipesieve.models.scoring import margin, score_keys, with_margin, with_scores
+from swipesieve.operators.reshape import require_columns
 from swipesieve.schema import KEY
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.tables import TableSpec
@@ -57,11 +57,10 @@ def score_by_time_of_service(rows: DataFrame, versions: Sequence[ModelVersion],
     Rows without a time, or from before the first promotion, get no version and no score.
     """
     promoted = sorted((model for model in versions if model.promoted_at), key=lambda m: (m.promoted_at, m.version))
-    in_service = {model.promoted_at: model for model in promoted}
-    unscored = {name: F.lit(None).cast("double") for name in ("margin", "score", "prediction")}
-    parts, earlier = [], rows
-    for start, model in reversed(in_service.items()):
-        served = with_scores(earlier.where(~is_before(time, start)), model.ensemble)
-        parts.append(served.withColumn("model_version", F.lit(model.version)))
-        earlier = rows.where(is_before(time, start) | F.isnull(time))
-    return stack([earlier.withColumns({**unscored, "model_version": F.lit(None).cast("bigint")}), *parts])
+    require_columns(rows.columns, {name for model in promoted for name in model.ensemble.inputs}, "the rows to score")
+    version, log_odds = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    for model in promoted:
+        has_begun = ~is_before(time, model.promoted_at)
+        version = F.when(has_begun, model.version).otherwise(version)
+        log_odds = F.when(has_begun, margin(model.ensemble)).otherwise(log_odds)
+    return with_margin(rows.withColumn("model_version", version), log_odds)

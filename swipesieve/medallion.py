@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from swipesieve.errors import TableExistsError
 from swipesieve.operators.hot_keys import join_many_to_one
-from swipesieve.operators.parallelism import cached, in_parallel
+from swipesieve.operators.parallelism import in_parallel, together
 from swipesieve.operators.reshape import conform, rename, small_frame
 from swipesieve.operators.timeline import number_rows
 from swipesieve.schema import COLUMN_OF_FIELD, CSV_SCHEMA, FIELD_OF_COLUMN, KEY, LABEL, VERDICT
@@ -106,12 +106,15 @@ def load_csv(
     """
     tables = Medallion.declare(workspace, must_be_new=not resume)
     exports = landing_folder(landing)
-    with cached(_numbered_payments(source, workspace, first_id=0, token=LOAD)) as payments:
-        count, highest_id = payments.agg(F.count("*"), F.max(KEY)).first()
-        log.info("loaded %d payments; the highest transaction_id is %s", count, highest_id)
-        is_batch = F.col(KEY) < (count // 2 if split_id is None else split_id)
-        tables.load(payments.where(is_batch))
-        exports.replace(payments.where(~is_batch), records_per_file)
+    payments = materialize(_numbered_payments(source, workspace, first_id=0, token=LOAD))
+    count, highest_id = payments.agg(F.count("*"), F.max(KEY)).first()
+    log.info("loaded %d payments; the highest transaction_id is %s", count, highest_id)
+    is_batch = F.col(KEY) < (count // 2 if split_id is None else split_id)
+    together(
+        workspace.spark,
+        lambda: tables.load(payments.where(is_batch)),
+        lambda: exports.replace(payments.where(~is_batch), records_per_file),
+    )
     return CsvLoad(tables, exports, highest_id)
 
 
@@ -122,7 +125,7 @@ def append_csv(source: DataFrame, bronze: AppendTable, token: str | None = None)
     """
     stored = bronze.read()
     highest_id = stored.agg(F.max(KEY)).first()[0]
-    new_lines = join_many_to_one(source, stored.select("file_id").dropna().distinct(), ["file_id"], "left_anti")
+    new_lines = join_many_to_one(source, stored.select("file_id").dropna().distinct(), "file_id", "left_anti")
     payments = _numbered_payments(new_lines, bronze.workspace, 0 if highest_id is None else highest_id + 1, token)
     bronze.append(conform(payments, bronze.spec.schema, fill_absent=True), token)
 

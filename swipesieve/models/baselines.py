@@ -107,7 +107,8 @@ def cluster(
     flat = ", ".join(double(value) for no in range(count) for value in means.get(no, [0.0] * len(columns)))
     gaps = [f"({quote(name)} - _means[cluster_no * {len(columns)} + {place}])" for place, name in enumerate(columns)]
     distance = F.sqrt(F.expr(" + ".join(f"power({gap}, 2)" for gap in gaps)))
-    return assigned.withColumn("_means", F.expr(f"array({flat})")).withColumn("distance", distance).drop("_means"), means
+    measured = assigned.withColumn("_means", F.expr(f"array({flat})")).withColumn("distance", distance)
+    return measured.drop("_means"), means
 
 
 def _cluster_means(assigned: DataFrame, columns: Sequence[str]) -> dict[int, list[float]]:
@@ -126,5 +127,6 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:
     for position, mean, deviation, varies in moments.collect():
         name = quote(features[position])
         if varies:
-            expressions[position] = f"IF(abs({name}) < double('inf'), ({name} - {double(mean)}) / {double(deviation)}, 0D)"
+            standard = f"({name} - {double(mean)}) / {double(deviation)}"
+            expressions[position] = f"IF(abs({name}) < double('inf'), {standard}, 0D)"
     return expressions

@@ -9,9 +9,9 @@ from swipesieve.functions.numeric import exceeds
 from swipesieve.functions.sql import text
 from swipesieve.models import vectorized
 from swipesieve.models.ensemble import TreeEnsemble
-from swipesieve.models.scoring import margin, with_scores
+from swipesieve.models.scoring import margins, with_scores
 from swipesieve.operators.classification import class_report, confusion_counts
-from swipesieve.operators.reshape import name_at, numbers, require_columns, small_frame, stack
+from swipesieve.operators.reshape import name_at, numbers, require_columns, stack
 
 
 def top_reasons(rows: DataFrame, model: TreeEnsemble, key: str, count: int) -> DataFrame:
@@ -41,13 +41,15 @@ def ablation(rows: DataFrame, model: TreeEnsemble, label: str) -> DataFrame:
 
 def report_versions(rows: DataFrame, models: Mapping[int, TreeEnsemble], label: str) -> DataFrame:
     """The class report of every model version, from one scan of rows labelled 0 or 1."""
-    verdicts = (
-        F.struct(F.lit(version).cast("bigint").alias("model_version"), exceeds(margin(model), 0).alias("prediction"))
-        for version, model in models.items()
+    require_columns(rows.columns, {name for model in models.values() for name in model.inputs}, "the rows to score")
+    scored = rows.select(label, F.posexplode(margins(list(models.values()))).alias("place", "margin"))
+    predicted = scored.withColumn("prediction", exceeds(F.col("margin"), 0))
+    confusion = (
+        stack([predicted, numbers(rows.sparkSession, len(models), "place")])
+        .groupBy("place")
+        .agg(*confusion_counts(label))
+        .withColumn("model_version", F.lit(list(models))[F.col("place")].cast("bigint"))
     )
-    predicted = rows.select(label, F.inline(F.array(*verdicts)))
-    versions = small_frame(rows.sparkSession, [(version,) for version in models], "model_version bigint")
-    confusion = stack([predicted, versions]).groupBy("model_version").agg(*confusion_counts(label))
     return class_report(confusion, ["model_version"])
 
 

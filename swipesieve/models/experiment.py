@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipesieve.errors import ModelNotFoundError
 from swipesieve.models.ensemble import TreeEnsemble
 from swipesieve.operators.reshape import small_frame
 from swipesieve.storage.folders import Folder
@@ -17,7 +18,9 @@ from swipesieve.storage.workspace import Workspace
 
 METRIC_DECIMALS = 2
 
-_METRIC_COLUMNS = "run_id string, metric string, metric_value double, rounded_value double, n_rows bigint, settings string"
+_METRIC_COLUMNS = (
+    "run_id string, metric string, metric_value double, rounded_value double, n_rows bigint, settings string"
+)
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,10 @@ class Experiment:
         return (self._artifacts / _name_of_run(run_id)).path
 
     def load_model(self, run_id: str) -> tuple[TreeEnsemble, Lineage]:
+        """The model that a run saved, and its lineage."""
         saved = self._artifacts / _name_of_run(run_id)
+        if not saved.exists():
+            raise ModelNotFoundError(f"run {run_id!r} saved no model in {self._artifacts.path}")
         lineage = Lineage(**json.loads(saved.read_text("lineage.json")))
         return TreeEnsemble.from_json(saved.read_text("model.json")), lineage
 

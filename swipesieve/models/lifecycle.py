@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipesieve.models.ensemble import TreeEnsemble
 from swipesieve.models.experiment import Experiment, Lineage, new_run_id
 from swipesieve.models.registry import NO_STAGE, PRODUCTION, STAGING, ModelRegistry
-from swipesieve.models.scoring import with_scores
+from swipesieve.models.scoring import score_keys, with_scores
 from swipesieve.models.training import Boosting, fit_ensemble
 from swipesieve.operators.classification import weighted_metrics
 from swipesieve.operators.parallelism import in_parallel
@@ -70,7 +70,8 @@ class ModelLifecycle:
         challenger = self._fit(training, lineage)
         both = with_scores(with_scores(held_out, champion.ensemble, "old_"), challenger, "new_")
         scored = materialize(both.select(lineage.key, lineage.label, "old_score", "new_score"))
-        ranking = {row.scorer: row for row in compare_scores(scored, lineage.label, ["old_score", "new_score"]).collect()}
+        compared = compare_scores(scored, lineage.label, ["old_score", "new_score"])
+        ranking = {row.scorer: row for row in compared.collect()}
         old, new = ranking["old_score"], ranking["new_score"]
         areas = {"roc_auc_old": old.roc_auc, "roc_auc_new": new.roc_auc}
         settings = {**asdict(self.method), "champion_version": champion.version}
@@ -79,6 +80,12 @@ class ModelLifecycle:
         version, _ = self._release(run_id, challenger, lineage, stage)
         return Challenge(version, stage, scored)
 
+    def score(self, keys: DataFrame, stage: str = PRODUCTION) -> DataFrame:
+        """Score bare keys with a version trained here, which remembers the table and the features to look up."""
+        model = self.registry.load(self.name, stage)
+        _, lineage = self.experiment.load_model(model.run_id)
+        return score_keys(keys, keys.sparkSession.table(lineage.feature_table), model.ensemble, lineage.key)
+
     def has_released(self, run_id: str) -> bool:
         """Whether a run got as far as giving its version a stage, so that a rerun can skip it."""
         staged = self.registry.versions(self.name).where(F.col("stage") != NO_STAGE)

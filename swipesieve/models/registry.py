@@ -131,8 +131,8 @@ class ModelRegistry:
     def register(self, name: str, run_id: str, ensemble: TreeEnsemble, source: str) -> int:
         """Add a run's model as the next version, without a stage. A run is registered only once."""
         self.create_model(name)
-        version = F.col("model_version")
-        highest, known = self.versions(name).agg(F.max(version), F.max(F.when(F.col("run_id") == run_id, version))).first()
+        of_this_run = F.when(F.col("run_id") == run_id, F.col("model_version"))
+        highest, known = self.versions(name).agg(F.max("model_version"), F.max(of_this_run)).first()
         if known is not None:
             return known
         number = (highest or 0) + 1

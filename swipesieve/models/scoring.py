@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from swipesieve.functions.numeric import exceeds, logistic
 from swipesieve.functions.sql import double, quote
+from swipesieve.models import vectorized
 from swipesieve.models.ensemble import Tree, TreeEnsemble
-from swipesieve.models.vectorized import model_udf
 from swipesieve.operators.hot_keys import join_many_to_one
 from swipesieve.operators.reshape import require_columns
 
@@ -19,16 +19,28 @@ MAX_COMPILED_NODES = 4000
 def margin(model: TreeEnsemble) -> Column:
     """The model's log-odds for each row: a plain SQL expression, so scoring needs no shuffle and no Python."""
     if model.node_count > MAX_COMPILED_NODES:
-        return model_udf(model, model.inputs)(*model.inputs)
+        return vectorized.model_udf(model, model.inputs)(*model.inputs)
     return F.expr(_margin_sql(model))
 
 
+def margins(models: Sequence[TreeEnsemble]) -> Column:
+    """An array of several models' log-odds for each row."""
+    if sum(model.node_count for model in models) > MAX_COMPILED_NODES:
+        return vectorized.margins(models)
+    return F.array(*map(margin, models))
+
+
 def with_scores(rows: DataFrame, model: TreeEnsemble, prefix: str = "") -> DataFrame:
     """Add ``margin``, ``score`` and ``prediction`` to a batch or a stream that has the model's inputs."""
     require_columns(rows.columns, model.inputs, "the rows to score")
-    log_odds = F.col(f"{prefix}margin")
-    return rows.withColumn(f"{prefix}margin", margin(model)).withColumns(
-        {f"{prefix}score": logistic(log_odds), f"{prefix}prediction": exceeds(log_odds, 0)}
+    return with_margin(rows, margin(model), prefix)
+
+
+def with_margin(rows: DataFrame, log_odds: Column, prefix: str = "") -> DataFrame:
+    """Add a ``margin``, and the ``score`` and ``prediction`` that follow from it."""
+    name = f"{prefix}margin"
+    return rows.withColumn(name, log_odds).withColumns(
+        {f"{prefix}score": logistic(F.col(name)), f"{prefix}prediction": exceeds(F.col(name), 0)}
     )
 
 
@@ -40,21 +52,21 @@ def score_keys(keys: DataFrame, features: DataFrame, model: TreeEnsemble, key: s
     """
     require_columns(features.columns, [key, *model.inputs], "the feature table")
     marked = features.withColumn("features_found", F.lit(True))
-    found = keys.join(marked, key, "left") if unique else join_many_to_one(keys, marked, [key])
+    found = keys.join(marked, key, "left") if unique else join_many_to_one(keys, marked, key)
     return with_scores(found.withColumn("features_found", F.isnotnull("features_found")), model)
 
 
 def register_function(
-    spark: SparkSession, name: str, model: TreeEnsemble, arguments: Sequence[str], vectorized: bool = False
+    spark: SparkSession, name: str, model: TreeEnsemble, arguments: Sequence[str], arrow: bool = False
 ) -> None:
     """Offer the model's prediction to every SQL query of the session as ``name(arguments...)``.
 
-    By default this is a SQL function, which Spark inlines into the calling query. With ``vectorized``,
+    By default this is a SQL function, which Spark inlines into the calling query. With ``arrow``,
     and for very large models, it is an Arrow UDF.
     """
     require_columns(arguments, model.inputs, f"the arguments of {name}")
-    if vectorized or model.node_count > MAX_COMPILED_NODES:
-        spark.udf.register(name, model_udf(model, list(arguments), as_prediction=True))
+    if arrow or model.node_count > MAX_COMPILED_NODES:
+        spark.udf.register(name, vectorized.model_udf(model, list(arguments), as_prediction=True))
         return
     parameters = ", ".join(f"{quote(argument)} DOUBLE" for argument in arguments)
     spark.sql(

@@ -129,7 +129,9 @@ def _preparation(fills: Mapping[str, float], categorical: Sequence[str]) -> list
     if categorical:
         # Unseen texts get the last index, and the last indicator is the one that is dropped.
         stages += [
-            StringIndexer(inputCols=list(texts), outputCols=indices, stringOrderType="alphabetAsc", handleInvalid="keep"),
+            StringIndexer(
+                inputCols=list(texts), outputCols=indices, stringOrderType="alphabetAsc", handleInvalid="keep"
+            ),
             OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True),
         ]
     return [*stages, VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")]

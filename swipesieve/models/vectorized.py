@@ -4,7 +4,7 @@ That is the case for very large models and for diagnostics that apply a model do
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,24 @@ def model_udf(model: TreeEnsemble, arguments: list[str], as_prediction: bool = F
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            inputs = _filled(model, dict(zip(arguments, columns, strict=True)))
-            margin = sum((_leaf_values(tree, inputs) for tree in model.trees), _base(model, len(columns[0])))
+            margin = _margin(model, dict(zip(arguments, columns, strict=True)), len(columns[0]))
             yield pa.array((margin > 0).astype(float) if as_prediction else margin)
 
     return apply
 
 
+def margins(models: Sequence[TreeEnsemble]) -> Column:
+    """An array of each model's margin. The inputs cross into Python once for all models."""
+    names = sorted({name for model in models for name in model.inputs})
+
+    @F.arrow_udf("array<double>")
+    def apply(*columns: pa.Array) -> pa.Array:
+        named = dict(zip(names, columns, strict=True))
+        return _as_lists(np.column_stack([_margin(model, named, len(columns[0])) for model in models]))
+
+    return apply(*names)
+
+
 def contributions(model: TreeEnsemble) -> Column:
     """An array of what each of the model's inputs added to the margin along the row's paths."""
     inputs = model.inputs
@@ -53,7 +64,7 @@ def contributions(model: TreeEnsemble) -> Column:
         total = np.zeros((len(columns[0]), len(inputs)))
         for tree in model.trees:
             total += credit_table(tree)[_reached(tree, values)]
-        return pa.FixedSizeListArray.from_arrays(total.ravel(), len(inputs)).cast(pa.list_(pa.float64()))
+        return _as_lists(total)
 
     return credit(*inputs)
 
@@ -109,6 +120,15 @@ def without_each_input(
         yield sum((_leaf_values(tree, blinded) - leaf for tree, leaf in affected), whole)
 
 
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
+
+
+def _margin(model: TreeEnsemble, columns: Mapping[str, pa.Array], size: int) -> np.ndarray:
+    inputs = _filled(model, columns)
+    return sum((_leaf_values(tree, inputs) for tree in model.trees), _base(model, size))
+
+
 def _base(model: TreeEnsemble, size: int) -> np.ndarray:
     return np.full(size, float(model.base_margin))
 

@@ -67,7 +67,9 @@ def file_audit(parsed: DataFrame, key: str) -> DataFrame:
     )
 
 
-def key_conflicts(changes: DataFrame, keys: Sequence[str], columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def key_conflicts(
+    changes: DataFrame, keys: Sequence[str], columns: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
     """The keys whose rows disagree in ``columns``, with the ``differing`` names and the ``winner``'s order."""
     variants = changes.groupBy(*keys, *columns).agg(
         F.count("*").alias("n_rows"), F.max(F.struct(*order_by)).alias("winner")

@@ -39,14 +39,9 @@ def weighted_metrics(predicted: DataFrame, label: str, period: Column) -> DataFr
     """Support-weighted precision, recall and F1 per period, as rows named ``<measure>_<period>``."""
     measures = ("precision", "recall", "f1")
     confusion = predicted.groupBy(period.alias("period")).agg(*confusion_counts(label))
-    averages = (
-        class_report(confusion, ["period"])
-        .groupBy("period")
-        .agg(
-            F.sum("support").alias("n_rows"),
-            *(ratio(F.sum(F.col("support") * F.col(f"{name}_score")), F.sum("support")).alias(name) for name in measures),
-        )
-    )
+    support = F.col("support")
+    means = (ratio(F.sum(support * F.col(f"{name}_score")), F.sum(support)).alias(name) for name in measures)
+    averages = class_report(confusion, ["period"]).groupBy("period").agg(F.sum(support).alias("n_rows"), *means)
     return averages.unpivot(["period", "n_rows"], list(measures), "measure", "metric_value").select(
         F.concat_ws("_", "measure", "period").alias("metric"), "metric_value", "n_rows"
     )

@@ -4,41 +4,33 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 aggregate or a bucketed table don't, so they route their hot keys here instead.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesieve.functions.sql import quote_all
-
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 4096
 
 _SIGHTINGS = 20
 
 
-def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key (``left``, ``inner``, semi or anti).
 
     Rows of the most frequent keys, null included, stay where they are and meet their partners by
-    broadcast. That side is bounded: one row for each of at most ``MAX_HOT_KEYS`` keys. All other rows
-    take an ordinary join. A sample only picks each key's route; the result is the same either way.
+    broadcast. That side is bounded: one row for each of at most ``MAX_HOT_KEYS`` keys, picked by a
+    filter that reaches the scan. All other rows take an ordinary join. A sample only picks each key's
+    route; the result is the same either way.
     """
-    keys = list(keys)
-    hashes = _hot_key_hashes(many, keys)
-    if not hashes:
-        return many.join(one, keys, how)
-    hot = hash_is_among(keys, hashes)
-    local = many.where(hot).join(F.broadcast(one.where(hot)), keys, how)
-    return many.where(~hot).join(one, keys, how).unionByName(local)
-
-
-def hash_is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    """Whether the ``xxhash64`` of the key columns is listed. Never null, and it pushes down to scans."""
-    return F.expr(f"xxhash64({quote_all(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    sample = rows.select(*keys).sample(min(1.0, _SIGHTINGS / HOT_KEY_ROWS), seed=0)
-    frequent = sample.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= _SIGHTINGS)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hot_keys = _frequent_values(many, key)
+    if not hot_keys:
+        return many.join(one, key, how)
+    is_listed = F.col(key).isin([value for value in hot_keys if value is not None])
+    is_hot = is_listed | F.isnull(key)
+    local = many.where(is_hot).join(F.broadcast(one.where(is_listed)), key, how)
+    return many.where(~is_hot).join(one, key, how).unionByName(local)
+
+
+def _frequent_values(rows: DataFrame, key: str) -> list:
+    sample = rows.select(key).sample(min(1.0, _SIGHTINGS / HOT_KEY_ROWS), seed=0)
+    frequent = sample.groupBy(key).count().where(F.col("count") >= _SIGHTINGS)
+    return [value for value, _ in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

@@ -1,4 +1,4 @@
-"""One row per key. All forms aggregate before the shuffle, so a hot key sends one row per input task."""
+"""One row per key. All forms reduce before the shuffle, so a hot key sends one row per input task."""
 
 from collections.abc import Sequence
 
@@ -9,15 +9,21 @@ from swipesieve.functions.sql import quote, quote_all
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by ``order_by``, whole, nulls included. Null sorts lowest."""
-    return _one_per_key(rows, keys, f"max_by({_values(rows, keys)}, struct({quote_all(order_by)}))")
+    """Each key's greatest row by ``order_by``, whole, nulls included. Null sorts lowest.
+
+    Spark turns the rank filter into a limit per key that every task applies before the shuffle.
+    """
+    newest_first = ", ".join(f"{quote(name)} DESC" for name in order_by)
+    rank = f"row_number() OVER (PARTITION BY {quote_all(keys)} ORDER BY {newest_first}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def only_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Collapse exact repeats; the job fails, naming the key, if a key has differing rows."""
-    values = _values(rows, keys)
+    values = f"struct({quote_all(name for name in rows.columns if name not in keys)})"
     conflict = f"raise_error(concat('differing rows for the key ', to_json(struct({quote_all(keys)}))))"
-    return _one_per_key(rows, keys, f"IF(min({values}) = max({values}), min({values}), {conflict})")
+    only = F.expr(f"IF(min({values}) = max({values}), min({values}), {conflict})")
+    return rows.groupBy(*keys).agg(only.alias("_row")).select(*keys, "_row.*")
 
 
 def last_sent_per_key(
@@ -27,11 +33,3 @@ def last_sent_per_key(
     ordered = rows.withColumn("_order", F.struct(*order_by))
     last_sent = "max_by({0}, IF({0} IS NULL, NULL, _order)) AS {0}"
     return ordered.groupBy(*keys).agg(*(F.expr(last_sent.format(quote(name))) for name in columns))
-
-
-def _values(rows: DataFrame, keys: Sequence[str]) -> str:
-    return f"struct({quote_all(name for name in rows.columns if name not in keys)})"
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choice: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr(choice).alias("_row")).select(*keys, "_row.*")

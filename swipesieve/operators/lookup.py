@@ -48,7 +48,7 @@ class FeatureLookup:
             raise SchemaMismatchError(f"the rows already have a column {', '.join(clashes)}")
         if self.at:
             return as_of_join(rows, self.table, [self.key], F.col(self.at), self.version_order, names)
-        return join_many_to_one(rows, self.table.select(self.key, *names), [self.key]).select(*rows.columns, *names)
+        return join_many_to_one(rows, self.table.select(self.key, *names), self.key).select(*rows.columns, *names)
 
 
 def training_set(labels: DataFrame, lookups: Sequence[FeatureLookup], exclude: Sequence[str] = ()) -> DataFrame:

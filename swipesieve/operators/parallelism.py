@@ -33,6 +33,11 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequ
         return [future.result() for future in started]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """``in_parallel`` for a few unlike steps."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost partitions are recomputed from their lineage."""

@@ -14,6 +14,9 @@ TEST_SHARE = 0.25
 SEED = 123
 MISSING = "missing"
 
+MAX_BROADCAST_VOCABULARY_BYTES = 8 << 20
+
+_BYTES_PER_SLOT = 32
 _SPLIT_STEPS = 1 << 32
 
 
@@ -73,17 +76,20 @@ def learn_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def one_hot(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the indicator vector in sparse form: ``vector_size`` and the ascending ``hot_positions``.
 
-    A text outside the vocabulary sets no position. The vocabulary stays a table and is joined, so it
-    may be of any size.
+    A text outside the vocabulary sets no position. The vocabulary is measured first: a small one is
+    broadcast, and one of any other size is joined.
     """
+    size, weight = vocabulary.agg(F.count("*"), F.sum(F.octet_length("category") + _BYTES_PER_SLOT)).first()
+    is_small = (weight or 0) <= MAX_BROADCAST_VOCABULARY_BYTES
     encoded = rows
     for name in columns:
         slots = vocabulary.where(F.col("column_name") == name).select(
             F.col("category").alias("_category"), F.col("slot").alias(f"_slot_{name}")
         )
         keyed = encoded.withColumn("_category", F.coalesce(name, F.lit(MISSING)))
-        encoded = join_many_to_one(keyed, slots, ["_category"])
+        if is_small:
+            encoded = keyed.join(F.broadcast(slots), "_category", "left")
+        else:
+            encoded = join_many_to_one(keyed, slots, "_category")
     hot_positions = F.sort_array(F.array_compact(F.array(*(f"_slot_{name}" for name in columns))))
-    return encoded.select(
-        *rows.columns, F.lit(vocabulary.count()).alias("vector_size"), hot_positions.alias("hot_positions")
-    )
+    return encoded.select(*rows.columns, F.lit(size).alias("vector_size"), hot_positions.alias("hot_positions"))

@@ -56,13 +56,17 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict
     targets = materialize(
         bands.withColumn("n", F.sum("count").over(column))
         .withColumn("below", F.sum("count").over(column.orderBy("band")) - F.col("count"))
+        .selectExpr(
+            "*",
+            f"below * {parts} DIV n + 1 AS first_k",
+            f"least((below + count) * {parts} DIV n, {parts - 1}) AS last_k",
+        )
+        .where("first_k <= last_k")
         .selectExpr(
             "position",
             "band",
-            f"""filter(transform(sequence(1, {parts - 1}), k -> (k * n + {parts - 1}) DIV {parts} - below),
-                       rank -> rank BETWEEN 1 AND count) AS ranks""",
+            f"transform(sequence(first_k, last_k), k -> (k * n + {parts - 1}) DIV {parts} - below) AS ranks",
         )
-        .where(F.size("ranks") > 0)
     )
     # At most one band per column and quantile.
     wanted = F.broadcast(targets)

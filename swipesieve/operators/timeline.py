@@ -11,11 +11,10 @@ come from a sample, which affects the balance of the work and never the result.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipesieve.functions.sql import quote_all
-from swipesieve.operators.hot_keys import hash_is_among
 from swipesieve.session import shuffle_partitions
 
 MIN_SEGMENT_ROWS = 20_000
@@ -76,7 +75,7 @@ class Timeline:
         points = like.select(*keys, *order_by)
         self.cut_count, cuts_json, hashes = _choose_cuts(points, self._keys)
         cuts = F.sort_array(F.from_json(F.lit(cuts_json), f"array<{points.schema.simpleString()}>", _EXACT_JSON))
-        self._is_split = hash_is_among(keys, hashes) if hashes else F.lit(not keys)
+        self._is_split = F.xxhash64(*keys).isin(hashes) if hashes else F.lit(not keys)
         position = _count_at_most(cuts, self.cut_count, F.struct(*keys, *order_by))
         self._segment = F.when(self._is_split, position).otherwise(-1)
 
@@ -121,7 +120,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, first: int
     return numbered.select((F.col(name) + first).alias(name), *rows.columns)
 
 
-def _other_rows(partition_by: Sequence[str], order_by: Sequence[str], backwards: bool):
+def _other_rows(partition_by: Sequence[str], order_by: Sequence[str], backwards: bool) -> WindowSpec:
     """A frame that ends just short of the row. Looking ahead reverses the order, which keeps it linear."""
     order = [F.desc(name) if backwards else F.asc(name) for name in order_by]
     return Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -52,7 +52,7 @@ def feature_coverage(feed: DataFrame, loaded: DataFrame, updates: DataFrame) ->
     )
     wait = F.when(case == "early", seconds_between(labeled_at, arrived_at))
     return (
-        join_many_to_one(labels, arrivals, [KEY])
+        join_many_to_one(labels, arrivals, KEY)
         .groupBy(day_of("labeled_at").alias("label_date"))
         .agg(
             F.count("*").alias("n_labels"),

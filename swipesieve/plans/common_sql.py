@@ -39,7 +39,9 @@ good_lines AS MATERIALIZED (
     FROM checked_lines WHERE len(cells) = 31 AND bad_cell IS NULL
 )"""
 
-_JSON_NUMBER = "CASE WHEN json_type(doc, '{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '{field}')::DOUBLE END"
+_JSON_NUMBER = (
+    "CASE WHEN json_type(doc, '{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '{field}')::DOUBLE END"
+)
 
 LANDING_RECORDS = f"""
 documents_by_line AS MATERIALIZED (
@@ -59,7 +61,8 @@ records AS (
 
 FEATURE_CELLS = f"""
 cells AS (
-    SELECT transaction_id, occurred_at, class_label, unnest({FEATURE_NAMES}) AS feature, unnest([{FEATURE_LIST}]) AS value
+    SELECT transaction_id, occurred_at, class_label,
+           unnest({FEATURE_NAMES}) AS feature, unnest([{FEATURE_LIST}]) AS value
     FROM card_transactions
 )"""
 

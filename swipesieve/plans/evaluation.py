@@ -62,8 +62,8 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Production model's ROC AUC per week, from sketches, within 0.002."""
-    payments = _labelled(spark, data_dir).where(F.isnotnull("occurred_at"))
-    scored = with_scores(payments.withColumn("week_start", week_of("occurred_at")), fraud_model(spark, data_dir).ensemble)
+    payments = _labelled(spark, data_dir).withColumn("week_start", week_of("occurred_at"))
+    scored = with_scores(payments.where(F.isnotnull("occurred_at")), fraud_model(spark, data_dir).ensemble)
     return approximate_roc_auc(scored, ["week_start"], LABEL, "margin")
 
 

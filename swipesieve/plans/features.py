@@ -12,7 +12,7 @@ from swipesieve.schema import FEATURES, KEY, PROFILE_ATTRIBUTES, UPDATE_ORDER
 from swipesieve.sources.parquet import read_table, stream_table
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.workspace import Workspace
-from swipesieve.streaming import history
+from swipesieve.streaming.history import read_versions, start_history
 from swipesieve.streaming.runner import Pace
 from swipesieve.streaming.totals import start_card_totals
 
@@ -98,8 +98,8 @@ def feature_history_scd2_stream(
     """Stream the updates into a type 2 history ordered by change time, and return its versions."""
     workspace, pace = workspace or Workspace.scratch(spark, "feature_history"), pace or Pace.backlog(spark)
     changes = stream_table(spark, data_dir, "feature_updates", pace.options)
-    running = history.start_history(workspace, "feature_history", changes, KEY, "changed_at", "update_id", FEATURES, pace)
-    return history.versions(running.finish(), FEATURES)
+    running = start_history(workspace, "feature_history", changes, KEY, "changed_at", "update_id", FEATURES, pace)
+    return read_versions(running.finish(), FEATURES)
 
 
 def card_totals_stream(

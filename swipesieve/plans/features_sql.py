@@ -30,7 +30,8 @@ SELECT transaction_id, batch_no, {FEATURE_LIST} FROM ({_BATCH_WINNERS}) WHERE ba
 """
 
 FEATURE_TABLE_ROLLBACK = f"""
-SELECT transaction_id, if(past.transaction_id IS NULL, 'delete', 'restore') AS undo_action, {each_feature("past.{name}")}
+SELECT transaction_id, if(past.transaction_id IS NULL, 'delete', 'restore') AS undo_action,
+       {each_feature("past.{name}")}
 FROM ({feature_state()}) AS present LEFT JOIN ({feature_state("batch_no <= 4")}) AS past USING (transaction_id)
 WHERE past.transaction_id IS NULL OR {each_feature("past.{name} IS DISTINCT FROM present.{name}", " OR ")}
 """
@@ -40,7 +41,8 @@ SELECT this.transaction_id,
        count(*) FILTER (past.occurred_at >= this.occurred_at - INTERVAL 1 HOUR) AS n_1h,
        count(*) FILTER (past.occurred_at >= this.occurred_at - INTERVAL 24 HOUR) AS n_24h,
        round(coalesce(fsum(past.amount) FILTER (
-           past.occurred_at >= this.occurred_at - INTERVAL 24 HOUR AND isfinite(past.amount)), 0), 2) + 0.0 AS amount_24h,
+           past.occurred_at >= this.occurred_at - INTERVAL 24 HOUR AND isfinite(past.amount)
+       ), 0), 2) + 0.0 AS amount_24h,
        (epoch_us(this.occurred_at) - epoch_us(max(past.occurred_at))) / 1e6 AS seconds_since_previous
 FROM card_transactions AS this
 LEFT JOIN card_transactions AS past ON past.card_id = this.card_id AND past.occurred_at < this.occurred_at
@@ -64,7 +66,9 @@ WITH steps AS (
            lag([{FEATURE_LIST}]) OVER (PARTITION BY transaction_id ORDER BY batch_no NULLS FIRST) AS held
     FROM ({_BATCH_WINNERS})
 ),
-batches AS (SELECT batch_no, count(*) AS n_rows, count(*) - count(transaction_id) AS n_rejected FROM feature_updates GROUP BY 1),
+batches AS (
+    SELECT batch_no, count(*) AS n_rows, count(*) - count(transaction_id) AS n_rejected FROM feature_updates GROUP BY 1
+),
 counted AS (
     SELECT batch_no, n_rows, n_rejected, count(sent) FILTER (held IS NULL) AS n_inserted,
            count(held) FILTER (held IS DISTINCT FROM sent) AS n_updated,
@@ -86,8 +90,8 @@ openings AS (
     SELECT * FROM instants
     QUALIFY attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY card_id ORDER BY valid_from)
 )
-SELECT card_id, (row_number() OVER card)::INT AS version_no, valid_from AS start_at, lead(valid_from) OVER card AS end_at,
-       card_tier, home_region, credit_limit
+SELECT card_id, (row_number() OVER card)::INT AS version_no, valid_from AS start_at,
+       lead(valid_from) OVER card AS end_at, card_tier, home_region, credit_limit
 FROM openings WINDOW card AS (PARTITION BY card_id ORDER BY valid_from)
 """
 
@@ -97,7 +101,8 @@ WITH instants AS (
     QUALIFY row_number() OVER (PARTITION BY transaction_id, changed_at ORDER BY update_id DESC) = 1
 ),
 openings AS (
-    SELECT * FROM instants QUALIFY sent IS DISTINCT FROM lag(sent) OVER (PARTITION BY transaction_id ORDER BY changed_at)
+    SELECT * FROM instants
+    QUALIFY sent IS DISTINCT FROM lag(sent) OVER (PARTITION BY transaction_id ORDER BY changed_at)
 )
 SELECT transaction_id, changed_at AS start_at,
        lead(changed_at) OVER (PARTITION BY transaction_id ORDER BY changed_at) AS end_at, {FEATURE_LIST}

@@ -13,9 +13,9 @@ from swipesieve.sources.json_folders import RECORDS_PER_FILE, LandingFolder
 from swipesieve.sources.json_lines import LANDING_FORMAT, RecordFormat, records
 from swipesieve.sources.parquet import read_table
 from swipesieve.storage.scratch import materialize
-from swipesieve.storage.tables import AppendTable, TableSpec, new_token, quarantine_table
+from swipesieve.storage.tables import AppendTable, TableSpec, quarantine_table
 from swipesieve.storage.workspace import Workspace
-from swipesieve.streaming.ingest import LANDING_SCHEMA_NAME
+from swipesieve.streaming.ingest import inferred_format
 
 # Checks of ids alone let the parser skip the other fields.
 _KEY_FORMAT = RecordFormat(LANDING_SCHEMA[:1], KEY)
@@ -32,7 +32,8 @@ def csv_to_bronze_silver_landing(spark: SparkSession, data_dir: str, workspace:
         "bronze": loaded.tables.features.read().join(loaded.tables.labels.read(), KEY),
         "landing": loaded.landing.read().withColumnRenamed(LABEL, VERDICT),
     }
-    return stack(rows.select(KEY, F.lit(name).alias("destination"), *FEATURES, VERDICT) for name, rows in stored.items())
+    named = (rows.withColumn("destination", F.lit(name)) for name, rows in stored.items())
+    return stack(named).select(KEY, "destination", *FEATURES, VERDICT)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +43,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine_report(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Validate the CSV exports, and quarantine and return every bad line with its place and reason."""
-    rejected = csv_exports.bad_lines(csv_exports.parse_lines(read_table(spark, data_dir, "csv_lines"), CSV_SCHEMA))
+    lines = spread(read_table(spark, data_dir, "csv_lines"))
+    rejected = csv_exports.bad_lines(csv_exports.parse_lines(lines, CSV_SCHEMA))
     quarantine = quarantine_table(workspace or Workspace.scratch(spark, "csv_check"), "csv", rejected.schema)
-    token = new_token()
-    quarantine.append(rejected, token)
-    return quarantine.read(token)
+    quarantine.append_new(rejected, csv_exports.PLACE)
+    return quarantine.read()
 
 
 def csv_append_next_ids(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def json_schema_with_hints(
     """Infer every landing field's type, apply the hints, and store the schema unless one is stored already."""
     workspace = workspace or Workspace.scratch(spark, "schema")
     fields = materialize(json_schema.infer_fields(spread(read_table(spark, data_dir, "landing_lines")), hints))
-    json_schema.frozen_schema(workspace.schemas, LANDING_SCHEMA_NAME, lambda: json_schema.schema_of_fields(fields))
+    inferred_format(workspace, fields)
     return fields
 
 

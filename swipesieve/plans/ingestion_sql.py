@@ -68,7 +68,8 @@ LANDING_FILE_AUDIT = f"""
 WITH {LANDING_RECORDS}
 SELECT file_id, count(*) AS n_lines, count(*) - count(doc) AS n_malformed,
        count(doc) - count(transaction_id) AS n_keyless, count(transaction_id) AS n_records,
-       count(transaction_id) FILTER (sending > 1) AS n_resent, min(transaction_id) AS min_id, max(transaction_id) AS max_id
+       count(transaction_id) FILTER (sending > 1) AS n_resent,
+       min(transaction_id) AS min_id, max(transaction_id) AS max_id
 FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, file_id, line_no) AS sending
       FROM keyed_lines)
 GROUP BY file_id

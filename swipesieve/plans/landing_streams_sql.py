@@ -11,7 +11,8 @@ FEATURE_TABLE_STREAM_UPSERT = f"""
 WITH {LANDING_RECORDS}
 SELECT transaction_id, {FEATURE_LIST}
 FROM (SELECT * FROM card_transactions UNION ALL BY NAME SELECT * FROM records)
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at DESC NULLS LAST, file_id DESC, line_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY transaction_id ORDER BY landed_at DESC NULLS LAST, file_id DESC, line_no DESC) = 1
 """
 
 BRONZE_SILVER_STREAM = f"""

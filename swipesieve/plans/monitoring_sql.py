@@ -15,7 +15,8 @@ FEATURE_DRIFT = f"""
 WITH {FEATURE_CELLS},
 deciles AS (
     SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
-    FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM cells WHERE {IN_TRAINING} AND isfinite(value) GROUP BY 1)
+    FROM (SELECT feature, list(value ORDER BY value) AS sorted
+          FROM cells WHERE {IN_TRAINING} AND isfinite(value) GROUP BY 1)
 ),
 binned AS (
     SELECT if({IN_TRAINING}, NULL, occurred_at::DATE) AS txn_date, feature,
@@ -23,7 +24,8 @@ binned AS (
     FROM cells JOIN deciles USING (feature) WHERE occurred_at IS NOT NULL
 ),
 shares AS (
-    SELECT txn_date, feature, bin, count(*) AS n_rows, (count(*) FILTER (own_bin = bin) + 0.5) / (count(*) + 5.5) AS part
+    SELECT txn_date, feature, bin, count(*) AS n_rows,
+           (count(*) FILTER (own_bin = bin) + 0.5) / (count(*) + 5.5) AS part
     FROM binned GROUP BY ALL
 )
 SELECT today.txn_date, feature, today.n_rows, sum((today.part - base.part) * ln(today.part / base.part)) AS psi

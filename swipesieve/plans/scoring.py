@@ -12,7 +12,7 @@ from swipesieve.models.registry import load_versions
 from swipesieve.models.scoring import register_function, score_keys, with_scores
 from swipesieve.operators.latest import latest_per_key
 from swipesieve.plans.registry import fraud_model
-from swipesieve.schema import FEATURES, FRAUD_MODEL, KEY, UPDATE_ORDER
+from swipesieve.schema import FEATURES, FRAUD_MODEL, KEY, SQL_FUNCTION, UPDATE_ORDER
 from swipesieve.sources.parquet import read_table, stream_table
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming.runner import Pace
@@ -28,16 +28,20 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_anomaly_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the Production model as the SQL function ``detect_anomaly``, and call it on all payments."""
-    return _call_from_sql(spark, data_dir, "detect_anomaly", vectorized=False)
+    return _call_from_sql(spark, data_dir, SQL_FUNCTION, arrow=False)
 
 
 def detect_anomaly_arrow_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same through the Arrow UDF ``detect_anomaly_arrow``, the form that suits models of any size."""
-    return _call_from_sql(spark, data_dir, "detect_anomaly_arrow", vectorized=True)
+    return _call_from_sql(spark, data_dir, f"{SQL_FUNCTION}_arrow", arrow=True)
 
 
 def gold_scoring_stream(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace | None = None, rescan: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    pace: Pace | None = None,
+    rescan: bool = False,
 ) -> DataFrame:
     """Bring the feature table up to date, stream the labelled keys through the model, and return gold."""
     model = fraud_model(spark, data_dir)
@@ -88,7 +92,7 @@ def _loaded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_transactions").select(KEY, *FEATURES)
 
 
-def _call_from_sql(spark: SparkSession, data_dir: str, name: str, vectorized: bool) -> DataFrame:
-    register_function(spark, name, fraud_model(spark, data_dir).ensemble, FEATURES, vectorized)
+def _call_from_sql(spark: SparkSession, data_dir: str, name: str, arrow: bool) -> DataFrame:
+    register_function(spark, name, fraud_model(spark, data_dir).ensemble, FEATURES, arrow)
     query = f"SELECT {KEY}, {name}({quote_all(FEATURES)}) AS prediction FROM {{payments}}"
     return spark.sql(query, payments=read_table(spark, data_dir, "card_transactions"))

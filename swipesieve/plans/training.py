@@ -191,7 +191,11 @@ def _lifecycle(spark: SparkSession, data_dir: str, workspace: Workspace | None)
 
 
 def _held_out_scores(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None, method: Boosting | Forest, categorical: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None,
+    method: Boosting | Forest,
+    categorical: Sequence[str],
 ) -> DataFrame:
     training, held_out = _periods(spark, data_dir, TRAINING_END)
     path = _save(spark, workspace, "classifier", fit_classifier(training, LABEL, FEATURES, method, categorical))

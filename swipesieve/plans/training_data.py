@@ -48,9 +48,10 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_table_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label with features of its transaction, and its card's profile as of the payment."""
     payments, profiles = read_table(spark, data_dir, "card_transactions"), read_table(spark, data_dir, "card_profiles")
+    profile = ["profile_id", *PROFILE_ATTRIBUTES]
     lookups = [
         FeatureLookup(payments, KEY, ["card_id", "occurred_at", "v1", "v2", "amount"]),
-        FeatureLookup(profiles, "card_id", ["profile_id", *PROFILE_ATTRIBUTES], "occurred_at", ["valid_from", "profile_id"]),
+        FeatureLookup(profiles, "card_id", profile, at="occurred_at", version_order=["valid_from", "profile_id"]),
     ]
     labels = read_table(spark, data_dir, "label_feed").select("label_id", KEY, VERDICT).distinct()
     return training_set(labels, lookups, exclude=["occurred_at"])
@@ -68,8 +69,9 @@ def mode_imputation(
     """Learn and store each feature's most frequent training value, and fill all payments' gaps with it."""
     payments = read_table(spark, data_dir, "card_transactions")
     training = spread(payments.where(is_before("occurred_at", training_end)).select(*FEATURES))
-    modes = small_frame(spark, preprocessing.learn_modes(training, FEATURES).items(), "feature string, fill_value double")
-    stored = _store_learned(workspace, "fill_values", "The value that stands in for each missing feature", modes)
+    modes = preprocessing.learn_modes(training, FEATURES)
+    fills = small_frame(spark, modes.items(), "feature string, fill_value double")
+    stored = _store_learned(workspace, "fill_values", "The value that stands in for each missing feature", fills)
     counted = payments.select(KEY, *FEATURES, preprocessing.count_missing(FEATURES).alias("n_missing"))
     return preprocessing.fill_missing(counted, dict(stored.collect()))
 
@@ -94,8 +96,7 @@ def current_labels(spark: SparkSession, data_dir: str, workspace: Workspace | No
     """Reduce the label feed to a table of one current verdict per transaction; quarantine invalid rows."""
     workspace, feed = workspace or Workspace.scratch(spark, "labels"), read_table(spark, data_dir, "label_feed")
     quarantine = quarantine_table(workspace, "current_labels", feed.schema)
-    invalid = feed.where(~verdicts.is_valid_verdict()).distinct()
-    quarantine.append(invalid.join(quarantine.read(), "label_id", "left_anti"))
+    quarantine.append_new(feed.where(~verdicts.is_valid_verdict()).distinct(), ["label_id"])
     summary = verdicts.verdict_summary(feed)
     spec = TableSpec("current_labels", summary.schema, "The standing verdict on each transaction", [KEY])
     table = KeyedTable.create_if_absent(workspace, spec)

@@ -18,7 +18,8 @@ QUALIFY row_number() OVER (PARTITION BY label_id ORDER BY effective_at DESC, upd
 """
 
 MULTI_TABLE_LOOKUP = f"""
-SELECT label_id, transaction_id, fraud, payments.card_id, v1, v2, amount, profile_id, card_tier, home_region, credit_limit
+SELECT label_id, transaction_id, fraud, payments.card_id, v1, v2, amount,
+       profile_id, card_tier, home_region, credit_limit
 FROM {_LABELS} LEFT JOIN card_transactions AS payments USING (transaction_id)
 LEFT JOIN card_profiles ON card_profiles.card_id = payments.card_id AND valid_from <= occurred_at
 QUALIFY row_number() OVER (PARTITION BY label_id ORDER BY valid_from DESC, profile_id DESC) = 1
@@ -39,7 +40,8 @@ FROM card_transactions
 
 CONSTANT_IMPUTATION = """
 SELECT transaction_id, coalesce(t.entry_mode, 'missing') AS entry_mode,
-       coalesce(t.merchant_category, 'missing') AS merchant_category, coalesce(t.card_present, 'missing') AS card_present,
+       coalesce(t.merchant_category, 'missing') AS merchant_category,
+       coalesce(t.card_present, 'missing') AS card_present,
        (t.entry_mode IS NULL)::INT + (t.merchant_category IS NULL)::INT + (t.card_present IS NULL)::INT AS n_filled
 FROM card_transactions AS t
 """
@@ -74,7 +76,8 @@ WITH cases AS (
                     THEN 'ready'
                 WHEN arrived_at > labeled_at THEN 'early' ELSE 'orphan' END AS kind
     FROM {_LABELS}
-    LEFT JOIN (SELECT transaction_id, min(arrived_at) AS arrived_at FROM feature_updates GROUP BY 1) USING (transaction_id)
+    LEFT JOIN (SELECT transaction_id, min(arrived_at) AS arrived_at FROM feature_updates GROUP BY 1)
+    USING (transaction_id)
 )
 SELECT label_date, count(*) AS n_labels, count(*) FILTER (kind = 'keyless') AS n_keyless,
        count(*) FILTER (kind = 'ready') AS n_ready, count(*) FILTER (kind = 'early') AS n_early,

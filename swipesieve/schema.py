@@ -35,6 +35,7 @@ LANDING_HINTS = "Class INT"
 LANDING_PLACE = StructType().add("landed_at", TimestampNTZType()).add("file_id", LongType()).add("line_no", LongType())
 
 FRAUD_MODEL = "fraud_model"
+SQL_FUNCTION = "detect_anomaly"
 
 # Payments before this instant form the training period of the stock jobs.
 TRAINING_END = "2025-03-17"

@@ -91,11 +91,12 @@ def schema_drift(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     nulled = ", ".join(f"IF({quote(record_format.column_of(name))} IS NULL, {text(name)}, NULL)" for name in declared)
     line = F.col("line_text")
     colons = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(":")))
+    sent = F.from_json(line, "map<string,string>").alias("sent")
     suspects = (
         record_format.parse(lines)
         .withColumn("nulled", F.expr(f"array_compact(array({nulled}))"))
         .where(F.col("problem").isNull() & ((F.size("nulled") > 0) | (colons > len(declared))))
-        .select(day_of("landed_at").alias("landed_date"), "nulled", F.from_json(line, "map<string,string>").alias("sent"))
+        .select(day_of("landed_at").alias("landed_date"), "nulled", sent)
     )
     undeclared = F.array_except(F.map_keys("sent"), F.lit(declared))
     named = suspects.withColumn("field_name", F.explode(F.concat("nulled", undeclared)))

@@ -11,7 +11,7 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from swipesieve.errors import UnsafeLocationError
 
@@ -29,7 +29,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        given = _jvm_class(spark, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._handle = self._fs.makeQualified(given)
         self.path: str = self._handle.toString()
@@ -56,7 +56,10 @@ class Folder:
         """The sorted names of the entries; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._handle))
+        paths = _jvm_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle))
+        # Fetched as one string: a long-running stream leaves thousands of entries, too many to ask for one by one.
+        listing = _jvm_class(self.spark, "java.util.Arrays").toString(paths)
+        return sorted(f", {listing[1:-1]}".split(f", {self.path}/")[1:])
 
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._handle).getLength()
@@ -100,7 +103,7 @@ class Folder:
         Returns the folders by ascending batch number, ready for ``reveal``.
         """
         staged = self._new_staging_place()
-        rows.write.partitionBy(batch_column).parquet(staged.path)
+        parquet_writer(rows).partitionBy(batch_column).save(staged.path)
         parts = {int(name.partition("=")[2]): staged / name for name in staged.names() if "=" in name}
         return dict(sorted(parts.items()))
 
@@ -132,3 +135,13 @@ class Folder:
 
     def _new_staging_place(self) -> Folder:
         return Folder(self.spark, f"{self.path}/{_STAGING}/{uuid.uuid4().hex}")
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionary for doubles. Measurements rarely repeat, and trying triples the time."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"}
+    return rows.write.format("parquet").options(**plain)
+
+
+def _jvm_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

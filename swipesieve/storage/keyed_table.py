@@ -20,7 +20,7 @@ from swipesieve.operators.hot_keys import join_many_to_one
 from swipesieve.operators.latest import last_sent_per_key, latest_per_key, only_row_per_key
 from swipesieve.operators.reshape import conform, require_columns, small_frame
 from swipesieve.session import shuffle_partitions
-from swipesieve.storage.folders import Folder
+from swipesieve.storage.folders import Folder, parquet_writer
 from swipesieve.storage.tables import BATCH, WRITE_FOLDER, Table, batch_number, batch_token, new_token, pending_batches
 
 MERGE, RESTORE, SNAPSHOT = "merge", "restore", "snapshot"
@@ -28,6 +28,7 @@ MERGE, RESTORE, SNAPSHOT = "merge", "restore", "snapshot"
 BUCKET_BYTES = 1 << 30
 MERGES_BETWEEN_SIZE_CHECKS = 16
 COMPACTION_SHARE = 0.25
+MAX_UNFOLDED_MERGES = 1024
 
 _COMMIT = "_commit"
 _DELETED = "_deleted"
@@ -145,7 +146,7 @@ class KeyedTable(Table):
         return self._resolve(self._live(version), columns or self.columns)
 
     def find(self, keys: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that match ``keys``: distinct values of columns that never change for a row.
+        """The current rows that match ``keys``: whole keys, or distinct values of one column that never changes.
 
         Other rows are dropped straight after the scan, so a small lookup shuffles next to nothing.
         """
@@ -243,7 +244,8 @@ class KeyedTable(Table):
             return rows
         if set(keys.columns) == set(self.spec.keys):
             return rows.join(keys, list(self.spec.keys), "left_semi")
-        return join_many_to_one(rows, keys, keys.columns, "left_semi")
+        (column,) = keys.columns
+        return join_many_to_one(rows, keys, column, "left_semi")
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = f"{self._stored_ddl()}, {_COMMIT} string"
@@ -277,16 +279,20 @@ class KeyedTable(Table):
 
     def _write_merge(self, rows: DataFrame, token: str | None) -> None:
         commit = Commit(self.version() + 1, MERGE, token or new_token())
-        self.folder.publish(commit.folder_name, lambda place: rows.write.parquet(place.path))
+        self.folder.publish(commit.folder_name, lambda place: parquet_writer(rows).save(place.path))
         self.spark.catalog.refreshTable(self._helper_name("files"))
         if commit.version % MERGES_BETWEEN_SIZE_CHECKS == 0:
             self._compact_if_due()
 
     def _compact_if_due(self) -> None:
-        """Compact once merges are a fixed share of the table, so rewriting costs a constant per merged byte."""
+        """Compact once merges are a fixed share of the table, so rewriting costs a constant per merged byte.
+
+        Many tiny merges are folded too, since every read has to list their folders.
+        """
         live = self._live()
-        merged = self._size_in_bytes([commit for commit in live if commit.kind == MERGE])
-        if merged >= COMPACTION_SHARE * self._size_in_bytes(live):
+        merges = [commit for commit in live if commit.kind == MERGE]
+        too_many = len(merges) >= MAX_UNFOLDED_MERGES
+        if too_many or self._size_in_bytes(merges) >= COMPACTION_SHARE * self._size_in_bytes(live):
             self.compact()
 
     def _write_snapshot(self, rows: DataFrame, version: int, buckets: int) -> None:
@@ -295,7 +301,7 @@ class KeyedTable(Table):
         def write(place: Folder) -> None:
             # Spark writes buckets only through the catalog; dropping the external entry keeps the files.
             entry = self._helper_name(f"staged_{new_token()}")
-            writer = self._stored_form(rows).repartition(buckets, *keys).write.format("parquet")
+            writer = parquet_writer(self._stored_form(rows).repartition(buckets, *keys))
             writer.bucketBy(buckets, keys).sortBy(keys).option("path", place.path).saveAsTable(entry)
             self.spark.sql(f"DROP TABLE {entry}")
 

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from swipesieve.errors import UnsafeLocationError
-from swipesieve.storage.folders import Folder
+from swipesieve.storage.folders import Folder, parquet_writer
 
 _first_use = threading.Lock()
 
@@ -46,5 +46,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     loss of executors and holds no memory, and each branch reads only its own columns.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

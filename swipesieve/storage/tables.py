@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from swipesieve.errors import TableExistsError, TableNotFoundError
 from swipesieve.functions.sql import quote, text
 from swipesieve.operators.reshape import conform
+from swipesieve.storage.folders import parquet_writer
 from swipesieve.storage.workspace import Workspace
 
 _DEFINITIONS = "_definitions"
@@ -138,10 +139,15 @@ class AppendTable(Table):
         False, which is what makes reruns and replayed micro-batches harmless.
         """
         fitted = conform(rows, self.spec.schema)
-        written = self.folder.publish(token or new_token(), lambda place: fitted.write.parquet(place.path))
+        written = self.folder.publish(token or new_token(), lambda place: parquet_writer(fitted).save(place.path))
         self.spark.catalog.refreshTable(self.qualified_name)
         return written
 
+    def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Add the rows whose ``identity`` the table doesn't have yet, for jobs that read their whole input again."""
+        is_empty = all(name.startswith("_") for name in self.folder.names())
+        self.append(rows if is_empty else rows.join(self.read(), list(identity), "left_anti"))
+
     def append_batches(self, rows: DataFrame, batch_column: str) -> None:
         """Add each numbered batch of ``rows`` that the table doesn't have yet, reading them once."""
         pending = pending_batches(rows, batch_column, self.folder.names())
@@ -202,6 +208,11 @@ def pending_batches(rows: DataFrame, batch_column: str, tokens: Iterable[str]) -
     return rows.where(~F.col(batch_column).isin(done)).withColumn(BATCH, F.col(batch_column))
 
 
+def stored_specs(workspace: Workspace) -> list[TableSpec]:
+    """The definitions of all tables in a workspace."""
+    return [spec for name in workspace.tables.names() if (spec := _stored_spec(workspace, name))]
+
+
 def _stored_spec(workspace: Workspace, name: str) -> TableSpec | None:
     definitions = workspace.tables / name / _DEFINITIONS
     stored = [entry for entry in definitions.names() if entry.endswith(".json")]

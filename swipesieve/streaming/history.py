@@ -27,7 +27,7 @@ def start_history(
     tracked: Sequence[str],
     pace: Pace = Pace(),
 ) -> Running[KeyedTable]:
-    """Apply each batch of changes to the history table ``name``; ``versions`` reads it.
+    """Apply each batch of changes to the history table ``name``; ``read_versions`` reads it.
 
     The table keeps changes that altered nothing too, because a late change between two equal ones turns
     the second into a version. That is also why this is a table and not state behind a watermark: no
@@ -35,7 +35,8 @@ def start_history(
     """
     columns = [key, time, tie_breaker, *tracked]
     source = changes.select(*columns)
-    schema = StructType([*source.schema]).add("opens_version", BooleanType()).add("end_at", source.schema[time].dataType)
+    time_type = source.schema[time].dataType
+    schema = StructType([*source.schema]).add("opens_version", BooleanType()).add("end_at", time_type)
     spec = TableSpec(name, schema, "Changes, and the versions that they open", keys=[key, time], timestamp_key=time)
     table = KeyedTable.create_if_absent(workspace, spec)
     marks = F.struct("opens_version", "end_at")
@@ -53,7 +54,7 @@ def start_history(
     return Running(start_stream(workspace, f"to_{name}", source, apply, pace), table)
 
 
-def versions(history: KeyedTable, tracked: Sequence[str]) -> DataFrame:
+def read_versions(history: KeyedTable, tracked: Sequence[str]) -> DataFrame:
     """One row per version: its key, ``start_at``, ``end_at`` (null while current) and its values."""
     key, time = history.spec.keys
     return history.read().where("opens_version").select(key, F.col(time).alias("start_at"), "end_at", *tracked)

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from swipesieve.functions.temporal import instant
 from swipesieve.medallion import Medallion
@@ -17,14 +17,13 @@ from swipesieve.operators.parallelism import in_parallel
 from swipesieve.schema import FIELD_OF_COLUMN, LANDING_HINTS
 from swipesieve.sources.json_folders import JsonFeed
 from swipesieve.sources.json_lines import LANDING_FORMAT, RecordFormat, records
-from swipesieve.sources.json_schema import apply_hints, frozen_schema
+from swipesieve.sources.json_schema import apply_hints, frozen_schema, schema_of_fields
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.tables import AppendTable, TableSpec
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming.runner import Pace, Running, batch_of, start_record_stream, start_stream
 
 BRONZE_FEED, FEATURE_FEED = "bronze_feed", "feature_feed"
-LANDING_SCHEMA_NAME = "landing"
 
 _BRONZE_STREAM = "to_bronze"
 
@@ -33,10 +32,19 @@ def frozen_format(
     workspace: Workspace, declared: RecordFormat = LANDING_FORMAT, hints: str = LANDING_HINTS
 ) -> RecordFormat:
     """The workspace's landing format: fixed at the first start, and never changed by a later one."""
-    schema = frozen_schema(workspace.schemas, LANDING_SCHEMA_NAME, lambda: apply_hints(declared.schema, hints))
+    schema = frozen_schema(workspace.schemas, "landing", lambda: apply_hints(declared.schema, hints))
     return replace(declared, schema=schema)
 
 
+def inferred_format(workspace: Workspace, fields: DataFrame) -> RecordFormat:
+    """A landing format from the result of ``infer_fields``, for files that have no declared schema.
+
+    The first call stores the schema. Later ones reuse it unchanged and don't compute ``fields`` at all.
+    """
+    schema = frozen_schema(workspace.schemas, "inferred", lambda: schema_of_fields(fields))
+    return replace(LANDING_FORMAT, schema=schema)
+
+
 def start_fan_out(
     workspace: Workspace, parsed: DataFrame, pace: Pace = Pace(), names: Sequence[str] = (BRONZE_FEED, FEATURE_FEED)
 ) -> Running[dict[str, JsonFeed]]:
@@ -86,7 +94,8 @@ def start_stamping(
 
     Stamps never fall, even if the stream restarts on a machine whose clock is behind.
     """
-    schema = StructType([*records(parsed).schema]).add("ingest_batch", LongType()).add("ingested_at", TimestampNTZType())
+    stamps = StructType.fromDDL("ingest_batch bigint, ingested_at timestamp_ntz")
+    schema = StructType([*records(parsed).schema, *stamps])
     spec = TableSpec("stamped_bronze", schema, "Payments with their time of intake", properties={"quality": "bronze"})
     table = AppendTable.create_if_absent(workspace, spec)
     latest = table.read().agg(F.max("ingested_at")).first()[0] or datetime.min

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from swipesieve.functions.temporal import seconds_between
+from swipesieve.functions.temporal import instant, seconds_between
 from swipesieve.operators.as_of import as_of_join
 from swipesieve.operators.parallelism import cached
 from swipesieve.operators.reshape import stack
@@ -33,31 +33,41 @@ def start_pairing(
 
     A stream-stream join would emit every label-update pair of a hot transaction and drop rows behind
     its watermark. Here both sides are stored instead. A label is written at once, with or without a
-    partner, and is paired again whenever its transaction gets another update.
+    partner, and is paired again whenever its transaction gets an update within its reach.
     """
     labels, updates = labels.select(*_LABEL), updates.select(KEY, *_PARTNER).where(F.isnotnull(KEY))
-    arrivals = KeyedTable.create_if_absent(
-        workspace,
-        TableSpec("arrivals", updates.schema, "Feature updates by arrival", [KEY, "arrived_at"], sequence_by=["update_id"]),
-    )
-    pair_schema = StructType([*labels.schema, *updates.drop(KEY).schema]).add("wait_s", DoubleType())
-    pairs = KeyedTable.create_if_absent(
-        workspace, TableSpec("label_pairs", pair_schema, "Labels with their feature update, if any", ["label_id"])
-    )
+    arrivals, pairs = _tables(workspace, labels.schema, updates.schema)
     labeled_at, arrived_at = F.col("labeled_at"), F.col("arrived_at")
     if_recent = {name: F.when(arrived_at >= labeled_at - F.lit(look_back), F.col(name)) for name in _PARTNER}
 
+    def affected_labels(new_updates: DataFrame) -> list[DataFrame]:
+        if not pairs.version():
+            return []
+        first, last = new_updates.agg(F.min(arrived_at), F.max(arrived_at)).first()
+        if first is None:
+            return []
+        in_reach = labeled_at.between(instant(first - patience), instant(last + look_back))
+        return [pairs.find(new_updates.select(KEY).distinct(), _LABEL).where(in_reach)]
+
     def pair(batch: DataFrame, token: str) -> None:
         if pairs.has(token):
             return
         with cached(batch):
-            new_updates = batch.where(F.isnull("label_id"))
+            new_labels, new_updates = batch.where(F.isnotnull("label_id")), batch.where(F.isnull("label_id"))
             arrivals.merge(new_updates, token)
-            waiting = pairs.find(new_updates.select(KEY).distinct(), _LABEL)
-            asking = materialize(stack([waiting, batch.where(F.isnotnull("label_id")).select(*_LABEL)]).distinct())
+            asking = materialize(stack([new_labels.select(*_LABEL), *affected_labels(new_updates)]).distinct())
         candidates = materialize(arrivals.find(asking.select(KEY).distinct()))
         matched = as_of_join(asking, candidates, [KEY], labeled_at + F.lit(patience), ["arrived_at"], _PARTNER)
         paired = matched.withColumns(if_recent).withColumn("wait_s", seconds_between(labeled_at, arrived_at))
         pairs.merge(paired, token, unique=True)
 
     return Running(start_stream(workspace, "pairing", stack([labels, updates]), pair, pace), pairs)
+
+
+def _tables(workspace: Workspace, label: StructType, update: StructType) -> list[KeyedTable]:
+    pair = StructType([*label, *(update[name] for name in _PARTNER)]).add("wait_s", DoubleType())
+    specs = [
+        TableSpec("arrivals", update, "Feature updates by arrival", [KEY, "arrived_at"], sequence_by=["update_id"]),
+        TableSpec("label_pairs", pair, "Labels with their feature update, if any", ["label_id"]),
+    ]
+    return [KeyedTable.create_if_absent(workspace, spec) for spec in specs]

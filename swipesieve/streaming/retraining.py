@@ -28,11 +28,10 @@ def start_retraining(
     """
     workspace = features.workspace
     source = label_feed.where(is_valid_verdict()).select(KEY, VERDICT, *VERDICT_ORDER)
-    verdicts = KeyedTable.create_if_absent(
-        workspace, TableSpec("verdicts", source.schema, "Each transaction's latest verdict", [KEY], sequence_by=VERDICT_ORDER)
-    )
+    spec = TableSpec("verdicts", source.schema, "Each transaction's latest verdict", [KEY], sequence_by=VERDICT_ORDER)
+    verdicts = KeyedTable.create_if_absent(workspace, spec)
     log_schema = StructType.fromDDL("run_id string, n_verdicts bigint, model_version bigint, stage string")
-    retrainings = AppendTable.create_if_absent(workspace, TableSpec("retrainings", log_schema, "One row per retraining"))
+    retrainings = AppendTable.create_if_absent(workspace, TableSpec("retrainings", log_schema, "Every retraining"))
     lineage = Lineage(features.qualified_name, KEY, feature_names(features), VERDICT)
     is_training = split_name(KEY) == "train"
 
@@ -40,7 +39,8 @@ def start_retraining(
         verdicts.merge(batch, token)
         known = verdicts.read([VERDICT])
         n_verdicts = known.count()
-        if retrainings.has(token) or n_verdicts < (1 + growth) * (retrainings.read().agg(F.max("n_verdicts")).first()[0] or 0):
+        at_last_fit = retrainings.read().agg(F.max("n_verdicts")).first()[0] or 0
+        if retrainings.has(token) or n_verdicts < (1 + growth) * at_last_fit:
             return
         examples = materialize(known.join(features.read(lineage.features), KEY))
         training = examples.where(is_training)

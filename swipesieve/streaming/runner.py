@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipesieve.errors import LostCheckpointError
-from swipesieve.operators.parallelism import cached
+from swipesieve.operators.parallelism import cached, together
 from swipesieve.sources.json_lines import records, rejects
 from swipesieve.storage.folders import Folder
 from swipesieve.storage.tables import quarantine_table
@@ -34,10 +34,11 @@ class Pace:
     """How much a stream takes in at a time, and for how long it runs.
 
     With ``every``, an interval such as ``"10 seconds"``, it runs until stopped. Without, it works
-    through what is there and ends. ``bytes_per_batch`` takes the place of ``files_per_batch``.
+    through what is there and ends. ``bytes_per_batch`` takes the place of ``files_per_batch``; with
+    neither, a batch takes all new files.
     """
 
-    files_per_batch: int = 1
+    files_per_batch: int | None = 1
     bytes_per_batch: int | None = None
     every: str | None = None
 
@@ -51,7 +52,7 @@ class Pace:
         """The options for a file source."""
         if self.bytes_per_batch:
             return {"maxBytesPerTrigger": str(self.bytes_per_batch)}
-        return {"maxFilesPerTrigger": str(self.files_per_batch)}
+        return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
 
 
 @dataclass(frozen=True)
@@ -121,8 +122,11 @@ def start_record_stream(
 
     def split(batch: DataFrame, token: str) -> None:
         with cached(batch.withColumn("line_text", rejected_text)) as lines:
-            quarantine.append(rejects(lines), token)
-            handle(records(lines), token)
+            together(
+                workspace.spark,
+                lambda: quarantine.append(rejects(lines), token),
+                lambda: handle(records(lines), token),
+            )
 
     return start_stream(workspace, name, parsed, split, pace, appends_to)
 

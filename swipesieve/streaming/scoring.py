@@ -64,15 +64,11 @@ def start_handover_scoring(
     workspace: Workspace, transactions: DataFrame, versions: Callable[[], Sequence[ModelVersion]], pace: Pace = Pace()
 ) -> Running[AppendTable]:
     """Score every payment with the version that was in service when it occurred, however late it comes."""
-    require_columns(transactions.columns, {name for m in versions() for name in m.ensemble.inputs}, "the stream")
     comment = "The prediction of the model in service at each payment"
     spec = TableSpec("handover_gold", StructType.fromDDL(_PREDICTION_COLUMNS), comment, properties=GOLD_PROPERTIES)
     gold = AppendTable.create_if_absent(workspace, spec)
 
     def score(batch: DataFrame, token: str) -> None:
-        models = versions()
-        inputs = sorted({name for model in models for name in model.ensemble.inputs})
-        with cached(batch.select(KEY, "occurred_at", *inputs)) as payments:
-            gold.append(score_by_time_of_service(payments, models, "occurred_at"), token)
+        gold.append(score_by_time_of_service(batch, versions(), "occurred_at"), token)
 
     return Running(start_stream(workspace, "to_handover_gold", transactions, score, pace, [gold.folder]), gold)

@@ -85,14 +85,18 @@ def start_confusion(
     counts = KeyedTable.create_if_absent(
         workspace, TableSpec("daily_confusion", count_columns, "Confusion counts per day of payment", ["txn_date"])
     )
-    payments = transactions.select(KEY, day_of("occurred_at").alias("txn_date"), *model.inputs).dropna(subset="txn_date")
+    dated = transactions.where(F.isnotnull("occurred_at"))
+    payments = dated.select(KEY, day_of("occurred_at").alias("txn_date"), *model.inputs)
     order = F.struct(*VERDICT_ORDER)
 
     def count(batch: DataFrame, token: str) -> None:
         with cached(latest_verdicts(batch)) as verdicts:
-            standing = judged.find(verdicts.select(KEY)).select(KEY, order.alias("since"), F.col(VERDICT).alias("withdrawn"))
-            news = verdicts.join(standing, KEY, "left").where(F.isnull("since") | (order > F.col("since")))
-            judged.merge(with_scores(news.join(payments, KEY), model), token, unique=True)
+            stored = judged.find(verdicts.select(KEY))
+            standing = stored.select(KEY, order.alias("since"), F.col(VERDICT).alias("withdrawn"))
+            # The payments are joined first, while Spark still knows the batch's size and can spare them a shuffle.
+            compared = verdicts.join(payments, KEY).join(standing, KEY, "left")
+            news = compared.where(F.isnull("since") | (order > F.col("since")))
+            judged.merge(with_scores(news, model), token, unique=True)
         votes = judged.read_merge(token).selectExpr(
             "txn_date", "prediction", f"stack(2, {VERDICT}, 1, withdrawn, -1) AS (verdict, weight)"
         )
