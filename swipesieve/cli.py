@@ -64,7 +64,10 @@ def train(arguments: argparse.Namespace) -> None:
 
 def stream(arguments: argparse.Namespace) -> None:
     """Stream new landing files into bronze, silver and the feature table."""
-    _deployment(arguments).stream()
+    if arguments.every:
+        _deployment(arguments).stream_continuously(arguments.every)
+    else:
+        _deployment(arguments).stream()
 
 
 def score(arguments: argparse.Namespace) -> None:
@@ -72,6 +75,11 @@ def score(arguments: argparse.Namespace) -> None:
     _deployment(arguments).score(arguments.rescan)
 
 
+def repair(arguments: argparse.Namespace) -> None:
+    """Score again the gold rows whose features came after they were scored."""
+    _deployment(arguments).repair()
+
+
 def sql(arguments: argparse.Namespace) -> None:
     """Run a SQL statement over a trained deployment's tables and its detect_anomaly function."""
     deployment = _deployment(arguments)
@@ -100,8 +108,8 @@ def job(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     if "workspace" in known and arguments.workspace:
         settings["workspace"] = Workspace.open(spark, arguments.workspace, arguments.database)
-    if "pace" in known and arguments.files_per_batch:
-        settings["pace"] = Pace(arguments.files_per_batch)
+    if "pace" in known and (arguments.files_per_batch or arguments.every):
+        settings["pace"] = Pace(arguments.files_per_batch, every=arguments.every)
     _deliver(function(spark, arguments.data, **settings), arguments.output)
 
 
@@ -155,18 +163,23 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the result as Parquet; without it, a preview is shown")
 
+    endless = argparse.ArgumentParser(add_help=False)
+    endless.add_argument("--every", help="keep streaming, and look for input at this interval, such as '10 seconds'")
+
     for command in (run, load):
         add(command, stage).add_argument("--csv", required=True, help="a header CSV file, or a folder of them")
-    for command in (features, train, stream):
-        add(command, stage)
+    add(features, stage)
+    add(train, stage)
+    add(stream, stage, endless)
     add(score, stage).add_argument("--rescan", action="store_true", help="score all keys again")
+    add(repair, stage)
     add(sql, stage, result).add_argument("statement")
     add(teardown, stage)
     add(jobs)
-    one_job = add(job, session, result)
+    one_job = add(job, session, result, endless)
     one_job.add_argument("name", choices=list(all_jobs()), metavar="NAME", help="as listed by the command jobs")
     one_job.add_argument("--data", required=True, help="the folder of input tables")
     one_job.add_argument("--workspace", help="where the job keeps its tables (a new folder in spark.checkpoint.dir)")
-    one_job.add_argument("--files-per-batch", type=int, help="of a stream (as many as the cluster handles at once)")
+    one_job.add_argument("--files-per-batch", type=int, help="of a stream (the job's own default)")
     one_job.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a setting")
     return parser

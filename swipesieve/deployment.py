@@ -1,30 +1,36 @@
 """A whole deployment: every stage from CSV exports to gold predictions, and its teardown."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from swipesieve.feature_tables import FEATURE_TABLE, build_feature_table, feature_names
 from swipesieve.functions.numeric import is_binary
 from swipesieve.functions.sql import quote
+from swipesieve.gold import GOLD, score_latecomers
 from swipesieve.medallion import LOAD, Medallion, landing_folder, load_csv
 from swipesieve.models.experiment import Lineage
 from swipesieve.models.lifecycle import ModelLifecycle
 from swipesieve.models.scoring import register_function
 from swipesieve.operators.lookup import FeatureLookup, training_set
-from swipesieve.schema import KEY, SQL_FUNCTION, VERDICT
+from swipesieve.schema import CSV_SCHEMA, KEY, SQL_FUNCTION, VERDICT
+from swipesieve.sources.csv_exports import header_schema
 from swipesieve.sources.json_folders import RECORDS_PER_FILE, LandingFolder
 from swipesieve.sources.json_lines import LANDING_FORMAT
 from swipesieve.sources.text_files import stream_lines
 from swipesieve.storage.folders import Folder
 from swipesieve.storage.keyed_table import KeyedTable
-from swipesieve.storage.scratch import materialize
+from swipesieve.storage.scratch import materialize, scratch_folder
 from swipesieve.storage.tables import AppendTable, stored_specs
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming import ingest
-from swipesieve.streaming.runner import Pace, finish_all
+from swipesieve.streaming.runner import Pace, Running, finish_all
 from swipesieve.streaming.scoring import start_gold_scoring
 
+_SHOWN_IN_GOLD = ("amount",)
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -40,24 +46,32 @@ class Deployment:
     landing: Folder | None = None
     records_per_file: int = RECORDS_PER_FILE
 
-    def run(self, csv_lines: DataFrame) -> KeyedTable:
+    def run(self, csv_lines: DataFrame, fields: StructType | None = None) -> KeyedTable:
         """Run all stages in order and return the gold table."""
-        self.load(csv_lines)
+        self.load(csv_lines, fields)
         self.build_features()
         self.train()
         self.stream()
         return self.score()
 
-    def load(self, csv_lines: DataFrame) -> None:
-        """Put the first half of the payments into bronze and silver, and the second into the landing folder."""
-        done = self.workspace.checkpoints / "csv_loaded"
-        if not done.exists():
-            load_csv(csv_lines, self.workspace, self._landing().folder, self.records_per_file, resume=True)
-            done.make()
+    def load(self, csv_lines: DataFrame, fields: StructType | None = None) -> None:
+        """Put the first half of the payments into bronze and silver, and the second into the landing folder.
+
+        Without ``fields``, the header names the columns. ``Class`` is the label and all others are
+        features; every later stage follows them.
+        """
+        workspace = self.workspace
+        done = workspace.checkpoints / "csv_loaded"
+        if done.exists():
+            return
+        layout = LANDING_FORMAT.with_values(fields or header_schema(csv_lines, CSV_SCHEMA))
+        load_csv(csv_lines, workspace, self._landing().folder, self.records_per_file, resume=True, layout=layout)
+        ingest.frozen_format(workspace, layout)
+        done.make()
 
     def build_features(self) -> None:
         """Create the feature table and start it with the silver features of the batch load."""
-        build_feature_table(self.workspace, Medallion.declare(self.workspace).features.read(LOAD), fed_by_landing=True)
+        build_feature_table(self.workspace, Medallion.open(self.workspace).features.read(LOAD), fed_by_landing=True)
 
     def train(self, run_id: str = "first_training") -> None:
         """Train on the batch load alone, log the metrics, and put the model in Production, once per ``run_id``."""
@@ -65,31 +79,32 @@ class Deployment:
             return
         features = self._features()
         lineage = Lineage(features.qualified_name, KEY, feature_names(features), VERDICT)
-        labels = Medallion.declare(self.workspace).labels.read(LOAD).where(is_binary(VERDICT))
+        labels = Medallion.open(self.workspace).labels.read(LOAD).where(is_binary(VERDICT))
         examples = training_set(labels, [FeatureLookup(features.read(lineage.features, version=0), KEY)])
-        self.model.train_and_promote(materialize(examples), lineage, run_id)
+        with scratch_folder(self.workspace.spark) as scratch:
+            self.model.train_and_promote(materialize(examples, scratch), lineage, run_id)
 
     def stream(self) -> None:
-        """Fan the landing files out to two feeds: one for bronze and silver, one for the feature table."""
-        workspace, pace = self.workspace, self._until_done()
-        tables, features = Medallion.declare(workspace), self._features()
-        record_format = ingest.frozen_format(workspace, replace(LANDING_FORMAT, quoted_non_finite=True))
-        lines = stream_lines(workspace.spark, self._landing().current().path, pace.options)
-        feeds = ingest.start_fan_out(workspace, record_format.parse(lines), pace).finish()
-        finish_all(
-            [
-                ingest.start_bronze(tables, feeds[ingest.BRONZE_FEED].stream(pace.options), pace),
-                ingest.start_upserts(features, feeds[ingest.FEATURE_FEED].stream(pace.options), pace),
-            ]
-        )
-        finish_all(ingest.start_silver(tables, pace))
+        """Carry the landing files that are there now into bronze, silver and the feature table."""
+        for step in self._flows(every=None):
+            finish_all(step)
+
+    def stream_continuously(self, every: str) -> None:
+        """Run all flows of ``stream`` side by side, looking for input at an interval, until they are stopped."""
+        finish_all([flow for step in self._flows(every) for flow in step])
 
     def score(self, rescan: bool = False) -> KeyedTable:
-        """Score the labels' keys into gold. Labels reach silver last, so their features are there by now."""
-        pace = self._until_done()
-        keys = Medallion.declare(self.workspace).labels.stream(pace.options)
+        """Score the labels' new keys into gold, or with ``rescan`` all of them."""
+        pace, features = Pace.backlog(self.workspace.spark), self._features()
+        keys = Medallion.open(self.workspace).labels.stream(pace.options)
         model = self.model.registry.load(self.model.name)
-        return start_gold_scoring(keys, self._features(), lambda: model, pace, ["amount"], rescan).finish()
+        shown = [name for name in _SHOWN_IN_GOLD if name in features.columns]
+        return start_gold_scoring(keys, features, lambda: model, pace, shown, rescan).finish()
+
+    def repair(self) -> None:
+        """Score again the keys that were scored before their features came, as can happen beside running streams."""
+        gold = KeyedTable.open(self.workspace, GOLD)
+        score_latecomers(gold, self._features(), self.model.registry.load(self.model.name))
 
     def expose_to_sql(self) -> None:
         """Let this session's SQL use the deployment's tables by their bare names, and call ``detect_anomaly``."""
@@ -108,9 +123,10 @@ class Deployment:
         workspace = self.workspace
         if workspace.is_retired():
             return
+        # The registry may lie in the database, so the model goes first.
+        self.model.remove()
         workspace.drop_table(FEATURE_TABLE)
         workspace.drop_database()
-        self.model.remove()
         for folder in (workspace.feeds, workspace.checkpoints, workspace.schemas):
             workspace.discard(folder)
         workspace.retire()
@@ -121,6 +137,20 @@ class Deployment:
     def _features(self) -> KeyedTable:
         return KeyedTable.open(self.workspace, FEATURE_TABLE)
 
-    def _until_done(self) -> Pace:
-        """A stage ends when its input is used up, so that the next one can begin."""
-        return replace(self.pace, every=None)
+    def _flows(self, every: str | None) -> Iterator[list[Running]]:
+        """Start the streams step by step, each step reading what the one before writes.
+
+        The deployment's pace throttles the intake. Later steps take whatever that lets through.
+        """
+        workspace = self.workspace
+        intake, onward = replace(self.pace, every=every), Pace.backlog(workspace.spark, every)
+        tables, features = Medallion.open(workspace), self._features()
+        record_format = ingest.frozen_format(workspace, replace(LANDING_FORMAT, quoted_non_finite=True))
+        lines = stream_lines(workspace.spark, self._landing().current().path, intake.options)
+        fan_out = ingest.start_fan_out(workspace, record_format.parse(lines), intake)
+        yield [fan_out]
+        yield [
+            ingest.start_bronze(tables, fan_out.output[ingest.BRONZE_FEED].stream(onward.options), onward),
+            ingest.start_upserts(features, fan_out.output[ingest.FEATURE_FEED].stream(onward.options), onward),
+        ]
+        yield ingest.start_silver(tables, onward)

@@ -62,9 +62,10 @@ def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
 def roll_back(table: KeyedTable, batch: int) -> DataFrame:
     """Restore the table to its state after a batch, and list the keys that this deletes or changes."""
     version, names = table.version_after_batch(batch), feature_names(table)
-    undone = latest_per_key(table.read_log().where(F.col("version") > version), [KEY], ["version"])
+    later = table.read_log().where(F.col("version") > version)
     table.restore(version)
-    return undo_actions(undone, table.read(names), KEY, names)
+    restored = table.find(later.select(KEY).distinct(), names)
+    return undo_actions(latest_per_key(later, [KEY], ["version"]), restored, KEY, names)
 
 
 def compact_through(table: KeyedTable, batch: int) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql.types import StructField, StructType
 from swipesieve.functions.temporal import is_before
 from swipesieve.models.registry import ModelVersion
 from swipesieve.models.scoring import margin, score_keys, with_margin, with_scores
+from swipesieve.operators.parallelism import cached
 from swipesieve.operators.reshape import require_columns
 from swipesieve.schema import KEY
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.tables import TableSpec
 from swipesieve.storage.workspace import Workspace
 
+GOLD = "gold"
 GOLD_PROPERTIES = {"quality": "gold"}
 
 _GOLD_COLUMNS = f"{KEY} bigint, model_version bigint, features_found boolean, score double, prediction double"
@@ -23,7 +25,7 @@ _GOLD_COLUMNS = f"{KEY} bigint, model_version bigint, features_found boolean, sc
 def gold_table(workspace: Workspace, shown_features: Sequence[StructField] = ()) -> KeyedTable:
     """The gold table, created if absent. ``shown_features`` are stored beside each prediction."""
     schema = StructType([*StructType.fromDDL(_GOLD_COLUMNS), *shown_features])
-    spec = TableSpec("gold", schema, "The fraud prediction for each transaction", [KEY], properties=GOLD_PROPERTIES)
+    spec = TableSpec(GOLD, schema, "The fraud prediction for each transaction", [KEY], properties=GOLD_PROPERTIES)
     return KeyedTable.create_if_absent(workspace, spec)
 
 
@@ -42,15 +44,20 @@ def rescore(gold: KeyedTable, changed_features: DataFrame, model: ModelVersion,
     the same ``token`` leaves gold as it is and returns the same report.
     """
     if not gold.has(token):
-        scored = with_scores(changed_features.join(gold.read([KEY]), KEY, "left_semi"), model.ensemble)
-        known = {"model_version": F.lit(model.version), "features_found": F.lit(True)}
-        gold.merge(scored.withColumns(known), token, unique=True)
+        in_gold = changed_features.join(gold.read([KEY]), KEY, "left_semi")
+        gold.merge(_scored_as_found(in_gold, model), token, unique=True)
     old = gold.read(version=gold.version_of(token) - 1).selectExpr(
         KEY, "features_found AS was_found", "score AS old_score", "prediction AS old_prediction"
     )
     return old.join(gold.read_merge(token).selectExpr(KEY, "score AS new_score", "prediction AS new_prediction"), KEY)
 
 
+def score_latecomers(gold: KeyedTable, features: KeyedTable, model: ModelVersion) -> None:
+    """Score again the gold rows that were scored on fill values alone, if their features have come since."""
+    with cached(gold.read(["features_found"]).where("NOT features_found").select(KEY)) as waiting:
+        gold.merge(_scored_as_found(features.find(waiting), model), unique=True)
+
+
 def score_by_time_of_service(rows: DataFrame, versions: Sequence[ModelVersion], time: str) -> DataFrame:
     """Score each row with the version that was last promoted at its time; the highest one on ties.
 
@@ -64,3 +71,8 @@ def score_by_time_of_service(rows: DataFrame, versions: Sequence[ModelVersion],
         version = F.when(has_begun, model.version).otherwise(version)
         log_odds = F.when(has_begun, margin(model.ensemble)).otherwise(log_odds)
     return with_margin(rows.withColumn("model_version", version), log_odds)
+
+
+def _scored_as_found(features: DataFrame, model: ModelVersion) -> DataFrame:
+    known = {"model_version": F.lit(model.version), "features_found": F.lit(True)}
+    return with_scores(features, model.ensemble).withColumns(known)

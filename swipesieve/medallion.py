@@ -12,15 +12,15 @@ from pyspark.sql.types import StructType
 
 from swipesieve.errors import TableExistsError
 from swipesieve.operators.hot_keys import join_many_to_one
-from swipesieve.operators.parallelism import in_parallel, together
-from swipesieve.operators.reshape import conform, rename, small_frame
+from swipesieve.operators.parallelism import in_parallel, spread, together
+from swipesieve.operators.reshape import conform, rename, require_columns, small_frame
 from swipesieve.operators.timeline import number_rows
-from swipesieve.schema import COLUMN_OF_FIELD, CSV_SCHEMA, FIELD_OF_COLUMN, KEY, LABEL, VERDICT
+from swipesieve.schema import FIELD_OF_COLUMN, KEY, LABEL, VERDICT
 from swipesieve.sources.csv_exports import PLACE, bad_lines, good_lines, parse_lines
 from swipesieve.sources.json_folders import RECORDS_PER_FILE, LandingFolder
-from swipesieve.sources.json_lines import LANDING_FORMAT
+from swipesieve.sources.json_lines import LANDING_FORMAT, RecordFormat
 from swipesieve.storage.folders import Folder
-from swipesieve.storage.scratch import materialize
+from swipesieve.storage.scratch import materialize, scratch_folder
 from swipesieve.storage.tables import AppendTable, TableSpec, quarantine_table
 from swipesieve.storage.workspace import Workspace
 
@@ -53,6 +53,7 @@ class Medallion:
     @classmethod
     def declare(cls, workspace: Workspace, schema: StructType = BRONZE_SCHEMA, must_be_new: bool = False) -> Medallion:
         """Create the tables that are absent. With ``must_be_new``, create none if any exists."""
+        require_columns(schema.fieldNames(), [KEY, LABEL], "the payments")
         no_rows = small_frame(workspace.spark, [], schema)
         bronze, silver = {"quality": "bronze"}, {"quality": "silver"}
         specs = [
@@ -64,6 +65,11 @@ class Medallion:
             raise TableExistsError(f"database {workspace.database} already has {', '.join(taken)}")
         return cls(*(AppendTable.create_if_absent(workspace, spec) for spec in specs))
 
+    @classmethod
+    def open(cls, workspace: Workspace) -> Medallion:
+        """Find the tables that an earlier job declared."""
+        return cls(*(AppendTable.open(workspace, name) for name in ("bronze", "features", "labels")))
+
     @property
     def silver(self) -> list[tuple[AppendTable, Callable[[DataFrame], DataFrame]]]:
         """Each silver table with the function that derives its rows from bronze's."""
@@ -85,9 +91,9 @@ class CsvLoad:
     highest_id: int | None
 
 
-def landing_folder(folder: Folder) -> LandingFolder:
+def landing_folder(folder: Folder, schema: StructType = BRONZE_SCHEMA) -> LandingFolder:
     """A landing folder of bronze rows under their field names."""
-    return LandingFolder(folder, BRONZE_SCHEMA, FIELD_OF_COLUMN)
+    return LandingFolder(folder, schema, FIELD_OF_COLUMN)
 
 
 def load_csv(
@@ -97,42 +103,53 @@ def load_csv(
     records_per_file: int = RECORDS_PER_FILE,
     split_id: int | None = None,
     resume: bool = False,
+    layout: RecordFormat = LANDING_FORMAT,
 ) -> CsvLoad:
     """Number the good CSV lines of ``source`` from 0 and divide them between the tables and a landing folder.
 
-    Ids below ``split_id``, by default half of them, go to bronze and silver in the workspace's
-    database. The others become the landing folder's content, to be streamed. Bad lines are
-    quarantined. The tables must be new, unless ``resume`` is to finish an interrupted load.
+    The cells are the ``layout``'s fields other than its key. Ids below ``split_id``, by default half
+    of them, go to bronze and silver in the workspace's database. The others become the landing
+    folder's content, to be streamed. Bad lines are quarantined. The tables must be new, unless
+    ``resume`` is to finish an interrupted load.
     """
-    tables = Medallion.declare(workspace, must_be_new=not resume)
-    exports = landing_folder(landing)
-    payments = materialize(_numbered_payments(source, workspace, first_id=0, token=LOAD))
-    count, highest_id = payments.agg(F.count("*"), F.max(KEY)).first()
-    log.info("loaded %d payments; the highest transaction_id is %s", count, highest_id)
-    is_batch = F.col(KEY) < (count // 2 if split_id is None else split_id)
-    together(
-        workspace.spark,
-        lambda: tables.load(payments.where(is_batch)),
-        lambda: exports.replace(payments.where(~is_batch), records_per_file),
-    )
+    tables = Medallion.declare(workspace, layout.table_schema, must_be_new=not resume)
+    exports = landing_folder(landing, layout.table_schema)
+    with scratch_folder(workspace.spark) as scratch:
+        payments = materialize(_numbered_payments(source, layout, 0, workspace, scratch), scratch)
+        count, highest_id = payments.agg(F.count("*"), F.max(KEY)).first()
+        log.info("loaded %d payments; the highest transaction_id is %s", count, highest_id)
+        is_batch = F.col(KEY) < (count // 2 if split_id is None else split_id)
+        together(
+            workspace.spark,
+            lambda: tables.load(payments.where(is_batch)),
+            lambda: exports.replace(spread(payments.where(~is_batch), payments), records_per_file),
+        )
     return CsvLoad(tables, exports, highest_id)
 
 
-def append_csv(source: DataFrame, bronze: AppendTable, token: str | None = None) -> None:
+def append_csv(source: DataFrame, bronze: AppendTable, layout: RecordFormat = LANDING_FORMAT) -> None:
     """Append the good lines of the files that bronze doesn't have yet, continuing its ids without a gap.
 
-    Bronze must have the columns ``file_id`` and ``line_no``; they are how it knows a file again.
+    Bronze must have the columns ``file_id`` and ``line_no``. They are how it knows a file again, so a
+    ``file_id`` has to mean the same file in every load.
     """
     stored = bronze.read()
-    highest_id = stored.agg(F.max(KEY)).first()[0]
+    first_id = stored.agg(F.coalesce(F.max(KEY) + 1, F.lit(0))).first()[0]
     new_lines = join_many_to_one(source, stored.select("file_id").dropna().distinct(), "file_id", "left_anti")
-    payments = _numbered_payments(new_lines, bronze.workspace, 0 if highest_id is None else highest_id + 1, token)
-    bronze.append(conform(payments, bronze.spec.schema, fill_absent=True), token)
+    with scratch_folder(bronze.spark) as scratch:
+        payments = _numbered_payments(new_lines, layout, first_id, bronze.workspace, scratch)
+        bronze.append(conform(payments, bronze.spec.schema, fill_absent=True))
 
 
-def _numbered_payments(lines: DataFrame, workspace: Workspace, first_id: int, token: str | None) -> DataFrame:
+def _numbered_payments(
+    lines: DataFrame, layout: RecordFormat, first_id: int, workspace: Workspace, scratch: Folder
+) -> DataFrame:
     """Parse the lines once, quarantine the bad ones and number the good ones by file and line."""
-    parsed = materialize(parse_lines(lines, CSV_SCHEMA))
+    parsed = materialize(parse_lines(lines, layout.value_fields), scratch)
     rejected = bad_lines(parsed)
-    quarantine_table(workspace, "csv", rejected.schema).append(rejected, token)
-    return number_rows(rename(good_lines(parsed), COLUMN_OF_FIELD), PLACE, KEY, first_id)
+    _, numbered = together(
+        workspace.spark,
+        lambda: quarantine_table(workspace, "csv", rejected.schema).append_new(rejected, PLACE),
+        lambda: number_rows(rename(good_lines(parsed), layout.column_names), PLACE, KEY, first_id),
+    )
+    return numbered

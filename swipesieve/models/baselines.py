@@ -3,12 +3,14 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from swipesieve.errors import TrainingError
 from swipesieve.functions.numeric import is_finite
 from swipesieve.functions.sql import double, quote
 from swipesieve.models.training import sized_for_fitting
-from swipesieve.operators.parallelism import cached
+from swipesieve.operators.parallelism import cached, spread
 from swipesieve.operators.preprocessing import SEED
 from swipesieve.operators.reshape import melt
 
@@ -39,20 +41,15 @@ def fit_logistic(
         labelCol=label, regParam=2 * penalty, standardization=False, maxIter=max_iterations, tol=1e-13
     )
     with cached(sized_for_fitting(rows.select(label, *features), row_count)) as examples:
-        columns = ", ".join(f"{sql} AS {quote(name)}" for sql, name in zip(_standardised(examples, features), standard))
+        scaled = zip(_standardised(examples, features), standard, strict=True)
+        columns = ", ".join(f"{sql} AS {quote(name)}" for sql, name in scaled)
         stages = [
             SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
             VectorAssembler(inputCols=standard, outputCol="features"),
             regression,
         ]
         model = Pipeline(stages=stages).fit(examples)
-        residuals = model.transform(examples).select(
-            *standard, F.lit(1.0).alias("one"), (vector_to_array(F.col("probability"))[1] - F.col(label)).alias("miss")
-        )
-        cells = melt(residuals, [*standard, "one"], keep=["miss"])
-        slopes = cells.groupBy("position").agg(F.avg(F.col("value") * F.col("miss"))).collect()
-    penalised = [*model.stages[-1].coefficients.toArray(), 0.0]
-    steepest = max(abs(slope + 2 * penalty * penalised[position]) for position, slope in slopes)
+        steepest = np.abs(_gradient(model, examples, label, penalty)).max()
     if not steepest <= _MAX_GRADIENT:
         raise TrainingError(f"the logistic fit did not converge: its gradient is still {steepest:.1e}")
     return model
@@ -89,11 +86,11 @@ def cluster(
     """
     point = F.array(*columns)
     assigned = points.withColumn("cluster_no", F.lit(0))
-    if row_count := points.count():
+    if not points.isEmpty():
         k_means = KMeans(k=count, maxIter=iterations, seed=SEED, featuresCol="_point", predictionCol="cluster_no")
-        vectors = points.withColumn("_point", array_to_vector(point))
-        model = k_means.fit(sized_for_fitting(vectors.select("_point"), row_count))
-        assigned = model.transform(vectors).drop("_point")
+        vector = array_to_vector(point).alias("_point")
+        model = k_means.fit(spread(points).select(vector))
+        assigned = model.transform(points.select("*", vector)).drop("_point")
     means = _cluster_means(assigned, columns)
     for unused in sorted(set(range(count)) - set(means)):
         # k-means can leave a cluster empty; it then takes over one point of a cluster that has several.
@@ -104,17 +101,27 @@ def cluster(
         moved = F.when(point == F.lit(donor.high), unused).otherwise(F.col("cluster_no"))
         assigned = assigned.withColumn("cluster_no", moved)
         means = _cluster_means(assigned, columns)
-    flat = ", ".join(double(value) for no in range(count) for value in means.get(no, [0.0] * len(columns)))
-    gaps = [f"({quote(name)} - _means[cluster_no * {len(columns)} + {place}])" for place, name in enumerate(columns)]
-    distance = F.sqrt(F.expr(" + ".join(f"power({gap}, 2)" for gap in gaps)))
-    measured = assigned.withColumn("_means", F.expr(f"array({flat})")).withColumn("distance", distance)
-    return measured.drop("_means"), means
+    literals = (", ".join(map(double, means.get(number, [0.0]))) for number in range(count))
+    own_mean = F.expr(f"array({', '.join(f'array({values})' for values in literals)})[cluster_no]")
+    squares = F.zip_with(point, own_mean, lambda value, mean: (value - mean) * (value - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return assigned.withColumn("distance", distance), means
 
 
 def _cluster_means(assigned: DataFrame, columns: Sequence[str]) -> dict[int, list[float]]:
     return dict(assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, columns))).collect())
 
 
+def _gradient(model: PipelineModel, examples: DataFrame, label: str, penalty: float) -> np.ndarray:
+    """The slope of the penalised loss along each weight and, last, along the intercept."""
+    miss = F.abs(vector_to_array(F.col("probability"))[1] - F.col(label))
+    by_class = model.transform(examples).groupBy(label)
+    sums = by_class.agg(F.count("*"), Summarizer.sum(F.col("features"), miss), F.sum(miss)).collect()
+    slopes = sum((1 - 2 * truth) * np.append(weighted.toArray(), missed) for truth, _, weighted, missed in sums)
+    weights = np.append(model.stages[-1].coefficients.toArray(), 0.0)
+    return slopes / sum(size for _, size, _, _ in sums) + 2 * penalty * weights
+
+
 def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """SQL for each feature's distance from its mean, in population standard deviations."""
     moments = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipesieve.errors import ModelNotFoundError
+from swipesieve.errors import ModelNotFoundError, SwipesieveError
 from swipesieve.functions.temporal import instant
 from swipesieve.models.ensemble import TreeEnsemble
 from swipesieve.operators.latest import latest_per_key
@@ -24,6 +24,8 @@ STAGES = (NO_STAGE, STAGING, PRODUCTION, ARCHIVED)
 ACTIVE_STAGES = (STAGING, PRODUCTION)
 VERSION_KEY = ("model_name", "model_version")
 
+MAX_LOADED_NODES = 2_000_000
+
 _VERSION_COLUMNS = """
     run_id string, model_name string, model_version bigint, stage string, promoted_at timestamp_ntz, source string,
     base_margin double, inputs array<struct<feature string, fill_value double>>,
@@ -56,11 +58,14 @@ def load_model(versions: DataFrame, name: str, stage: str = PRODUCTION) -> Model
 
 
 def load_versions(versions: DataFrame, name: str) -> list[ModelVersion]:
-    """All versions of one model, ascending."""
-    rows = versions.where(F.col("model_name") == name).collect()
-    if not rows:
+    """All versions of one model, ascending. They travel with every task, so their size is checked first."""
+    chosen = versions.where(F.col("model_name") == name)
+    nodes = chosen.agg(F.sum(F.size("nodes"))).first()[0]
+    if nodes is None:
         raise ModelNotFoundError(f"model {name!r} is not registered")
-    return sorted(map(ModelVersion.from_row, rows), key=lambda model: model.version)
+    if nodes > MAX_LOADED_NODES:
+        raise SwipesieveError(f"the versions of {name!r} have {nodes} nodes; load them a few at a time")
+    return sorted(map(ModelVersion.from_row, chosen.collect()), key=lambda model: model.version)
 
 
 def latest_per_stage(versions: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from swipesieve.operators.reshape import require_columns
 # Beyond this size, generating code for the trees takes longer than sending the rows through Arrow.
 MAX_COMPILED_NODES = 4000
 
+_TERMS_PER_BRACKET = 64
+
 
 def margin(model: TreeEnsemble) -> Column:
     """The model's log-odds for each row: a plain SQL expression, so scoring needs no shuffle and no Python."""
@@ -83,18 +85,20 @@ def _margin_sql(model: TreeEnsemble) -> str:
 
 
 def _sum_sql(terms: Sequence[str]) -> str:
-    """A balanced sum, whose depth stays small for any number of trees."""
+    """A sum whose depth stays small for any number of trees. Brackets are slow to parse, so it uses few."""
+    if len(terms) <= _TERMS_PER_BRACKET:
+        return " + ".join(terms)
     half = len(terms) // 2
-    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
+    return f"({_sum_sql(terms[:half])}) + ({_sum_sql(terms[half:])})"
 
 
 def _tree_sql(model: TreeEnsemble, tree: Tree, number: int) -> str:
-    """Each test is phrased so that null and NaN fall to ``ELSE``, the side that the fill value takes."""
+    """Each test is phrased so that null and NaN fail it, which sends them the way of the fill value."""
     feature, threshold, value = tree[number]
     if feature is None:
         return double(value)
     left, right = _tree_sql(model, tree, 2 * number), _tree_sql(model, tree, 2 * number + 1)
     fill = model.fills[feature]
     if fill < threshold:
-        return f"CASE WHEN nanvl({quote(feature)}, {double(fill)}) >= {double(threshold)} THEN {right} ELSE {left} END"
-    return f"CASE WHEN {quote(feature)} < {double(threshold)} THEN {left} ELSE {right} END"
+        return f"IF(nanvl({quote(feature)}, {double(fill)}) >= {double(threshold)}, {right}, {left})"
+    return f"IF({quote(feature)} < {double(threshold)}, {left}, {right})"

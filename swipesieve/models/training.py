@@ -18,7 +18,7 @@ from swipesieve.functions.sql import double, quote, text
 from swipesieve.models.ensemble import Node, Tree, TreeEnsemble
 from swipesieve.operators.parallelism import cached
 from swipesieve.operators.preprocessing import MISSING, SEED, filled, learn_modes
-from swipesieve.storage.scratch import scratch_path, shared_folder
+from swipesieve.storage.scratch import scratch_folder, shared_folder
 
 # A model keeps its categories in memory, so a column with more of them is refused.
 MAX_CATEGORIES = 100_000
@@ -90,7 +90,9 @@ def fit_ensemble(rows: DataFrame, label: str, features: Sequence[str], method: B
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the fraud probability as ``score``, and ``prediction``, from a model of ``fit_classifier``."""
-    scored = model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    # A forest that saw no fraud knows only one class.
+    score = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+    scored = model.transform(rows).select(*rows.columns, score.alias("score"))
     return scored.withColumn("prediction", exceeds(F.col("score"), 0.5))
 
 
@@ -139,11 +141,11 @@ def _preparation(fills: Mapping[str, float], categorical: Sequence[str]) -> list
 
 def _export_trees(spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str]) -> list[Tree]:
     """Read the trees from Spark ML's saved form, the only public one that has the inner nodes' values."""
-    path = scratch_path(spark, "trees")
-    fitted.save(path)
     nodes = defaultdict(dict)
-    for tree_id, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
-        nodes[tree_id][node.id] = node
+    with scratch_folder(spark) as scratch:
+        fitted.save(f"{scratch.path}/trees")
+        for tree_id, node in spark.read.parquet(f"{scratch.path}/trees/data").select("treeID", "nodeData").collect():
+            nodes[tree_id][node.id] = node
     # Spark's boosting sums to half the log-odds.
     weights = [2 * weight for weight in fitted.treeWeights]
     return [_subtree(nodes[tree_id], 0, 1, weight, features) for tree_id, weight in enumerate(weights)]

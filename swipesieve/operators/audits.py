@@ -30,13 +30,16 @@ def id_gaps(rows: DataFrame, column: str) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1L, int(id & 63)))").alias("bits"), F.max("id").alias("highest"))
     )
     chained = Timeline(words, (), ["base"]).scan(words, before={"previous": Nearest(F.col("highest"))})
-    broken = chained.where("bits != -1L OR previous + 1 < base").selectExpr(
-        """array_prepend(transform(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1), bit -> base + bit),
-                         previous) AS ids"""
+    # A gap ends just before each run of set bits. It starts after the set bit below, or after the previous word.
+    runs = (
+        chained.where("bits != -1L OR previous + 1 < base")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(bits & ~shiftleft(bits, 1), bit) = 1")
+        .selectExpr("*", "bits & ~shiftleft(-1L, bit) AS below")
+        .selectExpr("IF(below = 0, previous, base + length(bin(below)) - 1) AS before", "base + bit AS after")
     )
-    steps = broken.selectExpr("ids", "posexplode(ids) AS (place, id)").selectExpr("id", "get(ids, place + 1) AS next")
-    return steps.where("try_add(id, 1) < next").selectExpr(
-        "id + 1 AS gap_start", "next - 1 AS gap_end", "next - 1 - id AS n_missing"
+    return runs.where("before + 1 < after").selectExpr(
+        "before + 1 AS gap_start", "after - 1 AS gap_end", "after - 1 - before AS n_missing"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipesieve.operators.latest import latest_per_key
-from swipesieve.operators.timeline import Nearest, Timeline, Total
+from swipesieve.operators.timeline import SEGMENT, Nearest, Timeline, Total
 
 
 def mark_versions(
@@ -21,7 +21,7 @@ def mark_versions(
     """
     timeline = Timeline(changes, keys, [time])
     values = F.struct(*tracked)
-    instants = latest_per_key(changes, [*keys, time], [tie_breaker])
+    instants = timeline.segmented(latest_per_key(changes, [*keys, time], [tie_breaker]))
     compared = timeline.scan(instants, before={"_previous": Nearest(values)})
     marked = compared.withColumn("opens_version", ~values.eqNullSafe(F.col("_previous"))).drop("_previous")
     opens = F.col("opens_version")
@@ -30,7 +30,7 @@ def mark_versions(
         before={"version_no": Total(opens.cast("int"))},
         after={"end_at": Nearest(F.when(opens, F.col(time)))},
     )
-    return dated.withColumn("version_no", F.col("version_no") + opens.cast("int"))
+    return dated.withColumn("version_no", F.col("version_no") + opens.cast("int")).drop(SEGMENT)
 
 
 def type2_history(

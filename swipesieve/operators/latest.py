@@ -13,9 +13,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 
     Spark turns the rank filter into a limit per key that every task applies before the shuffle.
     """
+    return rows.selectExpr("*", f"{rank_sql(keys, order_by)} AS _rank").where("_rank = 1").drop("_rank")
+
+
+def rank_sql(keys: Sequence[str], order_by: Sequence[str]) -> str:
+    """SQL for a row's place among its key's rows, 1 being the greatest by ``order_by``."""
     newest_first = ", ".join(f"{quote(name)} DESC" for name in order_by)
-    rank = f"row_number() OVER (PARTITION BY {quote_all(keys)} ORDER BY {newest_first}) AS _rank"
-    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+    return f"row_number() OVER (PARTITION BY {quote_all(keys)} ORDER BY {newest_first})"
 
 
 def only_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

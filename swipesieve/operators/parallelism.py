@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -14,16 +15,19 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a file scan out over all cores, ahead of work that is heavy per row.
 
-    Only input with fewer files and splits than cores is shuffled. Any larger table already keeps the
-    cluster busy and is returned as it is.
+    Only input that would leave half of the cores idle is shuffled, such as a file with a single row
+    group. Any larger table is returned as it is. A stream is judged by a batch scan ``like`` it.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores)
+    scan, cores = rows if like is None else like, rows.sparkSession.sparkContext.defaultParallelism
+    tasks = scan.select(F.spark_partition_id())
+    busy = tasks.rdd.getNumPartitions()
+    if cores // 2 < busy <= cores:
+        # A split that holds no row group's midpoint is empty.
+        busy = tasks.distinct().count()
+    return rows if busy > cores // 2 else rows.repartition(cores)
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipesieve.functions.numeric import is_finite
-from swipesieve.functions.sql import double, quote, quote_all
+from swipesieve.functions.sql import double, quote
 from swipesieve.operators.reshape import melt, name_at, numbers, stack
 from swipesieve.operators.timeline import Timeline, Total
 from swipesieve.storage.scratch import materialize
@@ -120,12 +120,11 @@ def population_stability(baseline: DataFrame, later: DataFrame, by: str, columns
 
 def compare_values(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per column, how the values of the keys in both frames changed. Both have one row per key."""
-    pairs = old.selectExpr(quote(key), f"array({quote_all(columns)}) AS olds").join(
-        new.selectExpr(quote(key), f"array({quote_all(columns)}) AS news"), key
-    )
-    cells = pairs.selectExpr("news", "posexplode(olds) AS (position, old)").selectExpr(
-        "position", "old", "news[position] AS new"
+    pairs = ", ".join(
+        f"struct({position} AS position, old.{quote(name)} AS old, new.{quote(name)} AS new)"
+        for position, name in enumerate(columns)
     )
+    cells = old.alias("old").join(new.alias("new"), key).selectExpr(f"inline(array({pairs}))")
     had, has = is_finite("old"), is_finite("new")
     change = F.when(had & has & (F.col("old") != F.col("new")), F.abs(F.col("new") - F.col("old")))
     return (

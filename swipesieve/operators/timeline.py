@@ -21,9 +21,10 @@ MIN_SEGMENT_ROWS = 20_000
 MAX_SEGMENT_ROWS = 2_000_000
 MAX_SEGMENTS = 32_768
 
+SEGMENT = "_segment"
+
 _SEGMENTS_PER_TASK = 4
 _POINTS_PER_SEGMENT = 32
-_SEGMENT = "_segment"
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -79,12 +80,16 @@ class Timeline:
         position = _count_at_most(cuts, self.cut_count, F.struct(*keys, *order_by))
         self._segment = F.when(self._is_split, position).otherwise(-1)
 
+    def segmented(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SEGMENT``. Successive scans of rows that carry it share one shuffle."""
+        return rows if SEGMENT in rows.columns else rows.withColumn(SEGMENT, self._segment)
+
     def scan(self, rows: DataFrame, before: Folds | None = None, after: Folds | None = None) -> DataFrame:
         """Add a column for each fold, over the key's rows strictly ``before`` or ``after`` each row."""
         folds = [(name, fold, False) for name, fold in (before or {}).items()]
         folds += [(name, fold, True) for name, fold in (after or {}).items()]
-        segmented = rows.withColumn(_SEGMENT, self._segment)
-        within = [*self._keys, _SEGMENT] if self.cut_count or not self._keys else self._keys
+        segmented = self.segmented(rows)
+        within = [*self._keys, SEGMENT] if self.cut_count or not self._keys else self._keys
         scanned = segmented.withColumns(
             {
                 name: fold.running(fold.value).over(_other_rows(within, self._order_by, backwards))
@@ -93,7 +98,7 @@ class Timeline:
         )
         carried = {name: F.lit(None) for name, _, _ in folds}
         if self.cut_count:
-            same_segment = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in (*self._keys, _SEGMENT)]
+            same_segment = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in (*self._keys, SEGMENT)]
             scanned = scanned.join(F.broadcast(self._carries(segmented, folds)), same_segment, "left")
             carried = {name: F.col("_carry")[name] for name in carried}
         results = (fold.combine(F.col(name), carried[name]).alias(name) for name, fold, _ in folds)
@@ -104,14 +109,14 @@ class Timeline:
         order = F.struct(*self._order_by)
         summaries = (
             segmented.where(self._is_split)
-            .groupBy(*self._keys, _SEGMENT)
+            .groupBy(*self._keys, SEGMENT)
             .agg(*(fold.of_segment(order, backwards).alias(name) for name, fold, backwards in folds))
         )
         inherited = (
-            fold.running(F.col(name)).over(_other_rows(self._keys, [_SEGMENT], backwards)).alias(name)
+            fold.running(F.col(name)).over(_other_rows(self._keys, [SEGMENT], backwards)).alias(name)
             for name, fold, backwards in folds
         )
-        return summaries.select(*self._keys, _SEGMENT, *inherited).select(F.struct("*").alias("_carry"))
+        return summaries.select(*self._keys, SEGMENT, *inherited).select(F.struct("*").alias("_carry"))
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, first: int = 0) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that read the JSON landing files as a stream.
 
-They work off what has landed, in batches sized to the cluster unless given a ``pace``.
+They work off what has landed and end. The fan-out and the bronze intake take one file per batch, and
+the others take batches sized to the cluster, unless they are given a ``pace``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from swipesieve.feature_tables import build_feature_table
 from swipesieve.medallion import Medallion
 from swipesieve.models.registry import load_model
+from swipesieve.operators.parallelism import spread
 from swipesieve.operators.reshape import stack
 from swipesieve.schema import FEATURES, FRAUD_MODEL, KEY, LABEL, VERDICT
 from swipesieve.sources.parquet import read_table, stream_table
@@ -19,10 +21,10 @@ from swipesieve.streaming.scoring import start_direct_scoring
 
 
 def landing_fanout_stream(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace | None = None
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Copy every landing record to the bronze feed and the feature feed, and return both, read back."""
-    workspace, pace = workspace or Workspace.scratch(spark, "fan_out"), pace or Pace.backlog(spark)
+    workspace = workspace or Workspace.scratch(spark, "fan_out")
     feeds = ingest.start_fan_out(workspace, _parsed_landing(workspace, data_dir, pace), pace).finish()
     return stack(feed.read().select(F.lit(name).alias("sink"), KEY, *FEATURES, LABEL) for name, feed in feeds.items())
 
@@ -38,14 +40,16 @@ def feature_table_stream_upsert(
 
 
 def bronze_silver_stream(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace | None = None
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Stream the landing records into bronze and on into silver, beside the batch load. Returns all three."""
-    workspace, pace = workspace or Workspace.scratch(spark, "medallion"), pace or Pace.backlog(spark)
+    workspace = workspace or Workspace.scratch(spark, "medallion")
     tables = Medallion.declare(workspace)
     tables.load(read_table(spark, data_dir, "card_transactions"))
-    ingest.start_bronze(tables, _parsed_landing(workspace, data_dir, pace), pace).finish()
-    finish_all(ingest.start_silver(tables, pace))
+    bronze = ingest.start_bronze(tables, _parsed_landing(workspace, data_dir, pace), pace)
+    if not pace.every:
+        bronze.finish()
+    finish_all([bronze, *ingest.start_silver(tables, Pace.backlog(spark, pace.every))])
     named = (
         table.read().withColumnRenamed(LABEL, VERDICT).withColumn("table_name", F.lit(table.spec.name))
         for table in (tables.bronze, tables.features, tables.labels)
@@ -74,4 +78,4 @@ def landing_direct_scoring_stream(
 
 def _parsed_landing(workspace: Workspace, data_dir: str, pace: Pace) -> DataFrame:
     lines = stream_table(workspace.spark, data_dir, "landing_lines", pace.options)
-    return ingest.frozen_format(workspace).parse(lines)
+    return ingest.frozen_format(workspace).parse(spread(lines, read_table(workspace.spark, data_dir, "landing_lines")))

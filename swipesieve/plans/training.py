@@ -25,8 +25,8 @@ from swipesieve.operators.parallelism import spread
 from swipesieve.operators.preprocessing import split_name
 from swipesieve.operators.reshape import small_frame
 from swipesieve.operators.verdicts import latest_verdicts
-from swipesieve.schema import CATEGORIES, FEATURES, FRAUD_MODEL, KEY, LABEL, MEASURES, TRAINING_END, VERDICT
-from swipesieve.sources.parquet import read_table, stream_table
+from swipesieve.schema import CATEGORIES, CSV_SCHEMA, FEATURES, FRAUD_MODEL, KEY, LABEL, MEASURES, TRAINING_END, VERDICT
+from swipesieve.sources.parquet import read_table, stream_table, table_name
 from swipesieve.storage.scratch import materialize
 from swipesieve.storage.tables import AppendTable, TableSpec
 from swipesieve.storage.workspace import Workspace
@@ -34,7 +34,7 @@ from swipesieve.streaming.retraining import start_retraining
 from swipesieve.streaming.runner import Pace
 from swipesieve.streaming.scoring import start_gold_scoring
 
-BACKTEST_WEEKS = (date(2025, 3, 10), date(2025, 3, 17), date(2025, 3, 24))
+BACKTEST_WEEKS = ("2025-03-10", "2025-03-17", "2025-03-24")
 
 # About 10 MB of JSON: few enough files to list, and small enough for one task to split into lines.
 _BULK_RECORDS_PER_FILE = 25_000
@@ -49,7 +49,7 @@ def train_evaluate_register(spark: SparkSession, data_dir: str, workspace: Works
     features = read_table(spark, data_dir, "card_transactions").select(KEY, *FEATURES)
     labels = latest_verdicts(read_table(spark, data_dir, "label_feed")).select(KEY, VERDICT)
     examples = materialize(labels.join(features, KEY, "left"))
-    run = model.train_and_promote(examples, Lineage("card_transactions", KEY, FEATURES, VERDICT))
+    run = model.train_and_promote(examples, _lineage(data_dir, VERDICT))
     return with_scores(with_scores(examples, run.evaluated), run.final, "final_").select(
         KEY,
         VERDICT,
@@ -66,9 +66,9 @@ def csv_to_gold_end_to_end(spark: SparkSession, data_dir: str, workspace: Worksp
     workspace = workspace or Workspace.scratch(spark, "deployment")
     model = ModelLifecycle(workspace, FRAUD_MODEL)
     deployment = Deployment(workspace, model, Pace.backlog(spark), records_per_file=_BULK_RECORDS_PER_FILE)
-    gold = deployment.run(spread(read_table(spark, data_dir, "csv_lines")))
+    gold = deployment.run(spread(read_table(spark, data_dir, "csv_lines")), CSV_SCHEMA)
     origin = F.when(F.col("token") == LOAD, "batch").otherwise("stream").alias("origin")
-    labels = Medallion.declare(workspace).labels.read_with_tokens()
+    labels = Medallion.open(workspace).labels.read_with_tokens()
     return gold.read().join(labels, KEY).select(KEY, origin, VERDICT, "amount", "features_found", "score", "prediction")
 
 
@@ -76,7 +76,7 @@ def retrain_and_promote_if_better(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, training_end: str = "2025-03-24"
 ) -> DataFrame:
     """Retrain, and replace the Production model only if the later payments are ranked better."""
-    lineage = Lineage("card_transactions", KEY, FEATURES, LABEL)
+    lineage = _lineage(data_dir, LABEL)
     outcome = _lifecycle(spark, data_dir, workspace).challenge(*_periods(spark, data_dir, training_end), lineage)
     decision = {"new_version": F.lit(outcome.version).cast("bigint"), "new_stage": F.lit(outcome.stage)}
     return outcome.scored.withColumns(decision)
@@ -133,12 +133,12 @@ def hyperparameter_search(
 
 
 def walk_forward_backtest(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, week_starts: Sequence[date] = BACKTEST_WEEKS
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, week_starts: Sequence[str] = BACKTEST_WEEKS
 ) -> DataFrame:
     """Score each week with a model that knows only the verdicts available when that week began."""
     payments, feed = read_table(spark, data_dir, "card_transactions"), read_table(spark, data_dir, "label_feed")
     experiment = Experiment(workspace or Workspace.scratch(spark, "backtest"), "backtest")
-    return validation.walk_forward(payments, feed, week_starts, experiment)
+    return validation.walk_forward(payments, feed, [date.fromisoformat(start) for start in week_starts], experiment)
 
 
 def logistic_baseline(
@@ -183,6 +183,10 @@ def _periods(spark: SparkSession, data_dir: str, training_end: str) -> tuple[Dat
     return labelled.where(is_training), labelled.where(~is_training)
 
 
+def _lineage(data_dir: str, label: str) -> Lineage:
+    return Lineage(table_name(data_dir, "card_transactions"), KEY, FEATURES, label)
+
+
 def _lifecycle(spark: SparkSession, data_dir: str, workspace: Workspace | None) -> ModelLifecycle:
     """The fraud model in the workspace's own registry, which starts as a copy of the given versions."""
     model = ModelLifecycle(workspace or Workspace.scratch(spark, "training"), FRAUD_MODEL)

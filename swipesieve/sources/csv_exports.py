@@ -9,18 +9,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
+from swipesieve.errors import SchemaMismatchError
 from swipesieve.functions.sql import quote
 from swipesieve.operators.reshape import name_at, numbers, stack
 
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_BYTE_ORDER_MARK = "\ufeff"
 
 PLACE = ("file_id", "line_no")
 DIAGNOSIS = ("reason", "column_no", "line_text")
 
 
+def header_schema(lines: DataFrame, known: StructType) -> StructType:
+    """The fields that the files' common header names: those of ``known``, in any case, and doubles otherwise."""
+    bare = F.replace(F.btrim("line_text", F.lit(_BYTE_ORDER_MARK)), F.lit('"'))
+    headers = [header for (header,) in lines.where(F.col("line_no") == 1).select(bare).distinct().take(2)]
+    if len(headers) != 1:
+        raise SchemaMismatchError(f"the CSV files must share one header, but they have {headers or 'none'}")
+    by_name = {field.name.lower(): field for field in known}
+    return StructType([by_name.get(name.lower(), StructField(name, DoubleType())) for name in headers[0].split(",")])
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Type every line below the header by ``schema``, whose fields must be numeric.
 

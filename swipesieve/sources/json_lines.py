@@ -1,7 +1,8 @@
 """Strict parsing of JSON lines under a fixed schema, in batch or on a stream."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,15 @@ class RecordFormat:
     def column_of(self, field_name: str) -> str:
         return self.column_names.get(field_name, field_name)
 
+    def with_values(self, fields: StructType) -> Self:
+        """The same format with other fields beside the key."""
+        return replace(self, schema=StructType([self.schema[self.key], *fields]))
+
+    @property
+    def value_fields(self) -> StructType:
+        """The declared fields other than the key."""
+        return StructType([entry for entry in self.schema if entry.name != self.key])
+
     @property
     def table_schema(self) -> StructType:
         """The declared fields under their column names."""

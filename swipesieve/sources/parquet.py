@@ -4,13 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipesieve.functions.sql import quote
 from swipesieve.storage.folders import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as it is now."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_name(data_dir: str, name: str) -> str:
+    """The name by which SQL finds the table without an entry in the catalog."""
+    return "parquet." + quote(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]) -> DataFrame:
     """The table's files, and any that are added later, as a stream."""
     path = f"{data_dir}/{name}.parquet"

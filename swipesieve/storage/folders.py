@@ -56,7 +56,10 @@ class Folder:
         """The sorted names of the entries; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._handle))
+        paths = _jvm_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle))
+        # Fetched as one text, "{path,path}": a stream leaves thousands of entries, too many to ask for one by one.
+        listing = _jvm_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.path.rstrip('/')}/")[1:])
 
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._handle).getLength()
@@ -69,7 +72,8 @@ class Folder:
     def make_own(self, prefix: str) -> Folder:
         """Create a uniquely named subfolder, which this process may remove again."""
         folder = (self / f"{prefix}-{uuid.uuid4().hex[:12]}").make()
-        _made_in_this_run.add(folder.path)
+        if not self.is_own():
+            _made_in_this_run.add(folder.path)
         return folder
 
     def is_own(self) -> bool:
@@ -81,6 +85,7 @@ class Folder:
         if not self.is_own():
             raise UnsafeLocationError(f"{self.path} was not made by this run and is not removed")
         self._fs.delete(self._handle, True)
+        _made_in_this_run.discard(self.path)
 
     def publish(self, name: str, write: Callable[[Folder], object]) -> bool:
         """Let ``write`` fill a hidden location, then reveal it as ``name``.

@@ -7,17 +7,18 @@ joins them onto the snapshot's buckets. Compaction folds the merges into the nex
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipesieve.errors import SchemaMismatchError, TableNotFoundError
 from swipesieve.functions.sql import quote, quote_all, text
 from swipesieve.operators.hot_keys import join_many_to_one
-from swipesieve.operators.latest import last_sent_per_key, latest_per_key, only_row_per_key
+from swipesieve.operators.latest import last_sent_per_key, latest_per_key, only_row_per_key, rank_sql
+from swipesieve.operators.pruning import covering_ranges
 from swipesieve.operators.reshape import conform, require_columns, small_frame
 from swipesieve.session import shuffle_partitions
 from swipesieve.storage.folders import Folder, parquet_writer
@@ -104,7 +105,8 @@ class KeyedTable(Table):
         """Merge partial rows: a column that is null or absent keeps its stored value."""
         sent = [name for name in self._value_columns() if name in rows.columns]
         changes = last_sent_per_key(rows, self.spec.keys, sent, order_by)
-        return self._merge_columns(changes, {name: "coalesce(new.{0}, old.{0})" for name in sent}, token)
+        stored = self.find(rows.select(*self.spec.keys).distinct())
+        return self._merge_columns(changes, stored, "coalesce(new.{0}, old.{0})", token)
 
     def merge_columns(self, rows: DataFrame, token: str | None = None) -> bool:
         """Set some columns from ``rows``, one per key, adding those that are new to the table."""
@@ -112,7 +114,7 @@ class KeyedTable(Table):
         if added:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._helper_name('files')}")
             self._define(replace(self.spec, schema=StructType([*self.spec.schema, *added])))
-        return self._merge_columns(rows, {name: "new.{0}" for name in rows.columns}, token)
+        return self._merge_columns(rows, self.read(), "new.{0}", token)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys. Earlier versions of the table still show them."""
@@ -138,19 +140,27 @@ class KeyedTable(Table):
             return False
         buckets = max(shuffle_partitions(self.spark), self._size_in_bytes(folded) // BUCKET_BYTES)
         self._write_snapshot(self._resolve(folded, self.columns), through, buckets)
-        self._register()
         return True
 
     def read(self, columns: Sequence[str] | None = None, version: int | None = None) -> DataFrame:
         """The keys and the chosen columns, now or as of an earlier version."""
         return self._resolve(self._live(version), columns or self.columns)
 
-    def find(self, keys: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that match ``keys``: whole keys, or distinct values of one column that never changes.
+    def find(self, keys: DataFrame, columns: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows that match distinct ``keys``: whole keys, or values of one column that never changes.
 
-        Other rows are dropped straight after the scan, so a small lookup shuffles next to nothing.
+        ``where`` may narrow them by other columns that never change. It reaches the scans, as do the
+        ranges of the keys, so a small lookup reads little of the table and shuffles next to nothing.
         """
-        return self._resolve(self._live(), columns or self.columns, keys)
+        column = keys.columns[0]
+        in_reach = covering_ranges(keys, column) & (F.lit(True) if where is None else where)
+
+        def matching(rows: DataFrame) -> DataFrame:
+            if set(keys.columns) == set(self.spec.keys):
+                return rows.where(in_reach).join(keys, keys.columns, "left_semi")
+            return join_many_to_one(rows.where(in_reach), keys, column, "left_semi")
+
+        return self._resolve(self._live(), columns or self.columns, matching)
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that these commits wrote, each with its commit's ``version``."""
@@ -211,41 +221,38 @@ class KeyedTable(Table):
                 break
         return live[::-1]
 
-    def _resolve(self, commits: list[Commit], columns: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+    def _resolve(
+        self,
+        commits: list[Commit],
+        columns: Sequence[str],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """One row per key from a snapshot (old) and merges (new), each passed through ``narrow`` as it is scanned."""
         require_columns(self.columns, columns, self.qualified_name)
-        keys, sequence = list(self.spec.keys), list(self.spec.sequence_by)
-        wanted = list(columns) if set(keys) <= set(columns) else list(dict.fromkeys([*keys, *columns]))
-        needed = list(dict.fromkeys([*wanted, *sequence]))
+        keys = list(self.spec.keys)
+        wanted = list(dict.fromkeys([*(key for key in keys if key not in columns), *columns]))
+        if not commits:
+            return self._scan(commits).select(*wanted)
+        old = narrow(self.spark.table(self._snapshot_name(commits[0]))) if commits[0].kind == SNAPSHOT else None
         merges = [commit for commit in commits if commit.kind == MERGE]
-        old = None
-        if len(merges) < len(commits):
-            old = self._matching(self._scan_snapshot(commits[0]).select(*needed), only)
-            if not merges:
-                return old.select(*wanted)
-        new = self._matching(self._scan(merges).select(*needed, _DELETED, _COMMIT), only if merges else None)
+        if not merges:
+            return old.select(*wanted)
+        new = narrow(self._scan(merges))
         if len(merges) > 1:
-            new = latest_per_key(new, keys, [*sequence, _COMMIT])
+            new = latest_per_key(new, keys, [*self.spec.sequence_by, _COMMIT])
         if old is None:
             return new.where(~F.col(_DELETED)).select(*wanted)
+        both = old.alias("old").join(new.alias("new"), keys, "full")
+        return both.where(f"new.{_DELETED} IS NOT TRUE").selectExpr(*self._winning(wanted)).select(*wanted)
+
+    def _winning(self, columns: Sequence[str]) -> list[str]:
+        """SQL over a full join of ``old`` and ``new``: whether the new row counts, then the winner's columns."""
         replaces = f"new.{_COMMIT} IS NOT NULL"
-        if sequence:
+        if sequence := self.spec.sequence_by:
             replaces += f" AND struct({quote_all(sequence, 'new')}) >= struct({quote_all(sequence, 'old')})"
         picked = "IF(_replaces, new.{0}, old.{0}) AS {0}"
-        return (
-            old.alias("old")
-            .join(new.alias("new"), keys, "full")
-            .where(f"new.{_DELETED} IS NOT TRUE")
-            .withColumn("_replaces", F.expr(replaces))
-            .selectExpr(*(quote(name) if name in keys else picked.format(quote(name)) for name in wanted))
-        )
-
-    def _matching(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-        if keys is None:
-            return rows
-        if set(keys.columns) == set(self.spec.keys):
-            return rows.join(keys, list(self.spec.keys), "left_semi")
-        (column,) = keys.columns
-        return join_many_to_one(rows, keys, column, "left_semi")
+        values = (quote(name) if name in self.spec.keys else picked.format(quote(name)) for name in columns)
+        return [f"{replaces} AS _replaces", *values]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = f"{self._stored_ddl()}, {_COMMIT} string"
@@ -254,21 +261,22 @@ class KeyedTable(Table):
         paths = [f"{self.folder.path}/{commit.folder_name}" for commit in commits]
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
-    def _scan_snapshot(self, snapshot: Commit) -> DataFrame:
-        """Read through the catalog, which is where Spark learns that files are bucketed."""
-        name = self._helper_name(f"snapshot_{snapshot.version}")
+    def _snapshot_name(self, snapshot: Commit) -> str:
+        """The snapshot's entry in the catalog, which is where Spark learns that files are bucketed."""
+        name = self._helper_name(f"snapshot_{snapshot.version}_{len(self.columns)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.spec.columns_ddl()}) USING parquet "
             f"CLUSTERED BY ({quote_all(self.spec.keys)}) INTO {int(snapshot.detail)} BUCKETS "
             f"LOCATION {text((self.folder / snapshot.folder_name).path)}"
         )
-        return conform(self.spark.table(name), self.spec.schema, fill_absent=True)
+        return name
 
-    def _merge_columns(self, changes: DataFrame, rules: dict[str, str], token: str | None) -> bool:
-        """Merge whole rows made of ``changes`` (new) and the stored rows (old), by one rule per column."""
+    def _merge_columns(self, changes: DataFrame, stored: DataFrame, rule: str, token: str | None) -> bool:
+        """Merge whole rows: the ``stored`` ones (old), with the columns of ``changes`` (new) set by a SQL rule."""
         keys = list(self.spec.keys)
-        values = [(rules.get(name, "old.{0}") + " AS {0}").format(quote(name)) for name in self._value_columns()]
-        whole = changes.alias("new").join(self.read().alias("old"), keys, "left")
+        rules = {name: rule if name in changes.columns else "old.{0}" for name in self._value_columns()}
+        values = (f"{rules[name].format(quote(name))} AS {quote(name)}" for name in rules)
+        whole = changes.alias("new").join(stored.alias("old"), keys, "left")
         return self.merge(whole.selectExpr(*map(quote, keys), *values), token, unique=True)
 
     def _stored_form(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -306,25 +314,28 @@ class KeyedTable(Table):
             self.spark.sql(f"DROP TABLE {entry}")
 
         self.folder.publish(Commit(version, SNAPSHOT, str(buckets)).folder_name, write)
-        self.spark.catalog.refreshTable(self._helper_name("files"))
+        self._register()
 
     def _register(self) -> None:
-        """Define the view by the folders to leave out, so that later merges show without redefining it."""
-        files = self._helper_name("files")
+        """Define ``read`` as a view. It names the folders to leave out, so later merges show by themselves."""
+        files, keys = self._helper_name("files"), self.spec.keys
         self._register_files(files, self._stored_ddl())
         live = self._live()
-        first = live[0].folder_name if live else ""
-        undone = [c.folder_name for c in self.history() if c.folder_name > first and c not in live]
-        order = ", ".join([*map(quote, self.spec.sequence_by), WRITE_FOLDER])
+        after, source, columns = "", "new", [quote_all(self.columns)]
+        if live and live[0].kind == SNAPSHOT:
+            after, columns = live[0].folder_name, self._winning(self.columns)
+            source = f"{self._snapshot_name(live[0])} AS old FULL JOIN new USING ({quote_all(keys)})"
+        undone = [c.folder_name for c in self.history() if c.folder_name > after and c not in live]
         self.spark.sql(
             f"""CREATE OR REPLACE VIEW {self.qualified_name} {self.spec.description_ddl()} AS
-            SELECT {quote_all(self.columns, "latest")}
-            FROM (SELECT max_by(struct(*), struct({order})) AS latest
-                  FROM {files}
-                  WHERE {WRITE_FOLDER} >= {text(first)}
-                    AND {WRITE_FOLDER} NOT IN ({", ".join(map(text, undone or [""]))})
-                  GROUP BY {quote_all(self.spec.keys)})
-            WHERE NOT latest.{_DELETED}"""
+            WITH merged AS (
+                SELECT *, {rank_sql(keys, [*self.spec.sequence_by, _COMMIT])} AS _rank
+                FROM (SELECT *, {WRITE_FOLDER} AS {_COMMIT} FROM {files})
+                WHERE {_COMMIT} > {text(after)} AND {_COMMIT} NOT IN ({", ".join(map(text, [after, *undone]))})
+            ),
+            new AS (SELECT * FROM merged WHERE _rank = 1)
+            SELECT {quote_all(self.columns)}
+            FROM (SELECT {", ".join(columns)} FROM {source} WHERE new.{_DELETED} IS NOT TRUE)"""
         )
 
     def _value_columns(self) -> list[str]:

@@ -4,7 +4,8 @@ import atexit
 import shutil
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,17 +35,23 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).path}/{purpose}-{uuid.uuid4().hex}"
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder in the shared one, removed after the block, so that endless streams leave nothing behind."""
+    folder = shared_folder(spark).make_own("scratch")
+    try:
+        yield folder
+    finally:
+        folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back from Parquet.
+def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from Parquet, by default straight in the shared folder.
 
     For costly results that several branches of a plan read. Unlike a cache, the copy survives the
     loss of executors and holds no memory, and each branch reads only its own columns.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    parquet_writer(rows).save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = (within or shared_folder(spark)).make_own("rows").path
+    parquet_writer(rows).mode("append").save(path)
+    return spark.read.schema(rows.schema).parquet(path)

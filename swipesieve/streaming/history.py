@@ -11,7 +11,7 @@ from swipesieve.operators.history import mark_versions
 from swipesieve.operators.parallelism import cached
 from swipesieve.operators.reshape import stack
 from swipesieve.storage.keyed_table import KeyedTable
-from swipesieve.storage.scratch import materialize
+from swipesieve.storage.scratch import materialize, scratch_folder
 from swipesieve.storage.tables import TableSpec
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming.runner import Pace, Running, start_stream
@@ -44,10 +44,10 @@ def start_history(
     def apply(batch: DataFrame, token: str) -> None:
         if table.has(token):
             return
-        with cached(batch):
+        with cached(batch), scratch_folder(workspace.spark) as scratch:
             fresh = without_keyless(table, batch, token)
-            stored = table.find(fresh.select(key).distinct()).select(*columns, marks.alias("_stored_marks"))
-            known = stack([materialize(stored) if table.version() else stored, fresh])
+            stored = materialize(table.find(fresh.select(key).distinct()), scratch) if table.version() else table.read()
+            known = stack([stored.select(*columns, marks.alias("_stored_marks")), fresh])
             marked = mark_versions(known, [key], time, tie_breaker, tracked)
             table.merge(marked.where(~marks.eqNullSafe(F.col("_stored_marks"))), token, unique=True)
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -12,7 +12,7 @@ from swipesieve.operators.parallelism import cached
 from swipesieve.operators.reshape import stack
 from swipesieve.schema import KEY, VERDICT
 from swipesieve.storage.keyed_table import KeyedTable
-from swipesieve.storage.scratch import materialize
+from swipesieve.storage.scratch import materialize, scratch_folder
 from swipesieve.storage.tables import TableSpec
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming.runner import Pace, Running, start_stream
@@ -40,30 +40,32 @@ def start_pairing(
     labeled_at, arrived_at = F.col("labeled_at"), F.col("arrived_at")
     if_recent = {name: F.when(arrived_at >= labeled_at - F.lit(look_back), F.col(name)) for name in _PARTNER}
 
-    def affected_labels(new_updates: DataFrame) -> list[DataFrame]:
-        if not pairs.version():
-            return []
-        first, last = new_updates.agg(F.min(arrived_at), F.max(arrived_at)).first()
-        if first is None:
-            return []
-        in_reach = labeled_at.between(instant(first - patience), instant(last + look_back))
-        return [pairs.find(new_updates.select(KEY).distinct(), _LABEL).where(in_reach)]
-
     def pair(batch: DataFrame, token: str) -> None:
         if pairs.has(token):
             return
-        with cached(batch):
-            new_labels, new_updates = batch.where(F.isnotnull("label_id")), batch.where(F.isnull("label_id"))
+        with cached(batch), scratch_folder(workspace.spark) as scratch:
+            new_updates = batch.where(F.isnull("label_id"))
             arrivals.merge(new_updates, token)
-            asking = materialize(stack([new_labels.select(*_LABEL), *affected_labels(new_updates)]).distinct())
-        candidates = materialize(arrivals.find(asking.select(KEY).distinct()))
-        matched = as_of_join(asking, candidates, [KEY], labeled_at + F.lit(patience), ["arrived_at"], _PARTNER)
-        paired = matched.withColumns(if_recent).withColumn("wait_s", seconds_between(labeled_at, arrived_at))
-        pairs.merge(paired, token, unique=True)
+            waiting = [batch.where(F.isnotnull("label_id")).select(*_LABEL)]
+            if pairs.version():
+                reached = _near(labeled_at, new_updates, "arrived_at", patience, look_back)
+                waiting.append(pairs.find(new_updates.select(KEY).distinct(), _LABEL, reached))
+            asking = materialize(stack(waiting).distinct(), scratch)
+            in_reach = _near(arrived_at, asking, "labeled_at", look_back, patience)
+            candidates = materialize(arrivals.find(asking.select(KEY).distinct(), where=in_reach), scratch)
+            matched = as_of_join(asking, candidates, [KEY], labeled_at + F.lit(patience), ["arrived_at"], _PARTNER)
+            paired = matched.withColumns(if_recent).withColumn("wait_s", seconds_between(labeled_at, arrived_at))
+            pairs.merge(paired, token, unique=True)
 
     return Running(start_stream(workspace, "pairing", stack([labels, updates]), pair, pace), pairs)
 
 
+def _near(time: Column, rows: DataFrame, column: str, earlier: timedelta, later: timedelta) -> Column:
+    """Whether ``time`` lies in the period that a column of ``rows`` spans, widened at both ends."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return F.lit(False) if first is None else time.between(instant(first - earlier), instant(last + later))
+
+
 def _tables(workspace: Workspace, label: StructType, update: StructType) -> list[KeyedTable]:
     pair = StructType([*label, *(update[name] for name in _PARTNER)]).add("wait_s", DoubleType())
     specs = [

@@ -12,7 +12,7 @@ from swipesieve.operators.reshape import small_frame
 from swipesieve.operators.verdicts import is_valid_verdict
 from swipesieve.schema import KEY, VERDICT, VERDICT_ORDER
 from swipesieve.storage.keyed_table import KeyedTable
-from swipesieve.storage.scratch import materialize
+from swipesieve.storage.scratch import materialize, scratch_folder
 from swipesieve.storage.tables import AppendTable, TableSpec
 from swipesieve.streaming.runner import Pace, Running, start_stream
 
@@ -42,11 +42,12 @@ def start_retraining(
         at_last_fit = retrainings.read().agg(F.max("n_verdicts")).first()[0] or 0
         if retrainings.has(token) or n_verdicts < (1 + growth) * at_last_fit:
             return
-        examples = materialize(known.join(features.read(lineage.features), KEY))
-        training = examples.where(is_training)
-        if training.select(VERDICT).distinct().count() == 2:
-            outcome = model.challenge(training, examples.where(~is_training), lineage, run_id=token)
-            entry = (token, n_verdicts, outcome.version, outcome.stage)
-            retrainings.append(small_frame(workspace.spark, [entry], log_schema), token)
+        with scratch_folder(workspace.spark) as scratch:
+            examples = materialize(known.join(features.find(known.select(KEY), lineage.features), KEY), scratch)
+            training = examples.where(is_training)
+            if training.select(VERDICT).distinct().count() == 2:
+                outcome = model.challenge(training, examples.where(~is_training), lineage, run_id=token)
+                entry = (token, n_verdicts, outcome.version, outcome.stage)
+                retrainings.append(small_frame(workspace.spark, [entry], log_schema), token)
 
     return Running(start_stream(workspace, "retraining", source, retrain, pace), retrainings)

@@ -24,6 +24,7 @@ from swipesieve.storage.workspace import Workspace
 
 _BACKLOG_BYTES_PER_CORE = 128 << 20
 _IDENTITY = "identity"
+_POLL_SECONDS = 1
 
 Handler = Callable[[DataFrame, str], object]
 Output = TypeVar("Output")
@@ -74,8 +75,9 @@ class Running(Generic[Output]):
 def finish_all(streams: Sequence[Running]) -> None:
     """Wait for streams that run side by side. If one fails, none is left running."""
     try:
-        for stream in streams:
-            stream.finish()
+        active = list(streams)
+        while active:
+            active = [stream for stream in active if not stream.query.awaitTermination(_POLL_SECONDS)]
     finally:
         for stream in streams:
             stream.query.stop()

@@ -17,6 +17,7 @@ from swipesieve.models.scoring import with_scores
 from swipesieve.operators.classification import CONFUSION_CELLS, confusion_counts
 from swipesieve.operators.parallelism import cached
 from swipesieve.operators.preprocessing import count_missing
+from swipesieve.operators.pruning import covering_ranges
 from swipesieve.operators.reshape import stack
 from swipesieve.operators.verdicts import latest_verdicts
 from swipesieve.schema import KEY, VERDICT, VERDICT_ORDER
@@ -94,7 +95,7 @@ def start_confusion(
             stored = judged.find(verdicts.select(KEY))
             standing = stored.select(KEY, order.alias("since"), F.col(VERDICT).alias("withdrawn"))
             # The payments are joined first, while Spark still knows the batch's size and can spare them a shuffle.
-            compared = verdicts.join(payments, KEY).join(standing, KEY, "left")
+            compared = verdicts.join(payments.where(covering_ranges(verdicts, KEY)), KEY).join(standing, KEY, "left")
             news = compared.where(F.isnull("since") | (order > F.col("since")))
             judged.merge(with_scores(news, model), token, unique=True)
         votes = judged.read_merge(token).selectExpr(
