@@ -1,7 +1,9 @@
 """Helpers that the tests share."""
 
+import importlib
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from swipesieve.models.ensemble import Node, TreeEnsemble
+
 INPUT_TABLES = (
     "card_transactions",
     "label_feed",
@@ -21,6 +25,20 @@ INPUT_TABLES = (
 )
 
 
+class Interruption(Exception):
+    """Stands in for a process that dies."""
+
+
+def sql_of(job: Callable) -> str | None:
+    """The statement that specifies a job: the constant of its name in the module beside its own."""
+    module = f"{job.__module__}_sql"
+    return getattr(importlib.import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
+def read_pandas(data_dir: str | Path, name: str) -> pd.DataFrame:
+    return pd.read_parquet(Path(data_dir) / f"{name}.parquet")
+
+
 def run_sql(data_dir: str | Path, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
@@ -55,6 +73,12 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return (ranks[is_fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * honest)
 
 
+def flags_amounts_from(threshold: float) -> TreeEnsemble:
+    """A model of one split, with the margin 1 from that amount on and -1 below it or without one."""
+    tree = {1: Node("amount", threshold, 0.0), 2: Node(None, None, -1.0), 3: Node(None, None, 1.0)}
+    return TreeEnsemble(0.0, {"amount": threshold - 1}, [tree])
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
