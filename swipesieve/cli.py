@@ -58,8 +58,8 @@ def features(arguments: argparse.Namespace) -> None:
 
 
 def train(arguments: argparse.Namespace) -> None:
-    """Train a new model version, log its metrics and put it in Production."""
-    _deployment(arguments).train(new_run_id())
+    """Train a new model version on all labels so far, log its metrics and put it in Production."""
+    _deployment(arguments).train(new_run_id(), with_streamed=True)
 
 
 def stream(arguments: argparse.Namespace) -> None:

@@ -73,14 +73,18 @@ class Deployment:
         """Create the feature table and start it with the silver features of the batch load."""
         build_feature_table(self.workspace, Medallion.open(self.workspace).features.read(LOAD), fed_by_landing=True)
 
-    def train(self, run_id: str = "first_training") -> None:
-        """Train on the batch load alone, log the metrics, and put the model in Production, once per ``run_id``."""
+    def train(self, run_id: str = "first_training", with_streamed: bool = False) -> None:
+        """Train, log the metrics, and put the model in Production, once per ``run_id``.
+
+        The model learns from the batch load alone, unless ``with_streamed`` adds all that has come since.
+        """
         if self.model.has_released(run_id):
             return
         features = self._features()
         lineage = Lineage(features.qualified_name, KEY, feature_names(features), VERDICT)
-        labels = Medallion.open(self.workspace).labels.read(LOAD).where(is_binary(VERDICT))
-        examples = training_set(labels, [FeatureLookup(features.read(lineage.features, version=0), KEY)])
+        write, version = (None, None) if with_streamed else (LOAD, 0)
+        labels = Medallion.open(self.workspace).labels.read(write).where(is_binary(VERDICT))
+        examples = training_set(labels, [FeatureLookup(features.read(lineage.features, version), KEY)])
         with scratch_folder(self.workspace.spark) as scratch:
             self.model.train_and_promote(materialize(examples, scratch), lineage, run_id)
 

@@ -21,7 +21,7 @@ _TERMS_PER_BRACKET = 64
 def margin(model: TreeEnsemble) -> Column:
     """The model's log-odds for each row: a plain SQL expression, so scoring needs no shuffle and no Python."""
     if model.node_count > MAX_COMPILED_NODES:
-        return vectorized.model_udf(model, model.inputs)(*model.inputs)
+        return vectorized.model_udf(model, model.inputs)(*map(quote, model.inputs))
     return F.expr(_margin_sql(model))
 
 

@@ -105,24 +105,30 @@ def sized_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
 def _fit(
     rows: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str], method: Boosting | Forest
 ) -> tuple[PipelineModel, dict[str, float]]:
-    # Boosting cuts its growing lineage in the shared folder, which therefore has to be set.
+    # Checkpoints go to the shared folder, which therefore has to be set.
     shared_folder(rows.sparkSession)
     row_count, *category_counts = rows.agg(F.count("*"), *map(F.approx_count_distinct, categorical)).first()
     if not row_count:
         raise TrainingError("there are no labelled rows to train on")
     if max(category_counts, default=0) > MAX_CATEGORIES:
         raise TrainingError(f"one of {', '.join(categorical)} has more than {MAX_CATEGORIES} categories")
-    with cached(sized_for_fitting(rows.select(label, *numeric, *categorical), row_count)) as examples:
+    with cached(sized_for_fitting(rows.select(label, *map(quote, numeric), *categorical), row_count)) as examples:
         modes = learn_modes(examples, numeric)
         fills = {name: max(-_LARGEST_INPUT, min(_LARGEST_INPUT, mode or 0.0)) for name, mode in modes.items()}
-        stages = [*_preparation(fills, categorical), method.estimator().setLabelCol(label)]
-        return Pipeline(stages=stages).fit(examples), fills
+        preparation = Pipeline(stages=_preparation(fills, categorical)).fit(examples)
+        # The trees take hundreds of passes. None of them, and no lost executor, should repeat the preparation.
+        vectors = preparation.transform(examples).select(label, "features").checkpoint()
+    trees = method.estimator().setLabelCol(label).fit(vectors)
+    return PipelineModel([*preparation.stages, trees]), fills
 
 
 def _preparation(fills: Mapping[str, float], categorical: Sequence[str]) -> list:
     """The stages that turn raw columns into the ``features`` vector."""
     limit = double(_LARGEST_INPUT)
-    numbers = {f"_number_{name}": f"greatest(-{limit}, least({limit}, {filled(name, fills[name])}))" for name in fills}
+    numbers = {
+        f"_number_{position}": f"greatest(-{limit}, least({limit}, {filled(name, fill)}))"
+        for position, (name, fill) in enumerate(fills.items())
+    }
     # The encoder refuses the empty text as a category, so every text gets a prefix.
     texts = {f"_text_{name}": f"concat('=', coalesce({quote(name)}, {text(MISSING)}))" for name in categorical}
     columns = ", ".join(f"{sql} AS {quote(name)}" for name, sql in (numbers | texts).items())

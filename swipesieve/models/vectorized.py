@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipesieve.functions.sql import quote
 from swipesieve.models.ensemble import Tree, TreeEnsemble
 
 # Ship the task functions with the job, so executors don't need this package installed.
@@ -43,7 +44,7 @@ def margins(models: Sequence[TreeEnsemble]) -> Column:
         named = dict(zip(names, columns, strict=True))
         return _as_lists(np.column_stack([_margin(model, named, len(columns[0])) for model in models]))
 
-    return apply(*names)
+    return apply(*map(quote, names))
 
 
 def contributions(model: TreeEnsemble) -> Column:
@@ -66,7 +67,7 @@ def contributions(model: TreeEnsemble) -> Column:
             total += credit_table(tree)[_reached(tree, values)]
         return _as_lists(total)
 
-    return credit(*inputs)
+    return credit(*map(quote, inputs))
 
 
 def variant_sums(rows: DataFrame, model: TreeEnsemble, label: str, variants: Variants) -> DataFrame:
@@ -96,7 +97,7 @@ def variant_sums(rows: DataFrame, model: TreeEnsemble, label: str, variants: Var
                 yield pa.RecordBatch.from_pylist(sums)
 
     schema = "variant bigint, n_rows bigint, loss double, fp bigint, fn bigint, n_flipped bigint, shift double"
-    return rows.select(label, *model.inputs).mapInArrow(measure, schema)
+    return rows.select(label, *map(quote, model.inputs)).mapInArrow(measure, schema)
 
 
 def after_each_tree(

@@ -8,6 +8,7 @@ A row's segment is a pure function of its values, so retried tasks agree with th
 come from a sample, which affects the balance of the work and never the result.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,11 +30,27 @@ _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True, eq=False)
-class Total:
-    """The sum of ``value`` over the other rows; 0 if there are none."""
+class Fold(ABC):
+    """A summary of ``value`` over other rows, of a kind that can be put together from the summaries of segments."""
 
     value: Column
 
+    @abstractmethod
+    def running(self, value: Column) -> Column:
+        """The window function, over rows or segment summaries that run towards the current one."""
+
+    @abstractmethod
+    def of_segment(self, order: Column, backwards: bool) -> Column:
+        """The aggregate that summarises a whole segment."""
+
+    @abstractmethod
+    def combine(self, near: Column, far: Column) -> Column:
+        """The result, from those of the row's own segment and of the segments beyond it."""
+
+
+class Total(Fold):
+    """The sum of ``value`` over the other rows; 0 if there are none."""
+
     def running(self, value: Column) -> Column:
         return F.sum(value)
 
@@ -44,12 +61,9 @@ class Total:
         return F.coalesce(near + far, near, far, F.lit(0))
 
 
-@dataclass(frozen=True, eq=False)
-class Nearest:
+class Nearest(Fold):
     """``value`` in the closest other row where it isn't null. Wrap it in a struct to keep its nulls."""
 
-    value: Column
-
     def running(self, value: Column) -> Column:
         return F.last(value, ignorenulls=True)
 
@@ -60,7 +74,7 @@ class Nearest:
         return F.coalesce(near, far)
 
 
-Folds = Mapping[str, Total | Nearest]
+Folds = Mapping[str, Fold]
 
 
 class Timeline:
@@ -104,7 +118,7 @@ class Timeline:
         results = (fold.combine(F.col(name), carried[name]).alias(name) for name, fold, _ in folds)
         return scanned.select(*rows.columns, *results)
 
-    def _carries(self, segmented: DataFrame, folds: list[tuple[str, Total | Nearest, bool]]) -> DataFrame:
+    def _carries(self, segmented: DataFrame, folds: list[tuple[str, Fold, bool]]) -> DataFrame:
         """What each segment of a split key inherits from the others: at most two rows per cut."""
         order = F.struct(*self._order_by)
         summaries = (

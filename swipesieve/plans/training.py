@@ -97,14 +97,14 @@ def continuous_retraining_stream(
     spec = TableSpec("scoring_queue", payments.select(KEY).schema, "Transactions whose features are new")
     queue = AppendTable.create_if_absent(workspace, spec)
     queue.append(payments, LOAD)
-    keys, until_stopped = queue.stream(pace.options), replace(pace, every="1 second")
+    keys, until_stopped = queue.stream(pace.options), replace(pace, every="500 milliseconds")
     scoring = start_gold_scoring(keys, features, lambda: model.registry.load(model.name), until_stopped)
     try:
-        scoring.query.processAllAvailable()
+        scoring.catch_up()
         start_retraining(stream_table(spark, data_dir, "label_feed", pace.options), features, model, pace).finish()
         merge_updates(features, updates)
         queue.append_batches(updates, "batch_no")
-        scoring.query.processAllAvailable()
+        scoring.catch_up()
     finally:
         scoring.query.stop()
     return scoring.output.read()

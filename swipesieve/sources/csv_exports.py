@@ -5,6 +5,7 @@ row came from. These exports carry money, so they are read as lines and checked
 every comma separates, a cell loses one pair of enclosing quotes, and nothing is trimmed.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +25,17 @@ DIAGNOSIS = ("reason", "column_no", "line_text")
 
 
 def header_schema(lines: DataFrame, known: StructType) -> StructType:
-    """The fields that the files' common header names: those of ``known``, in any case, and doubles otherwise."""
+    """The fields that the files' common header names: those of ``known``, in any case, and doubles otherwise.
+
+    Spaces and punctuation in a name become underscores.
+    """
     bare = F.replace(F.btrim("line_text", F.lit(_BYTE_ORDER_MARK)), F.lit('"'))
     headers = [header for (header,) in lines.where(F.col("line_no") == 1).select(bare).distinct().take(2)]
     if len(headers) != 1:
         raise SchemaMismatchError(f"the CSV files must share one header, but they have {headers or 'none'}")
+    names = [re.sub(r"\W", "_", name) for name in headers[0].split(",")]
     by_name = {field.name.lower(): field for field in known}
-    return StructType([by_name.get(name.lower(), StructField(name, DoubleType())) for name in headers[0].split(",")])
+    return StructType([by_name.get(name.lower(), StructField(name, DoubleType())) for name in names])
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

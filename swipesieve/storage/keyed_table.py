@@ -27,10 +27,12 @@ from swipesieve.storage.tables import BATCH, WRITE_FOLDER, Table, batch_number,
 MERGE, RESTORE, SNAPSHOT = "merge", "restore", "snapshot"
 
 BUCKET_BYTES = 1 << 30
+MAX_BUCKETS = 100_000
 MERGES_BETWEEN_SIZE_CHECKS = 16
 COMPACTION_SHARE = 0.25
 MAX_UNFOLDED_MERGES = 1024
 
+_BYTES_PER_VALUE = 8
 _COMMIT = "_commit"
 _DELETED = "_deleted"
 
@@ -64,7 +66,8 @@ class KeyedTable(Table):
         if self.history():
             return False
         absent = {name: F.lit(None) for name in self.spec.sequence_by if name not in rows.columns}
-        self._write_snapshot(conform(rows.withColumns(absent), self.spec.schema), 0, shuffle_partitions(self.spark))
+        estimated_bytes = rows.count() * len(self.columns) * _BYTES_PER_VALUE
+        self._write_snapshot(conform(rows.withColumns(absent), self.spec.schema), 0, estimated_bytes)
         return True
 
     def merge(
@@ -138,8 +141,7 @@ class KeyedTable(Table):
         folded = self._live(through)
         if all(commit.kind == SNAPSHOT for commit in folded):
             return False
-        buckets = max(shuffle_partitions(self.spark), self._size_in_bytes(folded) // BUCKET_BYTES)
-        self._write_snapshot(self._resolve(folded, self.columns), through, buckets)
+        self._write_snapshot(self._resolve(folded, self.columns), through, self._size_in_bytes(folded))
         return True
 
     def read(self, columns: Sequence[str] | None = None, version: int | None = None) -> DataFrame:
@@ -303,8 +305,10 @@ class KeyedTable(Table):
         if too_many or self._size_in_bytes(merges) >= COMPACTION_SHARE * self._size_in_bytes(live):
             self.compact()
 
-    def _write_snapshot(self, rows: DataFrame, version: int, buckets: int) -> None:
+    def _write_snapshot(self, rows: DataFrame, version: int, size_in_bytes: int) -> None:
+        """One task reads a bucket, so their number follows the size. With fewer than a shuffle has, joins reshuffle."""
         keys = list(self.spec.keys)
+        buckets = min(MAX_BUCKETS, max(shuffle_partitions(self.spark), size_in_bytes // BUCKET_BYTES))
 
         def write(place: Folder) -> None:
             # Spark writes buckets only through the catalog; dropping the external entry keeps the files.

@@ -41,12 +41,17 @@ def start_history(
     table = KeyedTable.create_if_absent(workspace, spec)
     marks = F.struct("opens_version", "end_at")
 
+    def affected_by(fresh: DataFrame) -> DataFrame:
+        """Versions that ended before the batch's earliest change stay as they are, so a hot key yields its tail."""
+        is_over = F.col("end_at") < fresh.agg(F.min(time)).scalar()
+        return table.find(fresh.select(key).distinct()).where(F.isnull("end_at") | ~is_over)
+
     def apply(batch: DataFrame, token: str) -> None:
         if table.has(token):
             return
         with cached(batch), scratch_folder(workspace.spark) as scratch:
             fresh = without_keyless(table, batch, token)
-            stored = materialize(table.find(fresh.select(key).distinct()), scratch) if table.version() else table.read()
+            stored = materialize(affected_by(fresh), scratch) if table.version() else table.read()
             known = stack([stored.select(*columns, marks.alias("_stored_marks")), fresh])
             marked = mark_versions(known, [key], time, tie_breaker, tracked)
             table.merge(marked.where(~marks.eqNullSafe(F.col("_stored_marks"))), token, unique=True)

@@ -63,6 +63,12 @@ class Running(Generic[Output]):
     query: StreamingQuery
     output: Output
 
+    def catch_up(self) -> None:
+        """Wait until the query has processed all input that is there now."""
+        # The first wait can be ended by an idle trigger that looked for input just before this call.
+        self.query.processAllAvailable()
+        self.query.processAllAvailable()
+
     def finish(self) -> Output:
         """Wait for the query to end, raising its failure if it had one."""
         try:

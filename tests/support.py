@@ -2,6 +2,7 @@
 
 import importlib
 import math
+import time
 from collections.abc import Callable, Iterable, Sequence
 from importlib.util import find_spec
 from pathlib import Path
@@ -79,6 +80,14 @@ def flags_amounts_from(threshold: float) -> TreeEnsemble:
     return TreeEnsemble(0.0, {"amount": threshold - 1}, [tree])
 
 
+def wait_until(condition: Callable[[], object], seconds: float = 120) -> None:
+    """Give a running stream time to reach a state."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "the stream did not get there in time"
+        time.sleep(0.2)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -132,6 +132,12 @@ def test_merges_are_folded_by_themselves(table, rows, monkeypatch):
     assert_same_rows(table.read_log(), [(2, 1, 2.0, "b")])
 
 
+def test_a_larger_table_gets_more_buckets(table, spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 2400)
+    table.seed(spark.range(1000).selectExpr("id", "0D AS amount", "'' AS note"))
+    assert len(table.read().inputFiles()) == 10
+
+
 def test_reading_shuffles_only_the_merged_rows(table, rows, spark):
     table.seed(rows((1, 1.0, "a")))
     table.merge(rows((1, 2.0, "b")))

@@ -40,9 +40,8 @@ def largest_share(rows, *groups):
 def test_a_timeline_agrees_with_plain_windows(spark, tiny_hot_keys, keys):
     rows, value = skewed(spark, 1500), F.col("value")
     timeline = Timeline(rows, keys, ["id"])
-    scanned = timeline.scan(
-        rows, before={"spent": Total(value), "last": Nearest(value)}, after={"due": Total(value), "next": Nearest(value)}
-    )
+    total, nearest = Total(value), Nearest(value)
+    scanned = timeline.scan(rows, before={"spent": total, "last": nearest}, after={"due": total, "next": nearest})
     ordered = Window.partitionBy(*keys).orderBy("id")
     past, future = ordered.rowsBetween(Window.unboundedPreceding, -1), ordered.rowsBetween(1, Window.unboundedFollowing)
     plain = rows.select(

@@ -48,10 +48,10 @@ def test_bad_csv_lines_get_their_first_reason(spark):
 
 
 def test_the_header_names_the_fields(spark):
-    lines = lines_of(spark, '\N{BYTE ORDER MARK}"speed","CLASS"', "1,0").union(lines_of(spark, "speed,CLASS"))
-    assert csv_exports.header_schema(lines, FIELDS) == StructType.fromDDL("speed double, Class int")
+    lines = lines_of(spark, '\N{BYTE ORDER MARK}"km/h","CLASS"', "1,0").union(lines_of(spark, "km/h,CLASS"))
+    assert csv_exports.header_schema(lines, FIELDS) == StructType.fromDDL("km_h double, Class int")
     with pytest.raises(SchemaMismatchError, match="one header"):
-        csv_exports.header_schema(lines.union(lines_of(spark, "CLASS,speed")), FIELDS)
+        csv_exports.header_schema(lines.union(lines_of(spark, "CLASS,km/h")), FIELDS)
 
 
 def test_only_whole_objects_with_an_integer_key_are_records(spark):

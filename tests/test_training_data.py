@@ -49,7 +49,9 @@ def test_a_side_depends_on_key_and_seed_alone(spark):
         return {row.id for row in rows.where(preprocessing.split_name("id", seed=seed) == "test").collect()}
 
     among_others = set_aside(spark.range(-500, 500).repartition(7), seed=123)
-    assert set_aside(spark.range(200), seed=123) == among_others & set(range(200)) != set_aside(spark.range(200), seed=1)
+    alone = set_aside(spark.range(200), seed=123)
+    assert alone == among_others & set(range(200))
+    assert alone != set_aside(spark.range(200), seed=1)
 
 
 def test_the_mode_skips_gaps_and_takes_the_lowest_of_equals(spark):
