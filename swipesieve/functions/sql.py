@@ -25,3 +25,12 @@ def double(value: float | None) -> str:
     if value is None:
         return "CAST(NULL AS DOUBLE)"
     return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
+
+
+def compiled_in_parts(expression: str) -> str:
+    """The same value, in a form that keeps its whole projection out of whole-stage code generation.
+
+    That would put a very wide projection in one method, too long for the JIT compiler. A lambda opts
+    out of it; Spark then emits many short methods, which run several times faster.
+    """
+    return f"transform(array({expression}), same -> same)[0]"

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from swipesieve.functions.temporal import is_before
 from swipesieve.models.registry import ModelVersion
-from swipesieve.models.scoring import margin, score_keys, with_margin, with_scores
+from swipesieve.models.scoring import chosen_margin, score_keys, with_margin, with_scores
 from swipesieve.operators.parallelism import cached
 from swipesieve.operators.reshape import require_columns
 from swipesieve.schema import KEY
@@ -63,13 +63,13 @@ def score_by_time_of_service(rows: DataFrame, versions: Sequence[ModelVersion],
 
     Rows without a time, or from before the first promotion, get no version and no score.
     """
-    promoted = sorted((model for model in versions if model.promoted_at), key=lambda m: (m.promoted_at, m.version))
+    promoted = [model for model in versions if model.promoted_at]
+    newest_first = sorted(promoted, key=lambda model: (model.promoted_at, model.version), reverse=True)
     require_columns(rows.columns, {name for model in promoted for name in model.ensemble.inputs}, "the rows to score")
-    version, log_odds = F.lit(None).cast("bigint"), F.lit(None).cast("double")
-    for model in promoted:
-        has_begun = ~is_before(time, model.promoted_at)
-        version = F.when(has_begun, model.version).otherwise(version)
-        log_odds = F.when(has_begun, margin(model.ensemble)).otherwise(log_odds)
+    begun = (F.when(~is_before(time, model.promoted_at), place) for place, model in enumerate(newest_first))
+    position = F.coalesce(*begun, F.lit(None).cast("int"))
+    version = F.lit([model.version for model in newest_first]).cast("array<bigint>")[position]
+    log_odds = chosen_margin([model.ensemble for model in newest_first], position)
     return with_margin(rows.withColumn("model_version", version), log_odds)
 
 

@@ -1,26 +1,26 @@
 """Simple models to set beside the trees: logistic regression, isotonic calibration and k-means."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesieve.errors import TrainingError
 from swipesieve.functions.numeric import is_finite
 from swipesieve.functions.sql import double, quote
-from swipesieve.models.training import sized_for_fitting
+from swipesieve.models.training import column_stage, sized_for_fitting
 from swipesieve.operators.parallelism import cached, spread
 from swipesieve.operators.preprocessing import SEED
-from swipesieve.operators.reshape import melt
+from swipesieve.operators.reshape import melt, small_frame
 
 _MAX_GRADIENT = 1e-7
 
@@ -41,10 +41,8 @@ def fit_logistic(
         labelCol=label, regParam=2 * penalty, standardization=False, maxIter=max_iterations, tol=1e-13
     )
     with cached(sized_for_fitting(rows.select(label, *features), row_count)) as examples:
-        scaled = zip(_standardised(examples, features), standard, strict=True)
-        columns = ", ".join(f"{sql} AS {quote(name)}" for sql, name in scaled)
         stages = [
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+            column_stage(dict(zip(standard, _standardised(examples, features), strict=True))),
             VectorAssembler(inputCols=standard, outputCol="features"),
             regression,
         ]
@@ -101,11 +99,16 @@ def cluster(
         moved = F.when(point == F.lit(donor.high), unused).otherwise(F.col("cluster_no"))
         assigned = assigned.withColumn("cluster_no", moved)
         means = _cluster_means(assigned, columns)
-    literals = (", ".join(map(double, means.get(number, [0.0]))) for number in range(count))
-    own_mean = F.expr(f"array({', '.join(f'array({values})' for values in literals)})[cluster_no]")
-    squares = F.zip_with(point, own_mean, lambda value, mean: (value - mean) * (value - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.withColumn("distance", distance), means
+    # One row per cluster.
+    own_means = F.broadcast(means_frame(points.sparkSession, means))
+    gaps = (f"{quote(name)} - get(mean, {place})" for place, name in enumerate(columns))
+    distance = F.expr(f"sqrt({' + '.join(f'power({gap}, 2)' for gap in gaps)})")
+    return assigned.join(own_means, "cluster_no", "left").select(*assigned.columns, distance.alias("distance")), means
+
+
+def means_frame(spark: SparkSession, means: Mapping[int, Sequence[float]]) -> DataFrame:
+    """The means that ``cluster`` returns, as rows of ``cluster_no`` and ``mean``."""
+    return small_frame(spark, means.items(), "cluster_no int, mean array<double>")
 
 
 def _cluster_means(assigned: DataFrame, columns: Sequence[str]) -> dict[int, list[float]]:

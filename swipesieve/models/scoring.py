@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesieve.functions.numeric import exceeds, logistic
-from swipesieve.functions.sql import double, quote
+from swipesieve.functions.sql import compiled_in_parts, double, quote
 from swipesieve.models import vectorized
 from swipesieve.models.ensemble import Tree, TreeEnsemble
 from swipesieve.operators.hot_keys import join_many_to_one
@@ -32,6 +32,14 @@ def margins(models: Sequence[TreeEnsemble]) -> Column:
     return F.array(*map(margin, models))
 
 
+def chosen_margin(models: Sequence[TreeEnsemble], position: Column) -> Column:
+    """Each row's log-odds under the model at its ``position``; null where that is null. No other model is walked."""
+    if sum(model.node_count for model in models) > MAX_COMPILED_NODES:
+        return vectorized.chosen_margin(models, position)
+    cases = (F.when(position == place, margin(model)) for place, model in enumerate(models))
+    return F.coalesce(*cases, F.lit(None).cast("double"))
+
+
 def with_scores(rows: DataFrame, model: TreeEnsemble, prefix: str = "") -> DataFrame:
     """Add ``margin``, ``score`` and ``prediction`` to a batch or a stream that has the model's inputs."""
     require_columns(rows.columns, model.inputs, "the rows to score")
@@ -78,9 +86,7 @@ def register_function(
 
 
 def _margin_sql(model: TreeEnsemble) -> str:
-    # Whole-stage code generation would put all trees in one method, too long for the JIT compiler.
-    # A lambda in the expression opts out of it; Spark then emits many short methods, five times faster.
-    base = f"transform(array({double(model.base_margin)}), base -> base)[0]"
+    base = compiled_in_parts(double(model.base_margin))
     return _sum_sql([base, *(_tree_sql(model, tree, 1) for tree in model.trees)])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from swipesieve.errors import TrainingError
 from swipesieve.functions.numeric import exceeds
-from swipesieve.functions.sql import double, quote, text
+from swipesieve.functions.sql import compiled_in_parts, double, quote, text
 from swipesieve.models.ensemble import Node, Tree, TreeEnsemble
 from swipesieve.operators.parallelism import cached
 from swipesieve.operators.preprocessing import MISSING, SEED, filled, learn_modes
@@ -102,6 +102,13 @@ def sized_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.repartition(max(1, min(cores, row_count // _MIN_ROWS_PER_TASK), row_count // _MAX_ROWS_PER_TASK))
 
 
+def column_stage(expressions: Mapping[str, str]) -> SQLTransformer:
+    """A model stage that adds columns by SQL, so that the constants in it are saved with the model."""
+    (first_name, first), *others = expressions.items()
+    columns = ", ".join(f"{sql} AS {quote(name)}" for name, sql in [(first_name, compiled_in_parts(first)), *others])
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+
+
 def _fit(
     rows: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str], method: Boosting | Forest
 ) -> tuple[PipelineModel, dict[str, float]]:
@@ -131,8 +138,7 @@ def _preparation(fills: Mapping[str, float], categorical: Sequence[str]) -> list
     }
     # The encoder refuses the empty text as a category, so every text gets a prefix.
     texts = {f"_text_{name}": f"concat('=', coalesce({quote(name)}, {text(MISSING)}))" for name in categorical}
-    columns = ", ".join(f"{sql} AS {quote(name)}" for name, sql in (numbers | texts).items())
-    stages = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]
+    stages = [column_stage(numbers | texts)]
     indices, indicators = ([f"_{kind}_{name}" for name in categorical] for kind in ("index", "indicators"))
     if categorical:
         # Unseen texts get the last index, and the last indicator is the one that is dropped.

@@ -47,6 +47,22 @@ def margins(models: Sequence[TreeEnsemble]) -> Column:
     return apply(*map(quote, names))
 
 
+def chosen_margin(models: Sequence[TreeEnsemble], position: Column) -> Column:
+    """Each row's margin under the model at its ``position`` alone; null where that is null."""
+    names = sorted({name for model in models for name in model.inputs})
+
+    @F.arrow_udf("double")
+    def apply(*columns: pa.Array) -> pa.Array:
+        chosen, values = columns[0].fill_null(-1).to_numpy(), dict(zip(names, columns[1:], strict=True))
+        margin = np.zeros(len(chosen))
+        for place in np.unique(chosen[chosen >= 0]):
+            model, rows = models[place], np.flatnonzero(chosen == place)
+            margin[rows] = _margin(model, {name: values[name].take(rows) for name in model.fills}, len(rows))
+        return pa.array(margin, mask=chosen < 0)
+
+    return apply(position, *map(quote, names))
+
+
 def contributions(model: TreeEnsemble) -> Column:
     """An array of what each of the model's inputs added to the margin along the row's paths."""
     inputs = model.inputs

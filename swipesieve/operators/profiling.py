@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipesieve.functions.numeric import is_finite
 from swipesieve.functions.sql import double, quote
-from swipesieve.operators.reshape import melt, name_at, numbers, stack
+from swipesieve.operators.reshape import melt, name_at, numbers, small_frame, stack
 from swipesieve.operators.timeline import Timeline, Total
 from swipesieve.storage.scratch import materialize
 
@@ -87,18 +87,24 @@ def population_stability(baseline: DataFrame, later: DataFrame, by: str, columns
     """The population stability index of each column for each group of ``later`` rows.
 
     Bins are the baseline's exact deciles plus one for values that aren't finite. Half a row is added
-    to every bin, which keeps the index finite when one is empty.
+    to every bin, which keeps the index finite when one is empty. Only one row of edges per column is
+    broadcast; a column without finite baseline values has none and is left out.
     """
-    edges = exact_quantiles(baseline, columns, DRIFT_BINS)
-    inner = DRIFT_BINS - 1
-    all_edges = ", ".join(double(edge) for name in columns for edge in edges.get(name, [0.0] * inner))
-    edges_below = " + ".join(f"CAST(edges[position * {inner} + {k}] < value AS INT)" for k in range(inner))
+    deciles = exact_quantiles(baseline, columns, DRIFT_BINS)
+    names = [f"edge_{k}" for k in range(1, DRIFT_BINS)]
+    edges = small_frame(
+        baseline.sparkSession,
+        [(columns.index(column), *values) for column, values in deciles.items()],
+        ", ".join(["position int", *(f"{name} double" for name in names)]),
+    )
+    own_bin = F.when(~is_finite("value"), DRIFT_BINS)
+    for number, name in enumerate(names):
+        own_bin = own_bin.when(F.col("value") <= F.col(name), number)
     rows = stack([later.select(by, *columns), baseline.select(*columns, F.lit(True).alias("is_baseline"))])
     counts = (
         melt(rows, columns, keep=[by, "is_baseline"])
-        .withColumn("edges", F.expr(f"array({all_edges})"))
-        .withColumn("bin", F.when(is_finite("value"), F.expr(edges_below)).otherwise(DRIFT_BINS))
-        .groupBy(by, "is_baseline", "position", "bin")
+        .join(F.broadcast(edges), "position")
+        .groupBy(by, "is_baseline", "position", own_bin.otherwise(len(names)).alias("bin"))
         .count()
     )
     bins = range(DRIFT_BINS + 1)
@@ -114,7 +120,6 @@ def population_stability(baseline: DataFrame, later: DataFrame, by: str, columns
         histograms.withColumn("expected", expected)
         .where(F.col("is_baseline").isNull())
         .select(by, name_at(columns).alias("feature"), "n_rows", F.expr(psi).alias("psi"))
-        .where(F.col("feature").isin(list(edges)))
     )
 
 

@@ -168,8 +168,7 @@ def transaction_clusters(
     """Cluster the complete payments without labels, save the means, and give each its distance from its own."""
     points = read_table(spark, data_dir, "card_transactions").where(all_finite(MEASURES)).select(KEY, *MEASURES)
     assigned, means = baselines.cluster(points, MEASURES, clusters)
-    saved = small_frame(spark, means.items(), "cluster_no int, mean array<double>")
-    saved.coalesce(1).write.parquet(_artifact_path(spark, workspace, "cluster_means"))
+    baselines.means_frame(spark, means).coalesce(1).write.parquet(_artifact_path(spark, workspace, "cluster_means"))
     return assigned.select(KEY, "cluster_no", "distance")
 
 

@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     checked = lines.where(F.col("line_no") > 1).select(
         *PLACE, line, bare_cells.alias("_cells"), line.rlike(rf"\A{','.join(cell_patterns)}\z").alias("_grammatical")
     )
-    overflow = _first_overflow(schema)
+    overflow = _first_overflow(line, schema)
     is_good = F.col("_grammatical") & overflow.isNull()
     reason = (
         F.when(is_good, F.lit(None))
@@ -143,12 +143,14 @@ def _is_header(line: Column, first_name: str) -> Column:
     return F.substring_index(line, ",", 1).isin(first_name, f'"{first_name}"')
 
 
-def _first_overflow(schema: StructType) -> Column:
-    """The number of the first filled integer cell that its field's type can't hold, or null."""
-    overflows = [
-        F.when((cell != "") & cell.try_cast(field.dataType).isNull(), index + 1)
-        for index, field in enumerate(schema)
-        if isinstance(field.dataType, IntegralType)
-        for cell in [F.get("_cells", index)]
-    ]
+def _first_overflow(line: Column, schema: StructType) -> Column:
+    """The number of the first filled integer cell that its field's type can't hold, or null.
+
+    Only those cells are cut out, so that checking a line doesn't require splitting it.
+    """
+    overflows = []
+    for index, field in enumerate(schema):
+        if isinstance(field.dataType, IntegralType):
+            cell = F.btrim(F.substring_index(F.substring_index(line, ",", index - len(schema)), ",", 1), F.lit('"'))
+            overflows.append(F.when((cell != "") & cell.try_cast(field.dataType).isNull(), index + 1))
     return F.coalesce(*overflows, F.lit(None).cast("int"))

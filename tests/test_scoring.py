@@ -13,13 +13,18 @@ from swipesieve.models import scoring
 from swipesieve.models.ensemble import Node, TreeEnsemble
 from swipesieve.models.registry import ModelVersion
 from swipesieve.operators.reshape import small_frame
-from swipesieve.plans.scoring import detect_anomaly_sql_function, gold_rescore_changed_features
+from swipesieve.plans.scoring import (
+    detect_anomaly_sql_function,
+    gold_model_handover_stream,
+    gold_rescore_changed_features,
+)
+from swipesieve.plans.scoring_sql import GOLD_MODEL_HANDOVER_STREAM
 from swipesieve.schema import KEY
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.tables import AppendTable, TableSpec
 from swipesieve.streaming.runner import Pace
 from swipesieve.streaming.scoring import start_gold_scoring
-from tests.support import assert_same_rows, flags_amounts_from, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, flags_amounts_from, physical_plan
 
 FEATURE_COLUMNS = f"{KEY} bigint, amount double"
 
@@ -72,6 +77,17 @@ def test_every_form_of_a_model_agrees_with_walking_it(spark, monkeypatch, compil
     assert_same_rows(scoring.with_scores(rows, MODEL).withColumns(others), expected)
 
 
+def test_a_handover_among_models_too_large_to_compile_scores_alike(spark, awkward, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_COMPILED_NODES", 0)
+    assert_matches_sql(gold_model_handover_stream(spark, awkward), awkward, GOLD_MODEL_HANDOVER_STREAM)
+
+
+def test_without_a_promotion_nothing_is_scored(spark):
+    rows = spark.sql("SELECT 9D AS amount, TIMESTAMP_NTZ '2025-03-09' AS paid_at")
+    scored = gold.score_by_time_of_service(rows, [version(1, threshold=5)], "paid_at")
+    assert_same_rows(scored.select("model_version", "score", "prediction"), [(None, None, None)])
+
+
 def test_a_model_survives_being_stored():
     assert TreeEnsemble.from_json(MODEL.to_json()) == MODEL
 
