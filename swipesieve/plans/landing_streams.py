@@ -12,7 +12,8 @@ from swipesieve.medallion import Medallion
 from swipesieve.models.registry import load_model
 from swipesieve.operators.parallelism import spread
 from swipesieve.operators.reshape import stack
-from swipesieve.schema import FEATURES, FRAUD_MODEL, KEY, LABEL, VERDICT
+from swipesieve.schema import FEATURES, FRAUD_MODEL, KEY, LABEL, LANDING_HINTS, VERDICT
+from swipesieve.sources.json_schema import infer_fields
 from swipesieve.sources.parquet import read_table, stream_table
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming import ingest
@@ -57,6 +58,24 @@ def bronze_silver_stream(
     return stack(named).select("table_name", KEY, *FEATURES, VERDICT)
 
 
+def bronze_inferred_schema_stream(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    pace: Pace | None = None,
+    hints: str = f"{KEY} BIGINT, {LANDING_HINTS}",
+) -> DataFrame:
+    """Stream the landing records into a bronze table whose columns are inferred at the first start, then frozen.
+
+    Unlike the declared schema, this keeps unknown fields, and keeps a field with mixed types as text.
+    """
+    workspace, pace = workspace or Workspace.scratch(spark, "inferred_bronze"), pace or Pace.backlog(spark)
+    fields = infer_fields(spread(read_table(spark, data_dir, "landing_lines")), hints)
+    record_format = ingest.inferred_format(workspace, fields)
+    tables = Medallion.declare(workspace, record_format.table_schema)
+    return ingest.start_bronze(tables, record_format.parse(_landing(spark, data_dir, pace)), pace).finish().read()
+
+
 def ingest_timestamp_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace | None = None
 ) -> DataFrame:
@@ -76,6 +95,10 @@ def landing_direct_scoring_stream(
     return gold.read().select("file_id", "line_no", KEY, "score", "prediction")
 
 
+def _landing(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    lines = stream_table(spark, data_dir, "landing_lines", pace.options)
+    return spread(lines, like=read_table(spark, data_dir, "landing_lines"))
+
+
 def _parsed_landing(workspace: Workspace, data_dir: str, pace: Pace) -> DataFrame:
-    lines = stream_table(workspace.spark, data_dir, "landing_lines", pace.options)
-    return ingest.frozen_format(workspace).parse(spread(lines, read_table(workspace.spark, data_dir, "landing_lines")))
+    return ingest.frozen_format(workspace).parse(_landing(workspace.spark, data_dir, pace))

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from swipesieve.errors import SchemaMismatchError
 from swipesieve.functions.sql import quote, text
 from swipesieve.functions.temporal import day_of
+from swipesieve.operators.latest import latest_per_key
 from swipesieve.sources.json_lines import RecordFormat, whole_object
 from swipesieve.storage.folders import Folder
 
@@ -54,8 +55,13 @@ def infer_fields(lines: DataFrame, hints: str = "") -> DataFrame:
 
 
 def schema_of_fields(fields: DataFrame) -> StructType:
-    """The reader schema for the result of ``infer_fields``. Arrays and objects are read as JSON text."""
-    found = fields.select("field_name", "final_type").take(MAX_SCHEMA_FIELDS + 1)
+    """The reader schema for the result of ``infer_fields``. Arrays and objects are read as JSON text.
+
+    Columns can't differ in case alone, so of such names the spelling with the most values is kept.
+    """
+    spellings = fields.withColumn("column", F.lower("field_name"))
+    usual = latest_per_key(spellings, ["column"], ["n_values", "field_name"])
+    found = usual.select("field_name", "final_type").take(MAX_SCHEMA_FIELDS + 1)
     if len(found) > MAX_SCHEMA_FIELDS:
         raise SchemaMismatchError(f"more than {MAX_SCHEMA_FIELDS} field names: the records use data as names")
     types = {

@@ -93,10 +93,10 @@ class KeyedTable(Table):
     def merge_batches(self, rows: DataFrame, batch_column: str, order_by: Sequence[str]) -> None:
         """Merge each numbered batch that the table doesn't have yet, in ascending order.
 
-        Every batch becomes a version of its own, but the feed is scanned and shuffled only once.
+        Every batch becomes a version of its own, but the feed is scanned and shuffled only once. A batch
+        is known by its number, so it has to be complete when it first appears.
         """
-        history = self.history()
-        pending = pending_batches(rows, batch_column, (commit.detail for commit in history))
+        pending = pending_batches(rows, batch_column, (commit.detail for commit in self.history()))
         fitted = conform(pending, self.spec.schema, keep=[BATCH, *order_by])
         winners = latest_per_key(fitted, [BATCH, *self.spec.keys], [*self.spec.sequence_by, *order_by])
         staged = self.folder.stage_batches(self._stored_form(winners, keep=[BATCH]), BATCH)

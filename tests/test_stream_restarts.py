@@ -107,6 +107,22 @@ def test_stamps_survive_a_replay_and_never_fall(spark, workspace, tmp_path):
     assert began.replace(tzinfo=None) <= times[0] == times[1] < times[2] <= datetime.now(UTC).replace(tzinfo=None)
 
 
+def test_inferred_columns_keep_every_record_and_ignore_later_fields(spark, workspace, tmp_path):
+    tables = tmp_path / "tables"
+    deliver_all(tables)
+    columns = landing_streams.bronze_inferred_schema_stream(spark, str(tables), workspace).dtypes
+    late_line = """'{"transaction_id":77,"V1":1.5,"brand_new":1}' AS line_text"""
+    late = spark.sql(f"SELECT 99L AS file_id, 1L AS line_no, TIMESTAMP_NTZ '2025-04-01' AS landed_at, {late_line}")
+    late.write.mode("append").parquet(str(tables / "landing_lines.parquet"))
+
+    bronze = landing_streams.bronze_inferred_schema_stream(spark, str(tables), workspace)
+
+    assert bronze.dtypes == columns and "brand_new" not in bronze.columns
+    sent = f"""WITH {LANDING_RECORDS}
+               SELECT transaction_id, class_label, amount, doc ->> 'V3' AS v3, doc ->> 'note' AS note FROM records"""
+    assert_matches_sql(bronze.select("transaction_id", "class_label", "amount", "v3", "note"), tables, sent)
+
+
 def test_an_appending_stream_refuses_to_start_over(spark, workspace, awkward):
     source = stream_table(spark, awkward, "label_feed", Pace(files_per_batch=2).options)
     table = AppendTable.create(workspace, TableSpec("copy", source.schema, "A copy"))
