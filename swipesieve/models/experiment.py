@@ -60,6 +60,7 @@ class Experiment:
         return self.log(run_id, metrics, settings)
 
     def metrics(self) -> DataFrame:
+        """One row per logged run and metric."""
         return self._metrics_table().read()
 
     def save_model(self, run_id: str, ensemble: TreeEnsemble, lineage: Lineage) -> str:

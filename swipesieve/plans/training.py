@@ -1,4 +1,4 @@
-"""Jobs that fit models, judge them on rows they never saw, and put them into service."""
+"""Jobs that fit models, evaluate them on rows they never saw, and put them into service."""
 
 from collections.abc import Sequence
 from dataclasses import replace

@@ -80,11 +80,17 @@ def apply_hints(schema: StructType, hints: str) -> StructType:
 
 
 def frozen_schema(folder: Folder, name: str, first_time: Callable[[], StructType]) -> StructType:
-    """The schema stored under ``name``. Only if there is none is ``first_time`` asked, and its answer kept."""
+    """The schema stored under ``name``. Only if there is none is ``first_time`` asked, and its answer kept.
+
+    An answer without fields isn't kept: it only means that nothing has landed yet.
+    """
     file_name = f"{name}.json"
-    if not (folder / file_name).exists():
-        folder.publish_text(file_name, first_time().json())
-    return StructType.fromJson(json.loads(folder.read_text(file_name)))
+    if (folder / file_name).exists():
+        return StructType.fromJson(json.loads(folder.read_text(file_name)))
+    schema = first_time()
+    if schema.fields:
+        folder.publish_text(file_name, schema.json())
+    return schema
 
 
 def schema_drift(lines: DataFrame, record_format: RecordFormat) -> DataFrame:

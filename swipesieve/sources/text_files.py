@@ -27,7 +27,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     file_ids = number_rows(blocks.select("file_name").distinct(), ["file_name"], "file_id", first=1)
     lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
     offsets = blocks.withColumn("offset", lines_before + 1 - F.col("first")).join(file_ids, "file_name")
-    return lines.join(offsets, ["file_name", "block"]).select(
+    # Once the offsets are stored, Spark knows their size, and spares the lines a shuffle if they are few.
+    return lines.join(materialize(offsets), ["file_name", "block"]).select(
         "file_id", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text", "file_name"
     )
 

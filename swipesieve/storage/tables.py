@@ -57,6 +57,7 @@ class TableSpec:
         return ", ".join(f"{quote(column.name)} {column.dataType.simpleString()}" for column in self.schema)
 
     def description_ddl(self) -> str:
+        """The comment and the properties, keys included, as clauses of ``CREATE TABLE`` or ``CREATE VIEW``."""
         described = {"keys": ",".join(self.keys), "timestamp_key": self.timestamp_key, **self.properties}
         pairs = ", ".join(f"{text(name)} = {text(value)}" for name, value in described.items() if value)
         return f"COMMENT {text(self.comment)}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")

@@ -59,22 +59,27 @@ class Workspace:
 
     @property
     def tables(self) -> Folder:
+        """One subfolder per table."""
         return self.folder / "tables"
 
     @property
     def feeds(self) -> Folder:
+        """The JSON landing folder and the feeds that streams write."""
         return self.folder / "feeds"
 
     @property
     def checkpoints(self) -> Folder:
+        """The progress of each stream and stage."""
         return self.folder / "checkpoints"
 
     @property
     def schemas(self) -> Folder:
+        """Frozen schemas, kept apart from the files that they describe."""
         return self.folder / "schemas"
 
     @property
     def artifacts(self) -> Folder:
+        """Saved models."""
         return self.folder / "artifacts"
 
     def qualified(self, table: str) -> str:

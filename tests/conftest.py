@@ -45,7 +45,7 @@ def small_tables() -> str:
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    """Tables with enough frauds to judge a model by."""
+    """Tables with enough frauds to measure a model by."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -66,11 +66,12 @@ def test_the_commands_run_resume_query_and_retire_a_deployment(spark, tmp_path,
     assert in_a_new_process("load", "--csv", export, "--records-per-file", "60") == 0
     for _ in range(2):
         assert in_a_new_process("run", "--csv", export) == 0
-    assert in_a_new_process("repair") == 0
+    for later in (["train"], ["score", "--rescan"], ["repair"]):
+        assert in_a_new_process(*later) == 0
     statement = f"""SELECT {KEY}, gold.amount, model_version, {VERDICT}, prediction, detect_anomaly(speed, 0) AS called
                     FROM gold JOIN labels USING ({KEY}) JOIN {FEATURE_TABLE} USING ({KEY})"""
     assert in_a_new_process("sql", statement, "--output", str(tmp_path / "answer")) == 0
-    expected = [(key, float(key), 1, int(key % 10 >= 7), *[float(key % 10 >= 7)] * 2) for key in range(PAYMENTS)]
+    expected = [(key, float(key), 2, int(key % 10 >= 7), *[float(key % 10 >= 7)] * 2) for key in range(PAYMENTS)]
     assert_same_rows(pd.read_parquet(tmp_path / "answer").itertuples(index=False), expected)
 
     assert in_a_new_process("teardown") == 0

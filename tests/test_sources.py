@@ -76,6 +76,7 @@ def test_a_wrong_type_empties_only_its_own_field(spark):
 def test_an_inferred_schema_takes_hints_and_never_evolves(spark, workspace):
     first = lines_of(spark, '{"transaction_id":1,"V1":2,"Class":0}', '{"transaction_id":2,"V1":2.5,"tags":[1]}')
     later = lines_of(spark, '{"transaction_id":3,"V1":"text","Class":1,"new":1}')
+    assert inferred_format(workspace, json_schema.infer_fields(lines_of(spark))).schema == StructType()
     frozen = inferred_format(workspace, json_schema.infer_fields(first, "CLASS INT"))
     assert frozen.schema == StructType.fromDDL("Class int, V1 double, tags string, transaction_id bigint")
     assert inferred_format(workspace, json_schema.infer_fields(later)) == frozen

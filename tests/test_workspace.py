@@ -1,6 +1,7 @@
 """Folders, workspaces and tables that only grow."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
@@ -72,6 +73,12 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_block(spark):
     assert not scratch.exists()
 
 
+def test_a_cluster_is_never_given_a_local_scratch_folder():
+    unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(UnsafeLocationError, match="spark.checkpoint.dir"):
+        shared_folder(unconfigured)
+
+
 def test_a_table_is_created_once_and_described_in_the_catalog(spark, workspace):
     with pytest.raises(TableNotFoundError):
         AppendTable.open(workspace, SPEC.name)
