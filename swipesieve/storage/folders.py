@@ -117,11 +117,15 @@ class Folder:
 
     def publish_text(self, name: str, content: str) -> bool:
         """Store a small text file, unless one of that name exists."""
+        return self.publish_bytes(name, content.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> bool:
+        """Store a small file, unless one of that name exists."""
 
         def write(staged: Folder) -> None:
             stream = self._fs.create(staged._handle, False)
             try:
-                stream.write(content.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
