@@ -14,8 +14,10 @@ from swipesieve.schema import KEY
 _ASKS, _ENTERS, _LEAVES_HOUR, _LEAVES_DAY = range(4)
 _HOURS_LATER = {_ASKS: 0, _ENTERS: 0, _LEAVES_HOUR: 1, _LEAVES_DAY: 24}
 
-# In decimals, what enters and later leaves a running sum cancels exactly.
+# In decimals, what enters and later leaves a running sum cancels exactly. No decimal holds every double,
+# so amounts are summed apart by magnitude, each twelve digits in a unit of their own.
 _EXACT_AMOUNT = "decimal(38,10)"
+_DIGITS_PER_MAGNITUDE = 12
 
 
 def card_velocity(transactions: DataFrame) -> DataFrame:
@@ -32,18 +34,21 @@ def card_velocity(transactions: DataFrame) -> DataFrame:
         F.when(is_finite("amount"), F.col("amount")).alias("amount"),
         F.inline(F.array(*map(_event, _HOURS_LATER))),
     )
+    amounts = transactions.where(placed & is_finite("amount"))
+    huge = sorted(found for (found,) in amounts.select(_magnitude()).distinct().collect() if found)
     past = {
         "n_1h": Total(_presence(_LEAVES_HOUR)),
         "n_24h": Total(_presence(_LEAVES_DAY)),
-        "amount_24h": Total((_presence(_LEAVES_DAY) * F.col("amount")).cast(_EXACT_AMOUNT)),
+        **{f"sum_{magnitude}": Total(_amount_of(magnitude)) for magnitude in (0, *huge)},
         "previous_at": Nearest(F.when(F.col("event") == _ENTERS, F.col("at"))),
     }
     scanned = Timeline(events, ["card_id"], ["at", "event", KEY]).scan(events, before=past)
+    terms = (F.col(f"sum_{magnitude}").cast("double") * _unit(magnitude) for magnitude in huge)
     answers = scanned.where(F.col("event") == _ASKS).select(
         KEY,
         "n_1h",
         "n_24h",
-        F.round("amount_24h", 2).cast("double").alias("amount_24h"),
+        sum(terms, F.round("sum_0", 2).cast("double")).alias("amount_24h"),
         seconds_between(F.col("previous_at"), F.col("at")).alias("seconds_since_previous"),
     )
     return stack([answers, transactions.where(~placed).select(KEY)])
@@ -54,6 +59,21 @@ def _event(kind: int) -> Column:
     return F.struct(at.alias("at"), F.lit(kind).alias("event"))
 
 
+def _magnitude() -> Column:
+    return F.greatest(F.floor(F.log10(F.abs("amount")) / _DIGITS_PER_MAGNITUDE), F.lit(0))
+
+
+def _unit(magnitude: int) -> float:
+    """Leaves a huge amount at least seven digits before the point, and so all that a double has."""
+    return 10.0 ** (_DIGITS_PER_MAGNITUDE * magnitude - 6) if magnitude else 1.0
+
+
+def _amount_of(magnitude: int) -> Column:
+    """What an event adds to the day's sum of the amounts of one magnitude."""
+    moved = _presence(_LEAVES_DAY) * F.col("amount") / _unit(magnitude)
+    return F.when(_magnitude() == magnitude, moved).cast(_EXACT_AMOUNT)
+
+
 def _presence(leaves: int) -> Column:
     """+1 where a payment enters a window and -1 where it leaves."""
     return F.when(F.col("event") == _ENTERS, 1).when(F.col("event") == leaves, -1)
