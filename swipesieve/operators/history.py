@@ -7,23 +7,35 @@ from pyspark.sql import functions as F
 
 from swipesieve.operators.latest import latest_per_key
 from swipesieve.operators.timeline import SEGMENT, Nearest, Timeline, Total
+from swipesieve.storage.folders import Folder
+from swipesieve.storage.scratch import materialize
 
 
 def mark_versions(
-    changes: DataFrame, keys: Sequence[str], time: str, tie_breaker: str, tracked: Sequence[str]
+    changes: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tie_breaker: str,
+    tracked: Sequence[str],
+    within: Folder | None = None,
 ) -> DataFrame:
     """Keep one change per key and instant, and tell which of them open a version.
 
     The change with the greatest ``tie_breaker`` counts. It gets three columns: ``opens_version`` is
     true if it is the key's first or its ``tracked`` values differ from the previous ones, where null
     equals null and NaN equals NaN; ``version_no`` numbers the version that it belongs to, from 1; and
-    ``end_at`` is the start of the next version, null for the current one.
+    ``end_at`` is the start of the next version, null for the current one. If a key is so large that it is
+    split, the steps in between are stored ``within`` a folder, because each is then read twice.
     """
     timeline = Timeline(changes, keys, [time])
+
+    def once(rows: DataFrame) -> DataFrame:
+        return materialize(rows, within) if timeline.cut_count else rows
+
     values = F.struct(*tracked)
-    instants = timeline.segmented(latest_per_key(changes, [*keys, time], [tie_breaker]))
+    instants = once(timeline.segmented(latest_per_key(changes, [*keys, time], [tie_breaker])))
     compared = timeline.scan(instants, before={"_previous": Nearest(values)})
-    marked = compared.withColumn("opens_version", ~values.eqNullSafe(F.col("_previous"))).drop("_previous")
+    marked = once(compared.withColumn("opens_version", ~values.eqNullSafe(F.col("_previous"))).drop("_previous"))
     opens = F.col("opens_version")
     dated = timeline.scan(
         marked,

@@ -13,6 +13,8 @@ from swipesieve.storage.scratch import materialize
 
 DRIFT_BINS = 10
 
+# One task merges all sketches of a column, so however many splits a table has, only this many tasks make one.
+_MAX_SKETCHES = 4096
 _QUANTILE_ACCURACY = 2000
 _TRACKED_VALUES = 10_000
 _BANDS_PER_LOG_UNIT = 512
@@ -152,7 +154,7 @@ def approximate_percentiles(rows: DataFrame, columns: Sequence[str]) -> DataFram
     """Percentiles 1 to 99 of each column's finite values, off by at most 0.05% of them in rank."""
     shares = F.expr(f"array({', '.join(double(pct / 100) for pct in range(1, 100))})")
     sketched = (
-        melt(rows, columns)
+        melt(rows.coalesce(_MAX_SKETCHES), columns)
         .where(is_finite("value"))
         .groupBy("position")
         .agg(F.count("*").alias("n_values"), F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("values"))
@@ -168,7 +170,7 @@ def approximate_modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     If no value stands out of that error, the frequent-items sketch may hold none, and any value will do.
     """
     sketched = (
-        melt(rows, columns)
+        melt(rows.coalesce(_MAX_SKETCHES), columns)
         .where("value IS NOT NULL AND NOT isnan(value)")
         .groupBy("position")
         .agg(

@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from swipesieve.operators.reshape import small_frame, stack
 from swipesieve.operators.timeline import Timeline, Total
+from swipesieve.storage.folders import Folder
 from swipesieve.storage.scratch import materialize
 
 _SKETCH_POINTS = 1000
 _SKETCH_ACCURACY = 2000
 
 
-def exact_ranking(rows: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
+def exact_ranking(
+    rows: DataFrame, by: Sequence[str], label: str, score: str, within: Folder | None = None
+) -> DataFrame:
     """Per group: class sizes, exact ROC AUC with ties counting half, and average precision.
 
-    Equal scores are pooled first, and a timeline spreads each group's running counts over the
-    cluster, so nothing is binned. Both measures are null if a class is empty.
+    Equal scores are pooled first and stored ``within`` a folder. A timeline spreads each group's running
+    counts over the cluster, so nothing is binned. Both measures are null if a class is empty.
     """
     levels = materialize(
         rows.groupBy(*by, score).agg(
             F.count_if(F.col(label) == 1).alias("frauds"), F.count_if(F.col(label) == 0).alias("honest")
-        )
+        ),
+        within,
     )
     frauds, honest = F.col("frauds"), F.col("honest")
     ranked = Timeline(levels, by, [score]).scan(
@@ -38,11 +42,11 @@ def exact_ranking(rows: DataFrame, by: Sequence[str], label: str, score: str) ->
     )
 
 
-def compare_scores(rows: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
+def compare_scores(rows: DataFrame, label: str, scores: Sequence[str], within: Folder | None = None) -> DataFrame:
     """``exact_ranking`` of several score columns on the same rows, each named in ``scorer``."""
     pairs = F.array(*(F.struct(F.lit(name).alias("scorer"), F.col(name).alias("score")) for name in scores))
     names = small_frame(rows.sparkSession, [(name,) for name in scores], "scorer string")
-    return exact_ranking(stack([rows.select(label, F.inline(pairs)), names]), ["scorer"], label, "score")
+    return exact_ranking(stack([rows.select(label, F.inline(pairs)), names]), ["scorer"], label, "score", within)
 
 
 def approximate_roc_auc(rows: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:

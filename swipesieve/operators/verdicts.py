@@ -7,8 +7,10 @@ from swipesieve.functions.numeric import is_binary
 from swipesieve.functions.temporal import day_of, seconds_between
 from swipesieve.operators.hot_keys import join_many_to_one
 from swipesieve.operators.latest import latest_per_key
+from swipesieve.operators.parallelism import in_parallel
 from swipesieve.operators.reshape import stack
 from swipesieve.schema import KEY, VERDICT, VERDICT_ORDER
+from swipesieve.storage.scratch import materialize
 
 
 def is_valid_verdict() -> Column:
@@ -43,6 +45,8 @@ def feature_coverage(feed: DataFrame, loaded: DataFrame, updates: DataFrame) ->
         .agg(F.bool_or("loaded").alias("loaded"), F.min("arrived_at").alias("arrived_at"))
     )
     labels = feed.select("label_id", KEY, "labeled_at").distinct()
+    # The join reads both sides once more for its hot keys.
+    labels, arrivals = in_parallel(feed.sparkSession, materialize, [labels, arrivals])
     labeled_at, arrived_at = F.col("labeled_at"), F.col("arrived_at")
     case = (
         F.when(F.isnull(KEY), "keyless")

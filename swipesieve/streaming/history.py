@@ -53,7 +53,7 @@ def start_history(
             fresh = without_keyless(table, batch, token)
             stored = materialize(affected_by(fresh), scratch) if table.version() else table.read()
             known = stack([stored.select(*columns, marks.alias("_stored_marks")), fresh])
-            marked = mark_versions(known, [key], time, tie_breaker, tracked)
+            marked = mark_versions(known, [key], time, tie_breaker, tracked, scratch)
             table.merge(marked.where(~marks.eqNullSafe(F.col("_stored_marks"))), token, unique=True)
 
     return Running(start_stream(workspace, f"to_{name}", source, apply, pace), table)
