@@ -32,11 +32,23 @@ def split_name(key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Co
 
 def learn_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's most frequent value apart from null and NaN: the lowest on ties, None if it has none."""
-    counts = melt(rows, columns).where("value IS NOT NULL AND NOT isnan(value)").groupBy("position", "value").count()
+    return learn_modes_of_parts(rows, columns, [F.lit(True)])[0]
+
+
+def learn_modes_of_parts(
+    rows: DataFrame, columns: Sequence[str], parts: Sequence[Column]
+) -> list[dict[str, float | None]]:
+    """``learn_modes`` for the rows that meet each of several conditions, counting the values only once."""
+    flags = {f"_in_part_{number}": part for number, part in enumerate(parts)}
+    cells = melt(rows.withColumns(flags), columns, keep=list(flags)).where("value IS NOT NULL AND NOT isnan(value)")
+    counts = cells.groupBy("position", "value").agg(F.array(*map(F.count_if, flags)).alias("counts"))
+    by_part = counts.select("position", "value", F.posexplode("counts").alias("part", "count")).where("count > 0")
     # Keeping only the lowest value of each frequency first leaves next to nothing for the ordered pick.
-    lowest = counts.groupBy("position", "count").agg(F.min("value").alias("value"))
-    modes = dict(lowest.groupBy("position").agg(F.max_by("value", "count")).collect())
-    return {name: modes.get(position) for position, name in enumerate(columns)}
+    lowest = by_part.groupBy("part", "position", "count").agg(F.min("value").alias("value"))
+    modes = [dict.fromkeys(columns) for _ in parts]
+    for part, position, mode in lowest.groupBy("part", "position").agg(F.max_by("value", "count")).collect():
+        modes[part][columns[position]] = mode
+    return modes
 
 
 def filled(column: str, fill: float | None) -> str:
@@ -62,12 +74,13 @@ def fill_categories(rows: DataFrame, columns: Sequence[str], fill: str = MISSING
     return rows.withColumn("n_filled", replaced).fillna(fill, subset=list(columns))
 
 
-def learn_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The vocabulary: each column's distinct texts, with their ``slot`` in the indicator vector.
+def learn_categories(rows: DataFrame, columns: Sequence[str], min_rows: int = 1) -> DataFrame:
+    """The vocabulary: each column's texts that ``min_rows`` have, with their ``slot`` in the indicator vector.
 
     Slots count from 0, column after column, in code point order. Null is the category ``missing``.
     """
-    distinct = melt(rows.fillna(MISSING, subset=list(columns)), columns).distinct()
+    counts = melt(rows.fillna(MISSING, subset=list(columns)), columns).groupBy("position", "value").count()
+    distinct = counts.where(F.col("count") >= min_rows).drop("count")
     return number_rows(distinct, ["position", "value"], "slot").select(
         name_at(columns).alias("column_name"), F.col("value").alias("category"), F.col("slot").cast("int")
     )
