@@ -10,10 +10,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from swipesieve.csv_project import CsvProject
 from swipesieve.deployment import Deployment
 from swipesieve.errors import SwipesieveError
 from swipesieve.models.experiment import new_run_id
 from swipesieve.models.lifecycle import ModelLifecycle
+from swipesieve.models.registry import ModelRegistry
 from swipesieve.models.training import Boosting
 from swipesieve.plans.catalog import all_jobs, summary
 from swipesieve.schema import FRAUD_MODEL
@@ -23,6 +25,7 @@ from swipesieve.sources.text_files import read_lines
 from swipesieve.storage.folders import Folder, parquet_writer
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming.runner import Pace
+from swipesieve.watched_folder import WatchedFolder
 
 Command = Callable[[argparse.Namespace], None]
 
@@ -47,7 +50,7 @@ def run(arguments: argparse.Namespace) -> None:
 
 
 def load(arguments: argparse.Namespace) -> None:
-    """Load CSV exports: half into bronze and silver, half into the landing folder."""
+    """Load CSV exports: half into bronze and silver, half into the landing folder. Later ones are appended."""
     deployment = _deployment(arguments)
     deployment.load(read_lines(deployment.workspace.spark, arguments.csv))
 
@@ -80,6 +83,33 @@ def repair(arguments: argparse.Namespace) -> None:
     _deployment(arguments).repair()
 
 
+def compact(arguments: argparse.Namespace) -> None:
+    """Rewrite the small files that streams have left in the tables. Stop the streams first."""
+    _deployment(arguments).compact()
+
+
+def watch(arguments: argparse.Namespace) -> None:
+    """Stream a JSON folder that another system fills into gold, under an inferred schema."""
+    deployment = _deployment(arguments)
+    models = Workspace.open(deployment.workspace.spark, arguments.models, f"{arguments.database}_models")
+    registry, watched = ModelRegistry(models), WatchedFolder(deployment.workspace, arguments.json, arguments.naming)
+    if arguments.add_fields:
+        watched.add_fields(arguments.add_fields)
+    watched.run(lambda: registry.load(FRAUD_MODEL), replace(deployment.pace, every=arguments.every))
+
+
+def classify(arguments: argparse.Namespace) -> None:
+    """Load CSV exports with columns of your own and score them into gold. The first one also trains the model."""
+    deployment = _deployment(arguments)
+    project = CsvProject(
+        deployment.workspace, deployment.model, arguments.key, arguments.label, arguments.exclude, arguments.multi_line
+    )
+    for path in arguments.csv:
+        project.load(path, origin=path)
+        project.train()
+    _deliver(project.score().read(), arguments.output)
+
+
 def sql(arguments: argparse.Namespace) -> None:
     """Run a SQL statement over a trained deployment's tables and its detect_anomaly function."""
     deployment = _deployment(arguments)
@@ -115,10 +145,10 @@ def job(arguments: argparse.Namespace) -> None:
 
 def _deployment(arguments: argparse.Namespace) -> Deployment:
     spark = build_session(arguments.master)
-    workspace = Workspace.open(spark, arguments.workspace, arguments.database)
+    workspace = Workspace.open(spark, arguments.workspace, arguments.database, dict(arguments.location))
     model = ModelLifecycle(workspace, FRAUD_MODEL, Boosting(trees=arguments.trees, max_depth=arguments.max_depth))
     pace = Pace.backlog(spark) if arguments.backlog else Pace(arguments.files_per_batch)
-    deployment = Deployment(workspace, model, pace, records_per_file=arguments.records_per_file)
+    deployment = Deployment(workspace, model, pace, None, arguments.records_per_file, arguments.exclude)
     return replace(deployment, landing=Folder(spark, arguments.landing)) if arguments.landing else deployment
 
 
@@ -159,6 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--backlog", action="store_true", help="size stream batches to the cluster instead")
     stage.add_argument("--trees", type=int, default=Boosting.trees, help="of a new model (%(default)s)")
     stage.add_argument("--max-depth", type=int, default=Boosting.max_depth, help="of its trees (%(default)s)")
+    stage.add_argument("--exclude", action="append", default=[], metavar="COLUMN", help="a feature not to learn from")
+    stage.add_argument(
+        "--location", type=_setting, action="append", default=[], metavar="TABLE=FOLDER", help="where to create a table"
+    )
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the result as Parquet; without it, a preview is shown")
@@ -173,6 +207,17 @@ def _parser() -> argparse.ArgumentParser:
     add(stream, stage, endless)
     add(score, stage).add_argument("--rescan", action="store_true", help="score all keys again")
     add(repair, stage)
+    add(compact, stage)
+    watching = add(watch, stage, endless)
+    watching.add_argument("--json", required=True, help="the folder of JSON lines")
+    watching.add_argument("--models", required=True, help="the workspace whose Production model scores the records")
+    watching.add_argument("--naming", help="a regular expression for a file's landing time and number in its path")
+    watching.add_argument("--add-fields", metavar="DDL", help="fields to add to the stored schema and to backfill")
+    own = add(classify, stage, result)
+    own.add_argument("--csv", required=True, action="append", help="a header CSV file or folder; may be repeated")
+    own.add_argument("--key", required=True, help="the column that identifies a record")
+    own.add_argument("--label", required=True, help="the column that is 1 for fraud and 0 otherwise")
+    own.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted cells")
     add(sql, stage, result).add_argument("statement")
     add(teardown, stage)
     add(jobs)

@@ -1,23 +1,25 @@
 """A whole deployment: every stage from CSV exports to gold predictions, and its teardown."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from swipesieve.errors import SchemaMismatchError
 from swipesieve.feature_tables import FEATURE_TABLE, build_feature_table, feature_names
 from swipesieve.functions.numeric import is_binary
 from swipesieve.functions.sql import quote
 from swipesieve.gold import GOLD, score_latecomers
-from swipesieve.medallion import LOAD, Medallion, landing_folder, load_csv
-from swipesieve.models.experiment import Lineage
+from swipesieve.medallion import Medallion, append_csv, load_csv
 from swipesieve.models.lifecycle import ModelLifecycle
+from swipesieve.models.lineage import Lineage, Lookups, Source
 from swipesieve.models.scoring import register_function
-from swipesieve.operators.lookup import FeatureLookup, training_set
-from swipesieve.schema import CSV_SCHEMA, KEY, SQL_FUNCTION, VERDICT
+from swipesieve.operators.reshape import stack
+from swipesieve.schema import CSV_SCHEMA, LANDING_PLACE, SQL_FUNCTION, VERDICT
 from swipesieve.sources.csv_exports import header_schema
-from swipesieve.sources.json_folders import RECORDS_PER_FILE, LandingFolder
+from swipesieve.sources.csv_ledger import CsvLedger
+from swipesieve.sources.json_folders import RECORDS_PER_FILE
 from swipesieve.sources.json_lines import LANDING_FORMAT
 from swipesieve.sources.text_files import stream_lines
 from swipesieve.storage.folders import Folder
@@ -26,7 +28,7 @@ from swipesieve.storage.scratch import materialize, scratch_folder
 from swipesieve.storage.tables import AppendTable, stored_specs
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming import ingest
-from swipesieve.streaming.runner import Pace, Running, finish_all
+from swipesieve.streaming.runner import Pace, Running, run_steps
 from swipesieve.streaming.scoring import start_gold_scoring
 
 _SHOWN_IN_GOLD = ("amount",)
@@ -37,7 +39,8 @@ class Deployment:
     """The stages, linked only by the workspace's tables and folders.
 
     Each stage finds its input by name and skips what is already done. So the stages can run in
-    separate processes, and running any of them again after a stop resumes without duplicates.
+    separate processes, and running any of them again after a stop resumes without duplicates. The
+    ``excluded`` features are stored, but no model learns from them.
     """
 
     workspace: Workspace
@@ -45,6 +48,7 @@ class Deployment:
     pace: Pace = Pace()
     landing: Folder | None = None
     records_per_file: int = RECORDS_PER_FILE
+    excluded: Sequence[str] = ()
 
     def run(self, csv_lines: DataFrame, fields: StructType | None = None) -> KeyedTable:
         """Run all stages in order and return the gold table."""
@@ -58,44 +62,49 @@ class Deployment:
         """Put the first half of the payments into bronze and silver, and the second into the landing folder.
 
         Without ``fields``, the header names the columns. ``Class`` is the label and all others are
-        features; every later stage follows them.
+        features; every later stage follows them. Later calls append the files that are new, whole, to
+        bronze and silver.
         """
         workspace = self.workspace
+        layout = LANDING_FORMAT.with_values(fields or header_schema(csv_lines, CSV_SCHEMA))
         done = workspace.checkpoints / "csv_loaded"
-        if done.exists():
+        if not done.exists():
+            load_csv(csv_lines, workspace, self._landing(), self.records_per_file, resume=True, layout=layout)
+            ingest.frozen_format(workspace, layout)
+            done.make()
             return
-        layout = LANDING_FORMAT.with_values(fields or header_schema(csv_lines, CSV_SCHEMA))
-        load_csv(csv_lines, workspace, self._landing().folder, self.records_per_file, resume=True, layout=layout)
-        ingest.frozen_format(workspace, layout)
-        done.make()
+        tables = Medallion.open(workspace)
+        if differing := set(layout.columns.values()) ^ set(tables.bronze.columns):
+            raise SchemaMismatchError(f"the CSV files and bronze differ in the columns {', '.join(sorted(differing))}")
+        append_csv(csv_lines, tables.bronze, layout)
+        for load in CsvLedger(tables.bronze).loads():
+            tables.pass_to_silver(load)
 
     def build_features(self) -> None:
-        """Create the feature table and start it with the silver features of the batch load."""
-        build_feature_table(self.workspace, Medallion.open(self.workspace).features.read(LOAD), fed_by_landing=True)
+        """Create the feature table if it is absent, and give it the silver features of the CSV loads."""
+        tables = Medallion.open(self.workspace)
+        build_feature_table(self.workspace, _loaded_from_csv(tables, tables.features), LANDING_PLACE)
 
     def train(self, run_id: str = "first_training", with_streamed: bool = False) -> None:
         """Train, log the metrics, and put the model in Production, once per ``run_id``.
 
-        The model learns from the batch load alone, unless ``with_streamed`` adds all that has come since.
+        The model learns from the CSV loads alone, unless ``with_streamed`` adds the labels that were streamed.
         """
         if self.model.has_released(run_id):
             return
-        features = self._features()
-        lineage = Lineage(features.qualified_name, KEY, feature_names(features), VERDICT)
-        write, version = (None, None) if with_streamed else (LOAD, 0)
-        labels = Medallion.open(self.workspace).labels.read(write).where(is_binary(VERDICT))
-        examples = training_set(labels, [FeatureLookup(features.read(lineage.features, version), KEY)])
+        tables, lineage = Medallion.open(self.workspace), Lineage([Source.of(self._features(), self.excluded)], VERDICT)
+        labels = tables.labels.read() if with_streamed else _loaded_from_csv(tables, tables.labels)
+        examples = Lookups(self.workspace, lineage).for_all(labels.where(is_binary(VERDICT)))
         with scratch_folder(self.workspace.spark) as scratch:
             self.model.train_and_promote(materialize(examples, scratch), lineage, run_id)
 
     def stream(self) -> None:
-        """Carry the landing files that are there now into bronze, silver and the feature table."""
-        for step in self._flows(every=None):
-            finish_all(step)
+        """Carry the landing files that are there now, from any sender, into bronze, silver and the feature table."""
+        run_steps(self._flows(every=None), side_by_side=False)
 
     def stream_continuously(self, every: str) -> None:
         """Run all flows of ``stream`` side by side, looking for input at an interval, until they are stopped."""
-        finish_all([flow for step in self._flows(every) for flow in step])
+        run_steps(self._flows(every), side_by_side=True)
 
     def score(self, rescan: bool = False) -> KeyedTable:
         """Score the labels' new keys into gold, or with ``rescan`` all of them."""
@@ -110,6 +119,14 @@ class Deployment:
         gold = KeyedTable.open(self.workspace, GOLD)
         score_latecomers(gold, self._features(), self.model.registry.load(self.model.name))
 
+    def compact(self) -> None:
+        """Fold the merges of all keyed tables and pack the small files of the others. Stop the streams first."""
+        for spec in stored_specs(self.workspace):
+            if spec.keys:
+                KeyedTable.open(self.workspace, spec.name).compact()
+            else:
+                AppendTable.open(self.workspace, spec.name).rewrite()
+
     def expose_to_sql(self) -> None:
         """Let this session's SQL use the deployment's tables by their bare names, and call ``detect_anomaly``."""
         workspace = self.workspace
@@ -135,8 +152,8 @@ class Deployment:
             workspace.discard(folder)
         workspace.retire()
 
-    def _landing(self) -> LandingFolder:
-        return landing_folder(self.landing or self.workspace.feeds / "landing")
+    def _landing(self) -> Folder:
+        return self.landing or self.workspace.feeds / "landing"
 
     def _features(self) -> KeyedTable:
         return KeyedTable.open(self.workspace, FEATURE_TABLE)
@@ -150,7 +167,7 @@ class Deployment:
         intake, onward = replace(self.pace, every=every), Pace.backlog(workspace.spark, every)
         tables, features = Medallion.open(workspace), self._features()
         record_format = ingest.frozen_format(workspace, replace(LANDING_FORMAT, quoted_non_finite=True))
-        lines = stream_lines(workspace.spark, self._landing().current().path, intake.options)
+        lines = stream_lines(workspace.spark, self._landing().path, intake.options)
         fan_out = ingest.start_fan_out(workspace, record_format.parse(lines), intake)
         yield [fan_out]
         yield [
@@ -158,3 +175,7 @@ class Deployment:
             ingest.start_upserts(features, fan_out.output[ingest.FEATURE_FEED].stream(onward.options), onward),
         ]
         yield ingest.start_silver(tables, onward)
+
+
+def _loaded_from_csv(tables: Medallion, silver: AppendTable) -> DataFrame:
+    return stack(map(silver.read, CsvLedger(tables.bronze).loads()))

@@ -8,7 +8,7 @@ from swipesieve.functions.sql import quote
 from swipesieve.operators.audits import undo_actions
 from swipesieve.operators.latest import latest_per_key
 from swipesieve.operators.parallelism import together
-from swipesieve.schema import KEY, LANDING_ORDER, LANDING_PLACE, UPDATE_ORDER
+from swipesieve.schema import KEY, UPDATE_ORDER
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.tables import TableSpec, quarantine_table
 from swipesieve.storage.workspace import Workspace
@@ -17,18 +17,18 @@ FEATURE_TABLE = "feature_table"
 EFFECTIVE_AT = "effective_at"
 
 
-def build_feature_table(workspace: Workspace, features: DataFrame, fed_by_landing: bool = False) -> KeyedTable:
-    """Create the feature table with the schema of ``features`` if it is absent, and start it with them.
+def build_feature_table(workspace: Workspace, features: DataFrame, sequence: StructType = StructType()) -> KeyedTable:
+    """Create the feature table with the schema of ``features`` if it is absent, and insert their new keys.
 
-    ``features`` has one row per transaction. A table ``fed_by_landing`` also remembers which line
-    wrote each row, so that a line that is read late can't displace a newer one.
+    ``features`` has one row per transaction. A table that a stream feeds also stores the ``sequence``
+    columns of the record that wrote each row, so that one that is read late can't displace a newer one.
     """
     spec = TableSpec(
         FEATURE_TABLE,
-        StructType([*features.schema, *LANDING_PLACE]) if fed_by_landing else features.schema,
+        StructType([*features.schema, *sequence]),
         "The current features of each card transaction",
         keys=[KEY],
-        sequence_by=LANDING_ORDER if fed_by_landing else (),
+        sequence_by=sequence.fieldNames(),
     )
     table = KeyedTable.create_if_absent(workspace, spec)
     table.seed(features)
@@ -48,13 +48,13 @@ def feature_names(table: KeyedTable) -> list[str]:
 
 
 def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
-    """Merge the change feed's new batches in order; in each, a key's last row wins. Keyless rows are quarantined."""
+    """Bring the table up to the change feed, batch by batch; a key's last row wins. Keyless rows are quarantined."""
     batch, *order = UPDATE_ORDER
     rejected = updates.where(~_has_key(table))
     quarantine = quarantine_table(table.workspace, f"{table.spec.name}_updates", rejected.schema)
     together(
         table.spark,
-        lambda: quarantine.append_batches(rejected, batch),
+        lambda: quarantine.append_new(rejected, ["update_id"]),
         lambda: table.merge_batches(updates.where(_has_key(table)), batch, order),
     )
 
@@ -77,10 +77,17 @@ def compact_through(table: KeyedTable, batch: int) -> DataFrame:
     return table.read_log().select(KEY, F.coalesce(*later, F.lit(batch)).alias("batch_no"), *feature_names(table))
 
 
-def without_keyless(table: KeyedTable, rows: DataFrame, token: str) -> DataFrame:
-    """The rows that have all of the table's key columns. The others are quarantined, once per token."""
+def without_keyless(table: KeyedTable, rows: DataFrame, token: str | None = None) -> DataFrame:
+    """The rows that have all of the table's key columns.
+
+    The others are quarantined: once per ``token`` or, without one, once per transaction.
+    """
     rejected = rows.where(~_has_key(table))
-    quarantine_table(table.workspace, table.spec.name, rejected.schema).append(rejected, token)
+    quarantine = quarantine_table(table.workspace, table.spec.name, rejected.schema)
+    if token:
+        quarantine.append_if_any(rejected, token)
+    else:
+        quarantine.append_new(rejected, [KEY])
     return rows.where(_has_key(table))
 
 

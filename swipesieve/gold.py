@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from swipesieve.functions.temporal import is_before
-from swipesieve.models.registry import ModelVersion
+from swipesieve.models.registry import ModelVersion, VersionLoader
 from swipesieve.models.scoring import chosen_margin, score_keys, with_margin, with_scores
+from swipesieve.operators.hot_keys import join_many_to_one
+from swipesieve.operators.latest import latest_per_key
 from swipesieve.operators.parallelism import cached
-from swipesieve.operators.reshape import require_columns
-from swipesieve.schema import KEY
+from swipesieve.operators.reshape import require_columns, stack
+from swipesieve.schema import KEY, UPDATE_ORDER
+from swipesieve.storage.folders import Folder
 from swipesieve.storage.keyed_table import KeyedTable
+from swipesieve.storage.scratch import materialize
 from swipesieve.storage.tables import TableSpec
 from swipesieve.storage.workspace import Workspace
 
@@ -52,10 +56,44 @@ def rescore(gold: KeyedTable, changed_features: DataFrame, model: ModelVersion,
     return old.join(gold.read_merge(token).selectExpr(KEY, "score AS new_score", "prediction AS new_prediction"), KEY)
 
 
-def score_latecomers(gold: KeyedTable, features: KeyedTable, model: ModelVersion) -> None:
-    """Score again the gold rows that were scored on fill values alone, if their features have come since."""
+def score_latecomers(gold: KeyedTable, features: KeyedTable, model: ModelVersion) -> DataFrame:
+    """Score again the gold rows that were scored on fill values alone, if their features have come since.
+
+    Returns their old and new predictions. Without any such row, gold is not written to.
+    """
+    before = gold.version()
     with cached(gold.read(["features_found"]).where("NOT features_found").select(KEY)) as waiting:
-        gold.merge(_scored_as_found(features.find(waiting), model), unique=True)
+        arrived = features.find(waiting)
+        if not arrived.isEmpty():
+            gold.merge(_scored_as_found(arrived, model), unique=True)
+    return found_since(gold, before)
+
+
+def found_since(gold: KeyedTable, version: int) -> DataFrame:
+    """The old and new predictions of the rows that lacked their features at a version of gold and have them now."""
+    old, new = gold.read(version=version).where("NOT features_found"), gold.read().where("features_found")
+    return old.selectExpr(KEY, "score AS old_score", "prediction AS old_prediction").join(
+        new.selectExpr(KEY, "score AS new_score", "prediction AS new_prediction"), KEY
+    )
+
+
+def features_when_scored(keys: DataFrame, loaded: DataFrame, updates: DataFrame) -> DataFrame:
+    """What the feature table held for each of the distinct ``keys`` at its ``scored_at``, if anything."""
+    in_time = join_many_to_one(updates, keys, KEY, "inner").where(F.col("arrived_at") <= F.col("scored_at"))
+    known = stack([loaded.join(keys, KEY, "left_semi"), in_time])
+    return latest_per_key(known, [KEY], UPDATE_ORDER).select(*loaded.columns)
+
+
+def score_by_group_in_service(rows: DataFrame, groups: Sequence[VersionLoader], time: str, within: Folder) -> DataFrame:
+    """``score_by_time_of_service`` for the promoted ``version_groups``, of which only one is loaded at a time."""
+    *newer, oldest = groups
+    parts = []
+    for load in newer:
+        versions = load()
+        is_served = F.coalesce(~is_before(time, min(model.promoted_at for model in versions)), F.lit(False))
+        parts.append(materialize(score_by_time_of_service(rows.where(is_served), versions, time), within))
+        rows = rows.where(~is_served)
+    return stack([*parts, score_by_time_of_service(rows, oldest(), time)])
 
 
 def score_by_time_of_service(rows: DataFrame, versions: Sequence[ModelVersion], time: str) -> DataFrame:

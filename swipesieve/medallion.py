@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipesieve.errors import TableExistsError
-from swipesieve.operators.hot_keys import join_many_to_one
-from swipesieve.operators.parallelism import in_parallel, spread, together
+from swipesieve.operators.parallelism import in_parallel, together
 from swipesieve.operators.reshape import conform, rename, require_columns, small_frame
-from swipesieve.operators.timeline import number_rows
 from swipesieve.schema import FIELD_OF_COLUMN, KEY, LABEL, VERDICT
-from swipesieve.sources.csv_exports import PLACE, bad_lines, good_lines, parse_lines
+from swipesieve.sources.csv_exports import PLACE, bad_lines, good_lines, number_by_place, parse_lines
+from swipesieve.sources.csv_ledger import CsvLedger
 from swipesieve.sources.json_folders import RECORDS_PER_FILE, LandingFolder
 from swipesieve.sources.json_lines import LANDING_FORMAT, RecordFormat
 from swipesieve.storage.folders import Folder
@@ -78,8 +78,12 @@ class Medallion:
     def load(self, rows: DataFrame) -> None:
         """Write the batch load to bronze, and from there to silver. A rerun completes what is missing."""
         self.bronze.append(rows, LOAD)
-        derived = [(table, derive(self.bronze.read(LOAD))) for table, derive in self.silver]
-        in_parallel(self.bronze.spark, lambda pair: pair[0].append(pair[1], LOAD), derived)
+        self.pass_to_silver(LOAD)
+
+    def pass_to_silver(self, token: str) -> None:
+        """Give both silver tables the rows of one of bronze's writes, unless they have them."""
+        derived = [(table, derive(self.bronze.read(token))) for table, derive in self.silver]
+        in_parallel(self.bronze.spark, lambda pair: pair[0].append(pair[1], token), derived)
 
 
 @dataclass(frozen=True)
@@ -114,42 +118,49 @@ def load_csv(
     """
     tables = Medallion.declare(workspace, layout.table_schema, must_be_new=not resume)
     exports = landing_folder(landing, layout.table_schema)
+    ledger = CsvLedger(tables.bronze)
     with scratch_folder(workspace.spark) as scratch:
-        payments = materialize(_numbered_payments(source, layout, 0, workspace, scratch), scratch)
-        count, highest_id = payments.agg(F.count("*"), F.max(KEY)).first()
+        delivery = ledger.delivery(source, LOAD, scratch)
+        payments, count = _numbered_payments(delivery.lines, layout, 0, workspace, scratch)
+        ledger.record(LOAD, delivery, count)
+        highest_id = count - 1 if count else None
         log.info("loaded %d payments; the highest transaction_id is %s", count, highest_id)
         is_batch = F.col(KEY) < (count // 2 if split_id is None else split_id)
         together(
             workspace.spark,
             lambda: tables.load(payments.where(is_batch)),
-            lambda: exports.replace(spread(payments.where(~is_batch), payments), records_per_file),
+            lambda: exports.replace(payments.where(~is_batch), records_per_file),
         )
     return CsvLoad(tables, exports, highest_id)
 
 
-def append_csv(source: DataFrame, bronze: AppendTable, layout: RecordFormat = LANDING_FORMAT) -> None:
+def append_csv(source: DataFrame, bronze: AppendTable, layout: RecordFormat = LANDING_FORMAT) -> int:
     """Append the good lines of the files that bronze doesn't have yet, continuing its ids without a gap.
 
-    Bronze must have the columns ``file_id`` and ``line_no``. They are how it knows a file again, so a
-    ``file_id`` has to mean the same file in every load.
+    ``CsvLedger`` tells how a file is known again. Returns the number of payments appended.
     """
-    stored = bronze.read()
-    first_id = stored.agg(F.coalesce(F.max(KEY) + 1, F.lit(0))).first()[0]
-    new_lines = join_many_to_one(source, stored.select("file_id").dropna().distinct(), "file_id", "left_anti")
+    ledger, token = CsvLedger(bronze), f"{LOAD}_{uuid.uuid4().hex}"
+    # The ledger also knows the ids that wait in a landing folder.
+    first_id = bronze.read().agg(F.coalesce(F.greatest(F.max(KEY) + 1, F.lit(ledger.next_id())), F.lit(0))).first()[0]
     with scratch_folder(bronze.spark) as scratch:
-        payments = _numbered_payments(new_lines, layout, first_id, bronze.workspace, scratch)
-        bronze.append(conform(payments, bronze.spec.schema, fill_absent=True))
+        delivery = ledger.delivery(source, token, scratch)
+        payments, count = _numbered_payments(delivery.lines, layout, first_id, bronze.workspace, scratch)
+        if count:
+            ledger.record(token, delivery, first_id + count)
+            bronze.append(conform(payments, bronze.spec.schema, fill_absent=True), token)
+    log.info("appended %d payments from new files", count)
+    return count
 
 
 def _numbered_payments(
     lines: DataFrame, layout: RecordFormat, first_id: int, workspace: Workspace, scratch: Folder
-) -> DataFrame:
-    """Parse the lines once, quarantine the bad ones and number the good ones by file and line."""
+) -> tuple[DataFrame, int]:
+    """Parse the lines once, quarantine the bad ones, and number and count the good ones by file and line."""
     parsed = materialize(parse_lines(lines, layout.value_fields), scratch)
     rejected = bad_lines(parsed)
     _, numbered = together(
         workspace.spark,
         lambda: quarantine_table(workspace, "csv", rejected.schema).append_new(rejected, PLACE),
-        lambda: number_rows(rename(good_lines(parsed), layout.column_names), PLACE, KEY, first_id),
+        lambda: number_by_place(rename(good_lines(parsed), layout.columns), KEY, first_id, scratch),
     )
     return numbered

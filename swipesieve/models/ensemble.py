@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 
@@ -26,12 +28,21 @@ class Node(NamedTuple):
 Tree = Mapping[int, Node]
 
 
+def indicator(column: str, category: str) -> str:
+    """The name of the input that is 1 where a text column holds a category, and else 0.
+
+    Capitals are escaped along with punctuation, because Spark doesn't tell columns apart by case.
+    """
+    return f"{column}=" + re.sub(r"[^a-z0-9_]+", lambda found: "%" + found[0].encode().hex("%"), category)
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """Trees whose leaf values add up to a log-odds margin.
 
     ``fills`` names the inputs, each with the value that stands in for null and NaN. A tree starts at
-    node 1, and node n leads to 2n if its feature is below its threshold, else to 2n + 1.
+    node 1, and node n leads to 2n if its feature is below its threshold, else to 2n + 1. An input is a
+    numeric column or an ``indicator``.
     """
 
     base_margin: float
@@ -66,6 +77,17 @@ class TreeEnsemble:
     def inputs(self) -> list[str]:
         return list(self.fills)
 
+    @property
+    def indicators(self) -> dict[str, tuple[str, str]]:
+        """The column and the category of each input that is an ``indicator``."""
+        parts = {name: name.partition("=") for name in self.fills}
+        return {name: (column, unquote(category)) for name, (column, found, category) in parts.items() if found}
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that rows need in order to be scored."""
+        return list(dict.fromkeys(name.partition("=")[0] for name in self.fills))
+
     @property
     def node_count(self) -> int:
         return sum(map(len, self.trees))

@@ -2,8 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from swipesieve.errors import ModelNotFoundError
 from swipesieve.models.ensemble import TreeEnsemble
+from swipesieve.models.lineage import Lineage
 from swipesieve.operators.reshape import small_frame
 from swipesieve.storage.folders import Folder
 from swipesieve.storage.tables import AppendTable, TableSpec
@@ -23,16 +23,6 @@ _METRIC_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
-class Lineage:
-    """Where a model's inputs came from, so that scoring can look up the same ones."""
-
-    feature_table: str
-    key: str
-    features: Sequence[str]
-    label: str
-
-
 class Experiment:
     """A metrics table and a folder of models, both created if absent."""
 
@@ -68,7 +58,7 @@ class Experiment:
 
         def write(place: Folder) -> None:
             place.publish_text("model.json", ensemble.to_json())
-            place.publish_text("lineage.json", json.dumps(asdict(lineage)))
+            place.publish_text("lineage.json", lineage.to_json())
 
         self._artifacts.publish(_name_of_run(run_id), write)
         return (self._artifacts / _name_of_run(run_id)).path
@@ -78,7 +68,7 @@ class Experiment:
         saved = self._artifacts / _name_of_run(run_id)
         if not saved.exists():
             raise ModelNotFoundError(f"run {run_id!r} saved no model in {self._artifacts.path}")
-        lineage = Lineage(**json.loads(saved.read_text("lineage.json")))
+        lineage = Lineage.from_json(saved.read_text("lineage.json"))
         return TreeEnsemble.from_json(saved.read_text("model.json")), lineage
 
     def remove(self) -> None:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipesieve.models.ensemble import TreeEnsemble
-from swipesieve.models.experiment import Experiment, Lineage, new_run_id
-from swipesieve.models.registry import NO_STAGE, PRODUCTION, STAGING, ModelRegistry
-from swipesieve.models.scoring import score_keys, with_scores
-from swipesieve.models.training import Boosting, fit_ensemble
+from swipesieve.models.experiment import Experiment, new_run_id
+from swipesieve.models.lineage import Lineage, Lookups
+from swipesieve.models.registry import NO_STAGE, PRODUCTION, STAGING, ModelRegistry, ModelVersion
+from swipesieve.models.scoring import with_scores
+from swipesieve.models.training import Boosting, fit_ensemble, prepare
 from swipesieve.operators.classification import weighted_metrics
 from swipesieve.operators.parallelism import in_parallel
 from swipesieve.operators.preprocessing import split_name
 from swipesieve.operators.ranking import compare_scores
+from swipesieve.storage.folders import Folder
 from swipesieve.storage.scratch import materialize
 from swipesieve.storage.workspace import Workspace
 
@@ -40,6 +42,7 @@ class ModelLifecycle:
     """One named model, with its registry and its experiment in a workspace."""
 
     def __init__(self, workspace: Workspace, name: str, method: Boosting = Boosting()) -> None:
+        self.workspace = workspace
         self.name = name
         self.method = method
         self.registry = ModelRegistry(workspace)
@@ -52,9 +55,9 @@ class ModelLifecycle:
         """
         run_id = run_id or new_run_id()
         is_training = split_name(lineage.key) == "train"
-        evaluated, refitted = in_parallel(
-            examples.sparkSession, lambda rows: self._fit(rows, lineage), [examples.where(is_training), examples]
-        )
+        parts = [is_training, F.lit(True)]
+        sides = prepare(examples, lineage.label, lineage.features, parts, self.method.min_leaf_rows)
+        evaluated, refitted = in_parallel(examples.sparkSession, lambda side: side.ensemble(self.method), sides)
         period = F.when(is_training, "training").otherwise("testing")
         metrics = weighted_metrics(with_scores(examples, evaluated), lineage.label, period)
         self.experiment.log(run_id, metrics, asdict(self.method))
@@ -62,29 +65,42 @@ class ModelLifecycle:
         return TrainingRun(version, evaluated, final)
 
     def challenge(
-        self, training: DataFrame, held_out: DataFrame, lineage: Lineage, run_id: str | None = None
+        self,
+        training: DataFrame,
+        held_out: DataFrame,
+        lineage: Lineage,
+        run_id: str | None = None,
+        within: Folder | None = None,
     ) -> Challenge:
-        """Fit a new version. It replaces Production if its held-out ROC AUC is higher, else it goes to Staging."""
+        """Fit a new version. It replaces Production if its held-out ROC AUC is higher, else it goes to Staging.
+
+        The scored rows are stored ``within`` a folder. A run that is repeated after it won stays in service.
+        """
         run_id = run_id or new_run_id()
         champion = self.registry.load(self.name)
-        challenger = self._fit(training, lineage)
+        challenger = fit_ensemble(training, lineage.label, lineage.features, self.method)
         both = with_scores(with_scores(held_out, champion.ensemble, "old_"), challenger, "new_")
-        scored = materialize(both.select(lineage.key, lineage.label, "old_score", "new_score"))
-        compared = compare_scores(scored, lineage.label, ["old_score", "new_score"])
+        scored = materialize(both.select(lineage.key, lineage.label, "old_score", "new_score"), within)
+        compared = compare_scores(scored, lineage.label, ["old_score", "new_score"], within)
         ranking = {row.scorer: row for row in compared.collect()}
         old, new = ranking["old_score"], ranking["new_score"]
         areas = {"roc_auc_old": old.roc_auc, "roc_auc_new": new.roc_auc}
         settings = {**asdict(self.method), "champion_version": champion.version}
         self.experiment.log_values(run_id, areas, new.n_fraud + new.n_honest, settings)
-        stage = PRODUCTION if new.roc_auc is not None and new.roc_auc > old.roc_auc else STAGING
+        is_better = new.roc_auc is not None and new.roc_auc > old.roc_auc
+        stage = PRODUCTION if is_better or champion.run_id == run_id else STAGING
         version, _ = self._release(run_id, challenger, lineage, stage)
         return Challenge(version, stage, scored)
 
-    def score(self, keys: DataFrame, stage: str = PRODUCTION) -> DataFrame:
-        """Score bare keys with a version trained here, which remembers the table and the features to look up."""
+    def load(self, stage: str = PRODUCTION) -> tuple[ModelVersion, Lineage]:
+        """The version in a stage, which must have been trained here, and where its inputs come from."""
         model = self.registry.load(self.name, stage)
-        _, lineage = self.experiment.load_model(model.run_id)
-        return score_keys(keys, keys.sparkSession.table(lineage.feature_table), model.ensemble, lineage.key)
+        return model, self.experiment.load_model(model.run_id)[1]
+
+    def score(self, requests: DataFrame, stage: str = PRODUCTION) -> DataFrame:
+        """Score bare keys, and times if a table is keyed by time. The model remembers what to look up where."""
+        model, lineage = self.load(stage)
+        return with_scores(Lookups(self.workspace, lineage).for_all(requests), model.ensemble)
 
     def has_released(self, run_id: str) -> bool:
         """Whether a run got as far as giving its version a stage, so that a rerun can skip it."""
@@ -96,9 +112,6 @@ class ModelLifecycle:
         self.experiment.remove()
         self.registry.remove(self.name)
 
-    def _fit(self, rows: DataFrame, lineage: Lineage) -> TreeEnsemble:
-        return fit_ensemble(rows, lineage.label, lineage.features, self.method)
-
     def _release(self, run_id: str, fitted: TreeEnsemble, lineage: Lineage, stage: str) -> tuple[int, TreeEnsemble]:
         """Save the model and register what loads back, so the registry never holds an unreadable one."""
         source = self.experiment.save_model(run_id, fitted, lineage)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipesieve.errors import ModelNotFoundError, SwipesieveError
+from swipesieve.errors import ModelNotFoundError
 from swipesieve.functions.temporal import instant
 from swipesieve.models.ensemble import TreeEnsemble
 from swipesieve.operators.latest import latest_per_key
@@ -24,7 +26,8 @@ STAGES = (NO_STAGE, STAGING, PRODUCTION, ARCHIVED)
 ACTIVE_STAGES = (STAGING, PRODUCTION)
 VERSION_KEY = ("model_name", "model_version")
 
-MAX_LOADED_NODES = 2_000_000
+# Loaded models travel with every task, so many versions are taken in groups of about this many nodes.
+NODES_PER_GROUP = 2_000_000
 
 _VERSION_COLUMNS = """
     run_id string, model_name string, model_version bigint, stage string, promoted_at timestamp_ntz, source string,
@@ -48,6 +51,9 @@ class ModelVersion:
         return cls(row.model_version, row.run_id, row.promoted_at, ensemble)
 
 
+VersionLoader = Callable[[], list[ModelVersion]]
+
+
 def load_model(versions: DataFrame, name: str, stage: str = PRODUCTION) -> ModelVersion:
     """The highest version of a model in a stage."""
     holders = versions.where((F.col("model_name") == name) & (F.col("stage") == stage))
@@ -57,15 +63,24 @@ def load_model(versions: DataFrame, name: str, stage: str = PRODUCTION) -> Model
     return ModelVersion.from_row(row)
 
 
-def load_versions(versions: DataFrame, name: str) -> list[ModelVersion]:
-    """All versions of one model, ascending. They travel with every task, so their size is checked first."""
+def version_groups(versions: DataFrame, name: str, promoted_only: bool = False) -> list[VersionLoader]:
+    """Loaders for all versions of one model, last promoted first, in groups that fit in memory. Mostly one."""
     chosen = versions.where(F.col("model_name") == name)
-    nodes = chosen.agg(F.sum(F.size("nodes"))).first()[0]
-    if nodes is None:
+    newest_first = chosen.orderBy(F.desc("promoted_at"), F.desc("model_version"))
+    listed = newest_first.select("model_version", "promoted_at", F.size("nodes")).collect()
+    if not listed:
         raise ModelNotFoundError(f"model {name!r} is not registered")
-    if nodes > MAX_LOADED_NODES:
-        raise SwipesieveError(f"the versions of {name!r} have {nodes} nodes; load them a few at a time")
-    return sorted(map(ModelVersion.from_row, chosen.collect()), key=lambda model: model.version)
+    groups, room = [[]], NODES_PER_GROUP
+    for number, _, nodes in (row for row in listed if row.promoted_at or not promoted_only):
+        if nodes > room and groups[-1]:
+            groups, room = [*groups, []], NODES_PER_GROUP
+        groups[-1].append(number)
+        room -= nodes
+
+    def load(numbers: list[int]) -> list[ModelVersion]:
+        return list(map(ModelVersion.from_row, chosen.where(F.col("model_version").isin(numbers)).collect()))
+
+    return [partial(load, numbers) for numbers in groups]
 
 
 def latest_per_stage(versions: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from swipesieve.functions.sql import compiled_in_parts, double, quote
 from swipesieve.models import vectorized
 from swipesieve.models.ensemble import Tree, TreeEnsemble
 from swipesieve.operators.hot_keys import join_many_to_one
+from swipesieve.operators.preprocessing import MISSING
 from swipesieve.operators.reshape import require_columns
 
 # Beyond this size, generating code for the trees takes longer than sending the rows through Arrow.
@@ -42,8 +43,12 @@ def chosen_margin(models: Sequence[TreeEnsemble], position: Column) -> Column:
 
 def with_scores(rows: DataFrame, model: TreeEnsemble, prefix: str = "") -> DataFrame:
     """Add ``margin``, ``score`` and ``prediction`` to a batch or a stream that has the model's inputs."""
-    require_columns(rows.columns, model.inputs, "the rows to score")
-    return with_margin(rows, margin(model), prefix)
+    require_columns(rows.columns, model.columns, "the rows to score")
+    indicators = {
+        name: (F.coalesce(F.col(quote(column)), F.lit(MISSING)) == category).cast("double")
+        for name, (column, category) in model.indicators.items()
+    }
+    return with_margin(rows.withColumns(indicators), margin(model), prefix).drop(*indicators)
 
 
 def with_margin(rows: DataFrame, log_odds: Column, prefix: str = "") -> DataFrame:
@@ -60,7 +65,7 @@ def score_keys(keys: DataFrame, features: DataFrame, model: TreeEnsemble, key: s
     Features are returned as stored. A null or unknown key is scored on the fill values alone, and
     ``features_found`` tells which. Pass ``unique`` for distinct keys, which can't skew the join.
     """
-    require_columns(features.columns, [key, *model.inputs], "the feature table")
+    require_columns(features.columns, [key, *model.columns], "the feature table")
     marked = features.withColumn("features_found", F.lit(True))
     found = keys.join(marked, key, "left") if unique else join_many_to_one(keys, marked, key)
     return with_scores(found.withColumn("features_found", F.isnotnull("features_found")), model)

@@ -7,22 +7,19 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from swipesieve.errors import TrainingError
 from swipesieve.functions.numeric import exceeds
 from swipesieve.functions.sql import compiled_in_parts, double, quote, text
-from swipesieve.models.ensemble import Node, Tree, TreeEnsemble
-from swipesieve.operators.parallelism import cached
-from swipesieve.operators.preprocessing import MISSING, SEED, filled, learn_modes
+from swipesieve.models.ensemble import Node, Tree, TreeEnsemble, indicator
+from swipesieve.operators.parallelism import in_parallel
+from swipesieve.operators.preprocessing import MISSING, SEED, filled, learn_categories, learn_modes_of_parts
 from swipesieve.storage.scratch import scratch_folder, shared_folder
 
-# A model keeps its categories in memory, so a column with more of them is refused.
-MAX_CATEGORIES = 100_000
-
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 1_000_000
 # Spark ML refuses infinite inputs. Trees only compare, so these take their place.
@@ -36,7 +33,7 @@ class Boosting:
     """Gradient-boosted trees. Every level of every tree costs one pass over the data."""
 
     trees: int = 50
-    max_depth: int = 3
+    max_depth: int = 6
     learning_rate: float = 0.3
     min_leaf_rows: int = 10
     seed: int = SEED
@@ -70,22 +67,76 @@ class Forest:
         )
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """Examples as stored ``vectors``, on which any number of models can be fitted.
+
+    ``stages`` made the vectors from raw columns, and ``fills`` names each position with its fill value.
+    """
+
+    vectors: DataFrame
+    label: str
+    stages: list
+    fills: Mapping[str, float]
+
+    def classifier(self, method: Boosting | Forest) -> PipelineModel:
+        """Fit trees, and return them with the preparation as one Spark ML model."""
+        return PipelineModel([*self.stages, method.estimator().setLabelCol(self.label).fit(self.vectors)])
+
+    def ensemble(self, method: Boosting) -> TreeEnsemble:
+        """Fit boosted trees, in the form that the registry stores. Indicators that no tree asks for are left out."""
+        trees = _export_trees(self.vectors.sparkSession, self.classifier(method).stages[-1], list(self.fills))
+        whole = TreeEnsemble(0.0, self.fills, trees)
+        unused = whole.indicators.keys() - {node.feature for tree in trees for node in tree.values()}
+        return TreeEnsemble(0.0, {name: fill for name, fill in self.fills.items() if name not in unused}, trees)
+
+
+def prepare(
+    rows: DataFrame, label: str, features: Sequence[str], parts: Sequence[Column], min_leaf_rows: int
+) -> list[Prepared]:
+    """Learn fill values and categories on each part of rows labelled 0 or 1, and turn that part into vectors.
+
+    Numeric features take their most frequent value for null and NaN; the values are counted once for all
+    parts. Text takes ``missing`` for null and becomes one indicator per category, none for a text not seen
+    here. A category with under ``min_leaf_rows`` needs none either, since no tree could split it off.
+    """
+    # Checkpoints go to the shared folder, which therefore has to be set.
+    shared_folder(rows.sparkSession)
+    categorical = [name for name, kind in rows.select(*map(quote, features)).dtypes if kind == "string"]
+    numeric = [name for name in features if name not in categorical]
+    sizes = rows.agg(*map(F.count_if, parts)).first()
+    if not all(sizes):
+        raise TrainingError("there are no labelled rows to train on")
+    modes = learn_modes_of_parts(rows, numeric, parts) if numeric else [{} for _ in parts]
+
+    def one(number: int) -> Prepared:
+        examples = rows.where(parts[number]).select(label, *map(quote, features))
+        fills = {name: max(-_LARGEST_INPUT, min(_LARGEST_INPUT, mode or 0.0)) for name, mode in modes[number].items()}
+        categories = defaultdict(list)
+        for row in learn_categories(examples, categorical, min_leaf_rows).sort("slot").collect() if categorical else ():
+            categories[row.column_name].append(row.category)
+        if not fills and not categories:
+            raise TrainingError("no feature has values to learn from")
+        preparation = Pipeline(stages=_preparation(fills, categories)).fit(examples)
+        # The trees take hundreds of passes. None of them, and no lost executor, should repeat the preparation.
+        dealt = sized_for_fitting(examples, sizes[number])
+        vectors = preparation.transform(dealt).select(label, "features").checkpoint()
+        indicators = {indicator(name, category): 0.0 for name in categories for category in categories[name]}
+        return Prepared(vectors, label, preparation.stages, fills | indicators)
+
+    return in_parallel(rows.sparkSession, one, range(len(parts)))
+
+
 def fit_classifier(
     rows: DataFrame, label: str, numeric: Sequence[str], method: Boosting | Forest, categorical: Sequence[str] = ()
 ) -> PipelineModel:
-    """Fit fill values, categories and trees as one Spark ML model, on rows labelled 0 or 1.
-
-    Numeric inputs take their most frequent value for null and NaN. Categorical ones take ``missing``
-    for null and become one indicator per category, none for a text not seen here. Other columns are
-    ignored.
-    """
-    return _fit(rows, label, numeric, categorical, method)[0]
+    """``prepare`` all rows and fit one Spark ML model on them. Other columns are ignored."""
+    return prepare(rows, label, [*numeric, *categorical], [F.lit(True)], method.min_leaf_rows)[0].classifier(method)
 
 
 def fit_ensemble(rows: DataFrame, label: str, features: Sequence[str], method: Boosting = Boosting()) -> TreeEnsemble:
-    """Fit boosted trees on numeric features, in the form that the registry stores."""
-    fitted, fills = _fit(rows, label, features, (), method)
-    return TreeEnsemble(0.0, fills, _export_trees(rows.sparkSession, fitted.stages[-1], features))
+    """``prepare`` all rows and fit boosted trees on them, in the form that the registry stores."""
+    return prepare(rows, label, features, [F.lit(True)], method.min_leaf_rows)[0].ensemble(method)
 
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -109,27 +160,7 @@ def column_stage(expressions: Mapping[str, str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
-def _fit(
-    rows: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str], method: Boosting | Forest
-) -> tuple[PipelineModel, dict[str, float]]:
-    # Checkpoints go to the shared folder, which therefore has to be set.
-    shared_folder(rows.sparkSession)
-    row_count, *category_counts = rows.agg(F.count("*"), *map(F.approx_count_distinct, categorical)).first()
-    if not row_count:
-        raise TrainingError("there are no labelled rows to train on")
-    if max(category_counts, default=0) > MAX_CATEGORIES:
-        raise TrainingError(f"one of {', '.join(categorical)} has more than {MAX_CATEGORIES} categories")
-    with cached(sized_for_fitting(rows.select(label, *map(quote, numeric), *categorical), row_count)) as examples:
-        modes = learn_modes(examples, numeric)
-        fills = {name: max(-_LARGEST_INPUT, min(_LARGEST_INPUT, mode or 0.0)) for name, mode in modes.items()}
-        preparation = Pipeline(stages=_preparation(fills, categorical)).fit(examples)
-        # The trees take hundreds of passes. None of them, and no lost executor, should repeat the preparation.
-        vectors = preparation.transform(examples).select(label, "features").checkpoint()
-    trees = method.estimator().setLabelCol(label).fit(vectors)
-    return PipelineModel([*preparation.stages, trees]), fills
-
-
-def _preparation(fills: Mapping[str, float], categorical: Sequence[str]) -> list:
+def _preparation(fills: Mapping[str, float], categories: Mapping[str, Sequence[str]]) -> list:
     """The stages that turn raw columns into the ``features`` vector."""
     limit = double(_LARGEST_INPUT)
     numbers = {
@@ -137,15 +168,14 @@ def _preparation(fills: Mapping[str, float], categorical: Sequence[str]) -> list
         for position, (name, fill) in enumerate(fills.items())
     }
     # The encoder refuses the empty text as a category, so every text gets a prefix.
-    texts = {f"_text_{name}": f"concat('=', coalesce({quote(name)}, {text(MISSING)}))" for name in categorical}
+    texts = {f"_text_{name}": f"concat('=', coalesce({quote(name)}, {text(MISSING)}))" for name in categories}
     stages = [column_stage(numbers | texts)]
-    indices, indicators = ([f"_{kind}_{name}" for name in categorical] for kind in ("index", "indicators"))
-    if categorical:
+    indices, indicators = ([f"_{kind}_{name}" for name in categories] for kind in ("index", "indicators"))
+    if categories:
         # Unseen texts get the last index, and the last indicator is the one that is dropped.
+        labels = [[f"={category}" for category in known] for known in categories.values()]
         stages += [
-            StringIndexer(
-                inputCols=list(texts), outputCols=indices, stringOrderType="alphabetAsc", handleInvalid="keep"
-            ),
+            StringIndexerModel.from_arrays_of_labels(labels, list(texts), indices, handleInvalid="keep"),
             OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True),
         ]
     return [*stages, VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")]
@@ -168,10 +198,15 @@ def _subtree(saved: Mapping[int, Row], saved_id: int, number: int, weight: float
     value = round(weight * node.prediction / _VALUE_STEP) * _VALUE_STEP
     if node.leftChild < 0:
         return {number: Node(None, None, value)}
-    # Spark goes left at or below its threshold, which is the same as below the next double.
-    threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
+    boundary, children = node.split.leftCategoriesOrThreshold[0], [node.leftChild, node.rightChild]
+    if node.split.numCategories > 0:
+        # For an indicator, Spark names the value that goes left, which may be either.
+        threshold, (below, above) = 0.5, children if boundary == 0 else children[::-1]
+    else:
+        # Spark goes left at or below its threshold, which is the same as below the next double.
+        threshold, (below, above) = math.nextafter(boundary, math.inf), children
     return {
         number: Node(features[node.split.featureIndex], threshold, value),
-        **_subtree(saved, node.leftChild, 2 * number, weight, features),
-        **_subtree(saved, node.rightChild, 2 * number + 1, weight, features),
+        **_subtree(saved, below, 2 * number, weight, features),
+        **_subtree(saved, above, 2 * number + 1, weight, features),
     }

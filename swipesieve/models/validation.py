@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from swipesieve.functions.numeric import is_binary
 from swipesieve.functions.temporal import is_before
 from swipesieve.models.experiment import Experiment, new_run_id
-from swipesieve.models.training import Boosting, classify, fit_classifier
+from swipesieve.models.training import Boosting, classify, fit_classifier, prepare
 from swipesieve.operators.parallelism import in_parallel
 from swipesieve.operators.ranking import exact_ranking
 from swipesieve.operators.reshape import stack
@@ -32,14 +32,16 @@ def cross_validate(
     """Score every row with each candidate fitted on the other folds, and log each candidate's ROC AUC.
 
     Returns one row per ``candidate`` position and key, with its ``fold``, label and ``score``, and the
-    position of the best candidate: the earliest one if the areas are equal or undefined.
+    position of the best candidate: the earliest one if the areas are equal or undefined. Each fold is
+    prepared once for all candidates.
     """
     folded = rows.withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))
+    others = [F.col("fold") != fold for fold in range(folds)]
+    prepared = prepare(folded, label, features, others, min(method.min_leaf_rows for method in candidates))
 
     def out_of_fold(task: tuple[int, int]) -> DataFrame:
         position, fold = task
-        model = fit_classifier(folded.where(F.col("fold") != fold), label, features, candidates[position])
-        scored = classify(folded.where(F.col("fold") == fold), model)
+        scored = classify(folded.where(F.col("fold") == fold), prepared[fold].classifier(candidates[position]))
         return materialize(scored.select(F.lit(position).alias("candidate"), key, "fold", label, "score"))
 
     positions = range(len(candidates))

@@ -1,36 +1,51 @@
-"""Filters that let a Parquet scan skip what a join would discard anyway."""
+"""The ranges of ids that a batch touches, so that a scan can skip the files and row groups outside them."""
 
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
 from itertools import pairwise
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from swipesieve.functions.sql import quote
+from swipesieve.operators.timeline import count_at_most
 
-MAX_RANGES = 8
+MAX_RANGES = 16
 
 _CELLS = 1024
+_LARGEST_ID = 2**63 - 1
 
+Range = tuple[int, int]
 
-def covering_ranges(rows: DataFrame, column: str) -> Column:
-    """A filter of a few ranges that holds for every non-null value of ``column`` in ``rows``.
 
-    Ids grow with time, so a micro-batch names recent ids and a few stragglers. Applied to a large table
-    before it is joined with the batch, the filter skips row groups and pages by their statistics. The
-    widest gaps between the values are the ones left out. Columns other than integers aren't filtered.
-    """
-    if not isinstance(rows.schema[column].dataType, IntegralType):
-        return F.lit(True)
-    extent = F.min(column), F.max(column)
-    lowest, highest = rows.agg(*extent).first()
-    if lowest is None:
+def cuts_within(extents: Sequence[Range]) -> list[int]:
+    """Cuts at both ends of every extent and, if the extents are few, evenly spaced ones inside them."""
+    parts = max(1, _CELLS // max(1, len(extents)))
+    cuts = {low + (high + 1 - low) * step // parts for low, high in extents for step in range(parts + 1)}
+    return sorted(cut for cut in cuts if cut <= _LARGEST_ID)
+
+
+def occupied_ranges(rows: DataFrame, value: Column, cuts: Sequence[int]) -> list[Range]:
+    """The least and greatest ``value`` between every two cuts that have any, ascending: at most one per cut and one."""
+    cell = count_at_most(F.from_json(F.lit(json.dumps(cuts)), "array<bigint>"), len(cuts), F.col("value"))
+    cells = rows.select(value.alias("value")).dropna().withColumn("cell", cell).groupBy("cell")
+    return sorted((low, high) for _, low, high in cells.agg(F.min("value"), F.max("value")).collect())
+
+
+def overlaps(ranges: Sequence[Range], low: int, high: int) -> bool:
+    """Whether any of the ascending, disjoint ranges has a value from ``low`` to ``high``."""
+    first = bisect_left(ranges, low, key=itemgetter(1))
+    return first < len(ranges) and ranges[first][0] <= high
+
+
+def within_ranges(column: str, ranges: Sequence[Range]) -> Column:
+    """A filter that Parquet can apply, and that holds in all the ranges. Only their widest gaps are left out."""
+    if not ranges:
         return F.lit(False)
-    name, width = quote(column), (highest - lowest) // _CELLS + 1
-    by_cell = rows.where(F.isnotnull(column)).groupBy(F.expr(f"{name} DIV {width}"))
-    cells = sorted((low, high) for _, low, high in by_cell.agg(*extent).collect())
-    gaps = [(before, after) for (_, before), (after, _) in pairwise(cells) if after - before > width]
+    gaps = [(before, after) for (_, before), (after, _) in pairwise(ranges) if after - before > 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
-    bounds = sorted([lowest, highest, *(bound for gap in widest for bound in gap)])
-    ranges = zip(bounds[::2], bounds[1::2], strict=True)
-    return F.expr(" OR ".join(f"{name} >= {low} AND {name} <= {high}" for low, high in ranges))
+    bounds = sorted([ranges[0][0], ranges[-1][1], *(bound for gap in widest for bound in gap)])
+    name, kept = quote(column), zip(bounds[::2], bounds[1::2], strict=True)
+    return F.expr(" OR ".join(f"{name} >= {low} AND {name} <= {high}" for low, high in kept))

@@ -91,7 +91,7 @@ class Timeline:
         self.cut_count, cuts_json, hashes = _choose_cuts(points, self._keys)
         cuts = F.sort_array(F.from_json(F.lit(cuts_json), f"array<{points.schema.simpleString()}>", _EXACT_JSON))
         self._is_split = F.xxhash64(*keys).isin(hashes) if hashes else F.lit(not keys)
-        position = _count_at_most(cuts, self.cut_count, F.struct(*keys, *order_by))
+        position = count_at_most(cuts, self.cut_count, F.struct(*keys, *order_by))
         self._segment = F.when(self._is_split, position).otherwise(-1)
 
     def segmented(self, rows: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def _other_rows(partition_by: Sequence[str], order_by: Sequence[str], backwards:
     return Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _count_at_most(cuts: Column, cut_count: int, point: Column) -> Column:
+def count_at_most(cuts: Column, cut_count: int, point: Column) -> Column:
     """How many of the sorted cuts are at or below ``point``, by binary search."""
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(1, cut_count.bit_length())))))
     return F.aggregate(

@@ -39,9 +39,11 @@ good_lines AS MATERIALIZED (
     FROM checked_lines WHERE len(cells) = 31 AND bad_cell IS NULL
 )"""
 
-_JSON_NUMBER = (
-    "CASE WHEN json_type(doc, '{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '{field}')::DOUBLE END"
-)
+
+def json_number(field: str) -> str:
+    """A field of the JSON object ``doc``, if it is a number."""
+    return f"if(json_type(doc, '{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), (doc ->> '{field}')::DOUBLE, NULL)"
+
 
 LANDING_RECORDS = f"""
 documents_by_line AS MATERIALIZED (
@@ -54,7 +56,7 @@ keyed_lines AS MATERIALIZED (
     FROM documents_by_line
 ),
 records AS (
-    SELECT *, {each_feature(_JSON_NUMBER + " AS {name}")},
+    SELECT *, {each_feature(json_number("{field}") + " AS {name}")},
            CASE WHEN json_type(doc, 'Class') LIKE '%BIGINT' THEN try_cast(doc ->> 'Class' AS INT) END AS class_label
     FROM keyed_lines WHERE transaction_id IS NOT NULL
 )"""

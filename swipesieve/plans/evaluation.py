@@ -7,14 +7,16 @@ from swipesieve.functions.numeric import is_binary, is_finite
 from swipesieve.functions.temporal import day_of, is_before, week_of
 from swipesieve.models import diagnostics
 from swipesieve.models.experiment import Experiment
-from swipesieve.models.registry import STAGING, load_versions
+from swipesieve.models.registry import STAGING, VersionLoader, version_groups
 from swipesieve.models.scoring import margin, with_scores
 from swipesieve.operators.classification import sweep_thresholds, weighted_metrics
 from swipesieve.operators.parallelism import spread
 from swipesieve.operators.ranking import approximate_roc_auc, compare_scores
+from swipesieve.operators.reshape import stack
 from swipesieve.plans.registry import fraud_model
 from swipesieve.schema import FRAUD_MODEL, LABEL, TRAINING_END
 from swipesieve.sources.parquet import read_table, stream_table
+from swipesieve.storage.scratch import materialize
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming.runner import Pace
 from swipesieve.streaming.totals import start_confusion, start_hourly_alerts
@@ -35,9 +37,13 @@ def weighted_class_metrics(
 
 def class_report_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class for every version of the fraud model, on the same payments."""
-    versions = load_versions(read_table(spark, data_dir, "model_versions"), FRAUD_MODEL)
-    models = {model.version: model.ensemble for model in versions}
-    return diagnostics.report_versions(_labelled(spark, data_dir), models, LABEL)
+
+    def report(load: VersionLoader) -> DataFrame:
+        models = {model.version: model.ensemble for model in load()}
+        return diagnostics.report_versions(_labelled(spark, data_dir), models, LABEL)
+
+    *others, last = version_groups(read_table(spark, data_dir, "model_versions"), FRAUD_MODEL)
+    return stack([*(materialize(report(load)) for load in others), report(last)])
 
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:

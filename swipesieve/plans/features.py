@@ -29,7 +29,7 @@ def timestamped_feature_table(spark: SparkSession, data_dir: str, workspace: Wor
     payments = read_table(spark, data_dir, "card_transactions")
     loaded = payments.select(KEY, F.col("occurred_at").alias(EFFECTIVE_AT), *FEATURES)
     table = feature_tables.timestamped_table(workspace or Workspace.scratch(spark, "feature_versions"), loaded.schema)
-    table.seed(feature_tables.without_keyless(table, loaded, "seed"))
+    table.seed(feature_tables.without_keyless(table, loaded))
     updates = read_table(spark, data_dir, "feature_updates").withColumnRenamed("changed_at", EFFECTIVE_AT)
     feature_tables.merge_updates(table, updates)
     return table.read()

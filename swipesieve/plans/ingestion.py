@@ -12,10 +12,9 @@ from swipesieve.sources import csv_exports, json_schema
 from swipesieve.sources.json_folders import RECORDS_PER_FILE, LandingFolder
 from swipesieve.sources.json_lines import LANDING_FORMAT, RecordFormat, records
 from swipesieve.sources.parquet import read_table
-from swipesieve.storage.scratch import materialize
 from swipesieve.storage.tables import AppendTable, TableSpec, quarantine_table
 from swipesieve.storage.workspace import Workspace
-from swipesieve.streaming.ingest import inferred_format
+from swipesieve.streaming.ingest import stored_fields
 
 # Checks of ids alone let the parser skip the other fields.
 _KEY_FORMAT = RecordFormat(LANDING_SCHEMA[:1], KEY)
@@ -74,11 +73,10 @@ def json_landing_round_trip(
 def json_schema_with_hints(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, hints: str = LANDING_HINTS
 ) -> DataFrame:
-    """Infer every landing field's type, apply the hints, and store the schema unless one is stored already."""
+    """Infer every landing field's type, apply the hints and store the schema. A stored one is returned as it is."""
     workspace = workspace or Workspace.scratch(spark, "schema")
-    fields = materialize(json_schema.infer_fields(spread(read_table(spark, data_dir, "landing_lines")), hints))
-    inferred_format(workspace, fields)
-    return fields
+    lines = spread(read_table(spark, data_dir, "landing_lines"))
+    return stored_fields(workspace, json_schema.infer_fields(lines, hints))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ from swipesieve.medallion import Medallion
 from swipesieve.models.registry import load_model
 from swipesieve.operators.parallelism import spread
 from swipesieve.operators.reshape import stack
-from swipesieve.schema import FEATURES, FRAUD_MODEL, KEY, LABEL, LANDING_HINTS, VERDICT
+from swipesieve.schema import FEATURES, FRAUD_MODEL, KEY, LABEL, LANDING_HINTS, LANDING_PLACE, VERDICT
 from swipesieve.sources.json_schema import infer_fields
 from swipesieve.sources.parquet import read_table, stream_table
+from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.workspace import Workspace
-from swipesieve.streaming import ingest
-from swipesieve.streaming.runner import Pace, finish_all
+from swipesieve.streaming import ingest, repairs
+from swipesieve.streaming.runner import Pace
 from swipesieve.streaming.scoring import start_direct_scoring
 
 
@@ -34,10 +35,20 @@ def feature_table_stream_upsert(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace | None = None
 ) -> DataFrame:
     """Merge the landing records into the feature table; a key's last line to land wins. Returns the table."""
-    workspace, pace = workspace or Workspace.scratch(spark, "upserts"), pace or Pace.backlog(spark)
-    loaded = read_table(spark, data_dir, "card_transactions").select(KEY, *FEATURES)
-    table = build_feature_table(workspace, loaded, fed_by_landing=True)
-    return ingest.start_upserts(table, _parsed_landing(workspace, data_dir, pace), pace).finish().read(FEATURES)
+    return _upserted_table(spark, data_dir, workspace, pace).read(FEATURES)
+
+
+def quarantine_replay(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    pace: Pace | None = None,
+    repair: repairs.KeyRepair = repairs.quoted_integer,
+) -> DataFrame:
+    """Merge the landing records, then the quarantined lines whose id can be repaired. Returns each such line's fate."""
+    table = _upserted_table(spark, data_dir, workspace, pace)
+    repairs.replay_quarantine(table, ingest.frozen_format(table.workspace), repair)
+    return repairs.replay_outcomes(table).select("file_id", "line_no", "outcome", KEY, "amount")
 
 
 def bronze_silver_stream(
@@ -47,10 +58,7 @@ def bronze_silver_stream(
     workspace = workspace or Workspace.scratch(spark, "medallion")
     tables = Medallion.declare(workspace)
     tables.load(read_table(spark, data_dir, "card_transactions"))
-    bronze = ingest.start_bronze(tables, _parsed_landing(workspace, data_dir, pace), pace)
-    if not pace.every:
-        bronze.finish()
-    finish_all([bronze, *ingest.start_silver(tables, Pace.backlog(spark, pace.every))])
+    ingest.run_bronze_and_silver(tables, _parsed_landing(workspace, data_dir, pace), pace)
     named = (
         table.read().withColumnRenamed(LABEL, VERDICT).withColumn("table_name", F.lit(table.spec.name))
         for table in (tables.bronze, tables.features, tables.labels)
@@ -65,15 +73,17 @@ def bronze_inferred_schema_stream(
     pace: Pace | None = None,
     hints: str = f"{KEY} BIGINT, {LANDING_HINTS}",
 ) -> DataFrame:
-    """Stream the landing records into a bronze table whose columns are inferred at the first start, then frozen.
+    """Stream the landing records into bronze and silver, under columns inferred at the first start.
 
     Unlike the declared schema, this keeps unknown fields, and keeps a field with mixed types as text.
+    Fields whose names clash get numbered columns. Returns bronze.
     """
     workspace, pace = workspace or Workspace.scratch(spark, "inferred_bronze"), pace or Pace.backlog(spark)
     fields = infer_fields(spread(read_table(spark, data_dir, "landing_lines")), hints)
     record_format = ingest.inferred_format(workspace, fields)
     tables = Medallion.declare(workspace, record_format.table_schema)
-    return ingest.start_bronze(tables, record_format.parse(_landing(spark, data_dir, pace)), pace).finish().read()
+    ingest.run_bronze_and_silver(tables, record_format.parse(_landing(spark, data_dir, pace)), pace)
+    return tables.bronze.read()
 
 
 def ingest_timestamp_stream(
@@ -95,6 +105,13 @@ def landing_direct_scoring_stream(
     return gold.read().select("file_id", "line_no", KEY, "score", "prediction")
 
 
+def _upserted_table(spark: SparkSession, data_dir: str, workspace: Workspace | None, pace: Pace | None) -> KeyedTable:
+    workspace, pace = workspace or Workspace.scratch(spark, "upserts"), pace or Pace.backlog(spark)
+    loaded = read_table(spark, data_dir, "card_transactions").select(KEY, *FEATURES)
+    table = build_feature_table(workspace, loaded, LANDING_PLACE)
+    return ingest.start_upserts(table, _parsed_landing(workspace, data_dir, pace), pace).finish()
+
+
 def _landing(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     lines = stream_table(spark, data_dir, "landing_lines", pace.options)
     return spread(lines, like=read_table(spark, data_dir, "landing_lines"))

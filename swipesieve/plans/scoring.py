@@ -1,5 +1,7 @@
 """Jobs that apply the registered fraud model: in batch, from SQL, and on streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,13 @@ from swipesieve.feature_tables import build_feature_table, merge_updates
 from swipesieve.functions.sql import quote_all
 from swipesieve.functions.temporal import day_of
 from swipesieve.models.diagnostics import most_suspicious, top_reasons
-from swipesieve.models.registry import load_versions
+from swipesieve.models.registry import version_groups
 from swipesieve.models.scoring import register_function, score_keys, with_scores
 from swipesieve.operators.latest import latest_per_key
 from swipesieve.plans.registry import fraud_model
 from swipesieve.schema import FEATURES, FRAUD_MODEL, KEY, SQL_FUNCTION, UPDATE_ORDER
 from swipesieve.sources.parquet import read_table, stream_table
+from swipesieve.storage.scratch import materialize
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming.runner import Pace
 from swipesieve.streaming.scoring import start_gold_scoring, start_handover_scoring
@@ -48,6 +51,8 @@ def gold_scoring_stream(
     workspace, pace = workspace or Workspace.scratch(spark, "gold"), pace or Pace.backlog(spark)
     features = build_feature_table(workspace, _loaded_features(spark, data_dir))
     merge_updates(features, read_table(spark, data_dir, "feature_updates"))
+    # Every lookup opens all unfolded merges, and whole batches of updates are large.
+    features.compact()
     keys = stream_table(spark, data_dir, "label_feed", pace.options)
     return start_gold_scoring(keys, features, lambda: model, pace, rescan=rescan).finish().read()
 
@@ -64,14 +69,30 @@ def gold_rescore_changed_features(spark: SparkSession, data_dir: str, workspace:
     return gold.rescore(table, changed, model, token=f"rescoring_{updates.count()}")
 
 
+def gold_latecomer_repair(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Score each labelled key at its first verdict, then again if its features came only later. Returns the repairs."""
+    model, workspace = fraud_model(spark, data_dir), workspace or Workspace.scratch(spark, "latecomers")
+    loaded, updates = _loaded_features(spark, data_dir), read_table(spark, data_dir, "feature_updates")
+    labelled = read_table(spark, data_dir, "label_feed").where(F.isnotnull(KEY))
+    keys = materialize(labelled.groupBy(KEY).agg(F.min("labeled_at").alias("scored_at")))
+    table = gold.gold_table(workspace)
+    gold.score_into_gold(table, keys, gold.features_when_scored(keys, loaded, updates), model, token="first_scoring")
+    features = build_feature_table(workspace, loaded)
+    merge_updates(features, updates)
+    gold.score_latecomers(table, features, model)
+    arrivals = updates.groupBy(KEY).agg(F.min("arrived_at").alias("features_at"))
+    repairs = keys.join(arrivals, KEY).join(gold.found_since(table, table.version_of("first_scoring")), KEY)
+    return repairs.withColumn("flipped", F.col("old_prediction") != F.col("new_prediction"))
+
+
 def gold_model_handover_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace | None = None
 ) -> DataFrame:
     """Stream the payments into gold, each scored by the model version in service when it occurred."""
     workspace, pace = workspace or Workspace.scratch(spark, "handover"), pace or Pace.backlog(spark)
     payments = stream_table(spark, data_dir, "card_transactions", pace.options)
-    versions = load_versions(read_table(spark, data_dir, "model_versions"), FRAUD_MODEL)
-    return start_handover_scoring(workspace, payments, lambda: versions, pace).finish().read()
+    groups = partial(version_groups, read_table(spark, data_dir, "model_versions"), FRAUD_MODEL, promoted_only=True)
+    return start_handover_scoring(workspace, payments, groups, pace).finish().read()
 
 
 def prediction_reasons(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:

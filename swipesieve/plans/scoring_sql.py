@@ -36,6 +36,21 @@ FROM scored AS earlier JOIN scored AS later USING (transaction_id)
 WHERE earlier.update_id IS NULL AND later.update_id IS NOT NULL
 """
 
+_LATECOMERS = """
+SELECT * FROM (SELECT transaction_id, min(labeled_at) AS scored_at FROM label_feed GROUP BY ALL)
+JOIN (SELECT transaction_id, min(arrived_at) AS features_at FROM feature_updates GROUP BY ALL) USING (transaction_id)
+ANTI JOIN card_transactions USING (transaction_id)
+WHERE features_at > scored_at"""
+
+GOLD_LATECOMER_REPAIR = f"""
+WITH RECURSIVE {scoring(f"{_LATECOMERS} UNION ALL BY NAME ({LAST_UPDATES})")}
+SELECT transaction_id, earlier.scored_at, earlier.features_at, earlier.score AS old_score,
+       earlier.prediction AS old_prediction, later.score AS new_score, later.prediction AS new_prediction,
+       earlier.prediction <> later.prediction AS flipped
+FROM scored AS earlier JOIN scored AS later USING (transaction_id)
+WHERE earlier.update_id IS NULL AND later.update_id IS NOT NULL
+"""
+
 GOLD_MODEL_HANDOVER_STREAM = f"""
 WITH RECURSIVE {scoring(_PAYMENTS, "promoted_at IS NOT NULL")},
 served AS (

@@ -1,7 +1,6 @@
 """Jobs that fit models, evaluate them on rows they never saw, and put them into service."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -11,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesieve.deployment import Deployment
-from swipesieve.feature_tables import build_feature_table, merge_updates
+from swipesieve.feature_tables import build_feature_table
 from swipesieve.functions.numeric import is_binary, is_finite
 from swipesieve.functions.temporal import is_before
 from swipesieve.medallion import LOAD, Medallion
 from swipesieve.models import baselines, validation
-from swipesieve.models.experiment import Experiment, Lineage, new_run_id
+from swipesieve.models.experiment import Experiment, new_run_id
 from swipesieve.models.lifecycle import ModelLifecycle
+from swipesieve.models.lineage import Lineage, Lookups, Source
 from swipesieve.models.scoring import with_scores
 from swipesieve.models.training import Boosting, Forest, classify, fit_classifier
 from swipesieve.operators.moments import all_finite
@@ -25,18 +25,30 @@ from swipesieve.operators.parallelism import spread
 from swipesieve.operators.preprocessing import split_name
 from swipesieve.operators.reshape import small_frame
 from swipesieve.operators.verdicts import latest_verdicts
-from swipesieve.schema import CATEGORIES, CSV_SCHEMA, FEATURES, FRAUD_MODEL, KEY, LABEL, MEASURES, TRAINING_END, VERDICT
+from swipesieve.schema import (
+    CATEGORIES,
+    CSV_SCHEMA,
+    FEATURES,
+    FRAUD_MODEL,
+    KEY,
+    LABEL,
+    MEASURES,
+    TRAINING_END,
+    UPDATE_PLACE,
+    VERDICT,
+)
 from swipesieve.sources.parquet import read_table, stream_table, table_name
+from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.scratch import materialize
-from swipesieve.storage.tables import AppendTable, TableSpec
+from swipesieve.storage.tables import TableSpec
 from swipesieve.storage.workspace import Workspace
-from swipesieve.streaming.retraining import start_retraining
+from swipesieve.streaming.retraining import score_while_retraining
 from swipesieve.streaming.runner import Pace
-from swipesieve.streaming.scoring import start_gold_scoring
+from swipesieve.streaming.scoring import start_lineage_scoring
 
 BACKTEST_WEEKS = ("2025-03-10", "2025-03-17", "2025-03-24")
 
-# About 10 MB of JSON: few enough files to list, and small enough for one task to split into lines.
+# About 10 MB of JSON, so that the files are few enough to list.
 _BULK_RECORDS_PER_FILE = 25_000
 
 
@@ -68,7 +80,7 @@ def csv_to_gold_end_to_end(spark: SparkSession, data_dir: str, workspace: Worksp
     deployment = Deployment(workspace, model, Pace.backlog(spark), records_per_file=_BULK_RECORDS_PER_FILE)
     gold = deployment.run(spread(read_table(spark, data_dir, "csv_lines")), CSV_SCHEMA)
     origin = F.when(F.col("token") == LOAD, "batch").otherwise("stream").alias("origin")
-    labels = Medallion.open(workspace).labels.read_with_tokens()
+    labels = Medallion.open(workspace).labels.read_with_files()
     return gold.read().join(labels, KEY).select(KEY, origin, VERDICT, "amount", "features_found", "score", "prediction")
 
 
@@ -85,29 +97,41 @@ def retrain_and_promote_if_better(
 def continuous_retraining_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Score a queue of transactions in one long-running stream while another retrains on the verdicts.
+    """Merge updates, retrain on the verdicts and score the transactions, in three streams side by side.
 
-    The loaded payments are queued first, then the verdicts stream in, then the updated transactions
-    are queued again. Returns gold, where each row names the version that was in service for it.
+    Returns gold, where each row names the version that scored it last.
     """
     workspace, pace = workspace or Workspace.scratch(spark, "retraining"), pace or Pace.backlog(spark)
-    model = _lifecycle(spark, data_dir, workspace)
-    payments, updates = read_table(spark, data_dir, "card_transactions"), read_table(spark, data_dir, "feature_updates")
-    features = build_feature_table(workspace, payments.select(KEY, *FEATURES))
-    spec = TableSpec("scoring_queue", payments.select(KEY).schema, "Transactions whose features are new")
-    queue = AppendTable.create_if_absent(workspace, spec)
-    queue.append(payments, LOAD)
-    keys, until_stopped = queue.stream(pace.options), replace(pace, every="500 milliseconds")
-    scoring = start_gold_scoring(keys, features, lambda: model.registry.load(model.name), until_stopped)
-    try:
-        scoring.catch_up()
-        start_retraining(stream_table(spark, data_dir, "label_feed", pace.options), features, model, pace).finish()
-        merge_updates(features, updates)
-        queue.append_batches(updates, "batch_no")
-        scoring.catch_up()
-    finally:
-        scoring.query.stop()
-    return scoring.output.read()
+    loaded = read_table(spark, data_dir, "card_transactions").select(KEY, *FEATURES)
+    features, model = build_feature_table(workspace, loaded, UPDATE_PLACE), _lifecycle(spark, data_dir, workspace)
+    updates = stream_table(spark, data_dir, "feature_updates", pace.options)
+    verdicts = stream_table(spark, data_dir, "label_feed", pace.options)
+    return score_while_retraining(features, updates, verdicts, model, pace).read()
+
+
+def lineage_scoring_stream(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, pace: Pace | None = None
+) -> DataFrame:
+    """Train on the payments' features and their cards' limits at the time, then score bare requests by model name."""
+    workspace, pace = workspace or Workspace.scratch(spark, "lineage"), pace or Pace.backlog(spark)
+    payments, profiles = read_table(spark, data_dir, "card_transactions"), read_table(spark, data_dir, "card_profiles")
+    features, request = build_feature_table(workspace, payments.select(KEY, *FEATURES)), [KEY, "card_id", "occurred_at"]
+    keys, schema = ["card_id", "valid_from"], profiles.select("card_id", "valid_from", "credit_limit").schema
+    spec = TableSpec("card_limits", schema, "Each card's credit limit over time", keys, timestamp_key="valid_from")
+    limits = KeyedTable.create_if_absent(workspace, spec)
+    limits.merge(profiles, order_by=["profile_id"])
+    limits.compact()
+
+    model = ModelLifecycle(workspace, FRAUD_MODEL)
+    if not model.has_released("first_training"):
+        lineage = Lineage([Source.of(features), Source.of(limits, at="occurred_at")], LABEL)
+        labelled = _periods(spark, data_dir, TRAINING_END)[0].select(*request, LABEL)
+        model.train_and_promote(materialize(Lookups(workspace, lineage).for_all(labelled)), lineage, "first_training")
+
+    requests = stream_table(spark, data_dir, "card_transactions", pace.options).select(*request)
+    shown = ["amount", "credit_limit", "valid_from"]
+    gold = start_lineage_scoring(workspace, FRAUD_MODEL, requests, pace, shown).finish()
+    return gold.read().selectExpr(KEY, "amount", "credit_limit", "valid_from AS profile_at", "score", "prediction")
 
 
 def random_forest_challenger(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -183,7 +207,7 @@ def _periods(spark: SparkSession, data_dir: str, training_end: str) -> tuple[Dat
 
 
 def _lineage(data_dir: str, label: str) -> Lineage:
-    return Lineage(table_name(data_dir, "card_transactions"), KEY, FEATURES, label)
+    return Lineage([Source(table_name(data_dir, "card_transactions"), KEY, FEATURES)], label)
 
 
 def _lifecycle(spark: SparkSession, data_dir: str, workspace: Workspace | None) -> ModelLifecycle:

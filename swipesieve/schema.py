@@ -34,6 +34,9 @@ LANDING_HINTS = "Class INT"
 # Where a landing line came from.
 LANDING_PLACE = StructType().add("landed_at", TimestampNTZType()).add("file_id", LongType()).add("line_no", LongType())
 
+# Where a change stands in the feed of updates.
+UPDATE_PLACE = StructType(list(map(StructField, UPDATE_ORDER, [IntegerType(), TimestampNTZType(), LongType()])))
+
 FRAUD_MODEL = "fraud_model"
 SQL_FUNCTION = "detect_anomaly"
 

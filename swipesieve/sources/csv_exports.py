@@ -15,10 +15,14 @@ from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 from swipesieve.errors import SchemaMismatchError
 from swipesieve.functions.sql import quote
 from swipesieve.operators.reshape import name_at, numbers, stack
+from swipesieve.operators.timeline import Timeline, Total
+from swipesieve.storage.folders import Folder
+from swipesieve.storage.scratch import materialize
 
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _BYTE_ORDER_MARK = "\ufeff"
+_BLOCK_LINES = 1024
 
 PLACE = ("file_id", "line_no")
 DIAGNOSIS = ("reason", "column_no", "line_text")
@@ -89,6 +93,24 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*PLACE, *DIAGNOSIS)
 
 
+def number_by_place(good: DataFrame, name: str, first: int, within: Folder | None = None) -> tuple[DataFrame, int]:
+    """Number stored good lines from ``first``, without gaps, by file and line. Also returns how many they are.
+
+    Only their places are shuffled, into one row per block of lines. A line's number follows from the
+    lines before its block and the bad ones within it.
+    """
+    blocked, order = good.withColumn("_block", F.expr(f"line_no DIV {_BLOCK_LINES}")), ["file_id", "_block"]
+    skipped = F.array_except(F.sequence(F.min("line_no"), F.max("line_no")), F.collect_list("line_no"))
+    summary = F.count("*").alias("_size"), F.min("line_no").alias("_first"), skipped.alias("_skipped")
+    blocks = materialize(blocked.groupBy(*order).agg(*summary), within)
+    # Once the offsets are stored, Spark knows their size, and spares the lines a shuffle if they are few.
+    offsets = materialize(Timeline(blocks, (), order).scan(blocks, before={"_before": Total(F.col("_size"))}), within)
+    line_no = F.col("line_no")
+    in_block = line_no - F.col("_first") - F.size(F.filter("_skipped", lambda bad: bad < line_no))
+    numbered = blocked.join(offsets, order).select((first + F.col("_before") + in_block).alias(name), *good.columns)
+    return numbered, blocks.agg(F.sum("_size")).first()[0] or 0
+
+
 def infer_types(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """The narrowest type that holds all cells of each column, with the number of cells of each kind.
 

@@ -47,7 +47,8 @@ class LandingFolder(_JsonFolder):
     """An export that is replaced as a whole.
 
     Each export is a numbered subfolder, and the folder's content is its newest one. Readers switch
-    in one step, and a failed export leaves the previous one in service.
+    in one step, and a failed export leaves the previous one in service. Superseded exports are then
+    removed if this run wrote them, and else hidden, so any reader of the whole folder sees just one.
     """
 
     def replace(self, rows: DataFrame, records_per_file: int = RECORDS_PER_FILE, verify: bool = False) -> None:
@@ -60,7 +61,13 @@ class LandingFolder(_JsonFolder):
             if verify and (largest := most_records_in_a_file(place)) > records_per_file:
                 raise SwipesieveError(f"a landing file holds {largest} records; the cap is {records_per_file}")
 
-        self.folder.publish(f"{_EXPORT}{max(self._exports(), default=0) + 1}", write)
+        earlier = self._exports()
+        self.folder.publish(f"{_EXPORT}{max(earlier, default=0) + 1}", write)
+        for superseded in (self.folder / f"{_EXPORT}{number}" for number in earlier):
+            if superseded.is_own():
+                superseded.remove()
+            else:
+                self.folder.hide(superseded.name)
 
     def has_export(self) -> bool:
         return bool(self._exports())
@@ -86,6 +93,9 @@ class JsonFeed(_JsonFolder):
         """Add rows, unless a write named ``token`` is already there."""
         return self.folder.publish(token, lambda place: self._write(rows, place))
 
+    def tokens(self) -> list[str]:
+        return self.folder.names()
+
     def read(self) -> DataFrame:
         return self._read(self.folder.make())
 

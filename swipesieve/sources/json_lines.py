@@ -1,19 +1,25 @@
 """Strict parsing of JSON lines under a fixed schema, in batch or on a stream."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
+from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from swipesieve.functions.sql import quote
 from swipesieve.schema import COLUMN_OF_FIELD, KEY, LANDING_ORDER, LANDING_SCHEMA
+from swipesieve.sources.text_files import BLOCK
 
 MALFORMED, KEYLESS = "malformed", "keyless"
 
 _UNREAD = "_unread"
+_ONLY_STRINGS = "only_strings"
+_LINE_COLUMNS = (*LANDING_ORDER, "line_text", "problem")
 _FLAT_OBJECT = r"\A\{[^}]*+\}\z"
 
 
@@ -22,7 +28,8 @@ class RecordFormat:
     """What makes a line a record: it is one JSON object whose ``key`` field has its declared type.
 
     Names match exactly. A field that is absent or of the wrong type is null, and undeclared fields are
-    dropped. ``quoted_non_finite`` accepts ``"NaN"`` and ``"Infinity"`` as numbers, as Spark writes them.
+    dropped. A string field takes any value as its JSON text, unless it is ``strictly_typed``.
+    ``quoted_non_finite`` accepts ``"NaN"`` and ``"Infinity"`` as numbers, as Spark writes them.
     """
 
     schema: StructType
@@ -33,23 +40,46 @@ class RecordFormat:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``problem``, null for a record, and one column per declared field."""
         line, parsed = F.col("line_text"), F.col("_parsed")
+        unread = next(name for name in (f"{_UNREAD}{number}" for number in count()) if name not in self.columns)
         options = {
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": str(self.quoted_non_finite).lower(),
-            "columnNameOfCorruptRecord": _UNREAD,
+            "columnNameOfCorruptRecord": unread,
         }
-        typed = F.from_json(line, StructType([*self.schema, StructField(_UNREAD, StringType())]), options)
+        strict = {self.columns[entry.name] for entry in self.schema if _ONLY_STRINGS in entry.metadata}
+        kinds = [VariantType() if entry.name in strict else entry.dataType for entry in self.table_schema]
+        # Fields may differ in case alone, so they are renamed by position before any is picked by name.
+        as_sent, as_stored = (
+            StructType(list(map(StructField, names, [*kinds, StringType()])))
+            for names in ([*self.columns, unread], [*self.columns.values(), _UNREAD])
+        )
+        typed = F.from_json(line, as_sent, options).cast(as_stored)
         # Filters don't move below a generator, so each line is parsed once however many of them follow.
         once = lines.select("*", F.explode(F.array(typed)).alias("_parsed"))
         # Only lines with nesting or a parser complaint need the slower, exact test.
         plainly_whole = parsed[_UNREAD].isNull() & line.rlike(_FLAT_OBJECT)
         is_object = F.when(plainly_whole, True).otherwise(whole_object(line).isNotNull())
-        problem = F.when(~is_object, MALFORMED).when(parsed[self.key].isNull(), KEYLESS)
-        values = (f"_parsed.{quote(name)} AS {quote(self.column_of(name))}" for name in self.schema.fieldNames())
+        problem = F.when(~is_object, MALFORMED).when(parsed[self.columns[self.key]].isNull(), KEYLESS)
+        only_string = "IF(schema_of_variant(_parsed.{0}) = 'STRING', CAST(_parsed.{0} AS STRING), NULL) AS {0}"
+        templates = {name: only_string if name in strict else "_parsed.{0}" for name in self.columns.values()}
+        values = (template.format(quote(name)) for name, template in templates.items())
         return once.withColumn("problem", problem).selectExpr(*map(quote, lines.columns), "problem", *values)
 
-    def column_of(self, field_name: str) -> str:
-        return self.column_names.get(field_name, field_name)
+    @cached_property
+    def columns(self) -> dict[str, str]:
+        """Each field's column: its entry in ``column_names``, or else its name with underscores for punctuation.
+
+        Where that clashes in any case with the key, an earlier field or what describes a line, it is numbered.
+        """
+        key_column = self.column_names.get(self.key, self.key)
+        columns, taken = {}, {key_column.lower(), *_LINE_COLUMNS}
+        for name in self.schema.fieldNames():
+            plain = self.column_names.get(name) or re.sub(r"\W", "_", name).lstrip("_") or "field"
+            candidates = (f"{plain}_{number}" if number > 1 else plain for number in count(1))
+            free = next(candidate for candidate in candidates if candidate.lower() not in taken)
+            columns[name] = key_column if name == self.key else free
+            taken.add(columns[name].lower())
+        return columns
 
     def with_values(self, fields: StructType) -> Self:
         """The same format with other fields beside the key."""
@@ -63,15 +93,21 @@ class RecordFormat:
     @property
     def table_schema(self) -> StructType:
         """The declared fields under their column names."""
-        return StructType([StructField(self.column_of(entry.name), entry.dataType) for entry in self.schema])
+        return StructType([StructField(self.columns[entry.name], entry.dataType) for entry in self.schema])
 
 
 LANDING_FORMAT = RecordFormat(LANDING_SCHEMA, KEY, COLUMN_OF_FIELD)
 
 
+def strictly_typed(entry: StructField) -> StructField:
+    """The field such that, if it is a string, it is null for every other kind of JSON value."""
+    metadata = {_ONLY_STRINGS: True} if entry.dataType == StringType() else {}
+    return StructField(entry.name, entry.dataType, metadata=metadata)
+
+
 def records(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are records."""
-    return parsed.where(F.col("problem").isNull()).drop("problem", "line_text")
+    return parsed.where(F.col("problem").isNull()).drop("problem", "line_text", BLOCK)
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

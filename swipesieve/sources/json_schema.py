@@ -2,21 +2,17 @@
 
 import json
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from swipesieve.errors import SchemaMismatchError
 from swipesieve.functions.sql import quote, text
 from swipesieve.functions.temporal import day_of
-from swipesieve.operators.latest import latest_per_key
 from swipesieve.sources.json_lines import RecordFormat, whole_object
 from swipesieve.storage.folders import Folder
 
-MAX_SCHEMA_FIELDS = 100_000
-
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -54,21 +50,32 @@ def infer_fields(lines: DataFrame, hints: str = "") -> DataFrame:
     )
 
 
-def schema_of_fields(fields: DataFrame) -> StructType:
-    """The reader schema for the result of ``infer_fields``. Arrays and objects are read as JSON text.
+def frozen_fields(folder: Folder, name: str, fields: DataFrame) -> DataFrame:
+    """The result of ``infer_fields`` that is stored, as a table, under ``name``.
+
+    Only if there is none is ``fields`` computed and kept. One without rows isn't: nothing has landed yet.
+    """
+    reader = folder.spark.read.schema(fields.schema)
+    if not (folder / name).exists():
+        staged = folder.staging_place()
+        fields.write.parquet(staged.path)
+        if reader.parquet(staged.path).isEmpty():
+            return fields
+        folder.reveal(staged, name)
+    return reader.parquet((folder / name).path)
+
+
+def schema_of_fields(fields: DataFrame, first: Collection[str] = ()) -> StructType:
+    """The schema under which a stream reads the result of ``infer_fields``, by name, but with those in ``first`` first.
 
-    Columns can't differ in case alone, so of such names the spelling with the most values is kept.
+    Arrays and objects are read as JSON text.
     """
-    spellings = fields.withColumn("column", F.lower("field_name"))
-    usual = latest_per_key(spellings, ["column"], ["n_values", "field_name"])
-    found = usual.select("field_name", "final_type").take(MAX_SCHEMA_FIELDS + 1)
-    if len(found) > MAX_SCHEMA_FIELDS:
-        raise SchemaMismatchError(f"more than {MAX_SCHEMA_FIELDS} field names: the records use data as names")
+    found = sorted(fields.select("field_name", "final_type").collect(), key=lambda row: (row[0] not in first, row))
     types = {
         name: StringType() if name in ("array", "struct") else DataType.fromDDL(name)
         for name in {row.final_type for row in found}
     }
-    return StructType([StructField(row.field_name, types[row.final_type]) for row in sorted(found)])
+    return StructType([StructField(row.field_name, types[row.final_type]) for row in found])
 
 
 def apply_hints(schema: StructType, hints: str) -> StructType:
@@ -84,15 +91,19 @@ def frozen_schema(folder: Folder, name: str, first_time: Callable[[], StructType
 
     An answer without fields isn't kept: it only means that nothing has landed yet.
     """
-    file_name = f"{name}.json"
-    if (folder / file_name).exists():
-        return StructType.fromJson(json.loads(folder.read_text(file_name)))
+    if stored := _versions(folder / name):
+        return StructType.fromJson(json.loads((folder / name).read_text(stored[-1])))
     schema = first_time()
     if schema.fields:
-        folder.publish_text(file_name, schema.json())
+        store_schema(folder, name, schema)
     return schema
 
 
+def store_schema(folder: Folder, name: str, schema: StructType) -> None:
+    """Make ``schema`` the one that ``frozen_schema`` gives from now on. Earlier ones stay on record."""
+    (folder / name).publish_text(f"{len(_versions(folder / name)):06d}.json", schema.json())
+
+
 def schema_drift(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     """Count, per landing day and field, what the fixed schema turned into null or dropped.
 
@@ -100,7 +111,7 @@ def schema_drift(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     ``unknown``. Most records have every declared field and no other, and are not looked at twice.
     """
     declared = record_format.schema.fieldNames()
-    nulled = ", ".join(f"IF({quote(record_format.column_of(name))} IS NULL, {text(name)}, NULL)" for name in declared)
+    nulled = ", ".join(f"IF({quote(record_format.columns[name])} IS NULL, {text(name)}, NULL)" for name in declared)
     line = F.col("line_text")
     colons = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(":")))
     sent = F.from_json(line, "map<string,string>").alias("sent")
@@ -121,6 +132,10 @@ def schema_drift(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     return named.groupBy("landed_date", "field_name", issue.alias("issue")).agg(F.count("*").alias("n_records"))
 
 
+def _versions(folder: Folder) -> list[str]:
+    return [entry for entry in folder.names() if entry.endswith(".json")]
+
+
 def _hinted_types(hints: str) -> dict[str, DataType]:
     return {field.name.translate(_ASCII_LOWER): field.dataType for field in StructType.fromDDL(hints)} if hints else {}
 

@@ -1,4 +1,7 @@
-"""Text files as rows of ``file_id``, ``line_no`` and ``line_text``, the form that the parsers take."""
+"""Text files as rows of ``file_id``, ``line_no`` and ``line_text``, the form that the parsers take.
+
+Large files are read in parallel blocks, so no task has to see a whole one.
+"""
 
 from collections.abc import Mapping
 
@@ -6,45 +9,62 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipesieve.operators.timeline import number_rows
+from swipesieve.storage.folders import Folder
 from swipesieve.storage.scratch import materialize
 
+# Where in its file the block of a line that has no number yet begins.
+BLOCK = "_block"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under ``path``, with its ``file_name``. Files are numbered from 1 by name.
+    """Every line of the files under ``path``, with its ``file_name``. The files of one call count from 1 by name."""
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", f"_metadata.file_block_start AS {BLOCK}", "value AS line_text"
+    )
+    numbered = number_lines(lines, "file_name")
+    file_ids = materialize(number_rows(numbered.select("file_name").distinct(), ["file_name"], "file_id", first=1))
+    return numbered.join(file_ids, "file_name").select("file_id", "line_no", "line_text", "file_name")
+
 
-    Large files are read in parallel blocks. A line's number is its place in its block plus the lines
-    of the file's earlier blocks, so no task has to see a whole file.
+def stream_lines(spark: SparkSession, path: str, options: Mapping[str, str], naming: str | None = None) -> DataFrame:
+    """The lines of files as they land under ``path``. Each batch gets its ``line_no`` from ``number_lines``.
+
+    ``landed_at`` is a file's modification time and ``file_id`` a hash of its path, so both stay the same
+    however files fall into batches. If the producer states them in the path instead, ``naming`` is a
+    regular expression whose two groups are the microseconds since 1970 and the file's number.
     """
-    lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    blocks = lines.groupBy("file_name", "block").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
-    file_ids = number_rows(blocks.select("file_name").distinct(), ["file_name"], "file_id", first=1)
-    lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
-    offsets = blocks.withColumn("offset", lines_before + 1 - F.col("first")).join(file_ids, "file_name")
-    # Once the offsets are stored, Spark knows their size, and spares the lines a shuffle if they are few.
-    return lines.join(materialize(offsets), ["file_name", "block"]).select(
-        "file_id", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text", "file_name"
-    )
+    return _landed(spark.readStream.options(**options).text(path, recursiveFileLookup=True), naming)
+
+
+def landed_lines(spark: SparkSession, path: str, naming: str | None = None) -> DataFrame:
+    """The lines that ``stream_lines`` has given or will give, as of now and with their numbers."""
+    return number_lines(_landed(spark.read.text(path, recursiveFileLookup=True), naming), "file_id")
 
 
-def stream_lines(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
-    """The lines of files as they land under ``path``, with the file's modification time as ``landed_at``.
+def number_lines(lines: DataFrame, file: str, within: Folder | None = None) -> DataFrame:
+    """Replace the ``BLOCK`` of lines that are still in their reading order by their ``line_no``.
 
-    A file is split into lines by one task, which suits landing files of a capped size. Its
-    ``file_id`` is a hash of its path, so it stays the same however files fall into batches.
+    That is a line's place in its block plus the lines of the file's earlier blocks.
     """
-    files = spark.readStream.options(**options).text(path, wholetext=True, recursiveFileLookup=True)
-    lines = files.where(F.col("value") != "").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.expr(
-            "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
-        ).alias("landed_at"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("index", "line_text"),
+    stored = materialize(lines.withColumn("_serial", F.monotonically_increasing_id()), within)
+    blocks = stored.groupBy(file, BLOCK).agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
+    lines_before = F.sum("size").over(Window.partitionBy(file).orderBy(BLOCK)) - F.col("size")
+    # Once the offsets are stored, Spark knows their size, and spares the lines a shuffle if they are few.
+    offsets = materialize(blocks.select(file, BLOCK, (lines_before + 1 - F.col("first")).alias("_offset")), within)
+    numbered = stored.join(offsets, [file, BLOCK]).withColumn("line_no", F.col("_serial") + F.col("_offset"))
+    return numbered.drop(BLOCK, "_serial", "_offset")
+
+
+def _landed(files: DataFrame, naming: str | None) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    micros, file_id = F.unix_micros("_metadata.file_modification_time"), F.xxhash64(path)
+    if naming:
+        micros = F.coalesce(F.regexp_extract(path, naming, 1).try_cast("bigint"), micros)
+        file_id = F.coalesce(F.regexp_extract(path, naming, 2).try_cast("bigint"), file_id)
+    return files.select(
+        file_id.alias("file_id"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * micros).alias("landed_at"),
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias(BLOCK),
     )
-    return lines.select("file_id", (F.col("index") + 1).cast("bigint").alias("line_no"), "landed_at", "line_text")

@@ -7,6 +7,7 @@ the same atomic rename as Structured Streaming's own checkpoints.
 
 from __future__ import annotations
 
+import itertools
 import re
 import uuid
 from collections.abc import Callable
@@ -42,6 +43,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
@@ -77,8 +82,9 @@ class Folder:
         return folder
 
     def is_own(self) -> bool:
-        """Whether this is, or lies within, a folder that ``make_own`` created in this process."""
-        return any(f"{self.path}/".startswith(f"{made}/") for made in tuple(_made_in_this_run))
+        """Whether this is, or lies within, something that this process created by ``make_own`` or published."""
+        ancestors = itertools.accumulate(self.path.split("/"), lambda parent, name: f"{parent}/{name}")
+        return not _made_in_this_run.isdisjoint(ancestors)
 
     def remove(self) -> None:
         """Remove the folder with its contents, provided that this process made it."""
@@ -94,7 +100,7 @@ class Folder:
         """
         if (self / name).exists():
             return False
-        staged = self._new_staging_place()
+        staged = self.staging_place()
         write(staged)
         self.reveal(staged, name)
         return True
@@ -104,7 +110,7 @@ class Folder:
 
         Returns the folders by ascending batch number, ready for ``reveal``.
         """
-        staged = self._new_staging_place()
+        staged = self.staging_place()
         parquet_writer(rows).partitionBy(batch_column).save(staged.path)
         parts = {int(name.partition("=")[2]): staged / name for name in staged.names() if "=" in name}
         return dict(sorted(parts.items()))
@@ -114,6 +120,13 @@ class Folder:
         target = self / name
         if target.exists() or not self._fs.rename(staged._handle, target._handle):
             raise UnsafeLocationError(f"could not publish {target.path}; is another writer active?")
+        if not target.is_own():
+            _made_in_this_run.add(target.path)
+
+    def hide(self, name: str) -> None:
+        """Put an underscore before an entry's name. It stays on disk, but Spark's readers pass over it."""
+        if not self._fs.rename((self / name)._handle, (self / f"_{name}")._handle):
+            raise UnsafeLocationError(f"could not hide {(self / name).path}")
 
     def publish_text(self, name: str, content: str) -> bool:
         """Store a small text file, unless one of that name exists."""
@@ -121,15 +134,11 @@ class Folder:
 
     def publish_bytes(self, name: str, content: bytes) -> bool:
         """Store a small file, unless one of that name exists."""
+        return self.publish(name, lambda staged: staged._fill(content))
 
-        def write(staged: Folder) -> None:
-            stream = self._fs.create(staged._handle, False)
-            try:
-                stream.write(content)
-            finally:
-                stream.close()
-
-        return self.publish(name, write)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file to staged output."""
+        (self / name)._fill(content)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -139,9 +148,17 @@ class Folder:
         finally:
             stream.close()
 
-    def _new_staging_place(self) -> Folder:
+    def staging_place(self) -> Folder:
+        """A new hidden location, to be filled and then passed to ``reveal``."""
         return Folder(self.spark, f"{self.path}/{_STAGING}/{uuid.uuid4().hex}")
 
+    def _fill(self, content: bytes) -> None:
+        stream = self._fs.create(self._handle, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that builds no dictionary for doubles. Measurements rarely repeat, and trying triples the time."""

@@ -1,74 +1,72 @@
 """Upserts on plain Parquet, which has no ``MERGE INTO``.
 
-A keyed table is a snapshot, bucketed by key, plus the merges since. A merge writes only its own rows,
-so it costs as much as the batch and not as much as the table. A read shuffles only the merged rows and
-joins them onto the snapshot's buckets. Compaction folds the merges into the next snapshot.
+A keyed table is a snapshot, in files by ranges of its lookup key, plus the merges since. A merge writes
+only its own rows. A lookup opens only the snapshot files whose range holds a wanted key, and compaction
+rewrites only those that the merges touch. Ids grow with time, so for a stream all three costs follow the
+batch and its stragglers, and not the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import json
+import math
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
+from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from swipesieve.errors import SchemaMismatchError, TableNotFoundError
 from swipesieve.functions.sql import quote, quote_all, text
 from swipesieve.operators.hot_keys import join_many_to_one
 from swipesieve.operators.latest import last_sent_per_key, latest_per_key, only_row_per_key, rank_sql
-from swipesieve.operators.pruning import covering_ranges
-from swipesieve.operators.reshape import conform, require_columns, small_frame
-from swipesieve.session import shuffle_partitions
+from swipesieve.operators.pruning import Range, cuts_within, occupied_ranges, overlaps, within_ranges
+from swipesieve.operators.reshape import conform, require_columns, small_frame, stack
+from swipesieve.storage.commit_log import COMMIT, MERGE, RESTORE, SNAPSHOT, Commit, CommitLog, State, folder_name
 from swipesieve.storage.folders import Folder, parquet_writer
-from swipesieve.storage.tables import BATCH, WRITE_FOLDER, Table, batch_number, batch_token, new_token, pending_batches
+from swipesieve.storage.tables import WRITE_FOLDER, Table, series_of
 
-MERGE, RESTORE, SNAPSHOT = "merge", "restore", "snapshot"
-
-BUCKET_BYTES = 1 << 30
-MAX_BUCKETS = 100_000
-MERGES_BETWEEN_SIZE_CHECKS = 16
+FILE_BYTES = 256 << 20
+MERGES_BETWEEN_SIZE_CHECKS = 8
 COMPACTION_SHARE = 0.25
 MAX_UNFOLDED_MERGES = 1024
 
+# A small table is written by all cores as long as their files get this large.
+_MIN_FILE_BYTES = 4 << 20
 _BYTES_PER_VALUE = 8
-_COMMIT = "_commit"
+_BATCH = "_batch"
+_BATCH_SERIES = "batch_"
 _DELETED = "_deleted"
 
 
-@dataclass(frozen=True, order=True)
-class Commit:
-    """One subfolder of a keyed table. A snapshot sorts after the last commit that it holds.
-
-    ``detail`` is a merge's token, a snapshot's number of buckets or the version that a restore
-    returns to.
-    """
-
-    version: int
-    kind: str
-    detail: str
+class DataFile(NamedTuple):
+    """A file of a snapshot: the commit that wrote it, and the range of lookup keys in it."""
 
-    @property
-    def label(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.detail}"
-
-    @property
-    def folder_name(self) -> str:
-        return f"{_COMMIT}={self.label}"
+    commit: int
+    name: str
+    size_in_bytes: int
+    low: int
+    high: int
 
 
 class KeyedTable(Table):
     """A table with one row per key. SQL users see it as a view of the same name."""
 
     def seed(self, rows: DataFrame) -> bool:
-        """Bulk-load rows that are already one per key as version 0. A table in use is left as it is."""
-        if self.history():
-            return False
+        """Bulk-load rows that are already one per key: as version 0, or later just those whose key is absent.
+
+        Rows that were merged since are never displaced. Gives False if there was nothing to add.
+        """
         absent = {name: F.lit(None) for name in self.spec.sequence_by if name not in rows.columns}
-        estimated_bytes = rows.count() * len(self.columns) * _BYTES_PER_VALUE
-        self._write_snapshot(conform(rows.withColumns(absent), self.spec.schema), 0, estimated_bytes)
-        return True
+        fitted, keys = conform(rows.withColumns(absent), self.spec.schema), list(self.spec.keys)
+        if not self._log.newest():
+            self._write_snapshot(fitted, rows.count() * len(self.columns) * _BYTES_PER_VALUE, 0, State())
+            return True
+        new = fitted.join(self.read(keys), keys, "left_anti")
+        return not new.isEmpty() and self.merge(new, unique=True)
 
     def merge(
         self, rows: DataFrame, token: str | None = None, order_by: Sequence[str] = (), unique: bool = False
@@ -91,62 +89,82 @@ class KeyedTable(Table):
         return True
 
     def merge_batches(self, rows: DataFrame, batch_column: str, order_by: Sequence[str]) -> None:
-        """Merge each numbered batch that the table doesn't have yet, in ascending order.
+        """Merge a feed of numbered batches in ascending order, each as a version, in one scan and one shuffle.
 
-        Every batch becomes a version of its own, but the feed is scanned and shuffled only once. A batch
-        is known by its number, so it has to be complete when it first appears.
+        A batch is known by its number and a checksum of its rows' keys and ``order_by``. The first that is
+        new, has gained rows or was undone is merged, and so are all after it, in place of their earlier merges.
         """
-        pending = pending_batches(rows, batch_column, (commit.detail for commit in self.history()))
-        fitted = conform(pending, self.spec.schema, keep=[BATCH, *order_by])
-        winners = latest_per_key(fitted, [BATCH, *self.spec.keys], [*self.spec.sequence_by, *order_by])
-        staged = self.folder.stage_batches(self._stored_form(winners, keep=[BATCH]), BATCH)
-        for version, (number, place) in enumerate(staged.items(), start=self.version() + 1):
-            self.folder.reveal(place, Commit(version, MERGE, batch_token(number)).folder_name)
-        self.spark.catalog.refreshTable(self._helper_name("files"))
+        checksum = F.concat_ws("_", F.count("*"), F.sum(F.hash(*self.spec.keys, *order_by)))
+        contents = rows.where(F.isnotnull(batch_column)).groupBy(batch_column).agg(checksum).collect()
+        tokens = {number: f"{_BATCH_SERIES}{number}.{content}" for number, content in contents}
+        if not (missing := [number for number, token in tokens.items() if not self.has(token)]):
+            return
+        pending = rows.where(F.col(batch_column) >= min(missing)).withColumn(_BATCH, F.col(batch_column))
+        fitted = conform(pending, self.spec.schema, keep=[_BATCH, *order_by])
+        winners = latest_per_key(fitted, [_BATCH, *self.spec.keys], [*self.spec.sequence_by, *order_by])
+        staged = self.folder.stage_batches(self._stored_form(winners, keep=[_BATCH]), _BATCH)
+        for number, place in staged.items():
+            self._commit_merge(place, tokens[number], {series_of(tokens[later]) for later in staged if later >= number})
 
     def patch(self, rows: DataFrame, order_by: Sequence[str], token: str | None = None) -> bool:
         """Merge partial rows: a column that is null or absent keeps its stored value."""
-        sent = [name for name in self._value_columns() if name in rows.columns]
-        changes = last_sent_per_key(rows, self.spec.keys, sent, order_by)
-        stored = self.find(rows.select(*self.spec.keys).distinct())
-        return self._merge_columns(changes, stored, "coalesce(new.{0}, old.{0})", token)
-
-    def merge_columns(self, rows: DataFrame, token: str | None = None) -> bool:
-        """Set some columns from ``rows``, one per key, adding those that are new to the table."""
-        added = [column for column in rows.schema if column.name not in self.columns]
-        if added:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._helper_name('files')}")
-            self._define(replace(self.spec, schema=StructType([*self.spec.schema, *added])))
-        return self._merge_columns(rows, self.read(), "new.{0}", token)
+        keys, sent = list(self.spec.keys), [name for name in self._value_columns() if name in rows.columns]
+        changes, stored = last_sent_per_key(rows, keys, sent, order_by), self.find(rows.select(*keys).distinct())
+        both = changes.alias("new").join(stored.alias("old"), keys, "left")
+        return self.merge(self._combined(both, sent, "coalesce(new.{0}, old.{0})"), token, unique=True)
+
+    def merge_columns(self, rows: DataFrame) -> None:
+        """Set some columns from ``rows``, one per key, adding those that are new. The result is the next snapshot."""
+        if added := [column for column in rows.schema.toNullable() if column.name not in self.columns]:
+            self._redefine(StructType([*self.spec.schema, *added]))
+        state = self._log.state()
+        sent = rows.withColumn("_sent", F.lit(True)).alias("new")
+        both = sent.join(self.read().alias("old"), list(self.spec.keys), "full")
+        size = _size_in_bytes([*self._files(state.snapshot), *state.merges])
+        after = replace(state, version=state.version + 1, merges=())
+        combined = self._combined(both, rows.columns, "IF(_sent, new.{0}, old.{0})")
+        self._write_snapshot(combined, size, after.version, after)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys. Earlier versions of the table still show them."""
-        if self.spec.sequence_by:
-            raise SchemaMismatchError(f"{self.qualified_name} orders rows by a sequence, which a bare key lacks")
+        if self.spec.sequence_by or self._lookup_key not in self.spec.keys:
+            raise SchemaMismatchError(f"{self.qualified_name} places rows by columns that a bare key lacks")
         blanks = conform(keys.select(*self.spec.keys).distinct(), self.spec.schema, fill_absent=True)
         self._write_merge(blanks.withColumn(_DELETED, F.lit(True)), None)
 
     def restore(self, version: int) -> None:
-        """Make the table read as it did at ``version``. No data is copied, and the step can be undone."""
-        current = self.version()
-        if not 0 <= version <= current:
-            raise TableNotFoundError(f"{self.qualified_name} has no version {version}")
-        if self._live(version) != self._live():
-            self.folder.publish(Commit(current + 1, RESTORE, str(version)).folder_name, Folder.make)
+        """Make the table read as it did at ``version``. No data is copied, and undone merges can be made again."""
+        current, earlier = self._log.state(), self._state_at(version)
+        if replace(earlier, version=current.version) != current:
+            commit = Commit(self._log.newest() + 1, current.version + 1, RESTORE, None, 0)
+            self._log.append(self.folder.staging_place(), commit, replace(earlier, version=commit.version))
             self._register()
 
-    def compact(self, through: int | None = None) -> bool:
-        """Fold the merges up to a version into one snapshot. Every version reads the same afterwards."""
-        through = self.version() if through is None else min(through, self.version())
-        folded = self._live(through)
-        if all(commit.kind == SNAPSHOT for commit in folded):
+    def compact(self, through: int | None = None, min_share: float = 0.0) -> bool:
+        """Fold the merges up to a version into the snapshot. Every version reads the same afterwards.
+
+        Nothing happens unless the merges are ``min_share`` of what would be rewritten. That makes the
+        cost of compacting again and again a constant per merged byte.
+        """
+        state = self._log.state()
+        folded = [merge for merge in state.merges if through is None or merge.version <= through]
+        if not folded:
+            return False
+        files = self._files(state.snapshot)
+        touched, _ = self._touched(files, self._scan_merges(folded))
+        size = _size_in_bytes([*touched, *folded])
+        if _size_in_bytes(folded) < min_share * size:
             return False
-        self._write_snapshot(self._resolve(folded, self.columns), through, self._size_in_bytes(folded))
+        after, untouched = replace(state, merges=state.merges[len(folded) :]), set(files) - set(touched)
+        self._write_snapshot(self._resolve(touched, folded, self.columns), size, folded[-1].version, after, untouched)
+        if (oldest := state.version - self.spec.retained_versions) > 0:
+            self._log.expire(oldest, lambda snapshot: {file.commit for file in self._files(snapshot)})
         return True
 
     def read(self, columns: Sequence[str] | None = None, version: int | None = None) -> DataFrame:
         """The keys and the chosen columns, now or as of an earlier version."""
-        return self._resolve(self._live(version), columns or self.columns)
+        state = self._log.state() if version is None else self._state_at(version)
+        return self._resolve(self._files(state.snapshot), state.merges, columns or self.columns)
 
     def find(self, keys: DataFrame, columns: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
         """The current rows that match distinct ``keys``: whole keys, or values of one column that never changes.
@@ -154,132 +172,143 @@ class KeyedTable(Table):
         ``where`` may narrow them by other columns that never change. It reaches the scans, as do the
         ranges of the keys, so a small lookup reads little of the table and shuffles next to nothing.
         """
-        column = keys.columns[0]
-        in_reach = covering_ranges(keys, column) & (F.lit(True) if where is None else where)
+        state, column = self._log.state(), keys.columns[0]
+        files, in_reach = self._files(state.snapshot), F.lit(True) if where is None else where
+        if column == self._lookup_key and self._has_ranges:
+            files, ranges = self._touched(files, keys.where(F.isnotnull(column)))
+            in_reach &= within_ranges(column, ranges)
 
         def matching(rows: DataFrame) -> DataFrame:
             if set(keys.columns) == set(self.spec.keys):
                 return rows.where(in_reach).join(keys, keys.columns, "left_semi")
             return join_many_to_one(rows.where(in_reach), keys, column, "left_semi")
 
-        return self._resolve(self._live(), columns or self.columns, matching)
-
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that these commits wrote, each with its commit's ``version``."""
-        version = F.substring_index(_COMMIT, ".", 1).cast("bigint").alias("version")
-        return self._scan(commits).where(~F.col(_DELETED)).select(version, *self.columns)
+        return self._resolve(files, state.merges, columns or self.columns, matching)
 
     def read_log(self) -> DataFrame:
-        """The current snapshot and the merges on top of it, unfolded."""
-        return self.read_commits(self._live())
+        """The current snapshot and the merges on top of it, unfolded, each row with the ``version`` that wrote it."""
+        state = self._log.state()
+        numbers, versions = (F.lit([merge[part] for merge in state.merges]).cast("array<bigint>") for part in (0, 1))
+        of_merge = F.map_from_arrays(numbers, versions)[F.col(COMMIT)]
+        version = F.coalesce(of_merge, F.lit(state.snapshot and state.snapshot.version)).alias("version")
+        rows = stack([self._scan_files(self._files(state.snapshot)), self._scan_merges(state.merges)])
+        return rows.where(f"{_DELETED} IS NOT TRUE").select(version, *self.columns)
 
     def read_merge(self, token: str) -> DataFrame:
         """The rows that the merge named ``token`` wrote."""
-        return self.read_commits(self._merges_named(token)).drop("version")
+        return self._scan_merges([self._merge_named(token)]).select(*self.columns)
 
     def history(self) -> list[Commit]:
-        """Every commit, oldest first."""
-        labels = [name.partition("=")[2] for name in self.folder.names() if name.startswith(f"{_COMMIT}=")]
-        parts = (label.split(".", 2) for label in labels)
-        return sorted(Commit(int(version), kind, detail) for version, kind, detail in parts)
+        """Every commit that hasn't been removed, oldest first."""
+        return self._log.history()
 
     def version(self) -> int:
         """The current version: 0 before the first merge."""
-        return max((commit.version for commit in self.history()), default=0)
+        return self._log.state().version
 
     def version_of(self, token: str) -> int:
         """The version that the merge named ``token`` produced."""
-        if not (merges := self._merges_named(token)):
-            raise TableNotFoundError(f"{self.qualified_name} has no merge named {token}")
-        return merges[0].version
+        return self._merge_named(token).version
 
     def batch_versions(self) -> dict[int, int]:
         """The version that each numbered batch produced."""
-        numbered = ((batch_number(commit.detail), commit.version) for commit in self.history())
-        return {number: version for number, version in numbered if number is not None}
+        named = self._log.state().named
+        batches = {series: merge for series, merge in named.items() if series.startswith(_BATCH_SERIES)}
+        return {int(series.removeprefix(_BATCH_SERIES)): merge.version for series, merge in batches.items()}
 
     def version_after_batch(self, batch: int) -> int:
         """The version that holds all batches up to ``batch``; 0 if there is none."""
         return max((version for number, version in self.batch_versions().items() if number <= batch), default=0)
 
     def has(self, token: str) -> bool:
-        """Whether the merge named ``token`` was made."""
-        return bool(self._merges_named(token))
-
-    def _merges_named(self, token: str) -> list[Commit]:
-        return [commit for commit in self.history() if (commit.kind, commit.detail) == (MERGE, token)]
-
-    def _live(self, version: int | None = None) -> list[Commit]:
-        """The snapshot, if any, and the merges that make up a version."""
-        live = []
-        for commit in reversed(self.history()):
-            if version is not None and commit.version > version:
-                continue
-            if commit.kind == RESTORE:
-                version = int(commit.detail)
-                continue
-            live.append(commit)
-            if commit.kind == SNAPSHOT:
-                break
-        return live[::-1]
+        """Whether the merge named ``token`` is in effect and the last of its series, the only one that is replayed."""
+        last = self._log.state().named.get(series_of(token))
+        return last is not None and last.token == token
+
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.folder)
+
+    @cached_property
+    def _files(self) -> Callable[[Commit | None], list[DataFile]]:
+        """The files of a snapshot."""
+
+        def read(snapshot: Commit | None) -> list[DataFile]:
+            listed = json.loads(self._log.folder_of(snapshot.number).read_text("_files.json")) if snapshot else []
+            return list(map(DataFile._make, listed))
+
+        return lru_cache(maxsize=2)(read)
+
+    @property
+    def _lookup_key(self) -> str:
+        return self.spec.lookup_key or self.spec.keys[0]
+
+    @property
+    def _has_ranges(self) -> bool:
+        return isinstance(self.spec.schema[self._lookup_key].dataType, IntegralType)
+
+    def _position(self) -> Column:
+        """A row's place among the ranges. Keys other than integers all have the same, so no file is passed over."""
+        return F.coalesce(F.col(self._lookup_key) if self._has_ranges else F.lit(0), F.lit(-(2**63)))
+
+    def _touched(self, files: Sequence[DataFile], rows: DataFrame) -> tuple[list[DataFile], list[Range]]:
+        """The files that may hold the lookup keys of ``rows``, and ranges that cover those keys."""
+        ranges = occupied_ranges(rows, self._position(), cuts_within([(file.low, file.high) for file in files]))
+        return [file for file in files if overlaps(ranges, file.low, file.high)], ranges
+
+    def _state_at(self, version: int) -> State:
+        current = self.version()
+        if not max(0, current - self.spec.retained_versions) <= version <= current:
+            raise TableNotFoundError(f"{self.qualified_name} has no version {version}, or no longer")
+        return self._log.state(version)
+
+    def _merge_named(self, token: str) -> Commit:
+        if not self.has(token):
+            raise TableNotFoundError(f"{self.qualified_name} has no merge named {token}")
+        return self._log.state().named[series_of(token)]
 
     def _resolve(
         self,
-        commits: list[Commit],
+        files: Sequence[DataFile],
+        merges: Sequence[Commit],
         columns: Sequence[str],
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """One row per key from a snapshot (old) and merges (new), each passed through ``narrow`` as it is scanned."""
+        """One row per key from snapshot files (old) and merges (new), each passed through ``narrow`` as it is scanned.
+
+        The old rows meet only the merged keys, so they stay where they are whenever Spark finds those few enough.
+        """
         require_columns(self.columns, columns, self.qualified_name)
         keys = list(self.spec.keys)
         wanted = list(dict.fromkeys([*(key for key in keys if key not in columns), *columns]))
-        if not commits:
-            return self._scan(commits).select(*wanted)
-        old = narrow(self.spark.table(self._snapshot_name(commits[0]))) if commits[0].kind == SNAPSHOT else None
-        merges = [commit for commit in commits if commit.kind == MERGE]
+        old = narrow(self._scan_files(files)) if files else self._scan_files(files)
         if not merges:
             return old.select(*wanted)
-        new = narrow(self._scan(merges))
-        if len(merges) > 1:
-            new = latest_per_key(new, keys, [*self.spec.sequence_by, _COMMIT])
-        if old is None:
-            return new.where(~F.col(_DELETED)).select(*wanted)
-        both = old.alias("old").join(new.alias("new"), keys, "full")
-        return both.where(f"new.{_DELETED} IS NOT TRUE").selectExpr(*self._winning(wanted)).select(*wanted)
-
-    def _winning(self, columns: Sequence[str]) -> list[str]:
-        """SQL over a full join of ``old`` and ``new``: whether the new row counts, then the winner's columns."""
-        replaces = f"new.{_COMMIT} IS NOT NULL"
-        if sequence := self.spec.sequence_by:
-            replaces += f" AND struct({quote_all(sequence, 'new')}) >= struct({quote_all(sequence, 'old')})"
-        picked = "IF(_replaces, new.{0}, old.{0}) AS {0}"
-        values = (quote(name) if name in self.spec.keys else picked.format(quote(name)) for name in columns)
-        return [f"{replaces} AS _replaces", *values]
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = f"{self._stored_ddl()}, {_COMMIT} string"
-        if not commits:
+        new = contenders = narrow(self._scan_merges(merges))
+        if files and self.spec.sequence_by:
+            contenders = stack([new, old.join(new.select(*keys), keys, "left_semi")])
+        if len(merges) > 1 or contenders is not new:
+            contenders = latest_per_key(contenders, keys, [*self.spec.sequence_by, COMMIT])
+        merged = contenders.where(f"{_DELETED} IS NOT TRUE").select(*wanted)
+        return old.join(new.select(*keys), keys, "left_anti").select(*wanted).union(merged) if files else merged
+
+    def _scan_files(self, files: Sequence[DataFile]) -> DataFrame:
+        return self._scan([f"{folder_name(file.commit)}/{file.name}" for file in files]).select(*self.columns)
+
+    def _scan_merges(self, merges: Sequence[Commit]) -> DataFrame:
+        return self._scan([folder_name(merge.number) for merge in merges])
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        schema, base = f"{self._stored_ddl()}, {COMMIT} bigint", self.folder.path
+        if not names:
             return small_frame(self.spark, [], schema)
-        paths = [f"{self.folder.path}/{commit.folder_name}" for commit in commits]
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
-
-    def _snapshot_name(self, snapshot: Commit) -> str:
-        """The snapshot's entry in the catalog, which is where Spark learns that files are bucketed."""
-        name = self._helper_name(f"snapshot_{snapshot.version}_{len(self.columns)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.spec.columns_ddl()}) USING parquet "
-            f"CLUSTERED BY ({quote_all(self.spec.keys)}) INTO {int(snapshot.detail)} BUCKETS "
-            f"LOCATION {text((self.folder / snapshot.folder_name).path)}"
-        )
-        return name
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in names))
 
-    def _merge_columns(self, changes: DataFrame, stored: DataFrame, rule: str, token: str | None) -> bool:
-        """Merge whole rows: the ``stored`` ones (old), with the columns of ``changes`` (new) set by a SQL rule."""
-        keys = list(self.spec.keys)
-        rules = {name: rule if name in changes.columns else "old.{0}" for name in self._value_columns()}
+    def _combined(self, both: DataFrame, sent: Sequence[str], rule: str) -> DataFrame:
+        """Whole rows from a join of ``old`` and ``new``, with the ``sent`` columns set by a SQL rule."""
+        rules = {name: rule if name in sent else "old.{0}" for name in self._value_columns()}
         values = (f"{rules[name].format(quote(name))} AS {quote(name)}" for name in rules)
-        whole = changes.alias("new").join(stored.alias("old"), keys, "left")
-        return self.merge(whole.selectExpr(*map(quote, keys), *values), token, unique=True)
+        return conform(both.selectExpr(*map(quote, self.spec.keys), *values), self.spec.schema)
 
     def _stored_form(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         has_key = " AND ".join(f"{quote(key)} IS NOT NULL" for key in self.spec.keys)
@@ -288,58 +317,69 @@ class KeyedTable(Table):
         return rows.selectExpr(*map(quote, [*self.columns, *keep]), flag)
 
     def _write_merge(self, rows: DataFrame, token: str | None) -> None:
-        commit = Commit(self.version() + 1, MERGE, token or new_token())
-        self.folder.publish(commit.folder_name, lambda place: parquet_writer(rows).save(place.path))
-        self.spark.catalog.refreshTable(self._helper_name("files"))
-        if commit.version % MERGES_BETWEEN_SIZE_CHECKS == 0:
-            self._compact_if_due()
-
-    def _compact_if_due(self) -> None:
-        """Compact once merges are a fixed share of the table, so rewriting costs a constant per merged byte.
-
-        Many tiny merges are folded too, since every read has to list their folders.
-        """
-        live = self._live()
-        merges = [commit for commit in live if commit.kind == MERGE]
-        too_many = len(merges) >= MAX_UNFOLDED_MERGES
-        if too_many or self._size_in_bytes(merges) >= COMPACTION_SHARE * self._size_in_bytes(live):
-            self.compact()
-
-    def _write_snapshot(self, rows: DataFrame, version: int, size_in_bytes: int) -> None:
-        """One task reads a bucket, so their number follows the size. With fewer than a shuffle has, joins reshuffle."""
-        keys = list(self.spec.keys)
-        buckets = min(MAX_BUCKETS, max(shuffle_partitions(self.spark), size_in_bytes // BUCKET_BYTES))
-
-        def write(place: Folder) -> None:
-            # Spark writes buckets only through the catalog; dropping the external entry keeps the files.
-            entry = self._helper_name(f"staged_{new_token()}")
-            writer = parquet_writer(self._stored_form(rows).repartition(buckets, *keys))
-            writer.bucketBy(buckets, keys).sortBy(keys).option("path", place.path).saveAsTable(entry)
-            self.spark.sql(f"DROP TABLE {entry}")
-
-        self.folder.publish(Commit(version, SNAPSHOT, str(buckets)).folder_name, write)
+        staged = self.folder.staging_place()
+        parquet_writer(rows).save(staged.path)
+        unfolded = len(self._commit_merge(staged, token).merges)
+        if unfolded % MERGES_BETWEEN_SIZE_CHECKS == 0:
+            # Very many tiny merges are folded too, since every read has to open them.
+            self.compact(min_share=COMPACTION_SHARE if unfolded < MAX_UNFOLDED_MERGES else 0)
+
+    def _commit_merge(self, staged: Folder, token: str | None, withdrawn_series: Collection[str] = ()) -> State:
+        before = self._log.state()
+        commit = Commit(self._log.newest() + 1, before.version + 1, MERGE, token, staged.size_in_bytes())
+        merges = tuple(merge for merge in before.merges if series_of(merge.token or "") not in withdrawn_series)
+        named = {series: merge for series, merge in before.named.items() if series not in withdrawn_series}
+        if token:
+            named[series_of(token)] = commit
+        after = State(commit.version, before.snapshot, (*merges, commit), named)
+        self._log.append(staged, commit, after)
+        self._forget_listing(self._files_name)
+        if merges != before.merges:
+            self._register()
+        return after
+
+    def _write_snapshot(
+        self, rows: DataFrame, size_in_bytes: int, version: int, after: State, untouched: Collection[DataFile] = ()
+    ) -> None:
+        cores, number = self.spark.sparkContext.defaultParallelism, self._log.newest() + 1
+        count = max(1, math.ceil(size_in_bytes / FILE_BYTES), min(cores, size_in_bytes // _MIN_FILE_BYTES))
+        # With the other keys in the order, a hot lookup key spreads over several files.
+        order, staged = list(dict.fromkeys([self._lookup_key, *self.spec.keys])), self.folder.staging_place()
+        parquet_writer(self._stored_form(rows).repartitionByRange(count, *order).sortWithinPartitions(*order)).save(
+            staged.path
+        )
+        written = self.spark.read.schema(self._stored_ddl()).parquet(staged.path)
+        extents = written.groupBy("_metadata.file_name", "_metadata.file_size").agg(
+            F.min(self._position()), F.max(self._position())
+        )
+        files = sorted([*untouched, *(DataFile(number, *extent) for extent in extents.collect())])
+        staged.write_bytes("_files.json", json.dumps(files).encode())
+        commit = Commit(number, version, SNAPSHOT, None, _size_in_bytes(files))
+        self._log.append(staged, commit, replace(after, snapshot=commit))
+        self._forget_listing(self._files_name)
         self._register()
 
     def _register(self) -> None:
-        """Define ``read`` as a view. It names the folders to leave out, so later merges show by themselves."""
-        files, keys = self._helper_name("files"), self.spec.keys
-        self._register_files(files, self._stored_ddl())
-        live = self._live()
-        after, source, columns = "", "new", [quote_all(self.columns)]
-        if live and live[0].kind == SNAPSHOT:
-            after, columns = live[0].folder_name, self._winning(self.columns)
-            source = f"{self._snapshot_name(live[0])} AS old FULL JOIN new USING ({quote_all(keys)})"
-        undone = [c.folder_name for c in self.history() if c.folder_name > after and c not in live]
+        """Define ``read`` as a view. It takes in all later commits, so merges show without redefining it."""
+        self._register_files(self._files_name, self.folder, self._stored_ddl())
+        newest, state, keys = self._log.newest(), self._log.state(), quote_all(self.spec.keys)
+        files = ", ".join(map(text, ["", *(file.name for file in self._files(state.snapshot))]))
+        merges = ", ".join(map(text, ["", *(folder_name(merge.number) for merge in state.merges)]))
+        rivals = f"UNION ALL SELECT * FROM old SEMI JOIN new ON ({quote_all(self.spec.keys, 'old')}) = "
+        rivals = f"{rivals}({quote_all(self.spec.keys, 'new')})" if self.spec.sequence_by else ""
         self.spark.sql(
             f"""CREATE OR REPLACE VIEW {self.qualified_name} {self.spec.description_ddl()} AS
-            WITH merged AS (
-                SELECT *, {rank_sql(keys, [*self.spec.sequence_by, _COMMIT])} AS _rank
-                FROM (SELECT *, {WRITE_FOLDER} AS {_COMMIT} FROM {files})
-                WHERE {_COMMIT} > {text(after)} AND {_COMMIT} NOT IN ({", ".join(map(text, [after, *undone]))})
+            WITH old AS (SELECT *, '' AS {COMMIT} FROM {self._files_name} WHERE _metadata.file_name IN ({files})),
+            new AS (
+                SELECT * FROM (SELECT *, {WRITE_FOLDER} AS {COMMIT} FROM {self._files_name})
+                WHERE {COMMIT} IN ({merges}) OR {COMMIT} > {text(folder_name(newest))}
             ),
-            new AS (SELECT * FROM merged WHERE _rank = 1)
-            SELECT {quote_all(self.columns)}
-            FROM (SELECT {", ".join(columns)} FROM {source} WHERE new.{_DELETED} IS NOT TRUE)"""
+            ranked AS (
+                SELECT *, {rank_sql(self.spec.keys, [*self.spec.sequence_by, COMMIT])} AS _rank
+                FROM (SELECT * FROM new {rivals})
+            )
+            SELECT {quote_all(self.columns)} FROM old ANTI JOIN new USING ({keys})
+            UNION ALL SELECT {quote_all(self.columns)} FROM ranked WHERE _rank = 1 AND NOT {_DELETED}"""
         )
 
     def _value_columns(self) -> list[str]:
@@ -348,8 +388,6 @@ class KeyedTable(Table):
     def _stored_ddl(self) -> str:
         return f"{self.spec.columns_ddl()}, {_DELETED} boolean"
 
-    def _helper_name(self, purpose: str) -> str:
-        return self.workspace.qualified(f"{self.spec.name}__{purpose}")
 
-    def _size_in_bytes(self, commits: Sequence[Commit]) -> int:
-        return sum((self.folder / commit.folder_name).size_in_bytes() for commit in commits)
+def _size_in_bytes(parts: Sequence[Commit | DataFile]) -> int:
+    return sum(part.size_in_bytes for part in parts)

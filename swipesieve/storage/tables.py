@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import math
+import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -16,13 +18,13 @@ from pyspark.sql.types import StructType
 from swipesieve.errors import TableExistsError, TableNotFoundError
 from swipesieve.functions.sql import quote, text
 from swipesieve.operators.reshape import conform
-from swipesieve.storage.folders import parquet_writer
+from swipesieve.storage.folders import Folder, parquet_writer
 from swipesieve.storage.workspace import Workspace
 
-_DEFINITIONS = "_definitions"
-_BATCH_TOKEN = "batch_"
+ROWS_PER_FILE = 1_000_000
 
-BATCH = "_batch"
+_WRITES, _WRITE, _PACKED = "writes-", "write-", "packed-"
+_TOKENS = "_tokens.json"
 
 # SQL for the name of the subfolder that a row was read from.
 WRITE_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
@@ -34,7 +36,8 @@ class TableSpec:
 
     ``keys`` identify a row of a keyed table. ``timestamp_key`` names the one among them that dates
     the row, if versions are kept. ``sequence_by`` lists columns by which a key's greatest row wins
-    whenever it arrives; without them the later merge wins.
+    whenever it arrives; without them the later merge wins. Files are laid out by ``lookup_key``, by
+    default the first key. The last ``retained_versions`` can be read and restored.
     """
 
     name: str
@@ -44,13 +47,14 @@ class TableSpec:
     timestamp_key: str | None = None
     sequence_by: Sequence[str] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
+    lookup_key: str | None = None
+    retained_versions: int = 200
 
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+    def to_dict(self) -> dict:
+        return {**vars(self), "schema": self.schema.jsonValue()}
 
     @classmethod
-    def from_json(cls, content: str) -> TableSpec:
-        stored = json.loads(content)
+    def from_dict(cls, stored: Mapping) -> TableSpec:
         return cls(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def columns_ddl(self) -> str:
@@ -66,45 +70,45 @@ class TableSpec:
 class Table(ABC):
     """A folder of Parquet files with one writer, one subfolder per write, and an entry in the catalog.
 
-    The definition is stored with the data, so a later process finds the table by name even when the
-    session has no lasting metastore.
+    The definition is stored in the workspace, so a later process finds the table by name even when the
+    session has no lasting metastore. Every creation gets a new folder, so dropped rows never come back.
     """
 
-    def __init__(self, workspace: Workspace, spec: TableSpec) -> None:
+    def __init__(self, workspace: Workspace, definition: Mapping) -> None:
         self.workspace = workspace
         self.spark = workspace.spark
-        self.spec = spec
-        self.folder = workspace.tables / spec.name
-        self.qualified_name = workspace.qualified(spec.name)
+        self.spec = TableSpec.from_dict(definition["spec"])
+        self.folder = _home(workspace, self.spec.name, definition["location"]) / definition["folder"]
+        self.qualified_name = workspace.qualified(self.spec.name)
+        self._files_name = workspace.qualified(f"{self.spec.name}__files")
 
     @classmethod
     def exists(cls, workspace: Workspace, name: str) -> bool:
         """Whether the name is taken, in the workspace or by another table of its database."""
-        return _stored_spec(workspace, name) is not None or workspace.spark.catalog.tableExists(
-            workspace.qualified(name)
-        )
+        return workspace.definition(name) is not None or workspace.spark.catalog.tableExists(workspace.qualified(name))
 
     @classmethod
     def create(cls, workspace: Workspace, spec: TableSpec) -> Self:
-        """Create an empty table; fail if it exists."""
+        """Create an empty table, at its place in the workspace's ``locations`` if it has one; fail if it exists."""
         if cls.exists(workspace, spec.name):
             raise TableExistsError(f"table {workspace.qualified(spec.name)} already exists")
-        table = cls(workspace, spec)
-        table._define(spec)
-        return table
+        location = Folder(workspace.spark, given).path if (given := workspace.locations.get(spec.name)) else None
+        folder = _home(workspace, spec.name, location).make_own("data")
+        workspace.define(spec.name, {"spec": spec.to_dict(), "location": location, "folder": folder.name})
+        return cls.open(workspace, spec.name)
 
     @classmethod
     def create_if_absent(cls, workspace: Workspace, spec: TableSpec) -> Self:
         """Create the table, or open it with the definition that it already has."""
-        return cls.open(workspace, spec.name) if _stored_spec(workspace, spec.name) else cls.create(workspace, spec)
+        return cls.open(workspace, spec.name) if workspace.definition(spec.name) else cls.create(workspace, spec)
 
     @classmethod
     def open(cls, workspace: Workspace, name: str) -> Self:
         """Find a table that an earlier job created."""
-        spec = _stored_spec(workspace, name)
-        if spec is None:
+        definition = workspace.definition(name)
+        if definition is None:
             raise TableNotFoundError(f"table {workspace.qualified(name)} does not exist")
-        table = cls(workspace, spec)
+        table = cls(workspace, definition)
         table._register()
         return table
 
@@ -112,26 +116,35 @@ class Table(ABC):
     def columns(self) -> list[str]:
         return self.spec.schema.fieldNames()
 
-    def _define(self, spec: TableSpec) -> None:
-        definitions = self.folder / _DEFINITIONS
-        number = sum(name.endswith(".json") for name in definitions.names())
-        definitions.publish_text(f"{number:06d}.json", spec.to_json())
-        self.spec = spec
+    def _redefine(self, schema: StructType) -> None:
+        self.spec, name = replace(self.spec, schema=schema), self.spec.name
+        self.workspace.unregister(name)
+        self.workspace.define(name, {**self.workspace.definition(name), "spec": self.spec.to_dict()})
         self._register()
 
-    def _register_files(self, qualified_name: str, columns_ddl: str, description_ddl: str = "") -> None:
+    def _register_files(self, qualified_name: str, folder: Folder, columns_ddl: str, description_ddl: str = "") -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified_name} ({columns_ddl}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {text(self.folder.path)} {description_ddl}"
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION {text(folder.path)} {description_ddl}"
         )
 
+    def _forget_listing(self, qualified_name: str) -> None:
+        """Have SQL list an entry's files at its next use. ``REFRESH TABLE`` would list them all after every write."""
+        state = self.spark._jsparkSession.sessionState()
+        state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(qualified_name))
+
     @abstractmethod
     def _register(self) -> None:
         """Make the table visible to SQL."""
 
 
 class AppendTable(Table):
-    """A table that batch jobs and streams add rows to, each write at most once."""
+    """A table that batch jobs and streams add rows to, each write at most once.
+
+    Writes collect in ``writes-N``. A rewrite closes that folder by publishing ``packed-M-N``, which holds
+    the rows of ``writes-M`` to ``writes-N``, and readers switch to it at once. Streams keep following the
+    writes themselves, which stay in place, so they neither lose nor repeat a row however far they lag.
+    """
 
     def append(self, rows: DataFrame, token: str | None = None) -> bool:
         """Add rows, matched to the table's columns by name.
@@ -139,46 +152,116 @@ class AppendTable(Table):
         ``token`` names the write. One whose token is already in the table is skipped and gives
         False, which is what makes reruns and replayed micro-batches harmless.
         """
-        fitted = conform(rows, self.spec.schema)
-        written = self.folder.publish(token or new_token(), lambda place: parquet_writer(fitted).save(place.path))
-        self.spark.catalog.refreshTable(self.qualified_name)
-        return written
+        if token and self.has(token):
+            return False
+        fitted, name = conform(rows, self.spec.schema), _WRITE + (token or f"unnamed.{uuid.uuid4().hex}")
+        self._live()[-1].publish(name, lambda place: parquet_writer(fitted).save(place.path))
+        self._forget_listing(self.qualified_name)
+        self._forget_listing(self._files_name)
+        return True
+
+    def append_if_any(self, rows: DataFrame, token: str | None = None) -> bool:
+        """``append`` for rows of which there are mostly none, and which then shouldn't leave an empty file."""
+        return not rows.isEmpty() and self.append(rows, token)
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
         """Add the rows whose ``identity`` the table doesn't have yet, for jobs that read their whole input again."""
-        is_empty = all(name.startswith("_") for name in self.folder.names())
-        self.append(rows if is_empty else rows.join(self.read(), list(identity), "left_anti"))
+        if self.tokens():
+            self.append_if_any(rows.join(self.read(), list(identity), "left_anti"))
+        else:
+            self.append(rows)
 
-    def append_batches(self, rows: DataFrame, batch_column: str) -> None:
-        """Add each numbered batch of ``rows`` that the table doesn't have yet, reading them once."""
-        pending = pending_batches(rows, batch_column, self.folder.names())
-        staged = self.folder.stage_batches(conform(pending, self.spec.schema, keep=[BATCH]), BATCH)
-        for number, place in staged.items():
-            self.folder.reveal(place, batch_token(number))
-        self.spark.catalog.refreshTable(self.qualified_name)
+    def rewrite(self, rows_per_file: int = ROWS_PER_FILE) -> bool:
+        """Pack the writes since the last rewrite, if any, and what that left undersized, into few files.
+
+        This is a write: call it between the batches of a stream that appends here, not beside them.
+        """
+        *packed, writes = self._live()
+        if not _tokens_in(writes):
+            return False
+        undersized = [folder for folder in packed[-1:] if self._scan([folder]).count() < rows_per_file]
+        rows = self._scan([*undersized, writes])
+        self._pack(rows.coalesce(max(1, math.ceil(rows.count() / rows_per_file))), [*undersized, writes])
+        return True
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may derive from ``read``, the table's whole content, and their columns its own."""
+        self._pack(rows, self._live())
+        if rows.dtypes != self.read().dtypes:
+            self._redefine(rows.schema.toNullable())
 
     def has(self, token: str) -> bool:
-        """Whether the write named ``token`` is in the table."""
-        return (self.folder / token).exists()
+        """Whether the write named ``token`` was made. Of a rewritten series, only the last is remembered."""
+        return self._folder_of(token) is not None
+
+    def tokens(self) -> list[str]:
+        """The sorted tokens that ``has`` knows."""
+        return sorted([*self._packed_tokens(self._live()), *_tokens_in(self._live()[-1])])
 
     def read(self, token: str | None = None) -> DataFrame:
-        """All rows as of now, or only those of one write."""
-        folder = self.folder / token if token else self.folder
-        return self.spark.read.schema(self.spec.schema).parquet(folder.path, recursiveFileLookup=True)
+        """All rows as of now, or only those of one write, as it made them."""
+        if token and not self.has(token):
+            raise TableNotFoundError(f"{self.qualified_name} has no write named {token}")
+        return self._scan([self._folder_of(token)] if token else self._live())
 
-    def read_with_tokens(self) -> DataFrame:
-        """All rows, each with the ``token`` of the write that brought it."""
-        return self.read().selectExpr("*", f"{WRITE_FOLDER} AS token")
+    def read_with_files(self) -> DataFrame:
+        """All rows, each with its ``data_file`` and the ``token`` of its write, which is null once it is rewritten."""
+        token = F.nullif(F.regexp_extract(F.expr(WRITE_FOLDER), f"^{_WRITE}(.*)", 1), F.lit(""))
+        return self.read().select("*", F.col("_metadata.file_path").alias("data_file"), token.alias("token"))
 
     def stream(self, options: Mapping[str, str], written_by: str | None = None) -> DataFrame:
-        """Past and future rows as a stream, or only those that the stream ``written_by`` appended."""
-        reader = self.spark.readStream.options(**options)
-        if written_by:
-            return reader.schema(self.spec.schema).parquet(f"{self.folder.path}/{written_by}.*")
-        return reader.table(self.qualified_name)
+        """Past and future writes as a stream, or only those of the stream ``written_by``."""
+        pattern = f"{self.folder.path}/{_WRITES}*/{_WRITE}{f'{written_by}.' if written_by else ''}*"
+        return self.spark.readStream.options(**options).schema(self.spec.schema).parquet(pattern)
+
+    def _live(self) -> list[Folder]:
+        """The packed folders that no later one takes in, oldest first, and then the open folder of writes."""
+        packed = [self.folder / name for name in self.folder.names() if name.startswith(_PACKED)]
+        live = []
+        for folder in sorted(packed, key=lambda folder: _span(folder)[-1]):
+            live = [*(earlier for earlier in live if _span(earlier)[0] < _span(folder)[0]), folder]
+        return [*live, (self.folder / f"{_WRITES}{_span(live[-1])[-1] + 1 if live else 0}").make()]
+
+    def _packed_tokens(self, live: Sequence[Folder]) -> dict[str, str]:
+        """The last rewritten token of each series, with the name of the folder of writes that has it."""
+        return json.loads(live[-2].read_text(_TOKENS)) if len(live) > 1 else {}
+
+    def _folder_of(self, token: str) -> Folder | None:
+        live = self._live()
+        folder = self.folder / self._packed_tokens(live).get(token, live[-1].name) / (_WRITE + token)
+        return folder if folder.exists() else None
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.schema)
+        return reader.parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
+
+    def _pack(self, rows: DataFrame, replaced: Sequence[Folder]) -> None:
+        writes = replaced[-1]
+        places = self._packed_tokens(self._live()) | dict.fromkeys(_tokens_in(writes), writes.name)
+        last = {series_of(token): token for token in sorted(places, key=lambda token: (len(token), token))}
+
+        def write(place: Folder) -> None:
+            parquet_writer(rows).save(place.path)
+            place.write_bytes(_TOKENS, json.dumps({token: places[token] for token in last.values()}).encode())
+
+        self.folder.publish(f"{_PACKED}{_span(replaced[0])[0]}-{_span(writes)[0]}", write)
+        self._forget_listing(self._files_name)
+        self._register()
 
     def _register(self) -> None:
-        self._register_files(self.qualified_name, self.spec.columns_ddl(), self.spec.description_ddl())
+        """A plain table until the first rewrite, and from then on a view of the live folders."""
+        live, columns, description = self._live(), self.spec.columns_ddl(), self.spec.description_ddl()
+        if len(live) == 1:
+            self._register_files(self.qualified_name, live[0], columns, description)
+            return
+        if not self.spark.catalog.tableExists(self._files_name):
+            self.workspace.unregister(self.spec.name)
+            self._register_files(self._files_name, self.folder, columns)
+        is_live = " OR ".join(f"contains(_metadata.file_path, '/{self.folder.name}/{each.name}/')" for each in live)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified_name} {description} AS "
+            f"SELECT * FROM {self._files_name} WHERE {is_live}"
+        )
 
 
 def quarantine_table(workspace: Workspace, owner: str, schema: StructType) -> AppendTable:
@@ -187,34 +270,24 @@ def quarantine_table(workspace: Workspace, owner: str, schema: StructType) -> Ap
     return AppendTable.create_if_absent(workspace, spec)
 
 
-def new_token() -> str:
-    """A name for a write that is never skipped."""
-    return uuid.uuid4().hex
-
-
-def batch_token(number: int) -> str:
-    """The name of the write that brings a numbered batch."""
-    return f"{_BATCH_TOKEN}{number}"
+def series_of(token: str) -> str:
+    """What stands before a token's last dot: all batches of one stream have it in common."""
+    return token.rpartition(".")[0] or token
 
 
-def batch_number(token: str) -> int | None:
-    """The batch that a write brought, if it was a numbered one."""
-    number = token.removeprefix(_BATCH_TOKEN)
-    return int(number) if number != token and number.removeprefix("-").isdigit() else None
+def stored_specs(workspace: Workspace) -> list[TableSpec]:
+    """The definitions of all tables in a workspace."""
+    definitions = filter(None, map(workspace.definition, workspace.tables.names()))
+    return [TableSpec.from_dict(definition["spec"]) for definition in definitions]
 
 
-def pending_batches(rows: DataFrame, batch_column: str, tokens: Iterable[str]) -> DataFrame:
-    """The rows of batches that none of ``tokens`` brought, with their number in ``BATCH``."""
-    done = [number for number in map(batch_number, tokens) if number is not None]
-    return rows.where(~F.col(batch_column).isin(done)).withColumn(BATCH, F.col(batch_column))
+def _home(workspace: Workspace, name: str, location: str | None) -> Folder:
+    return Folder(workspace.spark, location) if location else workspace.tables / name
 
 
-def stored_specs(workspace: Workspace) -> list[TableSpec]:
-    """The definitions of all tables in a workspace."""
-    return [spec for name in workspace.tables.names() if (spec := _stored_spec(workspace, name))]
+def _span(folder: Folder) -> list[int]:
+    return [int(number) for number in re.findall(r"\d+", folder.name)]
 
 
-def _stored_spec(workspace: Workspace, name: str) -> TableSpec | None:
-    definitions = workspace.tables / name / _DEFINITIONS
-    stored = [entry for entry in definitions.names() if entry.endswith(".json")]
-    return TableSpec.from_json(definitions.read_text(stored[-1])) if stored else None
+def _tokens_in(writes: Folder) -> list[str]:
+    return [name.removeprefix(_WRITE) for name in writes.names() if name.startswith(_WRITE)]

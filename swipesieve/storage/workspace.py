@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,7 @@ log = logging.getLogger(__name__)
 
 _GENERATION = re.compile(r"generation-(\d+)-\w+")
 _RETIRED = "_retired"
+_DEFINITIONS = "_definitions"
 
 
 @dataclass(frozen=True)
@@ -26,14 +29,18 @@ class Workspace:
 
     The state lives in a numbered generation below the root that the user names. Opening the root
     again resumes that generation. Once it is retired, the next opening starts an empty one, so a
-    clean start never depends on deleting what an earlier process wrote.
+    clean start never depends on deleting what an earlier process wrote. ``locations`` names the
+    folders in which to create tables that shouldn't lie in the workspace.
     """
 
     folder: Folder
     database: str
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, database: str) -> Workspace:
+    def open(
+        cls, spark: SparkSession, root: str, database: str, locations: Mapping[str, str] | None = None
+    ) -> Workspace:
         """Resume the workspace under ``root`` or start one, creating the database if it is absent."""
         base = Folder(spark, root)
         generations = [match for match in map(_GENERATION.fullmatch, base.names()) if match]
@@ -45,7 +52,7 @@ class Workspace:
         if not spark.catalog.databaseExists(quote(database)):
             location = folder.make_own("catalog")
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {text(location.path)}")
-        return cls(folder, database)
+        return cls(folder, database, dict(locations or {}))
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Workspace:
@@ -59,7 +66,7 @@ class Workspace:
 
     @property
     def tables(self) -> Folder:
-        """One subfolder per table."""
+        """One subfolder per table, with its definition and, unless it has a location of its own, its data."""
         return self.folder / "tables"
 
     @property
@@ -86,29 +93,56 @@ class Workspace:
         """The name by which SQL finds a table of this workspace."""
         return f"{quote(self.database)}.{quote(table)}"
 
+    def definition(self, table: str) -> dict | None:
+        """What was last recorded about a table; None if it never existed or was dropped."""
+        definitions = self.tables / table / _DEFINITIONS
+        stored = [entry for entry in definitions.names() if entry.endswith(".json")]
+        return json.loads(definitions.read_text(stored[-1])) if stored else None
+
+    def define(self, table: str, definition: dict | None) -> None:
+        """Record a table's definition on disk, where every later process finds it. None records its end."""
+        definitions = self.tables / table / _DEFINITIONS
+        number = sum(entry.endswith(".json") for entry in definitions.names())
+        definitions.publish_text(f"{number:06d}.json", json.dumps(definition))
+
+    def unregister(self, table: str) -> None:
+        """Take a table and its ``table__*`` helpers out of the catalog."""
+        if not self.spark.catalog.databaseExists(quote(self.database)):
+            return
+        for kind in ("VIEW", "TABLE"):
+            entries = self.spark.sql(f"SHOW {kind}S IN {quote(self.database)} LIKE {text(f'{table}|{table}__*')}")
+            for _, entry, temporary in entries.collect():
+                if not temporary:
+                    self.spark.sql(f"DROP {kind} {self.qualified(entry)}")
+
     def drop_table(self, name: str) -> None:
-        """Drop one of the workspace's tables, with its ``name__*`` helpers. Other tables are not touched."""
+        """Drop a table for good, also where its files have to stay. One created again under its name is empty."""
         if not (self.tables / name).exists():
             return
-        if self.spark.catalog.databaseExists(quote(self.database)):
-            pattern = text(f"{name}|{name}__*")
-            for kind in ("VIEW", "TABLE"):
-                for _, entry, temporary in self.spark.sql(
-                    f"SHOW {kind}S IN {quote(self.database)} LIKE {pattern}"
-                ).collect():
-                    if not temporary:
-                        self.spark.sql(f"DROP {kind} {self.qualified(entry)}")
+        self.unregister(name)
+        if self.definition(name):
+            self.define(name, None)
         self.discard(self.tables / name)
 
     def drop_database(self) -> None:
-        """Drop the workspace's tables, and the database too if this run created it for them."""
+        """Drop the workspace's tables, and the database too if it was created for them.
+
+        A database of an earlier run is kept if it holds tables of others.
+        """
         for name in self.tables.names():
             self.drop_table(name)
-        catalog = self.spark.catalog
-        if catalog.databaseExists(quote(self.database)):
-            location = Folder(self.spark, catalog.getDatabase(quote(self.database)).locationUri)
-            if self.folder.contains(location) and location.is_own():
-                self.spark.sql(f"DROP DATABASE {quote(self.database)} CASCADE")
+        catalog, database = self.spark.catalog, quote(self.database)
+        if not catalog.databaseExists(database):
+            return
+        location = Folder(self.spark, catalog.getDatabase(database).locationUri)
+        if not self.folder.contains(location):
+            return
+        if location.is_own():
+            self.spark.sql(f"DROP DATABASE {database} CASCADE")
+        elif all(table.isTemporary for table in catalog.listTables(database)):
+            # Spark deletes a database's folder with it, so it first gets one that this run made.
+            self.spark.sql(f"ALTER DATABASE {database} SET LOCATION {text(self.folder.make_own('catalog').path)}")
+            self.spark.sql(f"DROP DATABASE {database}")
 
     def discard(self, folder: Folder) -> None:
         """Remove a folder of this workspace. Files of an earlier run are reported and left in place."""

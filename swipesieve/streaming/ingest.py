@@ -3,7 +3,7 @@
 They take parsed lines: either ``RecordFormat.parse`` of a stream of lines, or ``JsonFeed.stream``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -17,14 +17,17 @@ from swipesieve.operators.parallelism import in_parallel
 from swipesieve.schema import FIELD_OF_COLUMN, LANDING_HINTS
 from swipesieve.sources.json_folders import JsonFeed
 from swipesieve.sources.json_lines import LANDING_FORMAT, RecordFormat, records
-from swipesieve.sources.json_schema import apply_hints, frozen_schema, schema_of_fields
+from swipesieve.sources.json_schema import apply_hints, frozen_fields, frozen_schema, schema_of_fields
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.tables import AppendTable, TableSpec
 from swipesieve.storage.workspace import Workspace
-from swipesieve.streaming.runner import Pace, Running, batch_of, start_record_stream, start_stream
+from swipesieve.streaming.runner import Pace, Running, batch_of, run_steps, start_record_stream, start_stream
 
 BRONZE_FEED, FEATURE_FEED = "bronze_feed", "feature_feed"
 
+# The name under which a workspace stores its landing schema.
+LANDING = "landing"
+
 _BRONZE_STREAM = "to_bronze"
 
 
@@ -32,7 +35,7 @@ def frozen_format(
     workspace: Workspace, declared: RecordFormat = LANDING_FORMAT, hints: str = LANDING_HINTS
 ) -> RecordFormat:
     """The workspace's landing format: fixed at the first start, and never changed by a later one."""
-    schema = frozen_schema(workspace.schemas, "landing", lambda: apply_hints(declared.schema, hints))
+    schema = frozen_schema(workspace.schemas, LANDING, lambda: apply_hints(declared.schema, hints))
     return replace(declared, schema=schema)
 
 
@@ -41,10 +44,15 @@ def inferred_format(workspace: Workspace, fields: DataFrame) -> RecordFormat:
 
     The first call stores the schema. Later ones reuse it unchanged and don't compute ``fields`` at all.
     """
-    schema = frozen_schema(workspace.schemas, "inferred", lambda: schema_of_fields(fields))
+    schema = schema_of_fields(stored_fields(workspace, fields), first=LANDING_FORMAT.column_names)
     return replace(LANDING_FORMAT, schema=schema)
 
 
+def stored_fields(workspace: Workspace, fields: DataFrame) -> DataFrame:
+    """The workspace's inferred fields as a table: ``fields`` at the first call, and those same ones ever after."""
+    return frozen_fields(workspace.schemas, "inferred", fields)
+
+
 def start_fan_out(
     workspace: Workspace, parsed: DataFrame, pace: Pace = Pace(), names: Sequence[str] = (BRONZE_FEED, FEATURE_FEED)
 ) -> Running[dict[str, JsonFeed]]:
@@ -58,15 +66,24 @@ def start_fan_out(
     def write(batch: DataFrame, token: str) -> None:
         in_parallel(workspace.spark, lambda feed: feed.append(batch, token), list(feeds.values()))
 
-    folders = [feed.folder for feed in feeds.values()]
-    return Running(start_record_stream(workspace, "fan_out", parsed, write, pace, folders), feeds)
+    return Running(start_record_stream(workspace, "fan_out", parsed, write, pace, list(feeds.values())), feeds)
+
 
+def start_bronze(
+    tables: Medallion, parsed: DataFrame, pace: Pace = Pace(), features: KeyedTable | None = None
+) -> Running[AppendTable]:
+    """Append every record to bronze, beside the rows that were loaded in batch.
 
-def start_bronze(tables: Medallion, parsed: DataFrame, pace: Pace = Pace()) -> Running[AppendTable]:
-    """Append every record to bronze, beside the rows that were loaded in batch."""
+    With ``features``, a batch is merged there first, so whatever follows bronze finds its keys' features.
+    """
     bronze = tables.bronze
-    query = start_record_stream(bronze.workspace, _BRONZE_STREAM, parsed, bronze.append, pace, [bronze.folder])
-    return Running(query, bronze)
+
+    def write(batch: DataFrame, token: str) -> None:
+        if features:
+            features.merge(batch, token)
+        bronze.append(batch, token)
+
+    return Running(start_record_stream(bronze.workspace, _BRONZE_STREAM, parsed, write, pace, [bronze]), bronze)
 
 
 def start_silver(tables: Medallion, pace: Pace = Pace()) -> list[Running[AppendTable]]:
@@ -74,14 +91,28 @@ def start_silver(tables: Medallion, pace: Pace = Pace()) -> list[Running[AppendT
     started = []
     for table, derive in tables.silver:
         source = derive(tables.bronze.stream(pace.options, written_by=_BRONZE_STREAM))
-        query = start_stream(table.workspace, f"to_{table.spec.name}", source, table.append, pace, [table.folder])
+        query = start_stream(table.workspace, f"to_{table.spec.name}", source, table.append, pace, [table])
         started.append(Running(query, table))
     return started
 
 
+def run_bronze_and_silver(tables: Medallion, parsed: DataFrame, pace: Pace = Pace()) -> None:
+    """Stream the records into bronze at ``pace``, and on into silver as fast as they come."""
+
+    def steps() -> Iterator[list[Running]]:
+        yield [start_bronze(tables, parsed, pace)]
+        yield start_silver(tables, Pace.backlog(tables.bronze.spark, pace.every))
+
+    run_steps(steps(), side_by_side=bool(pace.every))
+
+
+def upsert_stream_name(table: KeyedTable) -> str:
+    return f"to_{table.spec.name}"
+
+
 def start_upserts(table: KeyedTable, parsed: DataFrame, pace: Pace = Pace()) -> Running[KeyedTable]:
     """Merge every record into a keyed table. Fields that the table lacks, such as the label, are dropped."""
-    return Running(start_record_stream(table.workspace, f"to_{table.spec.name}", parsed, table.merge, pace), table)
+    return Running(start_record_stream(table.workspace, upsert_stream_name(table), parsed, table.merge, pace), table)
 
 
 def start_stamping(
@@ -105,4 +136,4 @@ def start_stamping(
         latest = max(latest, clock().astimezone(UTC).replace(tzinfo=None))
         table.append(batch.withColumns({"ingest_batch": F.lit(batch_of(token)), "ingested_at": instant(latest)}), token)
 
-    return Running(start_record_stream(workspace, "stamping", parsed, write, pace, [table.folder]), table)
+    return Running(start_record_stream(workspace, "stamping", parsed, write, pace, [table]), table)

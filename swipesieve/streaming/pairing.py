@@ -70,6 +70,6 @@ def _tables(workspace: Workspace, label: StructType, update: StructType) -> list
     pair = StructType([*label, *(update[name] for name in _PARTNER)]).add("wait_s", DoubleType())
     specs = [
         TableSpec("arrivals", update, "Feature updates by arrival", [KEY, "arrived_at"], sequence_by=["update_id"]),
-        TableSpec("label_pairs", pair, "Labels with their feature update, if any", ["label_id"]),
+        TableSpec("label_pairs", pair, "Labels with their feature update, if any", ["label_id"], lookup_key=KEY),
     ]
     return [KeyedTable.create_if_absent(workspace, spec) for spec in specs]

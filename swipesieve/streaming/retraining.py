@@ -1,12 +1,17 @@
-"""Retraining as verdicts stream in."""
+"""Retraining as verdicts stream in, beside the streams that update the features and score them."""
+
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipesieve.feature_tables import feature_names
-from swipesieve.models.experiment import Lineage
+from swipesieve.feature_tables import without_keyless
 from swipesieve.models.lifecycle import ModelLifecycle
+from swipesieve.models.lineage import Lineage, Source
+from swipesieve.models.registry import PRODUCTION
+from swipesieve.operators.parallelism import cached
 from swipesieve.operators.preprocessing import split_name
 from swipesieve.operators.reshape import small_frame
 from swipesieve.operators.verdicts import is_valid_verdict
@@ -14,40 +19,100 @@ from swipesieve.schema import KEY, VERDICT, VERDICT_ORDER
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.scratch import materialize, scratch_folder
 from swipesieve.storage.tables import AppendTable, TableSpec
-from swipesieve.streaming.runner import Pace, Running, start_stream
+from swipesieve.streaming.runner import Pace, Running, finish_all, start_stream
+from swipesieve.streaming.scoring import start_gold_scoring
+
+_SCORING_INTERVAL = "500 milliseconds"
+
+
+def score_while_retraining(
+    features: KeyedTable, updates: DataFrame, label_feed: DataFrame, model: ModelLifecycle, pace: Pace
+) -> KeyedTable:
+    """Keep gold current under one scoring stream, while others merge ``updates`` and retrain on ``label_feed``.
+
+    A transaction is scored whenever its features change, and after every promotion until it has a
+    verdict. The updates that are there at the start are merged and scored first, so that no verdict on
+    them is missed by the first retraining. With ``pace.every`` all three streams then run until stopped.
+    """
+    workspace = features.workspace
+    spec = TableSpec("scoring_queue", StructType([features.spec.schema[KEY]]), "Transactions that are due a new score")
+    queue = AppendTable.create_if_absent(workspace, spec)
+    queue.append_new(features.read([KEY]), [KEY])
+
+    def update(batch: DataFrame, token: str) -> None:
+        with cached(batch):
+            keyed = without_keyless(features, batch, token)
+            features.merge(keyed, token)
+            queue.append(keyed.select(KEY).distinct(), token)
+
+    def start_updates(at: Pace) -> Running[KeyedTable]:
+        return Running(start_stream(workspace, "updates", updates, update, at), features)
+
+    def queue_undecided(verdicts: DataFrame, token: str) -> None:
+        queue.append(features.read([KEY]).join(verdicts, KEY, "left_anti"), token)
+
+    start_updates(replace(pace, every=None)).finish()
+    until_stopped = Pace.backlog(workspace.spark, pace.every or _SCORING_INTERVAL)
+    keys = queue.stream(until_stopped.options)
+    scoring = start_gold_scoring(keys, features, lambda: model.registry.load(model.name), until_stopped)
+    try:
+        scoring.catch_up()
+        retraining = start_retraining(label_feed, features, model, pace, on_promotion=queue_undecided)
+        if pace.every:
+            finish_all([scoring, retraining, start_updates(pace)])
+        else:
+            retraining.finish()
+            scoring.catch_up()
+    finally:
+        scoring.query.stop()
+    return scoring.output
 
 
 def start_retraining(
-    label_feed: DataFrame, features: KeyedTable, model: ModelLifecycle, pace: Pace = Pace(), growth: float = 0.2
+    label_feed: DataFrame,
+    features: KeyedTable,
+    model: ModelLifecycle,
+    pace: Pace = Pace(),
+    growth: float = 0.2,
+    on_promotion: Callable[[DataFrame, str], None] = lambda verdicts, token: None,
 ) -> Running[AppendTable]:
     """Collect verdicts, and challenge the Production model whenever they have grown by the share ``growth``.
 
-    Retraining on growth keeps the total cost a constant multiple of the last fit. A transaction's side
-    of the split never changes, so no model from this stream is judged on rows that it learned from.
-    Returns the log of retrainings. A scoring stream that loads its model per batch follows promotions.
+    Retraining on growth keeps the total cost a constant multiple of the last fit; any other batch costs
+    only a lookup of its own keys. A transaction's side of the split never changes, so no model from this
+    stream is judged on rows that it learned from. Returns the log of retrainings, in which ``n_examples``
+    counts the verdicts whose features were there. The others wait for the next retraining.
     """
     workspace = features.workspace
     source = label_feed.where(is_valid_verdict()).select(KEY, VERDICT, *VERDICT_ORDER)
     spec = TableSpec("verdicts", source.schema, "Each transaction's latest verdict", [KEY], sequence_by=VERDICT_ORDER)
     verdicts = KeyedTable.create_if_absent(workspace, spec)
-    log_schema = StructType.fromDDL("run_id string, n_verdicts bigint, model_version bigint, stage string")
+    log_columns = "run_id string, n_verdicts bigint, n_examples bigint, model_version bigint, stage string"
+    log_schema = StructType.fromDDL(log_columns)
     retrainings = AppendTable.create_if_absent(workspace, TableSpec("retrainings", log_schema, "Every retraining"))
-    lineage = Lineage(features.qualified_name, KEY, feature_names(features), VERDICT)
-    is_training = split_name(KEY) == "train"
+    lineage, is_training = Lineage([Source.of(features)], VERDICT), split_name(KEY) == "train"
+    n_verdicts = verdicts.read([KEY]).count()
+    at_last_fit = retrainings.read().agg(F.max("n_verdicts")).first()[0] or 0
 
     def retrain(batch: DataFrame, token: str) -> None:
-        verdicts.merge(batch, token)
-        known = verdicts.read([VERDICT])
-        n_verdicts = known.count()
-        at_last_fit = retrainings.read().agg(F.max("n_verdicts")).first()[0] or 0
+        nonlocal n_verdicts, at_last_fit
+        with cached(batch):
+            judged = batch.select(KEY).distinct()
+            n_verdicts += judged.join(verdicts.find(judged, [KEY]), KEY, "left_anti").count()
+            verdicts.merge(batch, token)
         if retrainings.has(token) or n_verdicts < (1 + growth) * at_last_fit:
             return
         with scratch_folder(workspace.spark) as scratch:
-            examples = materialize(known.join(features.find(known.select(KEY), lineage.features), KEY), scratch)
+            known = verdicts.read([VERDICT])
+            examples = materialize(known.join(features.read(lineage.features), KEY), scratch)
             training = examples.where(is_training)
-            if training.select(VERDICT).distinct().count() == 2:
-                outcome = model.challenge(training, examples.where(~is_training), lineage, run_id=token)
-                entry = (token, n_verdicts, outcome.version, outcome.stage)
-                retrainings.append(small_frame(workspace.spark, [entry], log_schema), token)
+            if training.select(VERDICT).distinct().count() < 2:
+                return
+            outcome = model.challenge(training, examples.where(~is_training), lineage, token, scratch)
+            if outcome.stage == PRODUCTION:
+                on_promotion(known, token)
+            entry = (token, n_verdicts, examples.count(), outcome.version, outcome.stage)
+            retrainings.append(small_frame(workspace.spark, [entry], log_schema), token)
+            at_last_fit = n_verdicts
 
     return Running(start_stream(workspace, "retraining", source, retrain, pace), retrainings)

@@ -7,7 +7,8 @@ name, its checkpoint's identity and the batch number, and the tables skip a toke
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
@@ -17,9 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipesieve.errors import LostCheckpointError
 from swipesieve.operators.parallelism import cached, together
+from swipesieve.sources.json_folders import JsonFeed
 from swipesieve.sources.json_lines import records, rejects
+from swipesieve.sources.text_files import BLOCK, number_lines
 from swipesieve.storage.folders import Folder
-from swipesieve.storage.tables import quarantine_table
+from swipesieve.storage.scratch import scratch_folder
+from swipesieve.storage.tables import AppendTable, quarantine_table
 from swipesieve.storage.workspace import Workspace
 
 _BACKLOG_BYTES_PER_CORE = 128 << 20
@@ -27,6 +31,7 @@ _IDENTITY = "identity"
 _POLL_SECONDS = 1
 
 Handler = Callable[[DataFrame, str], object]
+Appended = Sequence[AppendTable | JsonFeed]
 Output = TypeVar("Output")
 
 
@@ -89,27 +94,45 @@ def finish_all(streams: Sequence[Running]) -> None:
             stream.query.stop()
 
 
+def run_steps(steps: Iterable[Sequence[Running]], side_by_side: bool) -> list[Running]:
+    """Run streams of which each step reads what the one before writes, and return them when all have ended.
+
+    ``steps`` starts them as it is iterated: each step after the one before has ended, or all at once.
+    """
+    started = []
+    try:
+        for step in steps:
+            started += step
+            if not side_by_side:
+                finish_all(step)
+        finish_all(started)
+    finally:
+        for stream in started:
+            stream.query.stop()
+    return started
+
+
 def start_stream(
     workspace: Workspace,
     name: str,
     source: DataFrame,
     handle: Handler,
     pace: Pace,
-    appends_to: Sequence[Folder] = (),
+    appends_to: Appended = (),
     output_mode: str = "append",
     rescan: bool = False,
 ) -> StreamingQuery:
     """Call ``handle(batch, token)`` for each micro-batch, resuming from the workspace's checkpoint.
 
     ``rescan`` begins a new checkpoint and so reads the source from the start. Keyed tables absorb
-    that, but the folders in ``appends_to`` would get their rows twice: if they hold output of another
+    that, but the outputs in ``appends_to`` would get their rows twice: if they hold writes of another
     checkpoint of this stream, it refuses to start.
     """
     checkpoint = _checkpoint(workspace.checkpoints / name, rescan)
     writer = f"{name}.{checkpoint.read_text(_IDENTITY)}."
-    for folder in appends_to:
-        if any(entry.startswith(f"{name}.") and not entry.startswith(writer) for entry in folder.names()):
-            raise LostCheckpointError(f"{folder.path} holds rows of stream {name}, whose checkpoint is gone")
+    for output in appends_to:
+        if any(token.startswith(f"{name}.") and not token.startswith(writer) for token in output.tokens()):
+            raise LostCheckpointError(f"{output.folder.path} holds rows of stream {name}, whose checkpoint is gone")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
         source.writeStream.queryName(f"{workspace.database}_{name}")
@@ -122,17 +145,17 @@ def start_stream(
 
 
 def start_record_stream(
-    workspace: Workspace, name: str, parsed: DataFrame, handle: Handler, pace: Pace, appends_to: Sequence[Folder] = ()
+    workspace: Workspace, name: str, parsed: DataFrame, handle: Handler, pace: Pace, appends_to: Appended = ()
 ) -> StreamingQuery:
     """``start_stream`` for parsed JSON lines: ``handle`` gets the records, and the rest is quarantined."""
     quarantine = quarantine_table(workspace, name, rejects(parsed).schema)
     rejected_text = F.when(F.isnotnull("problem"), F.col("line_text"))
 
     def split(batch: DataFrame, token: str) -> None:
-        with cached(batch.withColumn("line_text", rejected_text)) as lines:
+        with _held(batch.withColumn("line_text", rejected_text)) as lines:
             together(
                 workspace.spark,
-                lambda: quarantine.append(rejects(lines), token),
+                lambda: quarantine.append_if_any(rejects(lines), token),
                 lambda: handle(records(lines), token),
             )
 
@@ -144,6 +167,17 @@ def batch_of(token: str) -> int:
     return int(token.rpartition(".")[2])
 
 
+@contextmanager
+def _held(lines: DataFrame) -> Iterator[DataFrame]:
+    """A batch of lines, computed once, and numbered if they come straight from text files."""
+    if BLOCK in lines.columns:
+        with scratch_folder(lines.sparkSession) as scratch:
+            yield number_lines(lines, "file_id", scratch)
+    else:
+        with cached(lines):
+            yield lines
+
+
 def _checkpoint(folder: Folder, fresh: bool) -> Folder:
     latest = max((int(name) for name in folder.names() if name.isdigit()), default=0)
     checkpoint = folder / str(latest + 1 if fresh or not latest else latest)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipesieve.gold import GOLD_PROPERTIES, gold_table, score_by_time_of_service, score_into_gold
-from swipesieve.models.registry import ModelVersion
+from swipesieve.gold import GOLD, GOLD_PROPERTIES, gold_table, score_by_group_in_service, score_into_gold
+from swipesieve.models.lifecycle import ModelLifecycle
+from swipesieve.models.lineage import Lookups
+from swipesieve.models.registry import ModelVersion, VersionLoader
 from swipesieve.models.scoring import with_scores
 from swipesieve.operators.parallelism import cached
-from swipesieve.operators.reshape import require_columns
+from swipesieve.operators.reshape import require_columns, small_frame
 from swipesieve.schema import KEY
 from swipesieve.storage.keyed_table import KeyedTable
+from swipesieve.storage.scratch import scratch_folder
 from swipesieve.storage.tables import AppendTable, TableSpec
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming.runner import Pace, Running, start_record_stream, start_stream
@@ -33,19 +36,55 @@ def start_gold_scoring(
     Every batch sees the feature table as it stands and asks ``current_model`` anew, so updates and
     promotions take effect without a restart. Gold is keyed, so a ``rescan`` replaces its rows.
     """
-    require_columns(features.columns, current_model().ensemble.inputs, features.qualified_name)
+    require_columns(features.columns, current_model().ensemble.columns, features.qualified_name)
     gold = gold_table(features.workspace, [features.spec.schema[name] for name in shown_features])
 
     def score(batch: DataFrame, token: str) -> None:
         model = current_model()
         with cached(batch.distinct()) as wanted:
-            found = features.find(wanted, [*model.ensemble.inputs, *shown_features])
+            found = features.find(wanted, [*model.ensemble.columns, *shown_features])
             score_into_gold(gold, wanted, found, model, token)
 
     source = keys.select(KEY).where(F.isnotnull(KEY))
     return Running(start_stream(features.workspace, "to_gold", source, score, pace, rescan=rescan), gold)
 
 
+def start_lineage_scoring(
+    workspace: Workspace, model_name: str, requests: DataFrame, pace: Pace = Pace(), shown: Sequence[str] = ()
+) -> Running[KeyedTable]:
+    """Score a stream of bare keys and times into gold, looking up whatever the Production model was trained on.
+
+    Every batch takes the model and its tables as they stand. Gold keeps each request, the ``shown``
+    columns as they were looked up, and the prediction. Of differing requests for one key, the greatest by
+    their times, then by their other columns, counts, whichever comes first.
+    """
+    lifecycle = ModelLifecycle(workspace, model_name)
+    _, lineage = lifecycle.load()
+    lookups, times = Lookups(workspace, lineage), [source.at for source in lineage.sources if source.at]
+    needed = [*(source.key for source in lineage.sources), *times]
+    require_columns([*requests.columns, *lineage.features], needed, "the requests")
+    with scratch_folder(workspace.spark) as scratch:
+        no_requests = small_frame(workspace.spark, [], requests.schema)
+        asked = lookups.for_batch(no_requests, scratch).select(*requests.columns, *shown)
+    schema = StructType([*asked.schema.toNullable(), *StructType.fromDDL(_PREDICTION_COLUMNS)[1:]])
+    order = sorted(requests.drop(lineage.key).columns, key=lambda name: name not in times)
+    comment = "The fraud prediction for each request"
+    spec = TableSpec(GOLD, schema, comment, [lineage.key], sequence_by=order, properties=GOLD_PROPERTIES)
+    gold = KeyedTable.create_if_absent(workspace, spec)
+
+    def score(batch: DataFrame, token: str) -> None:
+        nonlocal lineage, lookups
+        model, current = lifecycle.load()
+        if current != lineage:
+            lineage, lookups = current, Lookups(workspace, current)
+        with scratch_folder(workspace.spark) as scratch:
+            scored = with_scores(lookups.for_batch(batch.distinct(), scratch), model.ensemble)
+            gold.merge(scored.withColumn("model_version", F.lit(model.version)), token)
+
+    source = requests.where(F.isnotnull(lineage.key))
+    return Running(start_stream(workspace, "to_gold", source, score, pace), gold)
+
+
 def start_direct_scoring(
     workspace: Workspace, parsed: DataFrame, model: ModelVersion, pace: Pace = Pace()
 ) -> Running[AppendTable]:
@@ -57,11 +96,11 @@ def start_direct_scoring(
     def score(batch: DataFrame, token: str) -> None:
         gold.append(with_scores(batch, model.ensemble).withColumn("model_version", F.lit(model.version)), token)
 
-    return Running(start_record_stream(workspace, "to_landing_gold", parsed, score, pace, [gold.folder]), gold)
+    return Running(start_record_stream(workspace, "to_landing_gold", parsed, score, pace, [gold]), gold)
 
 
 def start_handover_scoring(
-    workspace: Workspace, transactions: DataFrame, versions: Callable[[], Sequence[ModelVersion]], pace: Pace = Pace()
+    workspace: Workspace, transactions: DataFrame, groups: Callable[[], Sequence[VersionLoader]], pace: Pace = Pace()
 ) -> Running[AppendTable]:
     """Score every payment with the version that was in service when it occurred, however late it comes."""
     comment = "The prediction of the model in service at each payment"
@@ -69,6 +108,7 @@ def start_handover_scoring(
     gold = AppendTable.create_if_absent(workspace, spec)
 
     def score(batch: DataFrame, token: str) -> None:
-        gold.append(score_by_time_of_service(batch, versions(), "occurred_at"), token)
+        with scratch_folder(workspace.spark) as scratch:
+            gold.append(score_by_group_in_service(batch, groups(), "occurred_at", scratch), token)
 
-    return Running(start_stream(workspace, "to_handover_gold", transactions, score, pace, [gold.folder]), gold)
+    return Running(start_stream(workspace, "to_handover_gold", transactions, score, pace, [gold]), gold)

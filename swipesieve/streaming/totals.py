@@ -17,7 +17,6 @@ from swipesieve.models.scoring import with_scores
 from swipesieve.operators.classification import CONFUSION_CELLS, confusion_counts
 from swipesieve.operators.parallelism import cached
 from swipesieve.operators.preprocessing import count_missing
-from swipesieve.operators.pruning import covering_ranges
 from swipesieve.operators.reshape import stack
 from swipesieve.operators.verdicts import latest_verdicts
 from swipesieve.schema import KEY, VERDICT, VERDICT_ORDER
@@ -72,8 +71,9 @@ def start_confusion(
 ) -> Running[KeyedTable]:
     """Keep the model's confusion counts per day of payment, each transaction under its latest verdict.
 
-    A batch first records the verdicts that are news, each with the one that it withdraws. The counts
-    then move by exactly those rows. Both writes carry the batch's token, so a replay repeats neither.
+    The transactions are scored once, into a keyed table in which each batch looks up its own. A batch
+    first records the verdicts that are news, each with the one that it withdraws. The counts then move
+    by exactly those rows. Both writes carry the batch's token, so a replay repeats neither.
     """
     judged_columns = (
         f"{KEY} bigint, labeled_at timestamp_ntz, label_id bigint, {VERDICT} int, withdrawn int, "
@@ -87,17 +87,18 @@ def start_confusion(
         workspace, TableSpec("daily_confusion", count_columns, "Confusion counts per day of payment", ["txn_date"])
     )
     dated = transactions.where(F.isnotnull("occurred_at"))
-    payments = dated.select(KEY, day_of("occurred_at").alias("txn_date"), *model.inputs)
+    scored = with_scores(dated, model).select(KEY, day_of("occurred_at").alias("txn_date"), "prediction")
+    spec = TableSpec("predictions", scored.schema, "The prediction and the day of each payment", [KEY])
+    predictions = KeyedTable.create_if_absent(workspace, spec)
+    predictions.seed(scored)
     order = F.struct(*VERDICT_ORDER)
 
     def count(batch: DataFrame, token: str) -> None:
         with cached(latest_verdicts(batch)) as verdicts:
             stored = judged.find(verdicts.select(KEY))
             standing = stored.select(KEY, order.alias("since"), F.col(VERDICT).alias("withdrawn"))
-            # The payments are joined first, while Spark still knows the batch's size and can spare them a shuffle.
-            compared = verdicts.join(payments.where(covering_ranges(verdicts, KEY)), KEY).join(standing, KEY, "left")
-            news = compared.where(F.isnull("since") | (order > F.col("since")))
-            judged.merge(with_scores(news, model), token, unique=True)
+            compared = verdicts.join(predictions.find(verdicts.select(KEY)), KEY).join(standing, KEY, "left")
+            judged.merge(compared.where(F.isnull("since") | (order > F.col("since"))), token, unique=True)
         votes = judged.read_merge(token).selectExpr(
             "txn_date", "prediction", f"stack(2, {VERDICT}, 1, withdrawn, -1) AS (verdict, weight)"
         )

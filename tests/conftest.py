@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Some tests check that nothing is left in it, so no other session may share it.
+        "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
         # This zone's clocks jump on 2025-03-09, which exposes any arithmetic that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -90,7 +90,7 @@ def test_running_streams_pick_up_a_file_that_lands_later(spark, workspace, tmp_p
         try:
             wait_until(lambda: streaming.done() or labels.read().count() == PAYMENTS)
             correction = json.dumps({KEY: 0, "speed": 99, "Class": 1})
-            Folder(spark, str(landing / "export-1")).publish_text("late.json", correction)
+            Folder(spark, str(landing)).publish_text("late.json", correction)
             wait_until(lambda: streaming.done() or labels.read().count() > PAYMENTS)
             wait_until(lambda: streaming.done() or table.read().where("speed = 99").count())
         finally:

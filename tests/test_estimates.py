@@ -139,11 +139,13 @@ def test_calibration_in_many_tasks_equals_pooling_in_one_pass(spark, tables, mon
     assert_same_rows(score_calibration(spark, tables), levels.itertuples())
 
 
-def test_clusters_are_tight_and_distances_exact(spark, medium_tables):
-    found = transaction_clusters(spark, medium_tables).toPandas().set_index(KEY).sort_index()
+def test_clusters_are_tight_and_distances_exact(spark, workspace, medium_tables):
+    found = transaction_clusters(spark, medium_tables, workspace).toPandas().set_index(KEY).sort_index()
     points = complete_payments(medium_tables)[list(MEASURES)].sort_index()
     assert found.index.equals(points.index) and set(found.cluster_no) == set(range(8))
     means = points.groupby(found.cluster_no).mean().to_numpy()
+    saved = spark.read.parquet((workspace.artifacts / "cluster_means").path, recursiveFileLookup=True)
+    assert np.allclose([mean for _, mean in sorted(saved.collect())], means)
     distances = np.linalg.norm(points.to_numpy()[:, None] - means, axis=2)
     assert np.allclose(found.distance, distances[np.arange(len(points)), found.cluster_no])
     assert (distances.argmin(axis=1) == found.cluster_no).mean() >= 0.95

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from swipesieve.errors import SchemaMismatchError, TableNotFoundError
 from swipesieve.operators.reshape import small_frame
 from swipesieve.storage import keyed_table
+from swipesieve.storage.commit_log import SNAPSHOT
 from swipesieve.storage.folders import Folder
-from swipesieve.storage.keyed_table import SNAPSHOT, KeyedTable
+from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.tables import TableSpec
 from tests.support import Interruption, assert_same_rows, physical_plan
 
@@ -58,11 +59,12 @@ def test_ambiguous_and_keyless_rows_fail_the_merge_as_a_whole(table, rows):
     assert_holds(table, [(1, math.nan, None)])
 
 
-def test_a_token_and_a_seed_take_effect_once(table, rows):
+def test_a_token_takes_effect_once_and_a_later_seed_only_inserts(table, rows):
     assert table.merge(rows((1, 1.0, "first")), "monday")
     assert not table.merge(rows((1, 2.0, "again")), "monday")
-    assert not table.seed(rows((9, 9.0, "too late")))
-    assert_holds(table, [(1, 1.0, "first")])
+    seeded = rows((1, 0.0, "older"), (9, 9.0, "new"))
+    assert table.seed(seeded) and not table.seed(seeded)
+    assert_holds(table, [(1, 1.0, "first"), (9, 9.0, "new")])
 
 
 def test_a_sequence_outranks_the_order_of_merges_even_after_compaction(workspace, rows):
@@ -85,6 +87,7 @@ def test_merged_columns_extend_the_stored_definition(table, rows, workspace):
     table.seed(rows((1, 1.0, "a"), (2, 2.0, "b")))
     table.merge_columns(rows((1, 10), columns="id bigint, visits int"))
     assert_holds(KeyedTable.open(workspace, "payments"), [(1, 1.0, "a", 10), (2, 2.0, "b", None)])
+    assert "Exchange" not in physical_plan(table.read())
 
 
 def test_any_run_of_writes_agrees_with_a_dictionary(table, rows):
@@ -132,10 +135,30 @@ def test_merges_are_folded_by_themselves(table, rows, monkeypatch):
     assert_same_rows(table.read_log(), [(2, 1, 2.0, "b")])
 
 
-def test_a_larger_table_gets_more_buckets(table, spark, monkeypatch):
-    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 2400)
-    table.seed(spark.range(1000).selectExpr("id", "0D AS amount", "'' AS note"))
-    assert len(table.read().inputFiles()) == 10
+def test_lookups_and_compaction_touch_only_the_files_of_their_keys(table, rows, spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FILE_BYTES", 24_000)
+    table.seed(spark.range(10_000).selectExpr("id", "0D AS amount", "'' AS note").repartition(3))
+    before, changes = set(table.read().inputFiles()), rows((5, 1.0, "early"), (9990, 1.0, "late"), (10**6, 1.0, "new"))
+    assert len(before) == 10 and len(table.find(changes.select("id")).inputFiles()) == 2
+    table.merge(changes)
+    table.compact()
+    assert len(before & set(table.read().inputFiles())) == 8
+    assert_holds(table, [*changes.collect(), *((key, 0.0, "") for key in range(10_000) if key not in (5, 9990))])
+
+
+def test_old_versions_expire_and_a_reader_that_slept_through_it_catches_up(workspace, rows):
+    spec = TableSpec("brief", StructType.fromDDL(COLUMNS), "Payments", ["id"], retained_versions=1)
+    table = KeyedTable.create(workspace, spec)
+    table.seed(rows((-7, 0.0, "never touched")))
+    reader = KeyedTable.open(workspace, "brief")
+    for step in range(5):
+        table.merge(rows((1, float(step), "")))
+        table.compact()
+    assert [commit.version for commit in table.history()] == [0, 3, 4, 4, 5, 5]
+    assert_holds(reader, [(-7, 0.0, "never touched"), (1, 4.0, "")])
+    assert_same_rows(reader.read(["amount"], version=4), [(-7, 0.0), (1, 3.0)])
+    with pytest.raises(TableNotFoundError):
+        table.restore(3)
 
 
 def test_reading_shuffles_only_the_merged_rows(table, rows, spark):
@@ -143,7 +166,7 @@ def test_reading_shuffles_only_the_merged_rows(table, rows, spark):
     table.merge(rows((1, 2.0, "b")))
     table.merge(rows((2, 3.0, "c")))
     for reader in (table.read(), spark.table(table.qualified_name)):
-        assert physical_plan(reader).count("Exchange") == 1
+        assert physical_plan(reader).count("Exchange hashpartitioning") == 1
 
 
 def test_a_lookup_hands_its_key_ranges_to_the_scans(table, rows, spark):
@@ -151,6 +174,6 @@ def test_a_lookup_hands_its_key_ranges_to_the_scans(table, rows, spark):
     table.merge(rows((4, 0.0, "merged"), (5, 0.0, "merged")))
     keys = rows((3,), (4,), (900,), (None,), columns="id bigint")
     found = table.find(keys, ["note"])
-    assert physical_plan(found).count("GreaterThanOrEqual(id,3)") == 2
+    assert physical_plan(found).count("GreaterThanOrEqual(id,3)") == physical_plan(found).count("FileScan")
     assert_same_rows(found, [(3, "seeded"), (4, "merged"), (900, "seeded")])
     assert_same_rows(table.find(keys, ["note"], F.col("id") > 4), [(900, "seeded")])

@@ -3,16 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from swipesieve.errors import ModelNotFoundError, SwipesieveError
+from swipesieve.errors import ModelNotFoundError
 from swipesieve.feature_tables import build_feature_table
 from swipesieve.models import registry
-from swipesieve.models.experiment import Experiment, Lineage
+from swipesieve.models.experiment import Experiment
 from swipesieve.models.lifecycle import ModelLifecycle
+from swipesieve.models.lineage import Lineage, Source
 from swipesieve.models.registry import ARCHIVED, PRODUCTION, STAGING, ModelRegistry
 from swipesieve.models.training import Boosting
+from swipesieve.plans.evaluation import class_report_by_version
+from swipesieve.plans.scoring import gold_model_handover_stream
 from swipesieve.schema import FRAUD_MODEL, KEY, VERDICT
 from swipesieve.sources.parquet import read_table
-from tests.support import assert_same_rows, flags_amounts_from
+from tests.support import assert_matches_sql, assert_same_rows, flags_amounts_from, sql_of
 
 
 def stages(models, name):
@@ -39,10 +42,12 @@ def test_versions_are_numbered_promoted_and_removed_per_model(workspace):
     assert models.load("loans").ensemble == flags_amounts_from(5)
 
 
-def test_versions_too_large_for_one_machine_are_not_fetched(spark, awkward, monkeypatch):
-    monkeypatch.setattr(registry, "MAX_LOADED_NODES", 10)
-    with pytest.raises(SwipesieveError, match="a few at a time"):
-        registry.load_versions(read_table(spark, awkward, "model_versions"), FRAUD_MODEL)
+@pytest.mark.parametrize("job", [class_report_by_version, gold_model_handover_stream])
+def test_versions_too_large_to_load_together_are_taken_in_groups(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(registry, "NODES_PER_GROUP", 10)
+    groups = registry.version_groups(read_table(spark, awkward, "model_versions"), FRAUD_MODEL, promoted_only=True)
+    assert [[model.version for model in load()] for load in groups] == [[3], [10], [9], [2]]
+    assert_matches_sql(job(spark, awkward), awkward, sql_of(job))
 
 
 def test_a_run_is_logged_once_and_rounded_half_to_even(workspace):
@@ -56,7 +61,7 @@ def test_a_run_is_logged_once_and_rounded_half_to_even(workspace):
 def test_only_a_strictly_better_model_enters_service(spark, workspace):
     examples = spark.range(400).selectExpr(f"id AS {KEY}", "double(id % 20) AS amount", f"int(amount < 5) AS {VERDICT}")
     features = build_feature_table(workspace, examples.drop(VERDICT))
-    lineage = Lineage(features.qualified_name, KEY, ["amount"], VERDICT)
+    lineage = Lineage([Source(features.qualified_name, KEY, ["amount"])], VERDICT)
     model = ModelLifecycle(workspace, "cards", Boosting(trees=2))
     model.registry.transition("cards", model.registry.register("cards", "poor", flags_amounts_from(5), ""), PRODUCTION)
     periods = examples.where(F.col(KEY) < 300), examples.where(F.col(KEY) >= 300)

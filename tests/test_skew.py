@@ -10,7 +10,7 @@ from swipesieve.operators import hot_keys, pruning
 from swipesieve.operators.hot_keys import join_many_to_one
 from swipesieve.operators.latest import latest_per_key
 from swipesieve.operators.parallelism import spread
-from swipesieve.operators.pruning import covering_ranges
+from swipesieve.operators.pruning import cuts_within, occupied_ranges, overlaps, within_ranges
 from swipesieve.operators.reshape import small_frame
 from swipesieve.operators.timeline import SEGMENT, Nearest, Timeline, Total, number_rows
 from tests.support import assert_same_rows, physical_plan
@@ -95,12 +95,16 @@ def test_the_latest_row_is_picked_before_the_shuffle(spark):
 def test_ranges_cover_every_value(spark, monkeypatch, values):
     monkeypatch.setattr(pruning, "MAX_RANGES", 3)
     rows = small_frame(spark, [(value,) for value in values], "id bigint")
-    assert_same_rows(rows.where(covering_ranges(rows, "id")), [(value,) for value in values if value is not None])
+    ranges = occupied_ranges(rows, F.col("id"), cuts_within([(-(2**63), 2**63 - 1), (0, 5000)]))
+    assert_same_rows(rows.where(within_ranges("id", ranges)), [(value,) for value in values if value is not None])
+    assert all(overlaps(ranges, value, value) for value in values if value is not None)
 
 
 def test_ranges_leave_out_the_span_between_a_batch_and_its_stragglers(spark):
     batch = spark.range(99_000, 99_500).union(spark.range(17, 60_000, 40_000))
-    assert spark.range(100_000).where(covering_ranges(batch, "id")).count() == 502
+    ranges = occupied_ranges(batch, F.col("id"), cuts_within([(0, 99_999)]))
+    assert spark.range(100_000).where(within_ranges("id", ranges)).count() == 502
+    assert not overlaps(ranges, 18, 40_016)
 
 
 def test_only_scans_that_leave_cores_idle_are_spread(spark, tmp_path):

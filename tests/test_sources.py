@@ -1,5 +1,6 @@
 """Reading CSV exports, JSON lines and text files. All lines, the corrupted ones too, are made up for the tests."""
 
+import json
 import math
 from dataclasses import replace
 
@@ -12,8 +13,10 @@ from swipesieve.sources import csv_exports, json_schema
 from swipesieve.sources.json_folders import LandingFolder, most_records_in_a_file
 from swipesieve.sources.json_lines import KEYLESS, MALFORMED, RecordFormat, records
 from swipesieve.sources.text_files import read_lines
-from swipesieve.streaming.ingest import inferred_format
-from tests.support import assert_same_rows
+from swipesieve.storage import folders
+from swipesieve.storage.scratch import materialize
+from swipesieve.streaming.ingest import inferred_format, stored_fields
+from tests.support import assert_same_rows, physical_plan
 
 FIELDS = StructType().add("Time", "double").add("Amount", "double").add("Class", "integer")
 FORMAT = RecordFormat(FIELDS[1:].add("id", "long"), "id", {"Amount": "amount"})
@@ -83,10 +86,27 @@ def test_an_inferred_schema_takes_hints_and_never_evolves(spark, workspace):
     assert_same_rows(records(frozen.parse(later)), [(1, 1, 1, None, None, 3)])
 
 
-def test_records_that_use_data_as_names_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(json_schema, "MAX_SCHEMA_FIELDS", 2)
-    with pytest.raises(SchemaMismatchError):
-        json_schema.schema_of_fields(json_schema.infer_fields(lines_of(spark, '{"a":1,"b":1,"c":1}')))
+def test_every_spelling_and_every_clashing_name_gets_a_column(spark, workspace):
+    names = ["transaction_id", "Amount", "amount", "AMOUNT", "Transaction_ID"]
+    names += ["file_id", "problem", "_unread0", "a.b", ""]
+    lines = lines_of(spark, json.dumps({name: number for number, name in enumerate(names)}))
+    inferred = inferred_format(workspace, json_schema.infer_fields(lines))
+    (record,) = records(inferred.parse(lines)).collect()
+    assert [record[inferred.columns[name]] for name in names] == list(range(len(names)))
+    assert (record.transaction_id, record.amount, record.file_id, record.file_id_2) == (0, 1, 1, 5)
+
+
+def test_a_schema_of_very_many_names_is_stored_whole(spark, workspace):
+    lines = spark.range(100_500).selectExpr("""concat('{"name', id, '":1}') AS line_text""")
+    assert stored_fields(workspace, json_schema.infer_fields(lines)).count() == 100_500
+    assert stored_fields(workspace, json_schema.infer_fields(lines.limit(1))).count() == 100_500
+
+
+def test_good_lines_are_numbered_without_being_shuffled(spark):
+    places = spark.range(9000).selectExpr("id DIV 4000 AS file_id", "id % 4000 AS line_no").where("hash(id) % 7 != 0")
+    numbered, count = csv_exports.number_by_place(materialize(places.repartition(3)), "number", 10)
+    assert_same_rows(numbered, [(number, *place) for number, place in enumerate(places.collect(), start=10)])
+    assert count == places.count() and "Exchange hashpartitioning" not in physical_plan(numbered)
 
 
 def test_an_export_replaces_the_one_before_and_caps_its_files(spark, workspace):
@@ -100,6 +120,16 @@ def test_an_export_replaces_the_one_before_and_caps_its_files(spark, workspace):
     assert_same_rows(landing.read(), [(number,) for number in range(20)])
 
 
+def test_a_plain_reader_sees_one_export_even_after_a_later_process_replaced_it(spark, workspace, monkeypatch):
+    landing = LandingFolder(workspace.feeds / "landing", spark.range(0).schema)
+    landing.replace(spark.range(30))
+    landing.replace(spark.range(20))
+    monkeypatch.setattr(folders, "_made_in_this_run", set())
+    landing.replace(spark.range(10))
+    assert spark.read.text(landing.folder.path, recursiveFileLookup=True).count() == 10
+    assert [name for name in landing.folder.names() if "export" in name] == ["_export-2", "export-3"]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     files = {"b.csv": [f"line {number}" if number % 7 else "" for number in range(1, 400)], "a.csv": ["only"]}
     for name, texts in files.items():

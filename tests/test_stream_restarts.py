@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from swipesieve.errors import LostCheckpointError
+from swipesieve.medallion import Medallion
 from swipesieve.plans import evaluation, features, landing_streams, scoring, training_data
 from swipesieve.plans.common_sql import LANDING_RECORDS
 from swipesieve.sources.json_folders import JsonFeed
@@ -25,6 +26,7 @@ from tests.support import INPUT_TABLES, Interruption, assert_matches_sql, assert
 STREAMED_TABLES = {
     landing_streams.landing_fanout_stream: {"landing_lines"},
     landing_streams.feature_table_stream_upsert: {"landing_lines"},
+    landing_streams.quarantine_replay: {"landing_lines"},
     landing_streams.bronze_silver_stream: {"landing_lines"},
     landing_streams.landing_direct_scoring_stream: {"landing_lines"},
     features.feature_history_scd2_stream: {"feature_updates"},
@@ -121,16 +123,19 @@ def test_inferred_columns_keep_every_record_and_ignore_later_fields(spark, works
     sent = f"""WITH {LANDING_RECORDS}
                SELECT transaction_id, class_label, amount, doc ->> 'V3' AS v3, doc ->> 'note' AS note FROM records"""
     assert_matches_sql(bronze.select("transaction_id", "class_label", "amount", "v3", "note"), tables, sent)
+    silver = Medallion.open(workspace)
+    assert_same_rows(silver.features.read(), bronze.drop("class_label").collect())
+    assert_same_rows(silver.labels.read(), bronze.select("transaction_id", "class_label").collect())
 
 
 def test_an_appending_stream_refuses_to_start_over(spark, workspace, awkward):
     source = stream_table(spark, awkward, "label_feed", Pace(files_per_batch=2).options)
     table = AppendTable.create(workspace, TableSpec("copy", source.schema, "A copy"))
-    Running(start_stream(workspace, "copy", source, table.append, Pace(), [table.folder]), table).finish()
+    Running(start_stream(workspace, "copy", source, table.append, Pace(), [table]), table).finish()
     with pytest.raises(LostCheckpointError):
-        start_stream(workspace, "copy", source, table.append, Pace(), [table.folder], rescan=True)
+        start_stream(workspace, "copy", source, table.append, Pace(), [table], rescan=True)
     assert_same_rows(table.read(), run_sql(awkward, "FROM label_feed")[1])
-    assert table.read_with_tokens().select("token").distinct().count() == 2
+    assert table.read_with_files().select("token").distinct().count() == 2
 
 
 def test_one_failing_stream_stops_the_others(spark, workspace, awkward):

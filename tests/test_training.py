@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from swipesieve.errors import TrainingError
 from swipesieve.models.experiment import Experiment
 from swipesieve.models.lifecycle import ModelLifecycle
+from swipesieve.models.lineage import Lineage, Source
 from swipesieve.models.registry import PRODUCTION, STAGING
-from swipesieve.models.scoring import with_scores
+from swipesieve.models.scoring import register_function, with_scores
 from swipesieve.models.training import Boosting, Forest, classify, fit_classifier, fit_ensemble
 from swipesieve.models.validation import walk_forward
+from swipesieve.operators.preprocessing import split_name
 from swipesieve.operators.reshape import small_frame
 from swipesieve.plans import training
+from swipesieve.plans.common_sql import feature_state
 from swipesieve.plans.training_data_sql import CURRENT_LABELS
 from swipesieve.schema import FEATURES, FRAUD_MODEL, KEY, LABEL, TRAINING_END, VERDICT
 from swipesieve.sources.parquet import read_table
 from swipesieve.storage.tables import AppendTable
-from tests.support import assert_same_rows, flags_amounts_from, read_pandas, roc_auc, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, flags_amounts_from, read_pandas, roc_auc, run_sql
 
 
 def labelled_keys(tables, since=None):
@@ -88,6 +91,12 @@ def test_training_registers_and_promotes_a_refit(spark, workspace, medium_tables
     from_bare_keys = model.score(result.select(KEY)).select(KEY, "prediction")
     assert_same_rows(from_bare_keys, found[[KEY, "final_prediction"]].itertuples(index=False))
 
+    final = model.registry.load(FRAUD_MODEL).ensemble
+    assert len(final.trees) == 50 and max(max(tree) for tree in final.trees).bit_length() - 1 == 6
+    register_function(spark, "detect_with_refit", final, FEATURES)
+    called = model.score(result.select(KEY)).select(KEY, F.call_function("detect_with_refit", *FEATURES))
+    assert_same_rows(called, from_bare_keys.collect())
+
 
 @pytest.mark.parametrize(
     ("job", "least_area"), [(training.random_forest_challenger, 0.8), (training.mixed_type_classifier, 0.75)]
@@ -119,18 +128,20 @@ def test_the_search_chooses_the_depth_with_the_best_out_of_fold_scores(spark, wo
     assert_same_rows(logged, [(area,) for area in areas.values()])
 
 
-def test_a_backtest_knows_only_the_verdicts_of_earlier_weeks(spark, medium_tables):
+def test_a_backtest_knows_only_the_verdicts_of_earlier_weeks(spark, workspace, medium_tables):
     payments = read_pandas(medium_tables, "card_transactions")
     verdicts = read_pandas(medium_tables, "label_feed").query(f"{VERDICT} in (0, 1)")
-    weeks = training.walk_forward_backtest(spark, medium_tables).toPandas().groupby("week_start")
+    weeks = training.walk_forward_backtest(spark, medium_tables, workspace).toPandas().groupby("week_start")
     assert tuple(map(str, weeks.groups)) == training.BACKTEST_WEEKS
+    metrics = Experiment(workspace, "backtest").metrics().where("metric = 'roc_auc'")
+    logged = dict(metrics.select(F.get_json_object("settings", "$.week_start"), "metric_value").collect())
     for day, week in weeks:
         start = pd.Timestamp(day)
         known = (payments.occurred_at < start) & payments[KEY].isin(verdicts[KEY][verdicts.labeled_at < start])
         in_week = payments.occurred_at.between(start, start + pd.Timedelta(days=7), inclusive="left")
         judged = week.query(f"{LABEL} in (0, 1)")
         assert set(week.n_train) == {known.sum()} and sorted(week[KEY]) == sorted(payments[KEY][in_week])
-        assert roc_auc(judged[LABEL], judged.score) >= 0.7
+        assert roc_auc(judged[LABEL], judged.score) == pytest.approx(logged[str(day)]) and logged[str(day)] >= 0.7
 
 
 def test_a_week_with_nothing_to_learn_from_gets_no_scores(spark, workspace, awkward):
@@ -146,8 +157,38 @@ def test_the_scoring_stream_switches_to_a_model_retrained_beside_it(spark, works
 
     gold = training.continuous_retraining_stream(spark, medium_tables, workspace)
 
-    expected = dict.fromkeys(read_pandas(medium_tables, "card_transactions")[KEY], 1)
-    expected |= dict.fromkeys(read_pandas(medium_tables, "feature_updates")[KEY].dropna().astype(int), 2)
-    assert_same_rows(gold.select(KEY, "model_version"), expected.items())
-    retrainings = AppendTable.open(workspace, "retrainings").read()
-    assert_same_rows(retrainings.select("model_version", "stage"), [(2, PRODUCTION)])
+    known = {key for (key,) in run_sql(medium_tables, f"SELECT {KEY} FROM ({feature_state()})")[1]}
+    decided = {key for (key,) in run_sql(medium_tables, f"SELECT {KEY} FROM ({CURRENT_LABELS})")[1]}
+    assert_same_rows(gold.select(KEY, "model_version"), [(key, 1 if key in decided else 2) for key in known])
+    retrainings = AppendTable.open(workspace, "retrainings").read().drop("run_id")
+    assert_same_rows(retrainings, [(len(decided), len(decided & known), 2, PRODUCTION)])
+
+
+def test_requests_are_scored_on_the_limit_that_held_at_their_time(spark, medium_tables):
+    gold = training.lineage_scoring_stream(spark, medium_tables)
+    looked_up = f"""
+        SELECT {KEY}, amount, credit_limit, valid_from AS profile_at
+        FROM card_transactions AS paid LEFT JOIN card_profiles AS held
+        ON paid.card_id = held.card_id AND valid_from <= occurred_at
+        QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY valid_from DESC, profile_id DESC) = 1"""
+    assert_matches_sql(gold.drop("score", "prediction"), medium_tables, looked_up)
+    found = gold.toPandas().merge(read_pandas(medium_tables, "card_transactions"), on=KEY)
+    later = found[found[KEY].isin(labelled_keys(medium_tables, TRAINING_END))]
+    assert roc_auc(later[LABEL], later.score) >= 0.75 and (found.prediction == (found.score > 0.5)).all()
+
+
+def test_held_out_rows_never_influence_the_evaluated_model(spark, workspace):
+    rows = spark.range(400).selectExpr(f"id AS {KEY}", "nullif(id % 9 * 1D, 0) AS x", f"int(id % 9 > 5) AS {VERDICT}")
+    is_held_out = split_name(KEY) == "test"
+    spoiled = rows.withColumns({name: F.when(is_held_out, 1).otherwise(F.col(name)) for name in ("x", VERDICT)})
+    model, lineage = ModelLifecycle(workspace, "trial", Boosting(trees=2)), Lineage([Source("t", KEY, ["x"])], VERDICT)
+    plain, changed = (model.train_and_promote(examples, lineage) for examples in (rows, spoiled))
+    assert plain.evaluated == changed.evaluated and plain.final != changed.final
+
+
+def test_a_text_with_very_many_categories_is_learned_and_stored_by_those_that_matter(spark):
+    shop = "decode(id % 4000, 0, 'Night Shop', 1, 'night shop', 2, NULL, string(id)) AS shop"
+    rows = spark.range(120_000).selectExpr(shop, "int(id % 4000 IN (0, 2)) AS label")
+    model = fit_ensemble(rows, "label", ["shop"], Boosting(trees=1))
+    assert set(model.indicators.values()) == {("shop", "Night Shop"), ("shop", "missing")}
+    assert with_scores(rows, model).where("prediction != label").isEmpty()

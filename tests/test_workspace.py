@@ -64,6 +64,25 @@ def test_a_later_process_starts_clean_without_deleting_earlier_files(spark, work
     assert not AppendTable.exists(Workspace.open(spark, root, workspace.database), SPEC.name)
 
 
+def test_a_drop_by_a_later_process_lasts(spark, workspace, tmp_path, monkeypatch):
+    AppendTable.create(workspace, SPEC).append(spark.range(3))
+    monkeypatch.setattr(folders, "_made_in_this_run", set())
+    files = set(tmp_path.rglob("*"))
+    workspace.drop_table(SPEC.name)
+    assert not AppendTable.exists(workspace, SPEC.name)
+    assert AppendTable.create_if_absent(workspace, SPEC).read().isEmpty()
+    workspace.drop_database()
+    assert not spark.catalog.databaseExists(workspace.database) and files <= set(tmp_path.rglob("*"))
+
+
+def test_a_table_is_created_at_its_location_and_found_there_again(spark, workspace, tmp_path):
+    placed = Workspace.open(spark, str(tmp_path / "workspace"), workspace.database, {SPEC.name: str(tmp_path / "far")})
+    AppendTable.create(placed, SPEC).append(spark.range(3))
+    assert AppendTable.open(workspace, SPEC.name).read().count() == 3
+    workspace.drop_table(SPEC.name)
+    assert spark.read.parquet(str(tmp_path / "far"), recursiveFileLookup=True).count() == 3
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_block(spark):
     with scratch_folder(spark) as scratch:
         copy = materialize(spark.range(3), scratch)
@@ -94,6 +113,6 @@ def test_repeated_appends_add_nothing(spark, workspace):
     for end in (6, 8):
         table.append(spark.range(2), "first")
         table.append_new(spark.range(4), ["id"])
-        table.append_batches(spark.range(4, end).selectExpr("id", "id DIV 2 - 3 AS batch"), "batch")
+        table.append_new(spark.range(3, end), ["id"])
         assert_same_rows(spark.table(table.qualified_name), [(number,) for number in range(end)])
     assert_same_rows(table.read("first"), [(0,), (1,)])
