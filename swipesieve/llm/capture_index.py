@@ -54,7 +54,8 @@ class CaptureIndex:
             blocks = in_chunks(entries, block_bytes)
             if first := next(blocks, None):
                 with ContentNamedFile(location, ".index") as file:
-                    directory = [(*block[0][:2], *file.append(_pack(block))) for block in itertools.chain([first], blocks)]
+                    blocks = itertools.chain([first], blocks)
+                    directory = [(*block[0][:2], *file.append(_pack(block))) for block in blocks]
                     place = file.append(_pack(directory))
                 yield *first[0][:2], file.name, *place
 

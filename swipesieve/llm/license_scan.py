@@ -127,7 +127,8 @@ def _vote(texts: DataFrame, known: DataFrame) -> DataFrame:
 def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
     """One span per diagonal that leads its neighbours and reaches the quorum with them. Exact templates have none."""
     own_diagonal = F.when(F.col("is_exact"), F.col("diagonal"))
-    near = Window.partitionBy("doc_id", "template", own_diagonal).orderBy("diagonal").rangeBetween(-MAX_DRIFT, MAX_DRIFT)
+    by_diagonal = Window.partitionBy("doc_id", "template", own_diagonal).orderBy("diagonal")
+    near = by_diagonal.rangeBetween(-MAX_DRIFT, MAX_DRIFT)
     strength = F.struct("votes", (-F.col("diagonal")).alias("earliness"))
     is_anchor = (strength == F.max(strength).over(near)) & (F.sum("votes").over(near) >= F.col("quorum"))
     span = F.struct(

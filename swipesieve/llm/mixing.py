@@ -98,7 +98,7 @@ def _source_quotas(rings: DataFrame, weights: Weights, share: float, max_epochs:
     )
     smallest = F.min(F.nullif("target", F.lit(0.0))).over(everyone)
     block = F.greatest(F.least(F.floor(smallest / MIN_BLOCKS_PER_SOURCE), F.lit(BLOCK_WORDS)), F.lit(1))
-    targets = capped_shares(claims).select("origin", "source_size", "target", place.alias("place"), block.alias("block"))
+    targets = capped_shares(claims).withColumns({"place": place, "block": block})
     seats = F.round(F.sum("target").over(everyone) / F.col("block")).cast("bigint")
     quotas = sainte_lague(targets.withColumns({"votes": F.col("target"), "seats": seats}), [], "place")
     return quotas.select("origin", "source_size", "target", "block", F.col("quota").alias("seats"))

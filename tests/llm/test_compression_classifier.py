@@ -26,13 +26,15 @@ def test_held_out_documents_are_ranked_and_calibrated(spark, large_tables):
     judged = found[found.held_out].merge(read_pandas(large_tables, "labels"))
     assert roc_auc(judged.quality, judged.gap) > 0.97 and roc_auc(judged.quality, judged.score) > 0.98
     assert (judged.predicted == judged.quality).mean() > 0.97
-    assert abs(judged.score.mean() - judged.quality.mean()) < 0.02 and ((judged.score - judged.quality) ** 2).mean() < 0.02
+    errors = judged.score - judged.quality
+    assert abs(errors.mean()) < 0.02 and (errors**2).mean() < 0.02
 
 
 def test_held_out_labels_language_and_source_never_move_a_score(spark, medium_tables, tmp_path):
     labels = read_pandas(medium_tables, "labels")
     is_held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2)
-    labels.assign(quality=labels.quality.where(~is_held_out, 1 - labels.quality)).to_parquet(tmp_path / "labels.parquet")
+    labels.loc[is_held_out, "quality"] = 1 - labels.quality
+    labels.to_parquet(tmp_path / "labels.parquet")
     read_pandas(medium_tables, "documents").assign(lang="xx", source="yy").to_parquet(tmp_path / "documents.parquet")
     assert_same_rows(jobs.quality_scores(spark, str(tmp_path)), jobs.quality_scores(spark, medium_tables).collect())
 

@@ -71,7 +71,8 @@ def test_a_key_stays_live_until_its_last_document_is_deleted(spark):
 
 
 def test_deliveries_are_judged_against_the_live_documents(spark):
-    first, second = documents(spark, {10: "a b", 11: "a\tb", 12: "c", 13: "d"}), documents(spark, {1: "a  b", 2: "c", 13: "d"})
+    first = documents(spark, {10: "a b", 11: "a\tb", 12: "c", 13: "d"})
+    second = documents(spark, {1: "a  b", 2: "c", 13: "d"})
     index = admit(DigestIndex.empty(spark), find_exact_copies(first)).delete(first.where("doc_id = 12"))
     verdicts = find_exact_copies(second, Corpus(index, first)).drop("text_sha256")
     assert_same_rows(verdicts, [(1, 10, 2, False), (2, 2, 1, True), (13, 13, 1, True)])

@@ -44,7 +44,8 @@ def test_phrases_are_found_at_every_place_and_only_whole(spark, as_if_huge):
 
 def test_an_edited_notice_is_one_span_over_neighbouring_diagonals(spark):
     notice = NOTICE["mit"].replace("any person", "any natural or legal person").replace("merge, ", "")
-    texts = [f"{prose(1, 50)}\n{notice}\n{prose(2)}", " ".join(NOTICE["mit"].split()[:22]), NOTICE["mit"] + " " + NOTICE["mit"]]
+    fragment, twice = " ".join(NOTICE["mit"].split()[:22]), " ".join([NOTICE["mit"]] * 2)
+    texts = [f"{prose(1, 50)}\n{notice}\n{prose(2)}", fragment, twice]
     scrambled = " ".join(reversed(re.findall(r"(?:\S+\s+){6}", NOTICE["mit"])))
     found = sorted(find_licenses(documents(spark, [*texts, scrambled])).collect())
     length = len(words_in(NOTICE["mit"]))

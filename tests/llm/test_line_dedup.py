@@ -43,7 +43,7 @@ def test_hot_rare_and_short_lines_match_brute_force(spark, request, route, keep_
 
 
 def test_a_bitmap_holds_only_the_words_with_a_dropped_line(spark):
-    texts = ["\n" * 127 + SHARED + "\n" * 500, SHARED, f"{SHARED}\n{SHARED}", "\n".join(["in one document only, thrice"] * 3)]
+    texts = ["\n" * 127 + SHARED + "\n" * 500, SHARED, f"{SHARED}\n{SHARED}", "in one document only, thrice\n" * 3]
     assert_same_rows(keep_bitmaps(documents(spark, texts)), [(0, {1: 2**63 - 1}), (1, {0: -2})])
 
 

@@ -26,7 +26,8 @@ def fewest_bins(sizes, capacity):
     best = [(0, capacity)]
     for chosen in range(1, 1 << len(sizes)):
         earlier = [(*best[chosen ^ 1 << place], size) for place, size in enumerate(sizes) if chosen >> place & 1]
-        best.append(min((bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in earlier))
+        options = [(bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in earlier]
+        best.append(min(options))
     return best[-1][0]
 
 
@@ -78,7 +79,7 @@ def test_a_search_that_runs_out_of_steps_still_packs_everything(steps):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_in_batches_gives_the_ids_of_the_tokenizer(name):
     definition = (Path(os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
-    parts = [*"    \n\n\t\x0b\x1c\x85\xa0\u2028\u3000", "it", "'s", "'", "7", "é", "漢", "😀", "...", "<|endoftext|>", "\x00"]
+    parts = [*"    \n\n\t\x0b\x1c\x85\xa0 　\x00'7é漢😀", "it", "'s", "...", "<|endoftext|>"]
     draw = random.Random(0)
     texts = ["", " ", *("".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(8000)), prose(1, 30_000)]
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
@@ -110,12 +111,14 @@ def test_odd_rows_are_all_packed_and_come_back_out_of_their_sequences(spark):
 
 def test_only_documents_longer_than_a_sequence_are_cut(spark):
     pieces = cut_into_pieces(documents(spark, [" a" * 7, " a" * 8, " a" * 15]), jobs.tokenizer_file(), 2, 8)
-    assert_same_rows(pieces.select("doc_id", "start", "length"), [(0, 0, 8), (1, 0, 1), (1, 1, 8), (2, 0, 8), (2, 8, 8)])
+    expected = [(0, 0, 8), (1, 0, 1), (1, 1, 8), (2, 0, 8), (2, 8, 8)]
+    assert_same_rows(pieces.select("doc_id", "start", "length"), expected)
 
 
 def test_ties_are_placed_alike_however_the_input_is_divided(spark):
     docs = documents(spark, [" a" * (number % 5) for number in range(60)])
-    first, second = (pack_pieces(cut_into_pieces(docs.repartition(n), jobs.tokenizer_file(), 2, 8), 8, 25) for n in (1, 3))
+    divided = (cut_into_pieces(docs.repartition(parts), jobs.tokenizer_file(), 2, 8) for parts in (1, 3))
+    first, second = (pack_pieces(pieces, 8, pieces_per_shard=25) for pieces in divided)
     assert_same_rows(first, second.collect())
 
 

@@ -50,7 +50,10 @@ def test_the_binomial_tail_is_exact(spark, n):
 
 def test_the_guarantee_holds_in_all_strata_even_where_strictness_would_pay(spark):
     holdout = spark.range(160_000).selectExpr(
-        "id % 100 AS stratum", "id < 80000 AS good", "pow(rand(1), IF(good, 1, 0.2)) AS x", "pow(rand(2000), IF(good, 1, 0.2)) AS y"
+        "id % 100 AS stratum",
+        "id < 80000 AS good",
+        "pow(rand(1), IF(good, 1, 0.2)) AS x",
+        "pow(rand(2000), IF(good, 1, 0.2)) AS y",
     )
     cutoffs = select_cutoffs(holdout, ["x", "y"], risk=0.1, false_rejection_cost=0).toPandas()
     # Good documents are uniform in both signals, so the true risk is known.

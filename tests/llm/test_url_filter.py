@@ -86,7 +86,8 @@ def test_host_words_label_urls_and_one_class_needs_no_trees(spark):
 
 
 def test_odd_rows_are_all_judged(spark, classifier, as_if_huge):
-    rows = [(None, "http://a.test/", None), (1, None, None), (2, "", ""), *[(3, "http://a.test/" + "é9/" * 30_000, "")] * 2]
+    long = "http://a.test/" + "é9/" * 30_000
+    rows = [(None, "http://a.test/", None), (1, None, None), (2, "", ""), (3, long, ""), (3, long, "")]
     found = judge_urls(with_clashing_columns(small_frame(spark, rows, PAGE_COLUMNS)), URL_RULES, classifier).collect()
     assert_same_rows([row[:1] for row in found], [row[:1] for row in rows])
     assert all(row.verdict in (ALLOW, BLOCK) and 0 <= row.score <= 1 for row in found)

@@ -109,9 +109,12 @@ def test_a_damaged_record_is_refused():
 
 def test_odd_rows_and_no_rows(spark, tmp_path, as_if_huge):
     long, forged = prose("long", 300_000), "http://a.test/\r\nWARC-Type: x"
-    rows = [(None, "http://a.test/", "x"), (1, None, None), (2, "", long), (3, forged, long), (4, "x", "a"), *[(4, "x", "b")] * 2]
+    rows = [(None, "http://a.test/", "x"), (1, None, None), (2, "", long), (3, forged, long)]
+    rows += [(4, "x", "a"), (4, "x", "b"), (4, "x", "b")]
     pages = with_clashing_columns(small_frame(spark, rows, PAGE_COLUMNS))
-    odd, empty = WebArchive.write(pages, str(tmp_path / "odd")), WebArchive.write(pages.limit(0), str(tmp_path / "empty"))
-    expected = [(1, "about:blank", ""), (2, "about:blank", long), (3, re.sub(r"\s", "%20", forged), long), (4, "x", "b")]
+    odd = WebArchive.write(pages, str(tmp_path / "odd"))
+    empty = WebArchive.write(pages.limit(0), str(tmp_path / "empty"))
+    escaped = re.sub(r"\s", "%20", forged)
+    expected = [(1, "about:blank", ""), (2, "about:blank", long), (3, escaped, long), (4, "x", "b")]
     assert_same_rows(odd.read_pages(odd.index.find_urls(pages)), expected)
     assert empty.read(empty.index.find_urls(pages)).collect() == []
