@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from swipesieve.operators.reshape import stack
 from swipesieve.operators.timeline import Nearest, Timeline
 
+# Rows of one key and instant are spread by a hash of this many of their columns. Spark's optimiser can take
+# time that doubles with every further one.
+_HASHED_COLUMNS = 6
+
 
 def as_of_join(
     rows: DataFrame,
@@ -35,11 +39,12 @@ def as_of_join(
         *(F.col(name).alias(alias) for alias, name in ties.items()),
         F.struct(*columns).alias("_version"),
     )
+    ids_first = [name for name, kind in sorted(rows.dtypes, key=lambda column: column[1] == "double")]
     questions = rows.select(
         *keys,
         at.alias("_at"),
         F.lit(True).alias("_asks"),
-        F.xxhash64(*rows.columns).alias("_spread"),
+        F.xxhash64(*ids_first[:_HASHED_COLUMNS]).alias("_spread"),
         F.struct(*rows.columns).alias("_row"),
     )
     events = stack([dated_versions, questions])

@@ -7,12 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from swipesieve.operators import hot_keys, pruning
+from swipesieve.operators.as_of import as_of_join
 from swipesieve.operators.hot_keys import join_many_to_one
 from swipesieve.operators.latest import latest_per_key
 from swipesieve.operators.parallelism import spread
 from swipesieve.operators.pruning import cuts_within, occupied_ranges, overlaps, within_ranges
 from swipesieve.operators.reshape import small_frame
 from swipesieve.operators.timeline import SEGMENT, Nearest, Timeline, Total, number_rows
+from swipesieve.storage.scratch import materialize
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -84,6 +86,14 @@ def test_a_routed_join_gives_no_task_a_hot_key(cluster):
     assert largest_share(join_many_to_one(skewed(cluster, 300_000), one, "key"), F.spark_partition_id()) < 0.08
 
 
+def test_a_point_in_time_join_of_wide_rows_can_be_planned_when_only_some_columns_are_used(spark):
+    names = [f"c{number}" for number in range(40)]
+    rows = materialize(spark.range(3).select("id", *((F.col("id") * 1.0).alias(name) for name in names)))
+    versions = spark.range(3).selectExpr("id", "1D AS since", "-id AS found")
+    joined = as_of_join(rows, versions, ["id"], F.col("c0"), ["since"], ["found"])
+    assert_same_rows(joined.select("found", F.greatest(*names[1:])).where("found < 0"), [(-1, 1.0), (-2, 2.0)])
+
+
 def test_the_latest_row_is_picked_before_the_shuffle(spark):
     below_the_shuffle = physical_plan(latest_per_key(skewed(spark, 10), ["key"], ["id"])).partition("Exchange")[2]
     assert "WindowGroupLimit" in below_the_shuffle
