@@ -6,6 +6,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from swipesieve.errors import UnsafeLocationError
 from swipesieve.storage.folders import Folder, parquet_writer
 
 _first_use = threading.Lock()
+_temporary: ContextVar[Folder | None] = ContextVar("temporary_results", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -45,6 +47,21 @@ def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
         folder.remove()
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[Folder]:
+    """Remove after the block whatever this thread materialises in it without naming a folder.
+
+    Gives the folder that was the default before, for the results that are to outlive the block.
+    """
+    lasting = _temporary.get() or shared_folder(spark)
+    with scratch_folder(spark) as scratch:
+        before = _temporary.set(scratch)
+        try:
+            yield lasting
+        finally:
+            _temporary.reset(before)
+
+
 def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet, by default straight in the shared folder.
 
@@ -52,6 +69,6 @@ def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     loss of executors and holds no memory, and each branch reads only its own columns.
     """
     spark = rows.sparkSession
-    path = (within or shared_folder(spark)).make_own("rows").path
+    path = (within or _temporary.get() or shared_folder(spark)).make_own("rows").path
     parquet_writer(rows).mode("append").save(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from swipesieve.errors import TableExistsError, TableNotFoundError, UnsafeLocationError
 from swipesieve.storage import folders
 from swipesieve.storage.folders import Folder
-from swipesieve.storage.scratch import materialize, scratch_folder, shared_folder
+from swipesieve.storage.scratch import materialize, scratch_folder, shared_folder, temporary_results
 from swipesieve.storage.tables import AppendTable, TableSpec
 from swipesieve.storage.workspace import Workspace
 from tests.support import Interruption, assert_same_rows
@@ -92,6 +92,15 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_block(spark):
     assert not scratch.exists()
 
 
+def test_only_the_named_result_outlives_a_block_of_temporary_ones(spark):
+    before = shared_folder(spark).names()
+    with temporary_results(spark) as lasting:
+        with temporary_results(spark) as for_now:
+            inner = materialize(materialize(spark.range(3)), for_now)
+        result = materialize(inner, lasting)
+    assert result.count() == 3 and len(shared_folder(spark).names()) == len(before) + 1
+
+
 def test_a_cluster_is_never_given_a_local_scratch_folder():
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(UnsafeLocationError, match="spark.checkpoint.dir"):
