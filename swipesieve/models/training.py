@@ -21,6 +21,7 @@ from swipesieve.operators.preprocessing import MISSING, SEED, filled, learn_cate
 from swipesieve.storage.scratch import scratch_folder, shared_folder
 
 _MIN_ROWS_PER_TASK = 15_000
+_MAX_SMALL_TASKS = 32
 _MAX_ROWS_PER_TASK = 1_000_000
 # Spark ML refuses infinite inputs. Trees only compare, so these take their place.
 _LARGEST_INPUT = 1e300
@@ -148,9 +149,12 @@ def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def sized_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
-    """Repartition for hundreds of passes: even tasks that fit in memory and still outweigh their launch."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(1, min(cores, row_count // _MIN_ROWS_PER_TASK), row_count // _MAX_ROWS_PER_TASK))
+    """Repartition for hundreds of passes: even tasks that fit in memory and still outweigh their launch.
+
+    Their number follows from the rows alone, so the same data gives the same model on any cluster.
+    """
+    small_tasks = min(_MAX_SMALL_TASKS, row_count // _MIN_ROWS_PER_TASK)
+    return rows.repartition(max(1, small_tasks, row_count // _MAX_ROWS_PER_TASK))
 
 
 def column_stage(expressions: Mapping[str, str]) -> SQLTransformer:
