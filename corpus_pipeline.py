@@ -33,19 +33,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     docs = one_row_per_id(docs)
     classifier = CompressionClassifier.fit(docs, jobs.training_labels(spark, sf_dir))
-    if not any(classifier.weights):
-        return docs
-    return keep_documents(docs, classifier.score(docs).where(F.col("score") >= jobs.MIN_QUALITY_SCORE))
+    return classifier.accept(docs, jobs.MIN_QUALITY_SCORE) if any(classifier.weights) else docs
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for their white space, keep the smallest id. Null equals the empty text."""
-    return keep_documents(docs, find_exact_copies(docs).where("kept"))
+    return keep_documents(docs, find_exact_copies(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked at 80% similarity of five-word shingles, keep the smallest id. Blank texts all stay."""
-    return keep_documents(docs, find_near_copies(docs).where("kept"))
+    return keep_documents(docs, find_near_copies(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,12 +12,15 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipesieve.functions.numeric import logistic
+from swipesieve.functions.sql import quote
 from swipesieve.llm.joins import one_row_per_id
-from swipesieve.llm.tasks import Rows, map_partitions
+from swipesieve.llm.tasks import ship_package
 from swipesieve.llm.text import or_empty
 from swipesieve.storage.scratch import materialize
 
@@ -58,15 +61,16 @@ class CompressionClassifier:
         known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
         lottery = F.xxhash64("doc_id", F.lit(seed))
         drawn = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(lottery, "doc_id").limit(max_examples)
-        examples = one_row_per_id(materialize(_encoded(docs).join(F.broadcast(drawn), "doc_id")))
+        examples = one_row_per_id(materialize(docs.select("doc_id", _encoded()).join(F.broadcast(drawn), "doc_id")))
 
         sizes = examples.select(lottery, "doc_id", "label", F.octet_length("text")).collect()
-        is_source = F.col("doc_id").isin(list(_dictionary_sources(row[1:] for row in sorted(sizes))))
+        chosen = ", ".join(f"{doc_id}L" for doc_id in _dictionary_sources(row[1:] for row in sorted(sizes)))
+        is_source = F.expr(f"doc_id IN ({chosen})" if chosen else "false")
         sources = sorted(examples.where(is_source).select("doc_id", "label", "text").collect())
         bad, good = (_build_dictionary([bytes(row.text) for row in sources if row.label == label]) for label in (0, 1))
 
-        measured = _compressed_sizes(examples.where(~is_source).select("doc_id", "text", "label"), good, bad)
-        table = np.array(sorted(measured.select("label", *_evidence()).collect()), float).reshape(-1, 5)
+        measured = _with_sizes(examples.where(~is_source), "label", good, bad).select("label", *_evidence())
+        table = np.array(sorted(measured.collect()), float).reshape(-1, len(measured.columns))
         return cls(good, bad, _platt_weights(table[:, 1:], table[:, 0] == 1))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -76,37 +80,51 @@ class CompressionClassifier:
         null text is scored as the empty one, with a gap of 0. Rows without an id are scored too, and no
         rows give no rows. Nothing is shuffled.
         """
-        measured = _compressed_sizes(_encoded(docs), self.good_dictionary, self.bad_dictionary)
-        margin = sum(weight * term for weight, term in zip(self.weights, _evidence(), strict=True))
-        return measured.select("doc_id", _gap().alias("gap"), (1 / (1 + F.exp(-margin))).alias("score"))
+        measured = _with_sizes(docs, "doc_id", self.good_dictionary, self.bad_dictionary)
+        return measured.select("doc_id", _gap().alias("gap"), self._probability().alias("score"))
 
+    def accept(self, docs: DataFrame, min_score: float) -> DataFrame:
+        """The rows, with all their columns, whose ``score`` is at least ``min_score``. They are filtered in place."""
+        whole = F.struct(*map(quote, docs.columns)).alias("document")
+        measured = _with_sizes(docs, whole, self.good_dictionary, self.bad_dictionary)
+        return measured.where(self._probability() >= min_score).select("document.*")
 
-def _encoded(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", or_empty("text").cast("binary").alias("text"))
+    def _probability(self) -> Column:
+        return logistic(sum(weight * term for weight, term in zip(self.weights, _evidence(), strict=True)))
+
+
+def _encoded() -> Column:
+    return or_empty("text").cast("binary").alias("text")
 
 
 def _gap() -> Column:
-    return (F.col("bad_bytes") - F.col("good_bytes")) / F.greatest("raw_bytes", F.lit(1))
+    return (F.col("sizes.bad") - F.col("sizes.good")) / F.greatest("sizes.raw", F.lit(1))
 
 
 def _evidence() -> list[Column]:
     """The terms of the calibration. The gap has heavy tails, which ``asinh`` draws in."""
-    sizes = (F.log1p(size) - np.log(BLOCK_BYTES) for size in ("raw_bytes", F.least("good_bytes", "bad_bytes")))
+    sizes = (F.log1p(size) - np.log(BLOCK_BYTES) for size in ("sizes.raw", F.least("sizes.good", "sizes.bad")))
     return [F.lit(1.0), F.asinh(_gap() / _GAP_SCALE), *sizes]
 
 
-def _compressed_sizes(docs: DataFrame, good_dictionary: bytes, bad_dictionary: bytes) -> DataFrame:
-    """Replace the ``text`` by its size as it is and under each dictionary."""
-    others = docs.drop("text")
+def _with_sizes(docs: DataFrame, carried: Column | str, good_dictionary: bytes, bad_dictionary: bytes) -> DataFrame:
+    """The ``carried`` column, and the ``sizes`` in bytes of the text as it is and under each dictionary."""
+    ship_package(docs.sparkSession)
+    kind = pa.struct(dict.fromkeys(["raw", "good", "bad"], pa.int64()))
 
-    def compress(rows: Rows) -> Rows:
+    @F.arrow_udf("raw bigint, good bigint, bad bigint")
+    def compress(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(good_dictionary), _compressor(bad_dictionary)]
-        for *carried, text in rows:
+
+        def measure(text: bytes) -> tuple[int, ...]:
             blocks = _blocks(text)
-            yield *carried, len(text), *(sum(map(len, map(each.compress, blocks))) for each in compressors)
+            return len(text), *(sum(map(len, map(each.compress, blocks))) for each in compressors)
+
+        for texts in batches:
+            yield pa.array([measure(text.as_py()) for text in texts], kind)
 
-    schema = f"{others.schema.toNullable().toDDL()}, raw_bytes bigint, good_bytes bigint, bad_bytes bigint"
-    return map_partitions(docs.select(*others.columns, "text"), compress, schema)
+    # Otherwise the optimiser may copy the call into every expression that uses it.
+    return docs.select(carried, compress.asNondeterministic()(_encoded()).alias("sizes"))
 
 
 def _blocks(text: bytes) -> list[bytes]:

@@ -30,15 +30,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return materialize(rows.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*"))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents, one per id and with all their columns, whose ``doc_id`` is in ``kept``."""
-    return with_ids(one_row_per_id(docs), kept)
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents, one per id and with all their columns, but those that ``verdicts`` has as not ``kept``."""
+    return with_ids(one_row_per_id(docs), verdicts.where("NOT kept"), "left_anti")
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is in ``ids``."""
+def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids`` or, with ``left_anti``, isn't."""
     listed = broadcast_if_small(materialize(ids.select("doc_id")))
-    return docs.join(listed, "doc_id", "left_semi").select(*map(quote, docs.columns))
+    return docs.join(listed, "doc_id", how).select(*map(quote, docs.columns))
 
 
 def is_small(stored: DataFrame) -> bool:
