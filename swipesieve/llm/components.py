@@ -12,7 +12,7 @@ from swipesieve.storage.scratch import materialize
 
 LINKS_PER_TASK = 200_000
 
-_UNITED_AT_ONCE_BYTES = 128 << 20
+_UNITED_AT_ONCE_BYTES = 64 << 20
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from swipesieve.functions.numeric import logistic
 from swipesieve.functions.sql import quote
 from swipesieve.llm.joins import one_row_per_id
-from swipesieve.llm.tasks import ship_package
+from swipesieve.llm.tasks import prepare_workers
 from swipesieve.llm.text import or_empty
 from swipesieve.storage.scratch import materialize
 
@@ -109,7 +109,7 @@ def _evidence() -> list[Column]:
 
 def _with_sizes(docs: DataFrame, carried: Column | str, good_dictionary: bytes, bad_dictionary: bytes) -> DataFrame:
     """The ``carried`` column, and the ``sizes`` in bytes of the text as it is and under each dictionary."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kind = pa.struct(dict.fromkeys(["raw", "good", "bad"], pa.int64()))
 
     @F.arrow_udf("raw bigint, good bigint, bad bigint")

@@ -100,12 +100,12 @@ def _label_originals(originals: DataFrame, texts: DataFrame, likeness: Likeness)
     texts = materialize(with_ids(texts, memberships.select("doc_id").distinct()))
     memberships = _without_loners(memberships, texts, likeness)
 
-    labels = connected_components(_verify(_seats_beside_pivots(memberships), texts, likeness))
+    labels = connected_components(materialize(_verify(_seats_beside_pivots(memberships), texts, likeness)))
     relabelled = memberships.drop("component_id").join(broadcast_if_small(labels), "doc_id", "left")
     memberships = _undecided(relabelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
     if memberships.isEmpty():
         return labels
-    late_links = _verify(_seats_in_block_pairs(_in_blocks(memberships)), texts, likeness)
+    late_links = materialize(_verify(_seats_in_block_pairs(_in_blocks(memberships)), texts, likeness))
     return connected_components(late_links.unionByName(labels.withColumnRenamed("component_id", "other_id")))
 
 

@@ -19,7 +19,8 @@ Rows = Iterator[tuple]
 
 _PACKAGE = "swipesieve"
 _ROWS_DECODED_AT_ONCE = 256
-_OUTPUT_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD_BYTES = 256
 
 _shipped_to: set[str] = set()
@@ -28,12 +29,12 @@ _shipping = threading.Lock()
 
 def map_partitions(rows: DataFrame, work: Callable[[Rows], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through ``work`` as tuples. They travel as Arrow batches both ways."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(work(_tuples(batches)), _OUTPUT_BATCH_BYTES):
+        for chunk in in_chunks(work(_tuples(batches)), _BATCH_BYTES):
             columns = zip(zip(*chunk, strict=True), arrow_schema.types, strict=True)
             yield pa.record_batch([pa.array(values, kind) for values, kind in columns], schema=arrow_schema)
 
@@ -53,8 +54,14 @@ def in_chunks(rows: Iterable[tuple], max_bytes: int) -> Iterator[list[tuple]]:
         yield chunk
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the package importable on all executors, present and future, without installing it there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable on all executors, present and future, without installing it there.
+
+    Arrow batches are also limited in bytes, unless the session sets a limit: at Spark's default, batches
+    of texts take hundreds of megabytes per executor outside its heap.
+    """
+    if not spark.conf.get(_BATCH_BYTES_SETTING, None):
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:

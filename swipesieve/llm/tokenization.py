@@ -1,7 +1,9 @@
 """Token ids of many texts at a time."""
 
 import functools
+import itertools
 import json
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,12 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 4096
+# The words whose ids a worker remembers: about 40 MB. Frequent words come early, so it keeps the first it meets.
+MAX_REMEMBERED_WORDS = 250_000
+_LONGEST_REMEMBERED_WORD = 16
+
+# The library encodes many short sequences faster than one long one.
+_WORDS_PER_SEQUENCE = 32
 
 # A space with white space before it and no word after it: the only kind at which byte-level BPE doesn't split.
 _SPACE_INSIDE_A_RUN = r"[\s\p{Z}\x0b\x85] ([\s\p{Z}\x0b\x85]|$)"
@@ -20,14 +27,15 @@ class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without special tokens added, packed as ``ID_TYPE``.
 
     A byte-level BPE never merges across the start of a word. With such a tokenizer each distinct word
-    of a batch is encoded only once, which saves most of the time. Any other encodes text by text.
+    of a batch is encoded at most once, which saves most of the time. Any other encodes text by text.
     """
 
     def __init__(self, definition: str) -> None:
+        self._splits_at_words = _splits_at_words(json.loads(definition))
+        self._remembered: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_words = _splits_at_words(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level vocabulary spells each byte with one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -38,31 +46,32 @@ class TextEncoder:
         if not self._splits_at_words:
             return [self._ids(text).tobytes() for text in texts]
         as_a_whole = pc.match_substring_regex(pa.array(texts, pa.large_string()), _SPACE_INSIDE_A_RUN).to_pylist()
-        heads = [text if whole else text.partition(" ")[0] for text, whole in zip(texts, as_a_whole, strict=True)]
-        tails = self._encode_by_word([text[len(head) :] for text, head in zip(texts, heads, strict=True)])
-        return [self._ids(head).tobytes() + tail for head, tail in zip(heads, tails, strict=True)]
-
-    def _encode_by_word(self, texts: list[str]) -> list[bytes]:
-        """Encode texts that are empty or start with a space."""
-        split = pc.list_slice(pc.split_pattern(pa.array(texts, pa.large_string()), " "), 1)
-        coded = split.flatten().dictionary_encode()
-        starts = range(0, len(coded.dictionary), _WORDS_PER_CALL)
-        parts = [self._encode_words(coded.dictionary.slice(start, _WORDS_PER_CALL)) for start in starts]
-        ids = pa.chunked_array(parts, pa.large_binary()).combine_chunks().take(coded.indices)
-        by_text = pa.ListArray.from_arrays(split.offsets, ids)
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+        split = [[text] if whole else text.split(" ") for text, whole in zip(texts, as_a_whole, strict=True)]
+        ids_of = self._look_up(set(itertools.chain.from_iterable(words[1:] for words in split))).__getitem__
+        return [self._ids(words[0]).tobytes() + b"".join(map(ids_of, words[1:])) for words in split]
+
+    def _look_up(self, words: set[str]) -> dict[str, bytes]:
         """The packed ids of each word with a space before it."""
-        ids = self._ids([" " + word for word in words.to_pylist()])
-        word_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
-        tokens_so_far = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        offsets = np.concatenate([[0], tokens_so_far]) * ID_TYPE.itemsize
-        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        options = {"add_special_tokens": False, "is_pretokenized": isinstance(text, list)}
-        return np.array(self._tokenizer.encode_batch_fast([text], **options)[0].ids, ID_TYPE)
+        found = dict(zip(words, map(self._remembered.get, words), strict=True))
+        unknown = [word for word, ids in found.items() if ids is None]
+        found.update(zip(unknown, self._encode_words([" " + word for word in unknown]), strict=True))
+        short = (word for word in unknown if len(word) <= _LONGEST_REMEMBERED_WORD)
+        for word in itertools.islice(short, MAX_REMEMBERED_WORDS - len(self._remembered)):
+            self._remembered[word] = found[word]
+        return found
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = array("I")
+        for start in range(0, len(words), _WORDS_PER_SEQUENCE):
+            sequence = words[start : start + _WORDS_PER_SEQUENCE]
+            ids.fromlist(self._tokenizer.encode_batch_fast([sequence], True, add_special_tokens=False)[0].ids)
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right") * ID_TYPE.itemsize
+        packed = np.asarray(ids, ID_TYPE).tobytes()
+        return [packed[start:end] for start, end in itertools.pairwise([0, *ends.tolist()])]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
 @functools.lru_cache(maxsize=1)
