@@ -5,13 +5,15 @@ No step lists the pairs of a bucket, and none drops a candidate:
 1. Documents with the same shingle set are represented by one of them.
 2. A passage that many documents share makes crowded buckets. A document leaves those if so many of its
    shingles are its own that it can't be similar to any other in them.
-3. Each document is verified beside the *pivot* that most of its buckets name. That connects most groups,
-   of any size, in linear work.
+3. Each document is verified, in a small *tile*, beside the *pivot* that most of its buckets name. Where a
+   pivot needs many tiles, their components send one member each into another such round. That connects
+   most groups, of any size, in linear work.
 4. Buckets that still span several components are settled exactly. Their members are cut into bounded
-   blocks, and two blocks meet in a *tile* only where they hold candidates that aren't connected yet.
+   blocks, and two blocks meet in a tile only where they hold candidates that aren't connected yet.
 """
 
 import itertools
+import math
 from dataclasses import dataclass
 from operator import itemgetter
 
@@ -26,12 +28,14 @@ from swipesieve.llm.set_verification import spanning_links
 from swipesieve.llm.superminhash import band_keys, rows_per_band, shingle_set, signatures
 from swipesieve.llm.tasks import Rows, in_chunks, map_partitions
 from swipesieve.llm.text import or_empty
+from swipesieve.operators.reshape import small_frame
 from swipesieve.session import shuffle_partitions
 from swipesieve.storage.scratch import materialize
 
 CROWDED_BUCKET = 32
 BLOCK_SHINGLES = 1 << 20
 BLOCK_DOCUMENTS = 2048
+PIVOT_TILES_PER_BLOCK = 32
 
 _SIGNED_AT_ONCE_BYTES = 2 << 20
 
@@ -100,13 +104,23 @@ def _label_originals(originals: DataFrame, texts: DataFrame, likeness: Likeness)
     texts = materialize(with_ids(texts, memberships.select("doc_id").distinct()))
     memberships = _without_loners(memberships, texts, likeness)
 
-    labels = connected_components(materialize(_verify(_seats_beside_pivots(memberships), texts, likeness)))
-    relabelled = memberships.drop("component_id").join(broadcast_if_small(labels), "doc_id", "left")
-    memberships = _undecided(relabelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    if memberships.isEmpty():
-        return labels
-    late_links = materialize(_verify(_seats_in_block_pairs(_in_blocks(memberships)), texts, likeness))
-    return connected_components(late_links.unionByName(labels.withColumnRenamed("component_id", "other_id")))
+    labels, contenders = small_frame(texts.sparkSession, [], "doc_id bigint, component_id bigint"), math.inf
+
+    def linked_by(seats: DataFrame) -> DataFrame:
+        # Stored first, or every task would need two Python workers at once.
+        return connected_components(materialize(_verify(seats, texts, likeness)).union(labels))
+
+    while not memberships.isEmpty():
+        followers = _followers(memberships)
+        count, most_tiles = followers.agg(F.count("*"), F.max("blocks")).first()
+        if 2 * count > contenders:
+            break
+        labels, contenders = linked_by(_seats_beside_pivots(followers)), count
+        relabelled = memberships.drop("component_id").join(broadcast_if_small(labels), "doc_id", "left")
+        memberships = _undecided(relabelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+        if most_tiles == 1:
+            break
+    return labels if memberships.isEmpty() else linked_by(_seats_in_block_pairs(_in_blocks(memberships)))
 
 
 def _undecided(memberships: DataFrame) -> DataFrame:
@@ -145,23 +159,29 @@ def _without_loners(memberships: DataFrame, texts: DataFrame, likeness: Likeness
     return _undecided(memberships.where(~is_crowded).unionByName(staying))
 
 
-def _seats_beside_pivots(memberships: DataFrame) -> DataFrame:
-    """One tile per block of a pivot's followers, with the pivot in each."""
-    followers = materialize(
-        memberships.where("doc_id <> pivot")
-        .groupBy("doc_id", "weight")
-        .agg(F.mode("pivot", deterministic=True).alias("pivot"))
+def _followers(memberships: DataFrame) -> DataFrame:
+    """Of each component, the member and the other ``pivot`` that share most buckets, with that pivot's ``blocks``."""
+    shared = memberships.where("component_id <> pivot").groupBy("component_id", "doc_id", "weight", "pivot").count()
+    closest = F.min_by(F.struct("doc_id", "weight", "pivot"), F.struct(-F.col("count"), "pivot", "doc_id"))
+    followers = materialize(shared.groupBy("component_id").agg(closest.alias("its")).select("component_id", "its.*"))
+    tiles = followers.groupBy("pivot").agg(F.ceil(PIVOT_TILES_PER_BLOCK * F.sum("weight")).alias("blocks"))
+    return materialize(salted_join(followers, tiles, "pivot"))
+
+
+def _seats_beside_pivots(followers: DataFrame) -> DataFrame:
+    """One tile per block of a pivot's followers, with the pivot in each. All in a tile are candidates."""
+    seats = followers.withColumn("tile", _block("pivot")).selectExpr(
+        "tile", "stack(2, doc_id, component_id, pivot, pivot) AS (doc_id, component_id)"
     )
-    placed = salted_join(followers, followers.groupBy("pivot").agg(_blocks_needed()), "pivot")
-    seats = placed.select(_block("pivot").alias("tile"), F.explode(F.array("doc_id", "pivot")).alias("doc_id"))
-    return seats.distinct().select("*", F.col("doc_id").alias("component_id"), F.array("tile").alias("buckets"))
+    return seats.distinct().withColumn("buckets", F.array("tile"))
 
 
 def _in_blocks(memberships: DataFrame) -> DataFrame:
     """Add each member's ``part`` and its ``block`` of that.
 
-    A component that fills a block is a part by itself, so that its blocks never have to meet. The others
-    of a family, which is what undecided buckets connect, make one part together.
+    A family is what undecided buckets connect. A component that outweighs the rest of its family, or fills
+    a block, is a part by itself, so that its blocks never have to meet. They are as small as that rest, which
+    goes to each of them. The other components of a family make one part together.
     """
     ties = memberships.select(F.col("component_id").alias("doc_id"), F.col("pivot").alias("other_id"))
     families = connected_components(ties).toDF("component_id", "family")
@@ -172,10 +192,19 @@ def _in_blocks(memberships: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
         .join(broadcast_if_small(families), "component_id", "left")
     )
-    is_large = F.col("weight") >= 1
-    part = F.xxhash64(is_large, F.when(is_large, F.col("component_id")).otherwise(F.coalesce("family", "component_id")))
-    components = materialize(components.select("component_id", "weight", part.alias("part")))
-    sized = salted_join(components, components.groupBy("part").agg(_blocks_needed()), "part", spread_by="component_id")
+    components = materialize(components.withColumn("family", F.coalesce("family", "component_id")))
+    totals = components.groupBy("family").agg(F.sum("weight").alias("family_weight"))
+    rest = F.least(F.greatest(F.col("family_weight") - F.col("weight"), F.lit(1 / PIVOT_TILES_PER_BLOCK)), F.lit(1))
+    is_large = F.col("weight") > rest
+    components = materialize(
+        salted_join(components, totals, "family", spread_by="component_id").select(
+            "component_id",
+            F.when(is_large, F.col("weight") / rest).otherwise(F.col("weight")).alias("weight"),
+            F.xxhash64(is_large, F.when(is_large, F.col("component_id")).otherwise(F.col("family"))).alias("part"),
+        )
+    )
+    parts = components.groupBy("part").agg(F.ceil(F.sum("weight")).alias("blocks"))
+    sized = salted_join(components, parts, "part", spread_by="component_id")
     placed = look_up(memberships, materialize(sized.drop("weight")), "component_id", "inner")
     return materialize(placed.select("bucket", "doc_id", "component_id", "part", _block("part").alias("block")))
 
@@ -183,7 +212,9 @@ def _in_blocks(memberships: DataFrame) -> DataFrame:
 def _seats_in_block_pairs(members: DataFrame) -> DataFrame:
     """Seat each document in one tile for every block that may hold a bucket-mate from another component."""
     present = members.groupBy("bucket", F.col("part").alias("other_part")).agg(
-        F.min("component_id").alias("first"), F.max("component_id").alias("last"), F.collect_set("block").alias("others")
+        F.min("component_id").alias("first"),
+        F.max("component_id").alias("last"),
+        F.collect_set("block").alias("others"),
     )
     facing = salted_join(members, present, "bucket").where("first <> component_id OR last <> component_id")
     per_document = facing.groupBy("doc_id", "component_id", "block").agg(
@@ -193,10 +224,6 @@ def _seats_in_block_pairs(members: DataFrame) -> DataFrame:
     return per_document.withColumn("other", F.explode("others")).select(tile, "doc_id", "component_id", "buckets")
 
 
-def _blocks_needed() -> Column:
-    return F.ceil(F.sum("weight")).alias("blocks")
-
-
 def _block(group: str) -> Column:
     return F.xxhash64(group, F.pmod(F.xxhash64("doc_id", group), F.col("blocks")))
 
