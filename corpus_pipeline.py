@@ -21,7 +21,8 @@ from swipesieve.llm.packing import cut_into_pieces, pack_pieces
 from swipesieve.operators.parallelism import spread
 from swipesieve.session import build_session
 from swipesieve.sources.parquet import read_table
-from swipesieve.storage.scratch import materialize
+from swipesieve.storage.folders import Folder
+from swipesieve.storage.scratch import shared_folder, temporary_results
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,17 +68,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` and return the packed pieces.
+
+    Each stage's result appears, once it is complete, under the stage's name in ``output``: by default a
+    new folder in the shared one. Stages whose result is there already are skipped, so a stopped run resumes.
+    """
+    results = Folder(spark, output) if output else shared_folder(spark).make_own("corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs), sf_dir))
+    for name, stage in STAGES:
+        if not (results / name).exists():
+            staged = results.staging_place()
+            with temporary_results(spark):
+                stage(spark, spread(docs), sf_dir).write.parquet(staged.path)
+            results.reveal(staged, name)
+        docs = spark.read.parquet((results / name).path)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for each stage's result; name it again to resume a stopped run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.output)

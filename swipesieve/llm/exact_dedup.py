@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swipesieve.llm.digest_index import DigestIndex
 from swipesieve.llm.joins import broadcast_if_small, look_up, one_row_per_id, salted_join
-from swipesieve.storage.scratch import materialize
+from swipesieve.storage.scratch import materialize, temporary_results
 
 # A lone space is left alone, which spares the regex engine nearly all replacements.
 _WHITE_SPACE_TO_REPLACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -39,15 +39,12 @@ def find_exact_copies(docs: DataFrame, earlier: Corpus | None = None) -> DataFra
     digests = materialize(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256")))
     arrivals = digests.select("doc_id", filter_key().alias("key"))
     index = earlier.index if earlier else DigestIndex.empty(docs.sparkSession)
-    hits = materialize(index.with_room_for(digests.count()).screen(arrivals))
-
-    suspects = _texts_of(hits, arrivals, texts, is_new=True)
-    if earlier:
-        live = index.entries.join(arrivals, ["doc_id", "key"], "left_anti")
-        resent = index.entries.select("doc_id", "key", F.lit(False).alias("was_new"))
-        suspects = suspects.join(resent, ["doc_id", "key"], "left").withColumn("is_new", F.isnull("was_new"))
-        suspects = suspects.drop("was_new").unionByName(_texts_of(hits, live, _normalized(earlier.docs), is_new=False))
-    copies = _verified_groups(materialize(suspects))
+    with temporary_results(docs.sparkSession) as lasting:
+        hits = materialize(index.with_room_for(digests.count()).screen(arrivals))
+        suspects = _texts_of(hits, arrivals, texts, is_new=True)
+        if earlier:
+            suspects = _with_live_documents(suspects, hits, earlier)
+        copies = materialize(_verified_groups(materialize(suspects)), lasting)
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return (
@@ -83,6 +80,12 @@ def _texts_of(hits: DataFrame, entries: DataFrame, texts: DataFrame, is_new: boo
     return texts.join(broadcast_if_small(suspects), "doc_id").withColumn("is_new", F.lit(is_new))
 
 
+def _with_live_documents(suspects: DataFrame, hits: DataFrame, earlier: Corpus) -> DataFrame:
+    """Add the live documents that were hit. One that is among the suspects already, sent again, isn't new."""
+    live = _texts_of(hits, earlier.index.entries, _normalized(earlier.docs), is_new=False)
+    return suspects.unionByName(live).groupBy("doc_id", "key", "text").agg(F.min("is_new").alias("is_new"))
+
+
 def _verified_groups(suspects: DataFrame) -> DataFrame:
     """Each suspect's ``keep_id`` and ``group_size`` among those of its bucket with the very same text."""
     members = suspects.select("doc_id", "is_new", F.struct("key", "text").alias("content"))

@@ -30,7 +30,7 @@ from swipesieve.llm.tasks import Rows, in_chunks, map_partitions
 from swipesieve.llm.text import or_empty
 from swipesieve.operators.reshape import small_frame
 from swipesieve.session import shuffle_partitions
-from swipesieve.storage.scratch import materialize
+from swipesieve.storage.scratch import materialize, temporary_results
 
 CROWDED_BUCKET = 32
 BLOCK_SHINGLES = 1 << 20
@@ -67,7 +67,8 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     sketches = materialize(_sketch(texts, likeness))
     copies = materialize(_same_sets(sketches))
     originals = sketches.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
-    labels = _label_originals(originals, texts, likeness).withColumnRenamed("doc_id", "original")
+    with temporary_results(docs.sparkSession) as lasting:
+        labels = materialize(_label_originals(originals, texts, likeness).toDF("original", "component_id"), lasting)
 
     represented = sketches.select("doc_id", "n_shingles").join(broadcast_if_small(copies), "doc_id", "left")
     labelled = look_up(represented.withColumn("original", F.coalesce("original", "doc_id")), labels, "original")

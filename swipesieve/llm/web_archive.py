@@ -19,7 +19,7 @@ from swipesieve.llm.text import or_empty
 from swipesieve.llm.warc_records import RECORD_SCHEMA, RESPONSE, REVISIT, Record, decode, encode, encode_info
 from swipesieve.session import shuffle_partitions
 from swipesieve.storage.folders import Folder
-from swipesieve.storage.scratch import materialize
+from swipesieve.storage.scratch import materialize, temporary_results
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
@@ -62,12 +62,13 @@ class WebArchive:
             raise TableExistsError(f"{archive.folder.path} already holds a web archive")
         location, limits = (archive.folder / "archives").make().path, (ARCHIVE_BYTES, ARCHIVE_RECORDS)
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        captures = map_partitions(
-            _records(pages, min_revisit_bytes),
-            lambda rows: _write_archives(rows, location, date, *limits),
-            "url string, page_id bigint, archive string, offset bigint, length bigint",
-        )
-        CaptureIndex.build(materialize(captures), archive.index.folder)
+        with temporary_results(pages.sparkSession):
+            captures = map_partitions(
+                _records(pages, min_revisit_bytes),
+                lambda rows: _write_archives(rows, location, date, *limits),
+                "url string, page_id bigint, archive string, offset bigint, length bigint",
+            )
+            CaptureIndex.build(materialize(captures), archive.index.folder)
         return archive
 
     @property

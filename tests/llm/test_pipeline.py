@@ -33,4 +33,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_odd_rows_and_no_rows_pass_through_all_stages(spark, tmp_path, condition, packed_ids):
     odd_documents(spark).where(condition).write.parquet(str(tmp_path / "documents.parquet"))
     small_frame(spark, [], LABEL_COLUMNS).write.parquet(str(tmp_path / "labels.parquet"))
-    assert set(column(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == packed_ids
+    packed, resumed = (corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")) for _ in range(2))
+    assert set(column(packed, "doc_id")) == packed_ids and resumed.inputFiles() == packed.inputFiles()
