@@ -19,7 +19,9 @@ from swipesieve.plans.common_sql import CSV_LINES, feature_state
 from swipesieve.plans.features_sql import FEATURE_TABLE_ROLLBACK
 from swipesieve.plans.ingestion_sql import CSV_APPEND_NEXT_IDS, CSV_QUARANTINE_REPORT
 from swipesieve.plans.training import csv_to_gold_end_to_end
-from swipesieve.schema import FRAUD_MODEL, KEY, VERDICT
+from swipesieve.schema import CSV_SCHEMA, FRAUD_MODEL, KEY, VERDICT
+from swipesieve.sources.csv_exports import header_schema
+from swipesieve.sources.json_lines import LANDING_FORMAT
 from swipesieve.sources.text_files import read_lines
 from swipesieve.storage import folders
 from swipesieve.storage.folders import Folder
@@ -101,6 +103,12 @@ def test_running_streams_pick_up_a_file_that_lands_later(spark, workspace, tmp_p
     assert_same_rows(table.read(["speed", "amount"]).where(f"{KEY} = 0"), [(0, 99.0, None)])
 
 
+def test_a_load_reports_its_highest_id(spark, workspace, export):
+    lines = read_lines(spark, export)
+    layout = LANDING_FORMAT.with_values(header_schema(lines, CSV_SCHEMA))
+    assert load_csv(lines, workspace, workspace.feeds / "landing", layout=layout).highest_id == PAYMENTS - 1
+
+
 def test_a_first_load_refuses_existing_tables(spark, workspace, export):
     Medallion.declare(workspace)
     with pytest.raises(TableExistsError, match="bronze, features, labels"):
