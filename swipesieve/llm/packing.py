@@ -11,6 +11,7 @@ from collections import Counter, defaultdict, deque
 from operator import itemgetter
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ PIECES_PER_SHARD = 100_000
 SEARCH_STEPS_PER_PIECE = 8
 MIN_SEARCH_STEPS = 100_000
 
-_TOKENIZED_AT_ONCE_BYTES = 1 << 20
+_TOKENIZED_AT_ONCE_BYTES = 16 << 20
 
 
 def cut_into_pieces(
@@ -52,12 +53,14 @@ def cut_into_pieces(
         for chunk in in_chunks(rows, _TOKENIZED_AT_ONCE_BYTES):
             doc_ids, texts = zip(*chunk, strict=True)
             sightings = Counter()
-            for doc_id, body in zip(doc_ids, encoder_for(definition.value).encode(list(texts)), strict=True):
+            for doc_id, body in zip(doc_ids, encoder_for(definition.value).encode(texts), strict=True):
                 ids, total = body + end, len(body) // width + 1
                 sightings[doc_id] += 1
                 edges = [0, *range((total - 1) % sequence_length + 1, total + 1, sequence_length)]
                 for piece, (start, stop) in enumerate(itertools.pairwise(edges)):
                     yield doc_id, piece, start, stop - start, ids[start * width : stop * width], sightings[doc_id]
+            # Workers outlive their task, and Arrow's allocator would keep the chunk's memory for as long.
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sighting int"
     pieces = map_partitions(docs.select("doc_id", or_empty("text")), cut, schema)

@@ -3,7 +3,7 @@
 import functools
 import itertools
 import json
-from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,27 +12,26 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-# The words whose ids a worker remembers: about 40 MB. Frequent words come early, so it keeps the first it meets.
-MAX_REMEMBERED_WORDS = 250_000
-_LONGEST_REMEMBERED_WORD = 16
+_TEXTS_AT_ONCE = 256
+_WORDS_AT_ONCE = 4096
 
 # The library encodes many short sequences faster than one long one.
 _WORDS_PER_SEQUENCE = 32
 
+_WHITE_SPACE = r"[\s\p{Z}\x0b\x85]"
 # A space with white space before it and no word after it: the only kind at which byte-level BPE doesn't split.
-_SPACE_INSIDE_A_RUN = r"[\s\p{Z}\x0b\x85] ([\s\p{Z}\x0b\x85]|$)"
+_SPACE_INSIDE_A_RUN = f"{_WHITE_SPACE} ({_WHITE_SPACE}|$)"
 
 
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without special tokens added, packed as ``ID_TYPE``.
 
     A byte-level BPE never merges across the start of a word. With such a tokenizer each distinct word
-    of a batch is encoded at most once, which saves most of the time. Any other encodes text by text.
+    of a batch is encoded only once, which saves most of the time. Any other encodes text by text.
     """
 
     def __init__(self, definition: str) -> None:
         self._splits_at_words = _splits_at_words(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -41,34 +40,35 @@ class TextEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
+    def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
+        """The packed ids of each text. Only the list of words spans the whole batch; the rest is done in slices."""
         if not self._splits_at_words:
-            return [self._ids(text).tobytes() for text in texts]
-        as_a_whole = pc.match_substring_regex(pa.array(texts, pa.large_string()), _SPACE_INSIDE_A_RUN).to_pylist()
-        split = [[text] if whole else text.split(" ") for text, whole in zip(texts, as_a_whole, strict=True)]
-        ids_of = self._look_up(set(itertools.chain.from_iterable(words[1:] for words in split))).__getitem__
-        return [self._ids(words[0]).tobytes() + b"".join(map(ids_of, words[1:])) for words in split]
-
-    def _look_up(self, words: set[str]) -> dict[str, bytes]:
+            yield from (self._ids(text).tobytes() for text in texts)
+            return
+        slices = [_split(texts[start : start + _TEXTS_AT_ONCE]) for start in range(0, len(texts), _TEXTS_AT_ONCE)]
+        all_words = pa.chunked_array([words.values for _, words in slices], pa.string())
+        coded = all_words.dictionary_encode().combine_chunks()
+        starts = range(0, len(coded.dictionary), _WORDS_AT_ONCE)
+        parts = [self._encode_words(coded.dictionary.slice(start, _WORDS_AT_ONCE)) for start in starts]
+        ids_of_words, done = pa.chunked_array(parts, pa.large_binary()).combine_chunks(), 0
+        for heads, words in slices:
+            ids = ids_of_words.take(coded.indices.slice(done, len(words.values)))
+            tails = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary()))
+            yield from (self._ids(head).tobytes() + tail for head, tail in zip(heads, tails.to_pylist(), strict=True))
+            done += len(words.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word with a space before it."""
-        found = dict(zip(words, map(self._remembered.get, words), strict=True))
-        unknown = [word for word, ids in found.items() if ids is None]
-        found.update(zip(unknown, self._encode_words([" " + word for word in unknown]), strict=True))
-        short = (word for word in unknown if len(word) <= _LONGEST_REMEMBERED_WORD)
-        for word in itertools.islice(short, MAX_REMEMBERED_WORDS - len(self._remembered)):
-            self._remembered[word] = found[word]
-        return found
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = array("I")
-        for start in range(0, len(words), _WORDS_PER_SEQUENCE):
-            sequence = words[start : start + _WORDS_PER_SEQUENCE]
-            ids.fromlist(self._tokenizer.encode_batch_fast([sequence], True, add_special_tokens=False)[0].ids)
-        word_ends = np.cumsum([len(word.encode()) for word in words])
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right") * ID_TYPE.itemsize
-        packed = np.asarray(ids, ID_TYPE).tobytes()
-        return [packed[start:end] for start, end in itertools.pairwise([0, *ends.tolist()])]
+        # Words are encoded side by side, but one that is empty or starts with white space might merge with the last.
+        opens = pc.match_substring_regex(words, f"^({_WHITE_SPACE}|$)").to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(opens | (np.arange(len(words)) % _WORDS_PER_SEQUENCE == 0))
+        runs = pc.binary_join(pa.ListArray.from_arrays([*starts, len(words)], words), " ").to_pylist()
+        encoded = self._tokenizer.encode_batch_fast([" " + run for run in runs], add_special_tokens=False)
+        ids = np.fromiter(itertools.chain.from_iterable(sequence.ids for sequence in encoded), ID_TYPE)
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        tokens_so_far = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
+        offsets = np.concatenate([[0], tokens_so_far]) * ID_TYPE.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -80,6 +80,14 @@ def encoder_for(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def _split(texts: Sequence[str]) -> tuple[list[str], pa.ListArray]:
+    """Each text's head, which is encoded as it is, and the words after that, each of which follows a space."""
+    as_a_whole = pc.match_substring_regex(pa.array(texts, pa.large_string()), _SPACE_INSIDE_A_RUN).to_pylist()
+    heads = [text if whole else text.partition(" ")[0] for text, whole in zip(texts, as_a_whole, strict=True)]
+    tails = pa.array([text[len(head) :] for text, head in zip(texts, heads, strict=True)], pa.string())
+    return heads, pc.list_slice(pc.split_pattern(tails, " "), 1)
+
+
 def _splits_at_words(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (

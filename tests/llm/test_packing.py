@@ -85,7 +85,7 @@ def test_encoding_in_batches_gives_the_ids_of_the_tokenizer(name):
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     encoder = TextEncoder(definition)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [each.ids for each in expected]
-    assert encoder.encode([""]) == [b""]
+    assert list(encoder.encode([""])) == [b""]
 
 
 def test_the_layout_of_a_table_matches_brute_force_and_is_no_worse_than_best_fit(spark, medium_tables):
