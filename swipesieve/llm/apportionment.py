@@ -1,48 +1,57 @@
-"""Dividing a total among claimants, in proportion and in whole units, with window functions."""
+"""Dividing a total among claimants, in proportion and in whole units.
 
+Claimants are ranked on a ``Timeline``, so no task sees all of them however many there are. Both functions
+read their input several times: pass a stored table.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipesieve.llm.joins import look_up
+from swipesieve.operators.timeline import Timeline, Total
+from swipesieve.storage.scratch import materialize
+
 
-def capped_shares(claims: DataFrame) -> DataFrame:
+def capped_shares(claims: DataFrame, total: float, tie_break: str) -> DataFrame:
     """Add each row's ``target``: its share of ``total`` by ``weight``, but no more than its ``cap``.
 
     What capped rows can't take is shared among the others by weight, until none is above its cap. Rows
     fill up in the order of ``cap / weight``, so the final amount per unit of weight is the greatest of
     those that result from taking the rows before some row as full. A weight of 0 gets nothing.
+    ``tie_break`` must be unique.
     """
-    everyone = Window.partitionBy()
-    filling = everyone.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "cap", "weight")
-    taken_by_full = F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("cap")
-    weight_of_full = F.sum("weight").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
-    level = F.try_divide(F.col("total") - taken_by_full, F.sum("weight").over(everyone) - weight_of_full)
-    target = F.least(F.col("cap").cast("double"), F.coalesce(F.max("level").over(everyone), F.lit(0)) * F.col("weight"))
-    return claims.withColumn("level", F.when(F.col("weight") > 0, level)).withColumn("target", target).drop("level")
+    weighted = claims.where(F.col("weight") > 0).withColumn("_full_at", F.try_divide("cap", "weight"))
+    filling = Timeline(weighted, (), ["_full_at", tie_break]).scan(
+        weighted, before={"_given": Total(F.col("cap"))}, after={"_later_weight": Total(F.col("weight"))}
+    )
+    level = filling.agg(F.max((total - F.col("_given")) / (F.col("weight") + F.col("_later_weight")))).first()[0]
+    return claims.withColumn("target", F.least(F.col("cap").cast("double"), (level or 0.0) * F.col("weight")))
 
 
 def sainte_lague(claims: DataFrame, within: Sequence[str], tie_break: str) -> DataFrame:
     """Add each row's ``quota`` of its group's ``seats``, by the highest quotients ``votes / (2 * held + 1)``.
 
     Seats are not dealt one by one. Rounding the shares of a slightly smaller and of a slightly larger
-    house brackets every quota, and only the quotients in between, three per row on average, are ranked.
-    Equal quotients go to the smaller ``tie_break``, which must be unique in a group. A group without
-    votes gets no seats.
+    house brackets every quota. A row's sure seats make one bid that goes before all others, and only the
+    quotients in between, three per row on average, are bids of their own. Equal quotients go to the smaller
+    ``tie_break``, which must be unique in a group. A group without votes gets no seats.
     """
-    group = Window.partitionBy(*within)
-    share, rivals = F.coalesce(F.try_divide("votes", F.sum("votes").over(group)), F.lit(0)), F.count("*").over(group)
-    bracketed = claims.withColumns(
-        {
-            "_sure": F.floor(share * F.greatest(F.col("seats") - rivals, F.lit(0)) + 0.5),
-            "_most": F.floor(share * (F.col("seats") + rivals) + 0.5),
-        }
-    ).withColumn("_open", F.col("seats") - F.sum("_sure").over(group))
-    quotient = F.col("votes") / (2 * F.col("_held") + 1)
-    place = F.row_number().over(group.orderBy(quotient.desc(), tie_break, "_held"))
-    return (
-        bracketed.withColumn("_held", F.explode(F.sequence("_sure", "_most")))
-        .withColumn("_won", (place <= F.col("_open")) & (F.col("votes") > 0))
-        .groupBy(*claims.columns)
-        .agg((F.min("_sure") + F.count_if("_won")).alias("quota"))
+    housed = claims.withColumn("_house", F.struct(F.lit(0).alias("_any"), *within))
+    houses = housed.groupBy("_house").agg(F.sum("votes").alias("_all_votes"), F.count("*").alias("_rivals"))
+    share = F.coalesce(F.try_divide("votes", "_all_votes"), F.lit(0))
+    sure = F.floor(share * F.greatest(F.col("seats") - F.col("_rivals"), F.lit(0)) + 0.5)
+    most = F.floor(share * (F.col("seats") + F.col("_rivals")) + 0.5)
+
+    is_sure = F.col("_held") < sure
+    quotient = F.when(is_sure, math.inf).otherwise(F.col("votes") / (2 * F.col("_held") + 1))
+    bids = (
+        look_up(materialize(housed), materialize(houses), "_house", "inner", spread_by=tie_break)
+        .withColumn("_held", F.explode(F.sequence(sure - 1, most)))
+        .withColumns({"_turn": -quotient, "_wanted": F.when(is_sure, sure).otherwise(1)})
     )
+    ranked = Timeline(bids, within, ["_turn", tie_break, "_held"]).scan(bids, before={"_gone": Total(F.col("_wanted"))})
+    won = F.when((F.col("_gone") < F.col("seats")) & (F.col("votes") > 0), F.col("_wanted")).otherwise(0)
+    return ranked.groupBy(*claims.columns).agg(F.sum(won).alias("quota"))

@@ -2,11 +2,10 @@
 
 The mix is a number of equal blocks. They are apportioned to the sources by their targets, and each
 source's to the shards by its words there. In a shard, a source's documents form a ring in seeded order,
-and its quota is that many consecutive blocks from a seeded one on, going round again to upsample. Shards
-are equal random parts of the corpus, so a hot source loads all of them alike.
+and its quota is that many consecutive blocks from a seeded one on, going round again to upsample. Every
+source has as many shards as its own documents need, so a hot one is spread and a small one stays whole.
 """
 
-import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,14 +13,17 @@ from pyspark.sql import functions as F
 
 from swipesieve.functions.sql import quote
 from swipesieve.llm.apportionment import capped_shares, sainte_lague
-from swipesieve.llm.joins import broadcast_if_small, one_row_per_id
+from swipesieve.llm.joins import broadcast_if_small, look_up, one_row_per_id
 from swipesieve.llm.text import words
-from swipesieve.storage.scratch import materialize
+from swipesieve.operators.timeline import number_rows
+from swipesieve.storage.scratch import materialize, temporary_results
 
 BLOCK_WORDS = 256
-MIN_BLOCKS_PER_SOURCE = 500
+MIN_BLOCKS_PER_SHARD = 500
 DOCUMENTS_PER_SHARD = 10_000
 
+_OF_SOURCE = ("place", "source_size", "target", "block", "seats")
+
 # A source's weight, from its name and its place, from 0, among all sources by code point, null last.
 Weights = Callable[[Column, Column], Column]
 
@@ -46,11 +48,11 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
 
     The mix has ``share`` of the corpus's words, divided among the values of ``source`` by weight. None
     gives more than ``max_epochs`` times its size; the others make up for that. A block has ``BLOCK_WORDS``
-    words, or fewer if the smallest target would otherwise have under ``MIN_BLOCKS_PER_SOURCE`` of them.
+    words, or fewer if the shards of some source would otherwise give under ``MIN_BLOCKS_PER_SHARD`` each.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken`` (repeats counted),
-    ``source``, ``shard`` and the ``spans`` of words taken, one per repeat. All but two documents per
-    source and shard are taken whole. The result depends only on the rows and the ``seed``; equal
+    ``source``, ``shard`` (of that source) and the ``spans`` of words taken, one per repeat. All but two
+    documents per shard are taken whole. The result depends only on the rows and the ``seed``; equal
     quotients go to the earlier source or shard.
 
     A null or blank text has size 0, and a null source is a source like any other. A document longer than
@@ -59,18 +61,21 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
     """
     size = F.size(words(F.coalesce("text", F.lit("")))).cast("bigint").alias("size")
     sizes = materialize(one_row_per_id(docs.select("doc_id", "source", "text")).select("doc_id", "source", size))
-    shards = max(1, math.ceil(sizes.count() / DOCUMENTS_PER_SHARD))
     # Structs that hold null are equal, so the null source joins like any other.
-    placed = sizes.withColumns(
-        {"origin": F.struct("source"), "shard": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards))}
-    )
-    rings = materialize(placed.groupBy("origin", "shard").agg(F.sum("size").alias("ring")))
-    runs = materialize(_runs(rings, _source_quotas(rings, weights, share, max_epochs), max_epochs, seed))
-
-    order = Window.partitionBy("shard", "origin").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    origin = F.struct("source").alias("origin")
+    with temporary_results(docs.sparkSession) as lasting:
+        quotas = _source_quotas(sizes, weights, share, max_epochs)
+        sources = materialize(quotas.select(origin, "shards", *_OF_SOURCE), lasting)
+        placed = look_up(sizes.select("*", origin), sources, "origin", "inner").withColumn(
+            "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards"))
+        )
+        rings = materialize(placed.groupBy(*_OF_SOURCE, "shard").agg(F.sum("size").alias("ring")))
+        runs = materialize(_runs(rings, max_epochs, seed), lasting)
+
+    order = Window.partitionBy("place", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    lined_up = placed.repartition("shard").withColumn("before", before)
-    spanned = lined_up.join(broadcast_if_small(runs), ["origin", "shard"]).withColumn("spans", _spans(max_epochs))
+    lined_up = placed.withColumn("before", before).join(broadcast_if_small(runs), ["place", "shard"])
+    spanned = lined_up.withColumn("spans", _spans(max_epochs))
     taken = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["n_words"])
     return spanned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "shard", "spans")
 
@@ -84,33 +89,30 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select("document.*")
 
 
-def _source_quotas(rings: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
-    """Each source's target and its quota of blocks. Only this table, of one row per source, is ordered as a whole."""
-    everyone, source = Window.partitionBy(), F.col("origin.source")
-    place = F.row_number().over(everyone.orderBy(source.asc_nulls_last())) - 1
-    sources = rings.groupBy("origin").agg(F.sum("ring").alias("source_size"))
-    claims = sources.withColumns(
-        {
-            "weight": weights(source, place),
-            "cap": max_epochs * F.col("source_size"),
-            "total": share * F.sum("source_size").over(everyone),
-        }
+def _source_quotas(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
+    """Each source's ``place``, ``shards`` and ``target``, and its ``seats``: its quota of blocks of ``block`` words."""
+    sources = sizes.groupBy(F.isnull("source").alias("is_unnamed"), "source").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.count("*") / DOCUMENTS_PER_SHARD).alias("shards")
+    )
+    claims = materialize(
+        number_rows(materialize(sources), ["is_unnamed", "source"], "place").withColumns(
+            {"weight": weights(F.col("source"), F.col("place")), "cap": max_epochs * F.col("source_size")}
+        )
     )
-    smallest = F.min(F.nullif("target", F.lit(0.0))).over(everyone)
-    block = F.greatest(F.least(F.floor(smallest / MIN_BLOCKS_PER_SOURCE), F.lit(BLOCK_WORDS)), F.lit(1))
-    targets = capped_shares(claims).withColumns({"place": place, "block": block})
-    seats = F.round(F.sum("target").over(everyone) / F.col("block")).cast("bigint")
-    quotas = sainte_lague(targets.withColumns({"votes": F.col("target"), "seats": seats}), [], "place")
-    return quotas.select("origin", "source_size", "target", "block", F.col("quota").alias("seats"))
+    targets = capped_shares(claims, share * (claims.agg(F.sum("source_size")).first()[0] or 0), "place")
+    mix, smallest = targets.where("target > 0").agg(F.sum("target"), F.min(F.col("target") / F.col("shards"))).first()
+    block = max(1, min(int((smallest or 0) / MIN_BLOCKS_PER_SHARD), BLOCK_WORDS))
+    house = {"votes": F.col("target"), "block": F.lit(block), "seats": F.lit(round((mix or 0) / block)).cast("bigint")}
+    return sainte_lague(targets.withColumns(house), [], "place").withColumn("seats", F.col("quota"))
 
 
-def _runs(rings: DataFrame, sources: DataFrame, max_epochs: int, seed: int) -> DataFrame:
+def _runs(rings: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     """Where on each ring the selected blocks ``start`` and ``stop``, in words."""
-    quotas = sainte_lague(rings.join(sources, "origin").withColumn("votes", F.col("ring")), ["origin"], "shard")
+    quotas = sainte_lague(rings.withColumn("votes", F.col("ring")), ["place"], "shard")
     blocks = F.greatest(F.ceil(F.col("ring") / F.col("block")), F.lit(1))
-    start = F.pmod(F.xxhash64(F.lit(seed), "origin", "shard"), blocks) * F.col("block")
+    start = F.pmod(F.xxhash64(F.lit(seed), "place", "shard"), blocks) * F.col("block")
     stop = start + F.least(F.col("quota") * F.col("block"), max_epochs * F.col("ring"))
-    return quotas.select("origin", "shard", "source_size", "target", "ring", start.alias("start"), stop.alias("stop"))
+    return quotas.select("place", "shard", "ring", start.alias("start"), stop.alias("stop"))
 
 
 def _spans(max_epochs: int) -> Column:

@@ -56,6 +56,15 @@ def skewed(monkeypatch):
     return [*rows, (-1, None, "en", "empty")]
 
 
+@pytest.mark.parametrize("within", [[], ["house"]])
+def test_a_house_that_spans_many_tasks_gets_the_same_quotas(spark, tiny_hot_keys, as_if_huge, within):
+    draw = random.Random(3)
+    votes = [draw.choice([0, 1, 3, 15, draw.randrange(200)]) for _ in range(300)]
+    rows = [(7, party, own, 1000) for party, own in enumerate(votes)]
+    quotas = sainte_lague(small_frame(spark, rows, "house int, party int, votes bigint, seats bigint"), within, "party")
+    assert_same_rows(quotas.select("party", "quota"), enumerate(seat_by_seat(votes, 1000)))
+
+
 def test_quotas_equal_dealing_the_seats_one_by_one(spark):
     draw, rows, expected = random.Random(8), [], []
     for house in range(150):
@@ -81,6 +90,21 @@ def test_capped_sources_pass_their_excess_on_and_few_documents_are_cut(spark, sk
     assert max(Counter((row.source, row.shard) for row in rows if row.size and row.taken % row.size).values()) <= 2
 
 
+def test_a_source_of_short_documents_reaches_its_cap_in_a_corpus_of_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "DOCUMENTS_PER_SHARD", 4)
+    rows = [(number, *(("word", "thin") if number % 4 == 0 else (prose(number, 9), "bulk"))) for number in range(8000)]
+    docs = small_frame(spark, rows, "doc_id bigint, text string, source string")
+    assert_meets_targets(plan_mix(docs, jobs.SOURCE_WEIGHTS), rows)
+
+
+def test_more_sources_than_one_task_takes_meet_their_targets(spark, tiny_hot_keys):
+    draw = random.Random(5)
+    sources = [None, "", *(f"site-{number}" for number in range(400))]
+    rows = [(number, prose(number, draw.choice([0, 2, 30, 200])), draw.choice(sources)) for number in range(1200)]
+    docs = small_frame(spark, rows, "doc_id bigint, text string, source string")
+    assert_meets_targets(plan_mix(docs, jobs.SOURCE_WEIGHTS), rows)
+
+
 def test_only_the_seed_changes_the_selection(spark, skewed):
     docs, weights = small_frame(spark, skewed, DOCUMENT_COLUMNS), named_weights({"hot": 3, None: 1})
     first = plan_mix(docs, weights, share=0.2).collect()
