@@ -8,12 +8,12 @@ whatever the signals' distribution. That covers all such cutoffs at once, so the
 from the same labels. Bonferroni's correction extends the guarantee to all strata together.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipesieve.llm.text import let
 from swipesieve.storage.scratch import materialize
 
 GRID_STEPS = 200
@@ -71,16 +71,25 @@ def select_cutoffs(
 
 
 def affordable_blocks(n: Column, risk: float, significance: float) -> Column:
-    """The greatest ``m`` with ``P(Binomial(n, risk) < m) <= significance``, summed term by term."""
-    log_odds = math.log(risk / (1 - risk))
+    """The greatest ``m`` with ``P(Binomial(n, risk) < m) <= significance``, summed term by term.
 
-    def state(log_term: Column, tail: Column, blocks: Column) -> Column:
-        return F.struct(log_term.alias("log_term"), tail.alias("tail"), blocks.alias("blocks"))
+    Time and memory grow only as the root of ``n``. By Bernstein's inequality the terms that are left out,
+    far from the mean, add up to less than 1e-25, which no double beside 1 can hold.
+    """
+    reach = 12 * F.sqrt(n * risk * (1 - risk)) + 40
+    first, last = F.greatest(F.floor(n * risk - reach), F.lit(0)), F.least(F.ceil(n * risk + reach), n)
+
+    def state(term: Column, tail: Column, blocks: Column) -> Column:
+        return F.struct(term.alias("term"), tail.alias("tail"), blocks.alias("blocks"))
+
+    def summed(limit: Column) -> Column:
+        """The terms in units of the first: their whole ``tail``, and how many ``blocks`` keep it within the limit."""
+
+        def add_term(before: Column, k: Column) -> Column:
+            tail = before["tail"] + before["term"]
+            term = before["term"] * (n - k) / (k + 1) * risk / (1 - risk)
+            return state(term, tail, before["blocks"] + (tail <= limit).cast("bigint"))
 
-    def add_term(before: Column, k: Column) -> Column:
-        tail = before["tail"] + F.exp(before["log_term"])
-        log_term = before["log_term"] + F.log((n - k) / (k + 1)) + log_odds
-        return state(log_term, tail, before["blocks"] + (tail <= significance).cast("int"))
+        return F.aggregate(F.sequence(first, last), state(F.lit(1.0), F.lit(0.0), first), add_term)
 
-    counts = F.sequence(F.lit(0).cast("bigint"), F.floor(n * risk))
-    return F.aggregate(counts, state(n * math.log1p(-risk), F.lit(0.0), F.lit(0)), add_term)["blocks"]
+    return let(significance * summed(F.lit(0.0))["tail"], summed)["blocks"]

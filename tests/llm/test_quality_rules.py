@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,12 @@ def test_the_binomial_tail_is_exact(spark, n):
     assert spark.range(n, n + 1).select(affordable_blocks(F.col("id"), 0.1, 0.05)).first()[0] == blocks
 
 
+def test_a_stratum_with_billions_of_labels_gets_its_bound(spark):
+    n = 30 * 10**9
+    blocks = spark.range(n, n + 1).select(affordable_blocks(F.col("id"), 0.1, 0.05)).first()[0]
+    assert blocks == pytest.approx(NormalDist(0.1 * n, math.sqrt(0.09 * n)).inv_cdf(0.05), abs=2)
+
+
 def test_the_guarantee_holds_in_all_strata_even_where_strictness_would_pay(spark):
     holdout = spark.range(160_000).selectExpr(
         "id % 100 AS stratum",
