@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesieve.llm import urls
 from swipesieve.llm.joins import look_up
 from swipesieve.llm.text import ascii_lower, let, or_empty
+from swipesieve.storage.folders import Folder
 from swipesieve.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -32,6 +33,7 @@ UNWANTED_HOST_WORDS = (
 
 _EXAMPLES_PER_TASK = 25_000
 _PRIOR_URLS = 20
+_FOLDS = 5
 _SUFFIXES = {"host_suffix": urls.host, "file_suffix": urls.path}
 
 
@@ -62,7 +64,8 @@ class UrlClassifier:
     ) -> UrlClassifier:
         """Learn from rows of ``url`` and boolean ``blocked``.
 
-        Suffix statistics cover all labelled URLs; the trees are fitted on a seeded sample of at most
+        Suffix statistics cover all labelled URLs, but a URL sees only those of the other folds, so that a
+        rare suffix can't give its own label away. The trees are fitted on a seeded sample of at most
         ``max_examples``. Rows with a null are ignored. A URL counts once, as blocked if any of its rows
         says so. With one class there are no trees and every URL gets that class; with no rows, allow.
         """
@@ -80,6 +83,23 @@ class UrlClassifier:
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
         return cls(booster.fit(dealt), statistics, blocked_share)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> UrlClassifier:
+        """A classifier that ``save`` wrote."""
+        folder = Folder(spark, path)
+        blocked_share = float(folder.read_text("blocked_share"))
+        trees = GBTClassificationModel.load((folder / "trees").path) if (folder / "trees").exists() else None
+        return cls(trees, {name: spark.read.parquet((folder / name).path) for name in _SUFFIXES}, blocked_share)
+
+    def save(self, path: str) -> None:
+        """Write the classifier to a folder that doesn't hold one yet. It can be loaded only once it is complete."""
+        folder = Folder(self.suffix_statistics["host_suffix"].sparkSession, path)
+        for name, counts in self.suffix_statistics.items():
+            counts.write.parquet((folder / name).path)
+        if self.trees:
+            self.trees.save((folder / "trees").path)
+        folder.publish_text("blocked_share", repr(self.blocked_share))
+
     def score(self, pages: DataFrame) -> DataFrame:
         """Each row's ``page_id``, its ``url`` (null as empty) and ``score``, the probability that it should go."""
         rows = pages.select("page_id", or_empty("url"))
@@ -92,7 +112,7 @@ class UrlClassifier:
         features = list(lexical_features(F.col("url")).values())
         for name, counts in self.suffix_statistics.items():
             rows = look_up(rows.withColumn(name, _suffix(name)), counts, name, spread_by=spread_by)
-            seen, blocked = (F.coalesce(f"{name}_{count}", F.lit(0)) for count in ("seen", "blocked"))
+            seen, blocked = (F.coalesce(F.col(f"{name}_{count}")[_fold()], F.lit(0)) for count in ("seen", "blocked"))
             features += [F.log1p(seen), (blocked + _PRIOR_URLS * self.blocked_share) / (seen + _PRIOR_URLS)]
         return rows.withColumn("features", array_to_vector(F.array(*(value.cast("double") for value in features))))
 
@@ -169,6 +189,13 @@ def _suffix(name: str) -> Column:
     return ascii_lower(F.regexp_extract(_SUFFIXES[name](F.col("url")), r"\.([A-Za-z0-9-]{1,24})(:[0-9]+)?$", 1))
 
 
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(_FOLDS))
+
+
 def _suffix_counts(examples: DataFrame, name: str) -> DataFrame:
-    by_suffix = examples.groupBy(_suffix(name).alias(name))
-    return by_suffix.agg(F.count("*").alias(f"{name}_seen"), F.sum("label").alias(f"{name}_blocked"))
+    """For each suffix and fold, how many URLs of the other folds were seen and blocked."""
+    elsewhere = [_fold() != fold for fold in range(_FOLDS)]
+    seen = F.array(*map(F.count_if, elsewhere))
+    blocked = F.array(*(F.count_if(is_elsewhere & (F.col("label") == 1)) for is_elsewhere in elsewhere))
+    return examples.groupBy(_suffix(name).alias(name)).agg(seen.alias(f"{name}_seen"), blocked.alias(f"{name}_blocked"))

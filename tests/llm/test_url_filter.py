@@ -18,7 +18,7 @@ from swipesieve.llm.url_filter import (
 )
 from swipesieve.operators.reshape import small_frame
 from tests.llm.support import PAGE_COLUMNS, column, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, roc_auc
 
 LABELLED = "url string, blocked boolean"
 
@@ -53,6 +53,21 @@ def test_trees_judge_unseen_hosts_by_spelling_and_suffix(spark, classifier):
     assert sum((verdicts[number] == BLOCK) == label for number, label in enumerate(blocked)) >= 294
 
 
+def test_a_suffix_that_occurs_once_does_not_give_its_label_away(spark):
+    draw = random.Random(4)
+    rows = [(f"http://a.test/file.{number:04d}", draw.random() < 0.5) for number in range(600)]
+    fitted = UrlClassifier.fit(small_frame(spark, rows, LABELLED), trees=2, depth=2)
+    scores = dict(fitted.score(pages(spark, [url for url, _ in rows])).select("url", "score").collect())
+    assert roc_auc([blocked for _, blocked in rows], [scores[url] for url, _ in rows]) < 0.65
+
+
+def test_a_saved_classifier_scores_alike_with_trees_or_without(spark, classifier, tmp_path):
+    crawl = pages(spark, [url for url, _ in labelled_urls(3, 50)])
+    for name, fitted in {"trained": classifier, "empty": UrlClassifier.fit(small_frame(spark, [], LABELLED))}.items():
+        fitted.save(str(tmp_path / name))
+        assert_same_rows(UrlClassifier.load(spark, str(tmp_path / name)).score(crawl), fitted.score(crawl).collect())
+
+
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         "http://A.Example.NET/en/x?y#z": ("a.example.net", "/en/x", "example.net/en/", ALLOW),
