@@ -8,20 +8,23 @@ in a short text but much in a long one.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipesieve.errors import TableExistsError
 from swipesieve.functions.numeric import logistic
 from swipesieve.functions.sql import quote
 from swipesieve.llm.joins import one_row_per_id
 from swipesieve.llm.tasks import prepare_workers
 from swipesieve.llm.text import or_empty
+from swipesieve.storage.folders import Folder
 from swipesieve.storage.scratch import materialize
 
 MAX_EXAMPLES = 8000
@@ -35,6 +38,7 @@ _LEVEL = 1
 _GAP_SCALE = 0.02
 _RIDGE = 0.1
 _NEWTON_STEPS = 100
+_SAVED = "classifier.json"
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,18 @@ class CompressionClassifier:
         table = np.array(sorted(measured.collect()), float).reshape(-1, len(measured.columns))
         return cls(good, bad, _platt_weights(table[:, 1:], table[:, 0] == 1))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CompressionClassifier:
+        """A classifier that ``save`` wrote."""
+        saved = json.loads(Folder(spark, path).read_text(_SAVED))
+        return cls(bytes.fromhex(saved["good"]), bytes.fromhex(saved["bad"]), tuple(saved["weights"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier, in one step, to a folder that doesn't hold one yet."""
+        saved = {"weights": self.weights, "good": self.good_dictionary.hex(), "bad": self.bad_dictionary.hex()}
+        if not Folder(spark, path).publish_text(_SAVED, json.dumps(saved)):
+            raise TableExistsError(f"{path} already holds a classifier")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, its ``gap``, and its ``score``: the probability that it is good.
 

@@ -4,6 +4,7 @@ import zlib
 
 import pytest
 
+from swipesieve.errors import TableExistsError
 from swipesieve.llm import jobs
 from swipesieve.llm.compression_classifier import CompressionClassifier
 from swipesieve.operators.reshape import small_frame
@@ -45,6 +46,13 @@ def test_the_whole_text_counts_and_scoring_needs_no_shuffle(spark, classifier):
     assert clean > 0.7 > 0.3 > spoiled and "Exchange" not in physical_plan(scored)
 
 
+def test_a_saved_classifier_comes_back_and_is_never_overwritten(spark, classifier, tmp_path):
+    classifier.save(spark, str(tmp_path))
+    with pytest.raises(TableExistsError):
+        CompressionClassifier(b"", b"", (0.0,) * 4).save(spark, str(tmp_path))
+    assert CompressionClassifier.load(spark, str(tmp_path)) == classifier
+
+
 def test_odd_rows_are_all_scored_and_equal_texts_alike(spark, classifier):
     rows = classifier.score(odd_documents(spark)).collect()
     scores = {row.doc_id: row.score for row in rows}
