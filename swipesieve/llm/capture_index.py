@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from swipesieve.llm import urls
 from swipesieve.llm.files import ContentNamedFile, open_for_ranges
 from swipesieve.llm.tasks import Rows, in_chunks, map_partitions
+from swipesieve.llm.text import let
 from swipesieve.session import shuffle_partitions
 from swipesieve.storage.folders import Folder
 
@@ -33,6 +34,7 @@ ENTRIES_PER_FILE = 10_000_000
 _ENTRY = "key string, page_id bigint, archive string, offset bigint, length bigint"
 _FILES = "files.json"
 _LAST_CHARACTER = chr(0x10FFFF)
+_UNSAFE = r"\x00-\x20\x7F<>"
 
 
 @dataclass(frozen=True)
@@ -118,13 +120,17 @@ class CaptureIndex:
 
 
 def target_uri(url: Column) -> Column:
-    """A URL as a record's header can hold it: spaces and control characters escaped, and never empty."""
-    escaped = F.regexp_replace(url, r"[\x00-\x20\x7F]", "%20")
-    return F.when(F.length(url) > 0, escaped).otherwise("about:blank")
+    """A URL as a record's header can hold it: spaces, control characters and angle brackets escaped, never empty."""
+
+    def escape(part: Column) -> Column:
+        return F.when(part.rlike(f"[{_UNSAFE}]"), F.format_string("%%%02X", F.ascii(part))).otherwise(part)
+
+    escaped = F.concat_ws("", F.transform(F.regexp_extract_all(url, F.lit(f"[{_UNSAFE}]|[^{_UNSAFE}]+"), 0), escape))
+    return F.when(url.rlike(f"[{_UNSAFE}]"), escaped).when(F.length(url) > 0, url).otherwise("about:blank")
 
 
 def _key() -> Column:
-    return urls.reversed_host_key(target_uri(F.col("url")))
+    return let(target_uri(F.col("url")), urls.reversed_host_key)
 
 
 def _bounds(low: str, high: str, page_id: int | None) -> tuple[list, list]:

@@ -51,6 +51,12 @@ def open_for_ranges(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def open_for_streaming(uri: str) -> pa.NativeFile:
+    """A file's bytes as they are stored, from start to end."""
+    files, path = _resolve(uri)
+    return files.open_input_stream(path, compression=None, buffer_size=8 << 20)
+
+
 def _resolve(uri: str) -> tuple[FileSystem, str]:
     # Hadoop spells its paths without escapes.
     return FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://", 1))

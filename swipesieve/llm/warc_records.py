@@ -1,9 +1,15 @@
-"""WARC 1.1 records (ISO 28500), each compressed as a gzip member of its own so that it can be read alone."""
+"""WARC records (ISO 28500), each compressed as a gzip member of its own so that it can be read alone.
 
+Version 1.1 is written. Versions 1.0 and 1.1 are read, whichever crawler wrote them.
+"""
+
+import base64
 import gzip
 import hashlib
-from collections.abc import Mapping
-from typing import NamedTuple
+import re
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 
 from swipesieve.errors import SwipesieveError
 
@@ -14,10 +20,14 @@ RECORD_SCHEMA = (
 )
 
 _VERSION = "WARC/1.1"
+_READABLE_VERSIONS = ("WARC/1.0", _VERSION)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
-_DIGEST = "sha256:"
+_OWN_RECORD_ID = re.compile(r"<urn:capture:.*:(-?\d+)>")
 _GZIP_LEVEL = 4
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_READ_AT_ONCE_BYTES = 64 << 10
+_MAX_HEAD_BYTES = 64 << 20
 
 
 class DamagedRecordError(SwipesieveError):
@@ -25,13 +35,17 @@ class DamagedRecordError(SwipesieveError):
 
 
 class Record(NamedTuple):
-    """A capture. A revisit has no ``payload``; its size and digest are those of the response that it refers to."""
+    """A capture, with the SHA-256 of its payload.
+
+    A revisit has no ``payload``. Its size, digest and ``refers_to`` are those of the response that it repeats,
+    or None where another crawler's record doesn't state them.
+    """
 
     page_id: int
     url: str
     record_type: str
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
     refers_to: int | None
     refers_to_url: str | None
     payload: bytes | None
@@ -45,7 +59,7 @@ def encode(record: Record, date: str) -> bytes:
         "WARC-Record-ID": _record_id(date, record.page_id),
         "WARC-Date": date,
         "WARC-Target-URI": record.url,
-        "WARC-Payload-Digest": _DIGEST + record.payload_digest,
+        "WARC-Payload-Digest": f"sha256:{record.payload_digest}",
         "Content-Type": "application/http;msgtype=response",
     }
     if record.record_type == REVISIT:
@@ -70,20 +84,75 @@ def encode_info(date: str, first_page_id: int) -> bytes:
 
 
 def decode(member: bytes) -> Record:
-    """The capture in one gzip member. A response's size and digest are taken from its payload, and checked."""
-    version, fields, rest = _split_head(gzip.decompress(member))
-    length = int(fields.get("content-length", -1))
-    if version != _VERSION or rest[length:] != _BLANK_LINE:
-        raise DamagedRecordError("not one whole WARC record")
-    _, http, payload = _split_head(rest[:length])
-    page_id, url = _page_id(fields["warc-record-id"]), fields["warc-target-uri"]
-    digest = fields["warc-payload-digest"].removeprefix(_DIGEST)
+    """The capture in one gzip member. A response's payload comes as it is stored, checked against its digest."""
+    plain = gzip.decompress(member)
+    fields, rest = _checked_head(plain, len(plain))
+    _, http, payload = _split_head(rest.removesuffix(_BLANK_LINE))
+    page_id, url = _page_id(fields["warc-record-id"]), _bare(fields["warc-target-uri"])
+    algorithm, stated = _stated_digest(fields.get("warc-payload-digest", ""))
     if fields["warc-type"] == REVISIT:
-        original = _page_id(fields["warc-refers-to"]), fields["warc-refers-to-target-uri"]
-        return Record(page_id, url, REVISIT, int(http["content-length"]), digest, *original, None)
-    if hashlib.sha256(payload).hexdigest() != digest:
+        size = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+        original = _page_id(fields.get("warc-refers-to")), _bare(fields.get("warc-refers-to-target-uri", url))
+        return Record(page_id, url, REVISIT, size, stated.hex() if algorithm == "sha256" else None, *original, None)
+    digests = {name: hashlib.new(name, payload).digest() for name in {"sha256", algorithm} if name}
+    # Crawlers disagree on whether the digest of a chunked body covers the marks between its chunks.
+    if stated and digests[algorithm] != stated and "transfer-encoding" not in http:
         raise DamagedRecordError(f"the payload of page {page_id} doesn't match its digest")
-    return Record(page_id, url, RESPONSE, len(payload), digest, None, None, payload)
+    return Record(page_id, url, RESPONSE, len(payload), digests["sha256"].hex(), None, None, payload)
+
+
+def list_captures(file: BinaryIO) -> Iterator[tuple[str, int, int, int]]:
+    """The URL, page id, offset and length of every HTTP response and revisit of a file, in one pass.
+
+    Only the head of a record is held in memory. A file that is cut off, or that was compressed as a
+    whole rather than record by record, is refused.
+    """
+    for offset, length, head, plain_size in _members(file):
+        fields, _ = _checked_head(head, plain_size)
+        is_http = fields.get("content-type", "").startswith("application/http")
+        if fields["warc-type"] == REVISIT or (fields["warc-type"] == RESPONSE and is_http):
+            yield _bare(fields["warc-target-uri"]), _page_id(fields["warc-record-id"]), offset, length
+
+
+def _members(file: BinaryIO) -> Iterator[tuple[int, int, bytes, int]]:
+    """Each gzip member's offset and length, its content at least up to the first blank line, and its content's size."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_READ_AT_ONCE_BYTES):
+        inflater, length, head, plain_size = zlib.decompressobj(_GZIP_WINDOW), 0, b"", 0
+        while not inflater.eof:
+            packed = unread or file.read(_READ_AT_ONCE_BYTES)
+            try:
+                plain = inflater.decompress(packed, _READ_AT_ONCE_BYTES)
+            except zlib.error as error:
+                raise DamagedRecordError(f"the record at byte {offset} is no valid gzip") from error
+            if not (packed or plain or inflater.eof):
+                raise DamagedRecordError(f"the record at byte {offset} is cut off")
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            length, plain_size = length + len(packed) - len(unread), plain_size + len(plain)
+            if len(head) < _MAX_HEAD_BYTES and _BLANK_LINE not in head:
+                head += plain
+        yield offset, length, head, plain_size
+        offset += length
+
+
+def _checked_head(beginning: bytes, plain_size: int) -> tuple[dict[str, str], bytes]:
+    """The fields at the beginning of a member and what follows them, provided that they describe the whole member."""
+    version, fields, rest = _split_head(beginning)
+    block_size = plain_size - (len(beginning) - len(rest)) - len(_BLANK_LINE)
+    if version not in _READABLE_VERSIONS or fields.get("content-length") != str(block_size):
+        raise DamagedRecordError("not one whole WARC record")
+    return fields, rest
+
+
+def _stated_digest(field: str) -> tuple[str, bytes] | tuple[None, None]:
+    """The algorithm and value of a SHA-1 or SHA-256 digest in hexadecimal or base 32."""
+    label, _, value = field.rstrip("=").partition(":")
+    algorithm = label.lower().replace("-", "")
+    if algorithm not in ("sha1", "sha256"):
+        return None, None
+    if len(value) == 2 * hashlib.new(algorithm).digest_size:
+        return algorithm, bytes.fromhex(value)
+    return algorithm, base64.b32decode(value + "=" * (-len(value) % 8), casefold=True)
 
 
 def _member(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -97,14 +166,24 @@ def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
 
 def _split_head(message: bytes) -> tuple[str, dict[str, str], bytes]:
     head, _, rest = message.partition(_BLANK_LINE)
-    first_line, *others = head.decode().split("\r\n")
-    fields = (line.partition(": ") for line in others)
-    return first_line, {name.lower(): value for name, _, value in fields}, rest
+    first_line, *others = head.decode(errors="replace").split("\r\n")
+    fields = (line.partition(":") for line in others)
+    return first_line, {name.lower(): value.strip(" \t") for name, _, value in fields}, rest
+
+
+def _bare(uri: str) -> str:
+    """Some writers of version 1.0 put angle brackets around a URI."""
+    return uri[1:-1] if uri.startswith("<") and uri.endswith(">") else uri
 
 
 def _record_id(date: str, name: object) -> str:
     return f"<urn:capture:{date}:{name}>"
 
 
-def _page_id(record_id: str) -> int:
-    return int(record_id.removesuffix(">").rpartition(":")[2])
+def _page_id(record_id: str | None) -> int | None:
+    """The page id that a record id of this library holds. That of any other record is a 64-bit hash of its id."""
+    if record_id is None:
+        return None
+    if own := _OWN_RECORD_ID.fullmatch(record_id):
+        return int(own[1])
+    return int.from_bytes(hashlib.sha256(record_id.encode()).digest()[:8], signed=True)

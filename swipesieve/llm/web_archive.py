@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 
 from swipesieve.errors import TableExistsError
 from swipesieve.llm.capture_index import CaptureIndex, target_uri
-from swipesieve.llm.files import ContentNamedFile, open_for_ranges
+from swipesieve.llm.files import ContentNamedFile, open_for_ranges, open_for_streaming
 from swipesieve.llm.joins import broadcast_if_small, one_row_per_id, salted_join
 from swipesieve.llm.tasks import Rows, map_partitions
 from swipesieve.llm.text import or_empty
-from swipesieve.llm.warc_records import RECORD_SCHEMA, RESPONSE, REVISIT, Record, decode, encode, encode_info
+from swipesieve.llm.warc_records import (
+    RECORD_SCHEMA,
+    RESPONSE,
+    REVISIT,
+    DamagedRecordError,
+    Record,
+    decode,
+    encode,
+    encode_info,
+    list_captures,
+)
 from swipesieve.session import shuffle_partitions
 from swipesieve.storage.folders import Folder
 from swipesieve.storage.scratch import materialize, temporary_results
@@ -27,11 +37,12 @@ ARCHIVE_RECORDS = 250_000
 
 # Records within one such stretch of an archive are read by one task, in order.
 _STRETCH_BYTES = 1 << 20
+_CAPTURES = "url string, page_id bigint, archive string, offset bigint, length bigint"
 
 
 @dataclass(frozen=True)
 class WebArchive:
-    """A folder with WARC files in ``archives`` and their ``CaptureIndex`` in ``index``."""
+    """A folder with a ``CaptureIndex`` in ``index``, and in ``archives`` its WARC files unless they were adopted."""
 
     folder: Folder
 
@@ -57,20 +68,37 @@ class WebArchive:
         ``about:blank``. Rows without an id are ignored, and rows that share an id are one page (see
         ``one_row_per_id``). No rows give an archive in which nothing is found.
         """
-        archive = cls.open(pages.sparkSession, path)
-        if archive.index.exists():
-            raise TableExistsError(f"{archive.folder.path} already holds a web archive")
+        archive = cls._unfinished(pages.sparkSession, path)
         location, limits = (archive.folder / "archives").make().path, (ARCHIVE_BYTES, ARCHIVE_RECORDS)
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         with temporary_results(pages.sparkSession):
-            captures = map_partitions(
-                _records(pages, min_revisit_bytes),
-                lambda rows: _write_archives(rows, location, date, *limits),
-                "url string, page_id bigint, archive string, offset bigint, length bigint",
-            )
+            records = _records(pages, min_revisit_bytes)
+            captures = map_partitions(records, lambda rows: _write_archives(rows, location, date, *limits), _CAPTURES)
             CaptureIndex.build(materialize(captures), archive.index.folder)
         return archive
 
+    @classmethod
+    def adopt(cls, spark: SparkSession, crawl: str, path: str) -> WebArchive:
+        """Index the ``.warc.gz`` files anywhere under ``crawl``, whoever wrote them. They stay as and where they are.
+
+        Each file is streamed by one task. HTTP responses and revisits are indexed and other records passed
+        over. A capture of another crawler gets a hash of its record id as ``page_id``. A damaged file fails
+        the job by name, and no files give an archive in which nothing is found.
+        """
+        archive = cls._unfinished(spark, path)
+        files = spark.read.load(crawl, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+        with temporary_results(spark):
+            captures = map_partitions(files.select("path"), _list_archives, _CAPTURES)
+            CaptureIndex.build(materialize(captures), archive.index.folder)
+        return archive
+
+    @classmethod
+    def _unfinished(cls, spark: SparkSession, path: str) -> WebArchive:
+        archive = cls.open(spark, path)
+        if archive.index.exists():
+            raise TableExistsError(f"{archive.folder.path} already holds a web archive")
+        return archive
+
     @property
     def index(self) -> CaptureIndex:
         return CaptureIndex(self.folder / "index")
@@ -81,7 +109,8 @@ class WebArchive:
 
         def fetch(rows: Rows) -> Rows:
             for name, own in itertools.groupby(rows, itemgetter(0)):
-                with open_for_ranges(f"{location}/{name}") as file:
+                # Adopted files go by their whole path.
+                with open_for_ranges(name if "/" in name else f"{location}/{name}") as file:
                     for _, offset, length in own:
                         yield decode(file.read_at(length, offset))
 
@@ -91,14 +120,18 @@ class WebArchive:
         return map_partitions(dealt.sortWithinPartitions("archive", "offset"), fetch, RECORD_SCHEMA)
 
     def read_pages(self, places: DataFrame) -> DataFrame:
-        """``page_id``, ``url`` and ``html`` at these places. A revisit gets the html of its response."""
+        """``page_id``, ``url`` and ``html`` at these places, with bytes that are no UTF-8 replaced.
+
+        A revisit gets the html of its response, or null if it names none that the archive holds.
+        """
         records = materialize(self.read(places))
         revisits = records.where(F.col("record_type") == REVISIT).drop("payload")
         wanted = revisits.select(F.col("refers_to_url").alias("url"), F.col("refers_to").alias("page_id"))
-        originals = self.read(self.index.find_pages(wanted)).select(F.col("page_id").alias("refers_to"), "payload")
-        resolved = salted_join(revisits, originals, "refers_to", spread_by="page_id")
+        found = self.index.find_pages(wanted).dropDuplicates(["page_id"])
+        originals = self.read(found).select(F.col("page_id").alias("refers_to"), "payload")
+        resolved = salted_join(revisits, originals, "refers_to", "left", spread_by="page_id")
         whole = records.where(F.col("record_type") == RESPONSE).unionByName(resolved)
-        return whole.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+        return whole.select("page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html"))
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -137,3 +170,12 @@ def _write_archives(rows: Rows, location: str, date: str, max_bytes: int, max_re
                 if file.size >= max_bytes or len(written) >= max_records:
                     break
         yield from ((url, page_id, file.name, *place) for url, page_id, place in written)
+
+
+def _list_archives(paths: Rows) -> Rows:
+    for (path,) in paths:
+        with open_for_streaming(path) as file:
+            try:
+                yield from ((url, page_id, path, *place) for url, page_id, *place in list_captures(file))
+            except DamagedRecordError as error:
+                raise DamagedRecordError(f"{path}: {error}") from error

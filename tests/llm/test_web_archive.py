@@ -1,7 +1,10 @@
 """WARC files and their capture index. Pages, URLs and the damage to a record are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
+import io
+import random
 import re
 from datetime import UTC, datetime
 from pathlib import Path
@@ -41,6 +44,21 @@ def archive_files(archive):
     return sorted(Path(archive.folder.path.removeprefix("file:")).glob("archives/*"))
 
 
+def foreign_record(number, kind, url, block, **more_fields):
+    """A record in the manner of other crawlers: version 1.0, a UUID, and the URI in angle brackets."""
+    fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{number:032x}>", "WARC-Target-URI": f"<{url}>"}
+    fields |= {"Content-Type": "application/http; msgtype=response", "content-length": len(block)}
+    fields |= {name.replace("_", "-"): value for name, value in more_fields.items()}
+    head = "".join(f"{name}:\t{value}\r\n" for name, value in fields.items())
+    return gzip.compress(f"WARC/1.0\r\n{head}\r\n".encode() + block + b"\r\n\r\n")
+
+
+def foreign_response(number, url, payload, digested=None):
+    digest = "sha1:" + base64.b32encode(hashlib.sha1(digested or payload).digest()).decode()
+    block = b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\n" + payload
+    return foreign_record(number, "response", url, block, WARC_Payload_Digest=digest)
+
+
 def test_every_page_comes_back_and_repeats_revisit_the_first(spark, archive):
     places = archive.index.find_pages(small_frame(spark, ROWS, PAGE_COLUMNS))
     assert_same_rows(archive.read_pages(places), ROWS)
@@ -98,6 +116,53 @@ def test_writing_again_after_a_stop_leaves_each_record_once(spark, tmp_path):
         write()
 
 
+def test_an_index_rebuilt_from_the_files_finds_the_same_pages(spark, archive, tmp_path):
+    rebuilt = WebArchive.adopt(spark, archive.folder.path, str(tmp_path))
+    assert_same_rows(rebuilt.read_pages(rebuilt.index.find_pages(small_frame(spark, ROWS, PAGE_COLUMNS))), ROWS)
+
+
+def test_the_files_of_another_crawler_are_indexed_where_they_lie(spark, tmp_path):
+    first = {"WARC_Refers_To": f"<urn:uuid:{2:032x}>", "WARC_Refers_To_Target_URI": "http://a.test/"}
+    files = {
+        "monday/0.warc.gz": [
+            foreign_record(0, "response", "dns:a.test", b"192.0.2.1", Content_Type="text/dns"),
+            foreign_record(1, "request", "http://a.test/", b"GET / HTTP/1.1\r\n\r\n"),
+            foreign_response(2, "http://a.test/", b"<p>home"),
+            foreign_response(3, "http://www.a.test/latin", b"caf\xe9"),
+        ],
+        "tuesday/0.warc.gz": [
+            foreign_record(4, "revisit", "http://a.test/again", b"", **first),
+            foreign_record(5, "revisit", "http://a.test/orphan", b""),
+            foreign_response(6, "http://b.test/", b"elsewhere"),
+        ],
+        "tuesday/notes.txt": [b"no archive"],
+    }
+    for name, records in files.items():
+        (tmp_path / "crawl" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "crawl" / name).write_bytes(b"".join(records))
+    adopted = WebArchive.adopt(spark, str(tmp_path / "crawl"), str(tmp_path / "adopted"))
+    found = adopted.read_pages(adopted.index.find_domains(small_frame(spark, [("a.test",)], "domain string")))
+    expected = {"http://a.test/": "<p>home", "http://a.test/again": "<p>home", "http://a.test/orphan": None}
+    expected["http://www.a.test/latin"] = "caf\N{REPLACEMENT CHARACTER}"
+    assert_same_rows(found.select("url", "html"), expected.items())
+
+
+def test_records_of_any_size_are_listed_at_their_places():
+    payloads = [b"", random.Random(0).randbytes(300_000), bytes(5_000_000), b"x", bytes(65_536), b"\r\n\r\n"]
+    file = b"".join(foreign_response(number, "http://a.test/", payload) for number, payload in enumerate(payloads))
+    places = [place for _, _, *place in warc_records.list_captures(io.BytesIO(file))]
+    assert [warc_records.decode(file[offset : offset + length]).payload for offset, length in places] == payloads
+
+
+def test_a_damaged_file_is_refused():
+    whole = foreign_response(1, "http://a.test/", b"one") + foreign_response(2, "http://a.test/", b"two")
+    for damaged in (whole[:-3], whole + b"stray bytes", gzip.compress(gzip.decompress(whole))):
+        with pytest.raises(DamagedRecordError):
+            list(warc_records.list_captures(io.BytesIO(damaged)))
+    with pytest.raises(DamagedRecordError):
+        warc_records.decode(foreign_response(1, "http://a.test/", b"one", digested=b"two"))
+
+
 def test_a_damaged_record_is_refused():
     record = Record(1, "http://a.test/", "response", 4, hashlib.sha256(b"text").hexdigest(), None, None, b"text")
     plain = gzip.decompress(warc_records.encode(record, "2025-01-01T00:00:00Z"))
@@ -114,7 +179,7 @@ def test_odd_rows_and_no_rows(spark, tmp_path, as_if_huge):
     pages = with_clashing_columns(small_frame(spark, rows, PAGE_COLUMNS))
     odd = WebArchive.write(pages, str(tmp_path / "odd"))
     empty = WebArchive.write(pages.limit(0), str(tmp_path / "empty"))
-    escaped = re.sub(r"\s", "%20", forged)
+    escaped = "http://a.test/%0D%0AWARC-Type:%20x"
     expected = [(1, "about:blank", ""), (2, "about:blank", long), (3, escaped, long), (4, "x", "b")]
     assert_same_rows(odd.read_pages(odd.index.find_urls(pages)), expected)
     assert empty.read(empty.index.find_urls(pages)).collect() == []
