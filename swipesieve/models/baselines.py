@@ -1,9 +1,10 @@
 """Simple models to set beside the trees: logistic regression, isotonic calibration and k-means."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -21,6 +22,9 @@ from swipesieve.models.training import column_stage, sized_for_fitting
 from swipesieve.operators.parallelism import cached, spread
 from swipesieve.operators.preprocessing import SEED
 from swipesieve.operators.reshape import melt, small_frame
+from swipesieve.storage.scratch import materialize, temporary_results
+
+POOLS_PER_TASK = 200_000
 
 _MAX_GRADIENT = 1e-7
 
@@ -68,11 +72,21 @@ def score_levels(rows: DataFrame, label: str, score: str) -> DataFrame:
 def fit_calibration(levels: DataFrame, score: str) -> IsotonicRegressionModel:
     """The non-decreasing map from score to ``probability`` that fits ``score_levels`` best.
 
-    Spark pools violators within each range of scores in parallel; only the pools are merged centrally.
+    Spark's own fit gathers the pools of all its tasks in one place. So neighbouring levels are first pooled
+    in rounds, over ranges of scores that at least double, and it is left only the pools of the last few.
     """
-    rates = levels.select(score, "n_rows", (F.col("n_fraud") / F.col("n_rows")).alias("rate"))
+    pools = levels.select(F.col(score).alias("low"), F.col(score).alias("high"), "n_rows", "n_fraud")
+    count = pools.count()
+    tasks = math.ceil(count / POOLS_PER_TASK)
     regression = IsotonicRegression(featuresCol=score, labelCol="rate", weightCol="n_rows", predictionCol="probability")
-    return regression.fit(sized_for_fitting(rates, levels.count()))
+    with temporary_results(levels.sparkSession):
+        while tasks > 1:
+            pools = materialize(_pool_violators(pools, tasks))
+            count = pools.count()
+            tasks = min(tasks // 2, math.ceil(count / POOLS_PER_TASK))
+        rate = (F.col("n_fraud") / F.col("n_rows")).alias("rate")
+        ends = pools.select(F.explode(F.array("low", "high")).alias(score), "n_rows", rate)
+        return regression.fit(sized_for_fitting(ends, 2 * count))
 
 
 def cluster(
@@ -111,6 +125,23 @@ def means_frame(spark: SparkSession, means: Mapping[int, Sequence[float]]) -> Da
     return small_frame(spark, means.items(), "cluster_no int, mean array<double>")
 
 
+def _pool_violators(pools: DataFrame, tasks: int) -> DataFrame:
+    """Within each of so many ranges of scores, merge neighbours until their fraud rates rise strictly."""
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rising = []
+        for batch in batches:
+            for new in batch.to_pylist():
+                while rising and rising[-1]["n_fraud"] * new["n_rows"] >= new["n_fraud"] * rising[-1]["n_rows"]:
+                    old = rising.pop()
+                    new |= {"low": old["low"], **{name: old[name] + new[name] for name in ("n_rows", "n_fraud")}}
+                rising.append(new)
+        if rising:
+            yield pa.RecordBatch.from_pylist(rising, batch.schema)
+
+    return pools.repartitionByRange(tasks, "low").sortWithinPartitions("low").mapInArrow(pool, pools.schema)
+
+
 def _cluster_means(assigned: DataFrame, columns: Sequence[str]) -> dict[int, list[float]]:
     return dict(assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, columns))).collect())
 

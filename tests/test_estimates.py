@@ -125,7 +125,9 @@ def test_a_logistic_fit_that_stops_early_is_refused(spark, small_tables):
         baselines.fit_logistic(rows, LABEL, MEASURES[:5], penalty=0.005, max_iterations=1)
 
 
-def test_calibration_in_many_tasks_equals_pooling_in_one_pass(spark, tables, monkeypatch):
+@pytest.mark.parametrize("pools_per_task", [baselines.POOLS_PER_TASK, 50])
+def test_calibration_in_many_tasks_equals_pooling_in_one_pass(spark, tables, monkeypatch, pools_per_task):
+    monkeypatch.setattr(baselines, "POOLS_PER_TASK", pools_per_task)
     monkeypatch.setattr(training, "_MIN_ROWS_PER_TASK", 5)
     payments = labelled_payments(tables)
     levels = payments[np.isfinite(payments.risk_score)].groupby("risk_score")[LABEL].agg(["size", "sum"]).astype(int)
@@ -139,6 +141,14 @@ def test_calibration_in_many_tasks_equals_pooling_in_one_pass(spark, tables, mon
     assert_same_rows(score_calibration(spark, tables), levels.itertuples())
 
 
+def test_rates_that_rise_within_each_task_are_pooled_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baselines, "POOLS_PER_TASK", 10)
+    rows = [*((float(step), 100, step) for step in range(1, 80)), (80.0, 10**6, 0)]
+    levels = small_frame(spark, rows, "risk_score double, n_rows bigint, n_fraud bigint")
+    model = baselines.fit_calibration(levels, "risk_score")
+    assert list(model.boundaries) == [1.0, 80.0] and list(model.predictions) == pytest.approx([3160 / 1_007_900] * 2)
+
+
 def test_clusters_are_tight_and_distances_exact(spark, workspace, medium_tables):
     found = transaction_clusters(spark, medium_tables, workspace).toPandas().set_index(KEY).sort_index()
     points = complete_payments(medium_tables)[list(MEASURES)].sort_index()
