@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipesieve.llm.digest_index import DigestIndex
-from swipesieve.llm.joins import broadcast_if_small, look_up, one_row_per_id, salted_join
+from swipesieve.llm.joins import look_up, one_row_per_id, salted_join, with_ids
 from swipesieve.storage.scratch import materialize, temporary_results
 
 # A lone space is left alone, which spares the regex engine nearly all replacements.
@@ -36,7 +36,7 @@ def find_exact_copies(docs: DataFrame, earlier: Corpus | None = None) -> DataFra
     ignored, and rows that share an id are one document (see ``one_row_per_id``). No rows give no rows.
     """
     texts = _normalized(docs)
-    digests = materialize(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256")))
+    digests = materialize(texts.select("doc_id", "text_sha256"))
     arrivals = digests.select("doc_id", filter_key().alias("key"))
     index = earlier.index if earlier else DigestIndex.empty(docs.sparkSession)
     with temporary_results(docs.sparkSession) as lasting:
@@ -72,12 +72,12 @@ def filter_key() -> Column:
 
 def _normalized(docs: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.coalesce("text", F.lit("")), _WHITE_SPACE_TO_REPLACE, " ")
-    return one_row_per_id(docs.select("doc_id", "text")).withColumn("text", text)
+    return one_row_per_id(docs.select("doc_id", "text")).withColumns({"text": text, "text_sha256": F.sha2(text, 256)})
 
 
 def _texts_of(hits: DataFrame, entries: DataFrame, texts: DataFrame, is_new: bool) -> DataFrame:
-    suspects = materialize(look_up(entries, hits, "key", "left_semi"))
-    return texts.join(broadcast_if_small(suspects), "doc_id").withColumn("is_new", F.lit(is_new))
+    suspects = with_ids(texts, look_up(entries, hits, "key", "left_semi"))
+    return suspects.select("doc_id", filter_key().alias("key"), "text", F.lit(is_new).alias("is_new"))
 
 
 def _with_live_documents(suspects: DataFrame, hits: DataFrame, earlier: Corpus) -> DataFrame:

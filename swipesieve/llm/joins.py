@@ -36,9 +36,14 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose ``doc_id`` is in ``ids`` or, with ``left_anti``, isn't."""
-    listed = broadcast_if_small(materialize(ids.select("doc_id")))
-    return docs.join(listed, "doc_id", how).select(*map(quote, docs.columns))
+    """The rows whose ``doc_id`` is in ``ids``, however often, or with ``left_anti`` those whose id isn't."""
+    return _join_id_sets(docs, ids.select("doc_id", F.lit(1).alias("set")), how)
+
+
+def repeated(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each row as often as ``counts`` has ``repeats`` for its ``doc_id``; not at all if it isn't listed."""
+    turns = F.explode(F.sequence(F.lit(1), "repeats")).alias("set")
+    return _join_id_sets(docs, counts.where("repeats > 0").select("doc_id", turns), "inner")
 
 
 def is_small(stored: DataFrame) -> bool:
@@ -89,3 +94,16 @@ def stripes_of(rows: DataFrame, key: str) -> Column:
     hashed, listed = f"xxhash64({quote(key)})", ", ".join(f"{value}L" for value in hot)
     stripes = f"map_from_arrays(array({listed}), array({', '.join(map(str, hot.values()))}))"
     return F.expr(f"IF({hashed} IN ({listed}), {stripes}[{hashed}], 1)")
+
+
+def _join_id_sets(docs: DataFrame, members: DataFrame, how: str) -> DataFrame:
+    """Join the rows to every ``set`` that has their ``doc_id``, and keep only their own columns.
+
+    The sets travel as bitmaps in 64-bit words. Where ids lie close together, up to 64 times as many fit a
+    broadcast that way, and where they don't, no word is empty.
+    """
+    bit = F.expr("shiftleft(1L, CAST(doc_id & 63 AS INT))")
+    words = members.groupBy("set", F.shiftright("doc_id", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bitmaps, doc_id = broadcast_if_small(materialize(words.drop("set"))), docs["doc_id"]
+    is_set = F.bit_get(bitmaps["bits"], doc_id.bitwiseAND(63).cast("int")) == 1
+    return docs.join(bitmaps, (F.shiftright(doc_id, 6) == bitmaps["word"]) & is_set, how).select(docs["*"])

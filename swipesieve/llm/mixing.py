@@ -11,9 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipesieve.functions.sql import quote
 from swipesieve.llm.apportionment import capped_shares, sainte_lague
-from swipesieve.llm.joins import broadcast_if_small, look_up, one_row_per_id
+from swipesieve.llm.joins import broadcast_if_small, look_up, one_row_per_id, repeated
 from swipesieve.llm.text import words
 from swipesieve.operators.timeline import number_rows
 from swipesieve.storage.scratch import materialize, temporary_results
@@ -83,10 +82,7 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix in whole documents, with all their columns: each as often as ``plan`` takes it, rounded."""
     repeats = F.round(F.try_divide("taken", "size")).cast("int").alias("repeats")
-    chosen = materialize(plan.select("doc_id", repeats).where("repeats > 0"))
-    wrapped = one_row_per_id(docs).select("doc_id", F.struct(*map(quote, docs.columns)).alias("document"))
-    joined = wrapped.join(broadcast_if_small(chosen), "doc_id")
-    return joined.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select("document.*")
+    return repeated(one_row_per_id(docs), plan.select("doc_id", repeats))
 
 
 def _source_quotas(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:

@@ -102,7 +102,7 @@ def _label_originals(originals: DataFrame, texts: DataFrame, likeness: Likeness)
     weight = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS)).alias("weight")
     alone = F.col("doc_id").alias("component_id")
     memberships = _undecided(originals.select("doc_id", alone, weight, F.explode("buckets").alias("bucket")))
-    texts = materialize(with_ids(texts, memberships.select("doc_id").distinct()))
+    texts = materialize(with_ids(texts, memberships))
     memberships = _without_loners(memberships, texts, likeness)
 
     labels, contenders = small_frame(texts.sparkSession, [], "doc_id bigint, component_id bigint"), math.inf
@@ -143,7 +143,7 @@ def _without_loners(memberships: DataFrame, texts: DataFrame, likeness: Likeness
         for doc_id, text in rows:
             yield doc_id, shingle_set(text, likeness.shingle_words).view(np.int64)
 
-    crowd = with_ids(texts, memberships.where(is_crowded).select("doc_id").distinct())
+    crowd = with_ids(texts, memberships.where(is_crowded))
     sets = map_partitions(crowd, shingle, "doc_id bigint, shingles array<bigint>")
     loners = (
         sets.withColumn("n_shingles", F.size("shingles"))

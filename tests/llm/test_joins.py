@@ -2,11 +2,13 @@
 
 import random
 
+import pytest
+
 from swipesieve.llm import components, joins
 from swipesieve.llm.components import connected_components
 from swipesieve.operators.reshape import small_frame
 from tests.llm.support import odd_documents, odd_texts, smallest_reachable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_each_id_keeps_its_greatest_text_and_all_columns(spark):
@@ -32,6 +34,29 @@ def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, monkeypatch):
     assert not joins.is_small(spark.range(1).selectExpr("repeat('x', 1000)"))
 
 
+@pytest.mark.parametrize("route", ["spark", "as_if_huge"])
+def test_sets_of_ids_select_and_repeat_rows_at_the_edges_of_their_words(spark, request, route):
+    request.getfixturevalue(route)
+    ids = [-(2**63), *range(-70, 135), 2**63 - 1]
+    rows = [(doc_id, "a", "b") for doc_id in [*ids, None]]
+    docs = small_frame(spark, rows, "doc_id bigint, word string, bits string")
+    repeats = {doc_id: (place + 1) % 4 for place, doc_id in enumerate(ids)}
+    counts = small_frame(spark, [*repeats.items(), (None, 1), (1000, 2)], "doc_id bigint, repeats int")
+    listed = counts.union(counts).where("repeats > 0")
+    assert_same_rows(joins.with_ids(docs, listed), [row for row in rows if repeats.get(row[0])])
+    assert_same_rows(joins.with_ids(docs, listed, "left_anti"), [row for row in rows if not repeats.get(row[0])])
+    assert_same_rows(joins.repeated(docs, counts), [row for row in rows for _ in range(repeats.get(row[0], 0))])
+
+
+def test_more_ids_than_fit_a_broadcast_one_by_one_leave_the_texts_in_place(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 200_000)
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "'text' AS text")
+    dropped = docs.select("doc_id").where("doc_id % 3 = 0")
+    kept = joins.with_ids(docs, dropped, "left_anti")
+    assert not joins.is_small(dropped) and joins.is_small(spark.read.parquet(*kept.inputFiles()))
+    assert "hashpartitioning" not in physical_plan(kept) and kept.count() == 66_666
+
+
 def test_components_of_chains_stars_and_cycles_that_span_many_tasks(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
     draw = random.Random(1)
