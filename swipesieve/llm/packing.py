@@ -1,7 +1,8 @@
 """Best-fit packing: documents into training sequences of a fixed length, with few sequences and few cuts.
 
-``cut_into_pieces`` tokenises where the texts lie. ``pack_pieces`` shuffles only the pieces' lengths
-into shards of bounded size and packs each by bin completion. ``assemble_sequences`` joins the ids.
+``cut_into_pieces`` tokenises where the texts lie. ``pack_pieces`` leaves the pieces that fill a sequence
+where they are, shuffles the lengths of the others into shards of bounded size, and packs each shard by bin
+completion. ``assemble_sequences`` joins the ids.
 """
 
 import itertools
@@ -75,11 +76,14 @@ def pack_pieces(
 
     Shards are random samples of the pieces, so each has the same mix of lengths, and packing them apart
     costs a share of sequences that falls with the root of ``pieces_per_shard``. Pieces of equal length
-    take their places in the order of their ``lot``, so reruns agree. The other columns are carried along:
-    drop ``ids`` first if only the layout is wanted. No pieces give no rows.
+    take their places in the order of their ``lot``, so reruns make the same sequences. A piece that fills one
+    is never shuffled and gets an odd number, from its place in the input. The other columns are carried
+    along: drop ``ids`` first if only the layout is wanted. No pieces give no rows.
     """
-    stored = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
-    shards = max(1, math.ceil(stored.count() / pieces_per_shard))
+    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    is_full = F.col("length") == sequence_length
+    partial = stored.where(~is_full)
+    shards = max(1, math.ceil(partial.count() / pieces_per_shard))
 
     def place(rows: Rows) -> Rows:
         for shard, members in itertools.groupby(rows, itemgetter(0)):
@@ -90,15 +94,16 @@ def pack_pieces(
             steps = max(MIN_SEARCH_STEPS, SEARCH_STEPS_PER_PIECE * len(lengths))
             for number, sequence in enumerate(bin_completion.pack(lengths, sequence_length, steps)):
                 for length, stop in zip(sequence, itertools.accumulate(sequence), strict=True):
-                    yield waiting[length].popleft(), number * shards + shard, stop - length
+                    yield waiting[length].popleft(), 2 * (number * shards + shard), stop - length
 
     dealt = (
-        stored.select(F.pmod("lot", F.lit(shards)).cast("int").alias("shard"), "lot", "length", "_row")
+        partial.select(F.pmod("lot", F.lit(shards)).cast("int").alias("shard"), "lot", "length", "_row")
         .repartitionById(min(shards, shuffle_partitions(pieces.sparkSession)), "shard")
         .sortWithinPartitions("shard", "lot", "_row")
     )
     places = map_partitions(dealt, place, "_row bigint, sequence_id bigint, offset bigint")
-    return stored.drop("lot", "sequence_id", "offset").join(places, "_row").drop("_row")
+    alone = stored.where(is_full).withColumns({"sequence_id": 2 * F.col("_row") + 1, "offset": F.lit(0)})
+    return partial.join(places, "_row").unionByName(alone).drop("lot", "_row")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

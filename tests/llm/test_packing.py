@@ -122,5 +122,11 @@ def test_ties_are_placed_alike_however_the_input_is_divided(spark):
     assert_same_rows(first, second.collect())
 
 
+def test_full_pieces_stand_alone_and_take_no_room_in_a_shard(spark):
+    docs = documents(spark, [" a" * (800 + rest) for rest in range(7)])
+    rows = pack_pieces(cut_into_pieces(docs.union(docs), jobs.tokenizer_file(), 2, 8), 8, pieces_per_shard=14).collect()
+    assert len(rows) == 1414 and assert_gapless(rows, 8) == 1407
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), jobs.tokenizer_file(), 2)).collect() == []
