@@ -28,7 +28,7 @@ PIECES_PER_SHARD = 100_000
 SEARCH_STEPS_PER_PIECE = 8
 MIN_SEARCH_STEPS = 100_000
 
-_TOKENIZED_AT_ONCE_BYTES = 16 << 20
+_TOKENIZED_AT_ONCE_BYTES = 8 << 20
 
 
 def cut_into_pieces(
