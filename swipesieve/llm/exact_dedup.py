@@ -35,8 +35,8 @@ def find_exact_copies(docs: DataFrame, earlier: Corpus | None = None) -> DataFra
     A null text equals the empty one, and texts are compared whole, however long. Rows without an id are
     ignored, and rows that share an id are one document (see ``one_row_per_id``). No rows give no rows.
     """
-    texts = _normalized(docs)
-    digests = materialize(texts.select("doc_id", "text_sha256"))
+    texts = _texts(docs)
+    digests = materialize(_normalized(texts).select("doc_id", "text_sha256"))
     arrivals = digests.select("doc_id", filter_key().alias("key"))
     index = earlier.index if earlier else DigestIndex.empty(docs.sparkSession)
     with temporary_results(docs.sparkSession) as lasting:
@@ -70,19 +70,23 @@ def filter_key() -> Column:
     return F.xxhash64("text_sha256")
 
 
-def _normalized(docs: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame) -> DataFrame:
+    return one_row_per_id(docs.select("doc_id", "text"))
+
+
+def _normalized(texts: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.coalesce("text", F.lit("")), _WHITE_SPACE_TO_REPLACE, " ")
-    return one_row_per_id(docs.select("doc_id", "text")).withColumns({"text": text, "text_sha256": F.sha2(text, 256)})
+    return texts.withColumn("text", text).withColumn("text_sha256", F.sha2("text", 256))
 
 
 def _texts_of(hits: DataFrame, entries: DataFrame, texts: DataFrame, is_new: bool) -> DataFrame:
-    suspects = with_ids(texts, look_up(entries, hits, "key", "left_semi"))
+    suspects = _normalized(with_ids(texts, look_up(entries, hits, "key", "left_semi")))
     return suspects.select("doc_id", filter_key().alias("key"), "text", F.lit(is_new).alias("is_new"))
 
 
 def _with_live_documents(suspects: DataFrame, hits: DataFrame, earlier: Corpus) -> DataFrame:
     """Add the live documents that were hit. One that is among the suspects already, sent again, isn't new."""
-    live = _texts_of(hits, earlier.index.entries, _normalized(earlier.docs), is_new=False)
+    live = _texts_of(hits, earlier.index.entries, _texts(earlier.docs), is_new=False)
     return suspects.unionByName(live).groupBy("doc_id", "key", "text").agg(F.min("is_new").alias("is_new"))
 
 
