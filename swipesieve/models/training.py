@@ -175,13 +175,12 @@ def _preparation(fills: Mapping[str, float], categories: Mapping[str, Sequence[s
     texts = {f"_text_{name}": f"concat('=', coalesce({quote(name)}, {text(MISSING)}))" for name in categories}
     stages = [column_stage(numbers | texts)]
     indices, indicators = ([f"_{kind}_{name}" for name in categories] for kind in ("index", "indicators"))
+    # One indexer per column: a joint one pads the shorter lists of labels with nulls, which the encoder refuses.
+    for known, source, index in zip(categories.values(), texts, indices, strict=True):
+        stages.append(StringIndexerModel.from_labels([f"={each}" for each in known], source, index, "keep"))
     if categories:
         # Unseen texts get the last index, and the last indicator is the one that is dropped.
-        labels = [[f"={category}" for category in known] for known in categories.values()]
-        stages += [
-            StringIndexerModel.from_arrays_of_labels(labels, list(texts), indices, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True),
-        ]
+        stages.append(OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True))
     return [*stages, VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")]
 
 

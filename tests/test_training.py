@@ -63,6 +63,14 @@ def test_an_unseen_category_sets_no_indicator(spark):
     assert indicators == {"": [1, 0, 0], None: [0, 0, 1], "missing": [0, 0, 1], "Chip": [0, 0, 0]}
 
 
+def test_text_columns_may_differ_in_their_number_of_categories(spark):
+    kinds = [("chip", "Y", 0), ("swipe", "Y", 0), ("web", "N", 1)]
+    rows = small_frame(spark, kinds * 40, "way string, present string, label int")
+    model = fit_classifier(rows, "label", [], Boosting(trees=1), ["way", "present"])
+    indicators = {row.way: list(row.features.toArray()) for row in model.transform(rows).collect()}
+    assert indicators == {"chip": [1, 0, 0, 0, 1], "swipe": [0, 1, 0, 0, 1], "web": [0, 0, 1, 1, 0]}
+
+
 def test_training_copes_with_one_class_but_not_with_no_rows(spark):
     honest = spark.range(40).selectExpr("double(id) AS x", "0 AS label")
     scored = classify(honest, fit_classifier(honest, "label", ["x"], Forest(trees=2)))
