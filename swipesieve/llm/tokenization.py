@@ -3,31 +3,42 @@
 import functools
 import itertools
 import json
+import string
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 64
 _WORDS_AT_ONCE = 4096
 
 # The library encodes many short sequences faster than one long one.
 _WORDS_PER_SEQUENCE = 32
 
-_WHITE_SPACE = r"[\s\p{Z}\x0b\x85]"
-# A space with white space before it and no word after it: the only kind at which byte-level BPE doesn't split.
-_SPACE_INSIDE_A_RUN = f"{_WHITE_SPACE} ({_WHITE_SPACE}|$)"
+# U+3000 is the last white space in Unicode.
+_LAST_BYTES_OF_WHITE_SPACE = {char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()}
+
+# The bytes before and after the places where byte-level BPE always splits, whatever else stands around them.
+_SEAMS = (
+    (set(range(256)) - _LAST_BYTES_OF_WHITE_SPACE, set(string.whitespace.encode())),
+    (set(string.ascii_letters.encode()), set(b".,")),
+)
+# For each side of a place, the seams that each byte fits, one bit per seam.
+_FITS_BEFORE, _FITS_AFTER = (
+    bytes(sum((byte in members) << bit for bit, members in enumerate(side)) for byte in range(256))
+    for side in zip(*_SEAMS, strict=True)
+)
 
 
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without special tokens added, packed as ``ID_TYPE``.
 
-    A byte-level BPE never merges across the start of a word. With such a tokenizer each distinct word
-    of a batch is encoded only once, which saves most of the time. Any other encodes text by text.
+    A byte-level BPE never merges across the end of a word. With such a tokenizer each distinct word of a
+    batch is encoded only once, with the white space before it. That saves most of the time, and the library
+    never holds a long text, which takes it a hundred times the text's size. Any other encodes text by text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -43,35 +54,30 @@ class TextEncoder:
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         """The packed ids of each text. Only the list of words spans the whole batch; the rest is done in slices."""
         if not self._splits_at_words:
-            yield from (self._ids(text).tobytes() for text in texts)
+            yield from (self._ids([text]).tobytes() for text in texts)
             return
         slices = [_split(texts[start : start + _TEXTS_AT_ONCE]) for start in range(0, len(texts), _TEXTS_AT_ONCE)]
-        all_words = pa.chunked_array([words.values for _, words in slices], pa.string())
-        coded = all_words.dictionary_encode().combine_chunks()
-        starts = range(0, len(coded.dictionary), _WORDS_AT_ONCE)
-        parts = [self._encode_words(coded.dictionary.slice(start, _WORDS_AT_ONCE)) for start in starts]
-        ids_of_words, done = pa.chunked_array(parts, pa.large_binary()).combine_chunks(), 0
-        for heads, words in slices:
-            ids = ids_of_words.take(coded.indices.slice(done, len(words.values)))
-            tails = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary()))
-            yield from (self._ids(head).tobytes() + tail for head, tail in zip(heads, tails.to_pylist(), strict=True))
-            done += len(words.values)
+        words = pa.chunked_array([words for words, _ in slices], pa.binary()).dictionary_encode().combine_chunks()
+        first_words = list(itertools.accumulate((count for _, counts in slices for count in counts), initial=0))
+        del slices
+        starts = range(0, len(words.dictionary), _WORDS_AT_ONCE)
+        parts = [self._encode_words(words.dictionary.slice(start, _WORDS_AT_ONCE)) for start in starts]
+        ids_of_words = pa.chunked_array(parts, pa.binary()).combine_chunks()
+        for first, stop in itertools.pairwise(first_words):
+            yield _joined(ids_of_words.take(words.indices[first:stop]))[0]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word with a space before it."""
-        # Words are encoded side by side, but one that is empty or starts with white space might merge with the last.
-        opens = pc.match_substring_regex(words, f"^({_WHITE_SPACE}|$)").to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(opens | (np.arange(len(words)) % _WORDS_PER_SEQUENCE == 0))
-        runs = pc.binary_join(pa.ListArray.from_arrays([*starts, len(words)], words), " ").to_pylist()
-        encoded = self._tokenizer.encode_batch_fast([" " + run for run in runs], add_special_tokens=False)
-        ids = np.fromiter(itertools.chain.from_iterable(sequence.ids for sequence in encoded), ID_TYPE)
-        word_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
-        tokens_so_far = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        offsets = np.concatenate([[0], tokens_so_far]) * ID_TYPE.itemsize
-        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        """The packed ids of each word. Words are encoded side by side wherever a seam keeps them apart."""
+        content, edges = _joined(words)
+        ends_sequence = ~_seams(content)[edges]
+        ends_sequence[::_WORDS_PER_SEQUENCE] = True
+        ids = self._ids([content[start:stop].decode() for start, stop in itertools.pairwise(edges[ends_sequence])])
+        tokens_so_far = np.searchsorted(np.cumsum(self._token_bytes[ids]), edges, side="right")
+        return _cut(ids, tokens_so_far * ID_TYPE.itemsize)
+
+    def _ids(self, sequences: list[str]) -> np.ndarray:
+        encoded = self._tokenizer.encode_batch_fast(sequences, add_special_tokens=False)
+        return np.fromiter(itertools.chain.from_iterable(sequence.ids for sequence in encoded), ID_TYPE)
 
 
 @functools.lru_cache(maxsize=1)
@@ -80,12 +86,35 @@ def encoder_for(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _split(texts: Sequence[str]) -> tuple[list[str], pa.ListArray]:
-    """Each text's head, which is encoded as it is, and the words after that, each of which follows a space."""
-    as_a_whole = pc.match_substring_regex(pa.array(texts, pa.large_string()), _SPACE_INSIDE_A_RUN).to_pylist()
-    heads = [text if whole else text.partition(" ")[0] for text, whole in zip(texts, as_a_whole, strict=True)]
-    tails = pa.array([text[len(head) :] for text, head in zip(texts, heads, strict=True)], pa.string())
-    return heads, pc.list_slice(pc.split_pattern(tails, " "), 1)
+def _split(texts: Sequence[str]) -> tuple[pa.BinaryArray, list[int]]:
+    """The words of all texts in a row, and how many each text has."""
+    encoded = [text.encode() for text in texts]
+    content, text_edges = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+    is_edge = _seams(content)
+    is_edge[text_edges] = True
+    edges = np.flatnonzero(is_edge)
+    return _cut(content, edges), np.diff(np.searchsorted(edges, text_edges)).tolist()
+
+
+def _seams(content: bytes) -> np.ndarray:
+    """Whether each place in a UTF-8 text is one of ``_SEAMS``. Its start and its end are not."""
+    before, after = (np.frombuffer(content.translate(table), np.uint8) for table in (_FITS_BEFORE, _FITS_AFTER))
+    is_seam = np.zeros(len(content) + 1, bool)
+    is_seam[1:-1] = before[:-1] & after[1:]
+    return is_seam
+
+
+def _cut(content: bytes | np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
+    """The bytes between each edge and the next, without a copy of them."""
+    buffers = [None, pa.array(edges, pa.int32()).buffers()[1], pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def _joined(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The reverse of ``_cut``: the bytes of all values in a row, and their edges."""
+    _, offsets, content = values.buffers()
+    edges = np.frombuffer(offsets, np.int32, values.offset + len(values) + 1)[values.offset :]
+    return content[edges[0] : edges[-1]].to_pybytes(), edges - edges[0]
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -96,8 +125,10 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(
-            token["content"].isascii() and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
-            for token in definition["added_tokens"]
-        )
+        and all(map(_stays_within_a_word, definition["added_tokens"]))
     )
+
+
+def _stays_within_a_word(added_token: dict) -> bool:
+    looks_around = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
+    return added_token["content"].isascii() and not (looks_around or _seams(added_token["content"].encode()).any())

@@ -6,12 +6,13 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from swipesieve.llm import jobs
 from swipesieve.llm.bin_completion import best_fit, pack, unavoidable_waste
@@ -85,7 +86,32 @@ def test_encoding_in_batches_gives_the_ids_of_the_tokenizer(name):
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     encoder = TextEncoder(definition)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [each.ids for each in expected]
-    assert list(encoder.encode([""])) == [b""]
+    assert list(encoder.encode([""])) == [b""] and list(encoder.encode([])) == []
+
+
+def test_no_seam_parts_what_any_vocabulary_could_merge():
+    # A made-up vocabulary that merges every two bytes shows each place where the tokenizer doesn't split.
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    merges = list(itertools.product(letters, repeat=2))
+    tokens = [*letters, *map("".join, merges)]
+    tokenizer = Tokenizer(models.BPE({token: number for number, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_tokens(["<|end|>", "    "])
+    white_space = [char for char in map(chr, range(0x10000)) if char.isspace()]
+    parts = [*white_space, *"  \n.,aZ" * 6, *"!7'àр漢😀\u180e\u200b", "'s", "'ll", "<|end|>", "<|", "end|>"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(16))) for _ in range(20_000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in TextEncoder(tokenizer.to_str()).encode(texts)]
+    assert found == [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_long_indented_text_reaches_the_tokenizer_in_short_sequences(monkeypatch):
+    encoder, text = TextEncoder(Path(jobs.tokenizer_file()).read_text(encoding="utf-8")), prose(2, 20_000)
+    text, library = text.replace(" ", "\n    "), Mock(wraps=encoder._tokenizer)
+    monkeypatch.setattr(encoder, "_tokenizer", library)
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(len(run) for call in library.encode_batch_fast.call_args_list for run in call.args[0]) < 1000
 
 
 def test_the_layout_of_a_table_matches_brute_force_and_is_no_worse_than_best_fit(spark, medium_tables):
