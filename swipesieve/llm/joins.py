@@ -20,14 +20,24 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     """Make ``key`` an identity.
 
     Rows without an id can't be referred to and are left out. Of the rows that share one, that with the
-    greatest ``content`` stands for all. Where no id is repeated, only the ids are read.
+    greatest ``content`` stands for all. Where no id is repeated, only the ids are read, and while the
+    repeated ids fit a broadcast, only their rows are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    shared_ids = rows.groupBy(key).count().where(F.col("count") > 1)
+    if shared_ids.isEmpty():
         return rows
-    whole = F.struct(*map(quote, rows.columns))
-    chosen = F.max_by(whole, F.struct(content, F.to_json(whole)))
-    return materialize(rows.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*"))
+
+    def greatest(rivals: DataFrame) -> DataFrame:
+        whole = F.struct(*map(quote, rows.columns))
+        chosen = F.max_by(whole, F.struct(content, F.to_json(whole)))
+        return materialize(rivals.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*"))
+
+    bitmaps = _bitmaps(shared_ids.select(F.col(key).alias("doc_id"), F.lit(1).alias("set")))
+    if not is_small(bitmaps):
+        return greatest(rows)
+    single, rivals = (_join_bitmaps(rows, F.broadcast(bitmaps), how, key) for how in ("left_anti", "left_semi"))
+    return single.union(greatest(rivals))
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -97,13 +107,21 @@ def stripes_of(rows: DataFrame, key: str) -> Column:
 
 
 def _join_id_sets(docs: DataFrame, members: DataFrame, how: str) -> DataFrame:
-    """Join the rows to every ``set`` that has their ``doc_id``, and keep only their own columns.
+    """Join the rows to every ``set`` that has their ``doc_id``, and keep only their own columns."""
+    return _join_bitmaps(docs, broadcast_if_small(_bitmaps(members)), how, "doc_id")
+
 
-    The sets travel as bitmaps in 64-bit words. Where ids lie close together, up to 64 times as many fit a
-    broadcast that way, and where they don't, no word is empty.
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """The ``doc_id``s of each ``set`` as the ``bits`` of 64-bit words.
+
+    Where ids lie close together, up to 64 times as many fit a broadcast that way, and where they don't,
+    no word is empty.
     """
     bit = F.expr("shiftleft(1L, CAST(doc_id & 63 AS INT))")
     words = members.groupBy("set", F.shiftright("doc_id", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    bitmaps, doc_id = broadcast_if_small(materialize(words.drop("set"))), docs["doc_id"]
-    is_set = F.bit_get(bitmaps["bits"], doc_id.bitwiseAND(63).cast("int")) == 1
-    return docs.join(bitmaps, (F.shiftright(doc_id, 6) == bitmaps["word"]) & is_set, how).select(docs["*"])
+    return materialize(words.drop("set"))
+
+
+def _join_bitmaps(rows: DataFrame, bitmaps: DataFrame, how: str, key: str) -> DataFrame:
+    is_set = F.bit_get(bitmaps["bits"], rows[key].bitwiseAND(63).cast("int")) == 1
+    return rows.join(bitmaps, (F.shiftright(rows[key], 6) == bitmaps["word"]) & is_set, how).select(rows["*"])

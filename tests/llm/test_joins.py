@@ -11,7 +11,9 @@ from tests.llm.support import odd_documents, odd_texts, smallest_reachable
 from tests.support import assert_same_rows, physical_plan
 
 
-def test_each_id_keeps_its_greatest_text_and_all_columns(spark):
+@pytest.mark.parametrize("route", ["spark", "as_if_huge"])
+def test_each_id_keeps_its_greatest_text_and_all_columns(spark, request, route):
+    request.getfixturevalue(route)
     docs = odd_documents(spark)
     unique = joins.one_row_per_id(docs)
     assert unique.columns == docs.columns
@@ -19,6 +21,15 @@ def test_each_id_keeps_its_greatest_text_and_all_columns(spark):
     assert unique.count() == len(odd_texts())
 
 
+def test_a_repeated_id_moves_and_stores_only_its_own_rows(spark):
+    docs = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "string(id) AS text")
+    unique = joins.one_row_per_id(docs)
+    assert_same_rows(unique, [(0, "999"), *((number, str(number)) for number in range(3000) if number % 3)])
+    assert "hashpartitioning" not in physical_plan(unique)
+    stored = spark.read.schema(docs.schema).parquet(*unique.inputFiles())
+    assert_same_rows(stored.dropna(), [(0, "999")])
+
+
 def test_only_a_hot_key_is_striped_and_the_join_stays_whole(spark):
     rows = spark.range(30_000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 5 THEN id END AS key")
     partners = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
