@@ -2,17 +2,19 @@
 
 Only 128-bit hashes of lines are shuffled. They are range-partitioned and sorted by document and position,
 so the first occurrence of each hash names the document that keeps it. The decisions come back as one
-small bitmap per document, which ``apply_bitmaps`` lays over the texts.
+small bitmap per document, which ``apply_bitmaps`` or ``cleaned_documents`` lays over the texts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipesieve.functions.sql import quote
 from swipesieve.llm.joins import broadcast_if_small, one_row_per_id, stripes_of
-from swipesieve.llm.text import ascii_lower, lines, or_empty, stripped
+from swipesieve.llm.text import ascii_lower, let, lines, or_empty, stripped
 from swipesieve.storage.scratch import materialize
 
 _BITS = 64
+_ALL_STAY = -1
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3, keep_last: bool = True) -> DataFrame:
@@ -50,14 +52,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A document that loses every line, or had a null text, gets the empty text.
     """
-
-    def stays(_: Column, position: Column) -> Column:
-        word = F.col("bitmap")[F.floor(position / _BITS).cast("int")]
-        return word.isNull() | (F.bit_get(word, position % _BITS) == 1)
-
     joined = _texts(docs).join(broadcast_if_small(bitmaps), "doc_id", "left")
     split = joined.select("doc_id", "bitmap", lines(F.col("text")).alias("lines"))
-    return split.select("doc_id", F.size("lines").alias("n_lines"), F.filter("lines", stays).alias("kept")).select(
+    kept = _kept_lines(F.col("lines"), F.col("bitmap"))
+    return split.select("doc_id", F.size("lines").alias("n_lines"), kept.alias("kept")).select(
         "doc_id",
         F.col("n_lines").cast("bigint"),
         (F.col("n_lines") - F.size("kept")).cast("bigint").alias("n_dropped"),
@@ -65,6 +63,29 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_documents(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The documents, one per id and with all their columns, with only the lines that stay in their ``text``.
+
+    A text that loses no line is left as it is, also a null one.
+    """
+    unique, marks = one_row_per_id(docs), broadcast_if_small(bitmaps)
+    kept = let(lines(unique["text"]), lambda split: _kept_lines(split, marks["bitmap"]))
+    text = F.when(marks["bitmap"].isNull(), unique["text"]).otherwise(F.concat_ws("\n", kept)).alias("text")
+    joined = unique.join(marks, unique["doc_id"] == marks["doc_id"], "left")
+    return joined.select([text if name == "text" else unique[quote(name)] for name in docs.columns])
+
+
+def _kept_lines(split: Column, bitmap: Column) -> Column:
+    """The bitmap is spread over an array first, since Spark searches a map from its start for every key."""
+
+    def by(words: Column) -> Column:
+        return F.filter(split, lambda _, line: F.bit_get(words[F.floor(line / _BITS)], line % _BITS) == 1)
+
+    numbers = F.sequence(F.lit(0), F.floor(F.size(split) / _BITS).cast("int"))
+    words = F.transform(numbers, lambda number: F.coalesce(bitmap[number], F.lit(_ALL_STAY)))
+    return F.when(bitmap.isNull(), split).otherwise(let(words, by))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select("doc_id", "text")).select("doc_id", or_empty("text"))
 

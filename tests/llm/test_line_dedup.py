@@ -4,8 +4,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from swipesieve.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from swipesieve.llm.line_dedup import apply_bitmaps, cleaned_documents, keep_bitmaps
 from tests.llm.support import ascii_lower, documents, odd_documents, odd_texts, prose
 from tests.support import assert_same_rows
 
@@ -47,6 +48,21 @@ def test_a_bitmap_holds_only_the_words_with_a_dropped_line(spark):
     assert_same_rows(keep_bitmaps(documents(spark, texts)), [(0, {1: 2**63 - 1}), (1, {0: -2})])
 
 
+def test_cleaned_documents_keep_their_other_columns_and_their_null_texts(spark):
+    docs = odd_documents(spark).withColumn("bitmap", F.lit("their own"))
+    cleaned = cleaned_documents(docs, keep_bitmaps(docs, min_documents=2))
+    texts = {doc_id: text for doc_id, _, _, text in lines_by_brute_force(odd_texts(), min_documents=2)}
+    assert texts[5] == "" and cleaned.dtypes == docs.dtypes
+    assert_same_rows(cleaned.select("doc_id", "text"), (texts | {1: None}).items())
+    assert {(row.source, row.bitmap) for row in cleaned.where("doc_id = 5").collect()} == {("web", "their own")}
+
+
+def test_a_text_of_very_many_lines_loses_just_the_shared_ones(spark):
+    texts = {1: "\n".join(SHARED if line % 50 == 0 else str(line) for line in range(200_000)), 2: SHARED, 3: SHARED}
+    docs = documents(spark, texts)
+    assert_same_rows(apply_bitmaps(docs, keep_bitmaps(docs)), lines_by_brute_force(texts))
+
+
 def test_odd_rows_and_no_rows(spark):
     docs, empty = odd_documents(spark), documents(spark, [])
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs, min_documents=2))
