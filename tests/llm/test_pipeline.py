@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from swipesieve.operators.reshape import small_frame
 from swipesieve.storage.scratch import materialize
-from tests.llm.support import DOCUMENT_COLUMNS, LABEL_COLUMNS, column, junk, odd_documents, prose
+from tests.llm.support import DOCUMENT_COLUMNS, LABEL_COLUMNS, column, junk, odd_documents, odd_rows, odd_texts, prose
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -29,6 +29,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(column(packed.where("piece = 0"), "doc_id")) == Counter(column(mixed, "doc_id"))
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("quality_classifier", set()), ("exact_dedup", {2, 6}), ("near_dedup", {6}), ("source_mixing", {1, 2, 3})],
+)
+def test_a_stage_by_itself_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, name, dropped):
+    small_frame(spark, [], LABEL_COLUMNS).write.parquet(str(tmp_path / "labels.parquet"))
+    docs = odd_documents(spark)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    rows, given = result.collect(), docs.collect()
+    assert result.dtypes == docs.dtypes and all(row in given for row in rows)
+    assert {row.doc_id for row in rows} == odd_texts().keys() - dropped
+
+
+def test_the_packing_stage_by_itself_packs_every_odd_row(spark, tmp_path):
+    packed = corpus_pipeline.pack_sequences(spark, odd_documents(spark), str(tmp_path))
+    assert Counter(column(packed.where("piece = 0"), "doc_id")) == Counter(row[0] for row in odd_rows())
+
+
 @pytest.mark.parametrize(("condition", "packed_ids"), [("true", {4, 5, 7, 8, -(2**63)}), ("false", set())])
 def test_odd_rows_and_no_rows_pass_through_all_stages(spark, tmp_path, condition, packed_ids):
     odd_documents(spark).where(condition).write.parquet(str(tmp_path / "documents.parquet"))
