@@ -94,7 +94,7 @@ class CompressionClassifier:
 
         Only the text decides, all of it however long, so equal texts and repeated rows score alike. A
         null text is scored as the empty one, with a gap of 0. Rows without an id are scored too, and no
-        rows give no rows. Nothing is shuffled.
+        rows give no rows. Other columns are never read, and nothing is shuffled.
         """
         measured = _with_sizes(docs, "doc_id", self.good_dictionary, self.bad_dictionary)
         return measured.select("doc_id", _gap().alias("gap"), self._probability().alias("score"))

@@ -34,6 +34,7 @@ def find_exact_copies(docs: DataFrame, earlier: Corpus | None = None) -> DataFra
 
     A null text equals the empty one, and texts are compared whole, however long. Rows without an id are
     ignored, and rows that share an id are one document (see ``one_row_per_id``). No rows give no rows.
+    Other columns are never read, so their names can't clash.
     """
     texts = _texts(docs)
     digests = materialize(_normalized(texts).select("doc_id", "text_sha256"))

@@ -36,6 +36,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     A null or empty text has no occurrence, and a long one is searched to its end. Rows without an id are
     ignored, and rows that share an id are one document (see ``one_row_per_id``). No rows give no rows.
+    Other columns are never read, so their names can't clash.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     known = _template_table(docs.sparkSession, templates)

@@ -29,6 +29,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3, k
 
     A null or empty text is one empty line, and long texts and lines count whole. Rows without an id are
     ignored, and rows that share an id are one document (see ``one_row_per_id``). No rows give no rows.
+    Other columns are never read, so their names can't clash.
     """
     split = _texts(docs).select("doc_id", F.posexplode_outer(lines(F.col("text"))).alias("position", "line"))
     digest = F.unhex(F.substring(F.sha2(ascii_lower(F.col("line")), 256), 1, 32))

@@ -56,7 +56,7 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
 
     A null or blank text has size 0, and a null source is a source like any other. A document longer than
     its source's target is taken in part. Rows without an id are ignored, and rows that share an id are one
-    document (see ``one_row_per_id``). No rows give no rows.
+    document (see ``one_row_per_id``). No rows give no rows. Other columns are never read.
     """
     size = F.size(words(F.coalesce("text", F.lit("")))).cast("bigint").alias("size")
     sizes = materialize(one_row_per_id(docs.select("doc_id", "source", "text")).select("doc_id", "source", size))

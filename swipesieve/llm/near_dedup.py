@@ -61,7 +61,7 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
     A null, empty or blank text has no shingles and is linked with nothing. Long texts are shingled whole.
     A pair exactly at the threshold is linked. Rows without an id are ignored, and rows that share an id
-    are one document (see ``one_row_per_id``). No rows give no rows.
+    are one document (see ``one_row_per_id``). No rows give no rows. Other columns are never read.
     """
     texts = one_row_per_id(docs.select("doc_id", "text")).withColumn("text", or_empty("text").cast("binary"))
     sketches = materialize(_sketch(texts, likeness))

@@ -43,7 +43,7 @@ def cut_into_pieces(
     Every row is a document of its own, so repeated rows, as an upsampled mix has them, are all cut, and
     so are rows with a null ``doc_id``. A null or empty text gives one piece, of ``end_id`` alone. A long
     text gives as many pieces as it takes, and an empty table none. ``tokenizer_file`` need only exist
-    where the job is submitted.
+    where the job is submitted. Other columns are never read, so their names can't clash.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end, width = end_id.to_bytes(ID_TYPE.itemsize, "little"), ID_TYPE.itemsize

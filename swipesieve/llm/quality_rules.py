@@ -45,7 +45,8 @@ def judge_quality(
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other values and null ids are
     ignored, and of conflicting labels the bad one counts. A repeated row counts once as evidence, but
     every row gets a verdict, also one without an id. Without labels only the base rules reject, and an
-    empty table gives no rows.
+    empty table gives no rows. A null or empty text fails, a long one is measured whole, and a share exactly
+    at its cutoff passes. A null ``stratum`` is one like any other. Other columns are never read.
     """
     signals = materialize(measure(docs, stratum))
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))

@@ -125,7 +125,8 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, a block. Without one, ``rule`` is null and
     the page is blocked if its score is above ``threshold``. A null or empty URL, or one without ``://``,
     has an empty host and path and is left to the trees. A URL is judged whole, however long. Every row
-    gets a verdict, repeated ones and those without an id too, and no rows give no rows.
+    gets a verdict, repeated ones and those without an id too, and no rows give no rows. Other columns
+    are never read, so their names can't clash.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [

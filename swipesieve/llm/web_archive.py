@@ -66,7 +66,7 @@ class WebArchive:
 
         Null html is the empty payload, and a long one is stored whole. A null or empty URL is stored as
         ``about:blank``. Rows without an id are ignored, and rows that share an id are one page (see
-        ``one_row_per_id``). No rows give an archive in which nothing is found.
+        ``one_row_per_id``). No rows give an archive in which nothing is found. Other columns are never read.
         """
         archive = cls._unfinished(pages.sparkSession, path)
         location, limits = (archive.folder / "archives").make().path, (ARCHIVE_BYTES, ARCHIVE_RECORDS)
