@@ -56,7 +56,7 @@ class ModelLifecycle:
         run_id = run_id or new_run_id()
         is_training = split_name(lineage.key) == "train"
         parts = [is_training, F.lit(True)]
-        sides = prepare(examples, lineage.label, lineage.features, parts, self.method.min_leaf_rows)
+        sides = prepare(examples, lineage.label, lineage.features, parts, [self.method])
         evaluated, refitted = in_parallel(examples.sparkSession, lambda side: side.ensemble(self.method), sides)
         period = F.when(is_training, "training").otherwise("testing")
         metrics = weighted_metrics(with_scores(examples, evaluated), lineage.label, period)

@@ -1,30 +1,35 @@
-"""Fitting tree classifiers with Spark ML. The training rows never leave the cluster."""
+"""Fitting tree classifiers. Every pass over the training rows runs on the cluster."""
 
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from swipesieve.errors import TrainingError
 from swipesieve.functions.numeric import exceeds
 from swipesieve.functions.sql import compiled_in_parts, double, quote, text
+from swipesieve.models.binned_boosting import LARGEST_INPUT, BinnedRows, BinnedTree
 from swipesieve.models.ensemble import Node, Tree, TreeEnsemble, indicator
+from swipesieve.models.scoring import with_scores
 from swipesieve.operators.parallelism import in_parallel
 from swipesieve.operators.preprocessing import MISSING, SEED, filled, learn_categories, learn_modes_of_parts
 from swipesieve.storage.scratch import scratch_folder, shared_folder
 
+# Spark ML's boosting keeps several objects per row and shuffles at every tree level. That suits only few rows.
+MIN_BINNED_ROWS = 50_000
+
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_SMALL_TASKS = 32
 _MAX_ROWS_PER_TASK = 1_000_000
-# Spark ML refuses infinite inputs. Trees only compare, so these take their place.
-_LARGEST_INPUT = 1e300
 # Stored node values are multiples of this step, which makes their sums exact in any order.
 _VALUE_STEP = 1 / 65536
 
@@ -87,15 +92,56 @@ class Prepared:
     def ensemble(self, method: Boosting) -> TreeEnsemble:
         """Fit boosted trees, in the form that the registry stores. Indicators that no tree asks for are left out."""
         trees = _export_trees(self.vectors.sparkSession, self.classifier(method).stages[-1], list(self.fills))
-        whole = TreeEnsemble(0.0, self.fills, trees)
-        unused = whole.indicators.keys() - {node.feature for tree in trees for node in tree.values()}
-        return TreeEnsemble(0.0, {name: fill for name, fill in self.fills.items() if name not in unused}, trees)
+        return _ensemble_of(self.fills, trees)
+
+
+@dataclass(frozen=True)
+class PreparedBins:
+    """``Prepared`` for boosting on many examples, which are stored as bins instead of vectors."""
+
+    rows: BinnedRows
+    stages: list
+    fills: Mapping[str, float]
+
+    def classifier(self, method: Boosting) -> PipelineModel:
+        return PipelineModel([*self.stages, EnsembleStage.of(self.ensemble(method))])
+
+    def ensemble(self, method: Boosting) -> TreeEnsemble:
+        if min(method.trees, method.max_depth + 1, method.min_leaf_rows) < 1 or not 0 < method.learning_rate <= 1:
+            raise TrainingError(f"a setting is out of range in {method}")
+        trees = self.rows.boost(method.trees, method.max_depth, method.learning_rate, method.min_leaf_rows)
+        return _ensemble_of(self.fills, [self._exported(tree) for tree in trees])
+
+    def _exported(self, tree: BinnedTree) -> Tree:
+        names = list(self.fills)
+        nodes = {number: Node(None, None, _stored(2 * value)) for number, value in tree.values.items()}
+        for number, split in tree.splits.items():
+            position, threshold = self.rows.test_of(split)
+            nodes[number] = Node(names[position], threshold, nodes[number].value)
+        return nodes
+
+
+class EnsembleStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A model stage that holds a ``TreeEnsemble`` and adds its ``probability`` of either class."""
+
+    ensemble = Param(Params._dummy(), "ensemble", "the fill values and trees, as JSON")
+
+    @classmethod
+    def of(cls, ensemble: TreeEnsemble) -> "EnsembleStage":
+        stage = cls()
+        stage.set(stage.ensemble, ensemble.to_json())
+        return stage
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = with_scores(dataset, TreeEnsemble.from_json(self.getOrDefault(self.ensemble)), "_")
+        probability = array_to_vector(F.array(1 - F.col("_score"), "_score"))
+        return scored.select(*map(quote, dataset.columns), probability.alias("probability"))
 
 
 def prepare(
-    rows: DataFrame, label: str, features: Sequence[str], parts: Sequence[Column], min_leaf_rows: int
-) -> list[Prepared]:
-    """Learn fill values and categories on each part of rows labelled 0 or 1, and turn that part into vectors.
+    rows: DataFrame, label: str, features: Sequence[str], parts: Sequence[Column], methods: Sequence[Boosting | Forest]
+) -> list[Prepared | PreparedBins]:
+    """Learn fill values and categories on each part of rows labelled 0 or 1, and store that part for the ``methods``.
 
     Numeric features take their most frequent value for null and NaN; the values are counted once for all
     parts. Text takes ``missing`` for null and becomes one indicator per category, none for a text not seen
@@ -109,20 +155,28 @@ def prepare(
     if not all(sizes):
         raise TrainingError("there are no labelled rows to train on")
     modes = learn_modes_of_parts(rows, numeric, parts) if numeric else [{} for _ in parts]
+    min_leaf_rows = min(method.min_leaf_rows for method in methods)
 
-    def one(number: int) -> Prepared:
+    def one(number: int) -> Prepared | PreparedBins:
         examples = rows.where(parts[number]).select(label, *map(quote, features))
-        fills = {name: max(-_LARGEST_INPUT, min(_LARGEST_INPUT, mode or 0.0)) for name, mode in modes[number].items()}
+        fills = {name: max(-LARGEST_INPUT, min(LARGEST_INPUT, mode or 0.0)) for name, mode in modes[number].items()}
         categories = defaultdict(list)
         for row in learn_categories(examples, categorical, min_leaf_rows).sort("slot").collect() if categorical else ():
             categories[row.column_name].append(row.category)
         if not fills and not categories:
             raise TrainingError("no feature has values to learn from")
         preparation = Pipeline(stages=_preparation(fills, categories)).fit(examples)
+        indicators = {indicator(name, category): 0.0 for name in categories for category in categories[name]}
+        if sizes[number] >= MIN_BINNED_ROWS and all(isinstance(method, Boosting) for method in methods):
+            numbers = (f"{filled(name, fill)} AS {quote(name)}" for name, fill in fills.items())
+            indices = (quote(f"_index_{name}") for name in categories)
+            indexed = preparation.transform(examples).selectExpr(quote(label), *numbers, *indices)
+            cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / len(parts))
+            binned = BinnedRows.of(indexed, sizes[number], list(map(len, categories.values())), methods[0].seed, cores)
+            return PreparedBins(binned, preparation.stages, fills | indicators)
         # The trees take hundreds of passes. None of them, and no lost executor, should repeat the preparation.
         dealt = sized_for_fitting(examples, sizes[number])
         vectors = preparation.transform(dealt).select(label, "features").checkpoint()
-        indicators = {indicator(name, category): 0.0 for name in categories for category in categories[name]}
         return Prepared(vectors, label, preparation.stages, fills | indicators)
 
     return in_parallel(rows.sparkSession, one, range(len(parts)))
@@ -132,12 +186,12 @@ def fit_classifier(
     rows: DataFrame, label: str, numeric: Sequence[str], method: Boosting | Forest, categorical: Sequence[str] = ()
 ) -> PipelineModel:
     """``prepare`` all rows and fit one Spark ML model on them. Other columns are ignored."""
-    return prepare(rows, label, [*numeric, *categorical], [F.lit(True)], method.min_leaf_rows)[0].classifier(method)
+    return prepare(rows, label, [*numeric, *categorical], [F.lit(True)], [method])[0].classifier(method)
 
 
 def fit_ensemble(rows: DataFrame, label: str, features: Sequence[str], method: Boosting = Boosting()) -> TreeEnsemble:
     """``prepare`` all rows and fit boosted trees on them, in the form that the registry stores."""
-    return prepare(rows, label, features, [F.lit(True)], method.min_leaf_rows)[0].ensemble(method)
+    return prepare(rows, label, features, [F.lit(True)], [method])[0].ensemble(method)
 
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -166,7 +220,7 @@ def column_stage(expressions: Mapping[str, str]) -> SQLTransformer:
 
 def _preparation(fills: Mapping[str, float], categories: Mapping[str, Sequence[str]]) -> list:
     """The stages that turn raw columns into the ``features`` vector."""
-    limit = double(_LARGEST_INPUT)
+    limit = double(LARGEST_INPUT)
     numbers = {
         f"_number_{position}": f"greatest(-{limit}, least({limit}, {filled(name, fill)}))"
         for position, (name, fill) in enumerate(fills.items())
@@ -184,6 +238,16 @@ def _preparation(fills: Mapping[str, float], categories: Mapping[str, Sequence[s
     return [*stages, VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")]
 
 
+def _ensemble_of(fills: Mapping[str, float], trees: Sequence[Tree]) -> TreeEnsemble:
+    whole = TreeEnsemble(0.0, fills, trees)
+    unused = whole.indicators.keys() - {node.feature for tree in trees for node in tree.values()}
+    return TreeEnsemble(0.0, {name: fill for name, fill in fills.items() if name not in unused}, trees)
+
+
+def _stored(value: float) -> float:
+    return round(value / _VALUE_STEP) * _VALUE_STEP
+
+
 def _export_trees(spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str]) -> list[Tree]:
     """Read the trees from Spark ML's saved form, the only public one that has the inner nodes' values."""
     nodes = defaultdict(dict)
@@ -198,7 +262,7 @@ def _export_trees(spark: SparkSession, fitted: GBTClassificationModel, features:
 
 def _subtree(saved: Mapping[int, Row], saved_id: int, number: int, weight: float, features: Sequence[str]) -> Tree:
     node = saved[saved_id]
-    value = round(weight * node.prediction / _VALUE_STEP) * _VALUE_STEP
+    value = _stored(weight * node.prediction)
     if node.leftChild < 0:
         return {number: Node(None, None, value)}
     boundary, children = node.split.leftCategoriesOrThreshold[0], [node.leftChild, node.rightChild]

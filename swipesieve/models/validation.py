@@ -37,7 +37,7 @@ def cross_validate(
     """
     folded = rows.withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))
     others = [F.col("fold") != fold for fold in range(folds)]
-    prepared = prepare(folded, label, features, others, min(method.min_leaf_rows for method in candidates))
+    prepared = prepare(folded, label, features, others, candidates)
 
     def out_of_fold(task: tuple[int, int]) -> DataFrame:
         position, fold = task
