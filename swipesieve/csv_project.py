@@ -48,12 +48,13 @@ class CsvProject:
     def load(self, path: str, origin: str) -> None:
         """Take in the files under ``path`` that are new. Only the first export needs the label."""
         with scratch_folder(self.workspace.spark) as scratch:
-            cells = materialize(typed_csv.read_cells(self.workspace.spark, path, self.multi_line), scratch)
+            cells = typed_csv.read_cells(self.workspace.spark, path, self.multi_line)
             bronze = self._bronze(cells)
             require_columns(cells.columns, self._feature_schema(bronze).fieldNames(), path)
             known = bronze.read().select("_file").distinct()
             new = cells.join(materialize(known, scratch), "_file", "left_anti") if bronze.tokens() else cells
-            records = typed_csv.typed(new, bronze.spec.schema[: len(typed_csv.header_of(bronze.read()))], self.key)
+            schema = bronze.spec.schema[: len(typed_csv.header_of(bronze.read()))]
+            records = materialize(typed_csv.typed(new, schema, self.key), scratch)
             rejected = records.where(F.isnotnull(REJECTED)).select("_file", REJECTED).toDF("file_name", "record")
             quarantine_table(self.workspace, "csv", rejected.schema).append_new(rejected, ["file_name"])
             number, good = len(bronze.tokens()) + 1, records.where(F.isnull(REJECTED))

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
+from swipesieve.functions.sql import compiled_in_parts
+
 # The columns that order a record among those of its files, and the text of one that is rejected.
 PLACE = ("_file", "_block", "_serial")
 REJECTED = "_rejected"
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A(?i:[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan)\z"
+_NUMBER = r"\A(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:infinity|inf))|(?i:nan))\z"
 
 
 def column_name(header: str) -> str:
@@ -61,7 +63,7 @@ def typed(cells: DataFrame, schema: StructType, key: str) -> DataFrame:
     misfits = F.array(F.isnull(key), *(~_fits(field.name, field.dataType) for field in present))
     as_json = F.when(F.array_contains(misfits, True), F.to_json(F.struct(*header_of(cells))))
     values = (F.col(field.name).try_cast(field.dataType).alias(field.name) for field in present)
-    return cells.select(*values, F.coalesce(REJECTED, as_json).alias(REJECTED), *PLACE)
+    return cells.select(*values, F.coalesce(F.expr(compiled_in_parts(REJECTED)), as_json).alias(REJECTED), *PLACE)
 
 
 def _fits(name: str, kind: DataType) -> Column:
