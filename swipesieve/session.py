@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 2
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,6 +30,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def list_files_in_bulk(spark: SparkSession) -> None:
+    """Let a few tasks per core list all paths, unless the session sets their number.
+
+    By default Spark launches one task per path, up to 10,000, and does so again for every micro-batch.
+    """
+    if not spark.conf.get(_LISTING_TASKS, None):
+        spark.conf.set(_LISTING_TASKS, _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))

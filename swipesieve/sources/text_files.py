@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipesieve.operators.timeline import number_rows
+from swipesieve.session import list_files_in_bulk
 from swipesieve.storage.folders import Folder
 from swipesieve.storage.scratch import materialize
 
@@ -16,9 +17,15 @@ from swipesieve.storage.scratch import materialize
 BLOCK = "_block"
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files under ``path``, at any depth, as ``value``."""
+    list_files_in_bulk(spark)
+    return spark.read.text(path, recursiveFileLookup=True)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under ``path``, with its ``file_name``. The files of one call count from 1 by name."""
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+    lines = read_text(spark, path).selectExpr(
         "_metadata.file_path AS file_name", f"_metadata.file_block_start AS {BLOCK}", "value AS line_text"
     )
     numbered = number_lines(lines, "file_name")
@@ -33,12 +40,13 @@ def stream_lines(spark: SparkSession, path: str, options: Mapping[str, str], nam
     however files fall into batches. If the producer states them in the path instead, ``naming`` is a
     regular expression whose two groups are the microseconds since 1970 and the file's number.
     """
+    list_files_in_bulk(spark)
     return _landed(spark.readStream.options(**options).text(path, recursiveFileLookup=True), naming)
 
 
 def landed_lines(spark: SparkSession, path: str, naming: str | None = None) -> DataFrame:
     """The lines that ``stream_lines`` has given or will give, as of now and with their numbers."""
-    return number_lines(_landed(spark.read.text(path, recursiveFileLookup=True), naming), "file_id")
+    return number_lines(_landed(read_text(spark, path), naming), "file_id")
 
 
 def number_lines(lines: DataFrame, file: str, within: Folder | None = None) -> DataFrame:

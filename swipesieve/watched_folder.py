@@ -13,7 +13,7 @@ from swipesieve.operators.reshape import conform, small_frame
 from swipesieve.schema import LANDING_PLACE
 from swipesieve.sources.json_lines import LANDING_FORMAT, RecordFormat
 from swipesieve.sources.json_schema import frozen_schema, infer_fields, schema_of_fields
-from swipesieve.sources.text_files import landed_lines, stream_lines
+from swipesieve.sources.text_files import landed_lines, read_text, stream_lines
 from swipesieve.storage.keyed_table import KeyedTable
 from swipesieve.storage.workspace import Workspace
 from swipesieve.streaming import ingest
@@ -57,7 +57,7 @@ class WatchedFolder:
 
     def _format(self) -> RecordFormat:
         def inferred() -> StructType:
-            lines = self.workspace.spark.read.text(self.path, recursiveFileLookup=True).toDF("line_text")
+            lines = read_text(self.workspace.spark, self.path).toDF("line_text")
             found = schema_of_fields(infer_fields(lines))
             others = (field for field in found if field.name not in self.declared.columns)
             return StructType([*self.declared.schema, *others])
