@@ -125,3 +125,10 @@ def test_held_out_rows_never_reach_the_blocks_of_the_evaluated_model(workspace,
     model, lineage = ModelLifecycle(workspace, "cards", BRIEF), Lineage([Source("t", KEY, ["amount"])], LABEL)
     plain, changed = (model.train_and_promote(examples, lineage) for examples in (payments, spoiled))
     assert plain.evaluated == changed.evaluated and plain.final != changed.final
+
+
+def test_a_challenger_from_blocks_replaces_a_worse_model(workspace, payments, binned):
+    earlier, later = payments.where(f"{KEY} < 400"), payments.where(f"{KEY} >= 400")
+    outcome = blind_model(workspace).challenge(earlier, later, Lineage([Source("t", KEY, ["amount"])], LABEL))
+    assert (outcome.version, outcome.stage) == (2, PRODUCTION)
+    assert outcome.scored.where(f"int(new_score > 0.5) = {LABEL}").count() == 200
