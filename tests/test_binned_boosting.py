@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from swipesieve.deployment import Deployment
@@ -13,7 +14,8 @@ from swipesieve.models.experiment import Experiment
 from swipesieve.models.lifecycle import ModelLifecycle
 from swipesieve.models.lineage import Lineage, Source
 from swipesieve.models.registry import PRODUCTION
-from swipesieve.models.training import Boosting, fit_ensemble
+from swipesieve.models.scoring import with_scores
+from swipesieve.models.training import Boosting, classify, fit_classifier, fit_ensemble
 from swipesieve.models.validation import cross_validate, walk_forward
 from swipesieve.operators.preprocessing import split_name
 from swipesieve.operators.reshape import small_frame
@@ -141,3 +143,19 @@ def test_a_backtest_fits_the_earlier_week_on_blocks(workspace, payments, binned)
     known = sum(key % 13 < 7 for key in range(600))
     expected = [(key, known, key % 10 >= 7) for key in range(600) if key % 13 >= 7]
     assert_same_rows(scores.selectExpr(KEY, "n_train", "score > 0.5"), expected)
+
+
+def test_a_model_from_blocks_is_saved_with_its_fills_and_categories(noisy, binned, tmp_path):
+    model = fit_classifier(noisy, "label", ["x", "y"], Boosting(trees=2, max_depth=4), ["way", "shop"])
+    model.save(str(tmp_path / "model"))
+    asked = materialize(noisy.union(noisy.withColumn("way", F.lit("unseen"))))
+    reloaded = classify(asked, PipelineModel.load(str(tmp_path / "model")))
+    assert reloaded.where("score BETWEEN 0 AND 1").count() == 12_000
+    assert reloaded.exceptAll(classify(asked, model)).isEmpty()
+
+
+def test_more_categories_than_fit_a_byte_stay_apart(spark, binned):
+    rows = spark.range(12_000).selectExpr("string(1000 + id % 400) AS shop", "int(id % 400 = 300) AS label")
+    model = fit_ensemble(rows, "label", ["shop"], Boosting(trees=1))
+    assert list(model.indicators.values()) == [("shop", "1300")]
+    assert with_scores(rows, model).where("prediction != label").isEmpty()
