@@ -22,7 +22,7 @@ _TERMS_PER_BRACKET = 64
 def margin(model: TreeEnsemble) -> Column:
     """The model's log-odds for each row: a plain SQL expression, so scoring needs no shuffle and no Python."""
     if model.node_count > MAX_COMPILED_NODES:
-        return vectorized.model_udf(model, model.inputs)(*map(quote, model.inputs))
+        return vectorized.margin(model)
     return F.expr(_margin_sql(model))
 
 
@@ -71,6 +71,17 @@ def score_keys(keys: DataFrame, features: DataFrame, model: TreeEnsemble, key: s
     return with_scores(found.withColumn("features_found", F.isnotnull("features_found")), model)
 
 
+def score_found(keys: DataFrame, found: DataFrame, model: TreeEnsemble, key: str) -> DataFrame:
+    """``score_keys`` for distinct keys whose rows have already been ``found`` in the feature table.
+
+    Those rows are scored where they are, so the join moves only the margin and the features that are read later.
+    """
+    require_columns(found.columns, [key, *model.columns], "the feature table")
+    scored = with_scores(found, model).select(*map(quote, found.columns), F.lit(True).alias("features_found"), "margin")
+    joined = keys.join(scored, key, "left").withColumn("features_found", F.isnotnull("features_found"))
+    return with_margin(joined, F.coalesce("margin", F.lit(_margin_of_nulls(model))))
+
+
 def register_function(
     spark: SparkSession, name: str, model: TreeEnsemble, arguments: Sequence[str], arrow: bool = False
 ) -> None:
@@ -90,6 +101,18 @@ def register_function(
     )
 
 
+def _margin_of_nulls(model: TreeEnsemble) -> float:
+    """The margin of a row in which every column is null."""
+    inputs = {**model.fills, **{name: float(category == MISSING) for name, (_, category) in model.indicators.items()}}
+    total = float(model.base_margin)
+    for tree in model.trees:
+        number = 1
+        while (node := tree[number]).feature is not None:
+            number = 2 * number if inputs[node.feature] < node.threshold else 2 * number + 1
+        total += node.value
+    return total
+
+
 def _margin_sql(model: TreeEnsemble) -> str:
     base = compiled_in_parts(double(model.base_margin))
     return _sum_sql([base, *(_tree_sql(model, tree, 1) for tree in model.trees)])

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipesieve.functions.matrix import as_array, as_matrix
 from swipesieve.functions.sql import quote
 from swipesieve.models.ensemble import Tree, TreeEnsemble
 
@@ -35,6 +36,18 @@ def model_udf(model: TreeEnsemble, arguments: list[str], as_prediction: bool = F
     return apply
 
 
+def margin(model: TreeEnsemble) -> Column:
+    """The model's margin. Its inputs cross into Python as one column."""
+    names = model.inputs
+
+    @F.arrow_udf("double")
+    def apply(arrays: pa.Array) -> pa.Array:
+        columns = map(pa.array, as_matrix(arrays, len(names)))
+        return pa.array(_margin(model, dict(zip(names, columns, strict=True)), len(arrays)))
+
+    return apply(as_array(names))
+
+
 def margins(models: Sequence[TreeEnsemble]) -> Column:
     """An array of each model's margin. The inputs cross into Python once for all models."""
     names = sorted({name for model in models for name in model.inputs})

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipesieve.gold import GOLD, GOLD_PROPERTIES, gold_table, score_by_group_in_service, score_into_gold
+from swipesieve.gold import GOLD, GOLD_PROPERTIES, gold_table, score_by_group_in_service
 from swipesieve.models.lifecycle import ModelLifecycle
 from swipesieve.models.lineage import Lookups
 from swipesieve.models.registry import ModelVersion, VersionLoader
-from swipesieve.models.scoring import with_scores
+from swipesieve.models.scoring import score_found, with_scores
 from swipesieve.operators.parallelism import cached
 from swipesieve.operators.reshape import require_columns, small_frame
 from swipesieve.schema import KEY
@@ -43,7 +43,8 @@ def start_gold_scoring(
         model = current_model()
         with cached(batch.distinct()) as wanted:
             found = features.find(wanted, [*model.ensemble.columns, *shown_features])
-            score_into_gold(gold, wanted, found, model, token)
+            scored = score_found(wanted, found, model.ensemble, KEY)
+            gold.merge(scored.withColumn("model_version", F.lit(model.version)), token, unique=True)
 
     source = keys.select(KEY).where(F.isnotnull(KEY))
     return Running(start_stream(features.workspace, "to_gold", source, score, pace, rescan=rescan), gold)
