@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from swipesieve.errors import SchemaMismatchError, TableNotFoundError
 from swipesieve.feature_tables import feature_names
+from swipesieve.functions.sql import quote
 from swipesieve.operators.lookup import FeatureLookup, training_set
 from swipesieve.operators.reshape import require_columns
 from swipesieve.storage.folders import Folder
@@ -96,18 +97,31 @@ class Lookups:
 
     def for_batch(self, rows: DataFrame, scratch: Folder) -> DataFrame:
         """Add the features to a micro-batch, reading only the parts of keyed tables that it touches."""
-        for source in self._sources:
+        columns = [*rows.columns, *(name for source in self._sources for name in self._added(source))]
+        for source in self._narrowest_first(rows.columns):
             rows = materialize(rows, scratch)
             if table := self._keyed.get(source.table):
-                found = materialize(table.find(rows.select(source.key).distinct(), source.fetched), scratch)
+                found = table.find(rows.select(source.key).distinct(), source.fetched)
+                # Only a lookup by time reads its table several times.
+                found = materialize(found, scratch) if source.at else found
             else:
                 found = self._whole(source)
             rows = self._lookup(source, found).apply(rows)
-        return rows.fillna({_FOUND: False})
+        return rows.select(*map(quote, columns)).fillna({_FOUND: False})
+
+    def _narrowest_first(self, given: Sequence[str]) -> Sequence[Source]:
+        """Each lookup stores and shuffles all that the earlier ones fetched, so the widest should come last.
+
+        The lineage's own order stays if a lookup needs a column that is not ``given``.
+        """
+        needed = {name for source in self._sources for name in (source.key, source.at) if name}
+        return sorted(self._sources, key=lambda source: len(source.fetched)) if needed <= set(given) else self._sources
+
+    def _added(self, source: Source) -> list[str]:
+        return [*source.fetched, _FOUND] if source is self._sources[0] else source.fetched
 
     def _lookup(self, source: Source, table: DataFrame) -> FeatureLookup:
-        names = [*source.fetched, _FOUND] if source is self._sources[0] else source.fetched
-        versions = [source.timestamp_key] if source.at else ()
+        names, versions = self._added(source), [source.timestamp_key] if source.at else ()
         return FeatureLookup(table.withColumn(_FOUND, F.lit(True)), source.key, names, source.at, versions)
 
     def _whole(self, source: Source) -> DataFrame:
