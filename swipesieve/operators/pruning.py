@@ -15,6 +15,7 @@ from swipesieve.operators.timeline import count_at_most
 MAX_RANGES = 16
 
 _CELLS = 1024
+_KEYS_PER_RANGE = 1000
 _LARGEST_ID = 2**63 - 1
 
 Range = tuple[int, int]
@@ -49,3 +50,18 @@ def within_ranges(column: str, ranges: Sequence[Range]) -> Column:
     bounds = sorted([ranges[0][0], ranges[-1][1], *(bound for gap in widest for bound in gap)])
     name, kept = quote(column), zip(bounds[::2], bounds[1::2], strict=True)
     return F.expr(" OR ".join(f"{name} >= {low} AND {name} <= {high}" for low, high in kept))
+
+
+def even_ranges(rows: DataFrame, row_count: int, column: str, count: int) -> Column:
+    """The number of each row's range, among ``count`` of about equal size in an integer column. Only that is read."""
+    drawn = rows.select(F.col(quote(column)).alias("key")).sample(min(1.0, count * _KEYS_PER_RANGE / row_count), seed=0)
+    shares = [number / count for number in range(1, count)]
+    cuts = drawn.agg(F.percentile_approx("key", shares, count * _KEYS_PER_RANGE)).first()[0] or []
+
+    def among(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        return f"IF({quote(column)} <= {cuts[middle]}, {among(first, middle)}, {among(middle + 1, last)})"
+
+    return F.expr(among(0, len(cuts)))

@@ -23,7 +23,7 @@ from swipesieve.errors import SchemaMismatchError, TableNotFoundError
 from swipesieve.functions.sql import quote, quote_all, text
 from swipesieve.operators.hot_keys import join_many_to_one
 from swipesieve.operators.latest import last_sent_per_key, latest_per_key, only_row_per_key, rank_sql
-from swipesieve.operators.pruning import Range, cuts_within, occupied_ranges, overlaps, within_ranges
+from swipesieve.operators.pruning import Range, cuts_within, even_ranges, occupied_ranges, overlaps, within_ranges
 from swipesieve.operators.reshape import conform, require_columns, small_frame, stack
 from swipesieve.storage.commit_log import COMMIT, MERGE, RESTORE, SNAPSHOT, Commit, CommitLog, State, folder_name
 from swipesieve.storage.folders import Folder, parquet_writer
@@ -63,7 +63,8 @@ class KeyedTable(Table):
         absent = {name: F.lit(None) for name in self.spec.sequence_by if name not in rows.columns}
         fitted, keys = conform(rows.withColumns(absent), self.spec.schema), list(self.spec.keys)
         if not self._log.newest():
-            self._write_snapshot(fitted, rows.count() * len(self.columns) * _BYTES_PER_VALUE, 0, State())
+            count = rows.count()
+            self._write_snapshot(fitted, count * len(self.columns) * _BYTES_PER_VALUE, 0, State(), row_count=count)
             return True
         new = fitted.join(self.read(keys), keys, "left_anti")
         return not new.isEmpty() and self.merge(new, unique=True)
@@ -339,15 +340,24 @@ class KeyedTable(Table):
         return after
 
     def _write_snapshot(
-        self, rows: DataFrame, size_in_bytes: int, version: int, after: State, untouched: Collection[DataFile] = ()
+        self,
+        rows: DataFrame,
+        size_in_bytes: int,
+        version: int,
+        after: State,
+        untouched: Collection[DataFile] = (),
+        row_count: int | None = None,
     ) -> None:
         cores, number = self.spark.sparkContext.defaultParallelism, self._log.newest() + 1
         count = max(1, math.ceil(size_in_bytes / FILE_BYTES), min(cores, size_in_bytes // _MIN_FILE_BYTES))
         # With the other keys in the order, a hot lookup key spreads over several files.
         order, staged = list(dict.fromkeys([self._lookup_key, *self.spec.keys])), self.folder.staging_place()
-        parquet_writer(self._stored_form(rows).repartitionByRange(count, *order).sortWithinPartitions(*order)).save(
-            staged.path
-        )
+        if row_count and count > 1 and len(order) == 1 and self._has_ranges:
+            # Spark would find the ranges by reading and copying every row whole. The keys are enough.
+            dealt = self._stored_form(rows).repartitionById(count, even_ranges(rows, row_count, order[0], count))
+        else:
+            dealt = self._stored_form(rows).repartitionByRange(count, *order)
+        parquet_writer(dealt.sortWithinPartitions(*order)).save(staged.path)
         written = self.spark.read.schema(self._stored_ddl()).parquet(staged.path)
         extents = written.groupBy("_metadata.file_name", "_metadata.file_size").agg(
             F.min(self._position()), F.max(self._position())
