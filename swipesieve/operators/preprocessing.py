@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipesieve.functions.sql import double, quote
+from swipesieve.operators.frequencies import most_frequent
 from swipesieve.operators.hot_keys import join_many_to_one
 from swipesieve.operators.reshape import melt, name_at
 from swipesieve.operators.timeline import number_rows
@@ -38,15 +39,9 @@ def learn_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | No
 def learn_modes_of_parts(
     rows: DataFrame, columns: Sequence[str], parts: Sequence[Column]
 ) -> list[dict[str, float | None]]:
-    """``learn_modes`` for the rows that meet each of several conditions, counting the values only once."""
-    flags = {f"_in_part_{number}": part for number, part in enumerate(parts)}
-    cells = melt(rows.withColumns(flags), columns, keep=list(flags)).where("value IS NOT NULL AND NOT isnan(value)")
-    counts = cells.groupBy("position", "value").agg(F.array(*map(F.count_if, flags)).alias("counts"))
-    by_part = counts.select("position", "value", F.posexplode("counts").alias("part", "count")).where("count > 0")
-    # Keeping only the lowest value of each frequency first leaves next to nothing for the ordered pick.
-    lowest = by_part.groupBy("part", "position", "count").agg(F.min("value").alias("value"))
+    """``learn_modes`` for the rows that meet each of several conditions, reading the values only once."""
     modes = [dict.fromkeys(columns) for _ in parts]
-    for part, position, mode in lowest.groupBy("part", "position").agg(F.max_by("value", "count")).collect():
+    for part, position, mode in most_frequent(rows, columns, parts).collect():
         modes[part][columns[position]] = mode
     return modes
 
