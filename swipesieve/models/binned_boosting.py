@@ -20,6 +20,9 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
+from swipesieve.functions.matrix import as_array, as_matrix
+from swipesieve.functions.sql import quote
+
 # Ship the task functions with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -72,20 +75,25 @@ class BinnedRows:
     categories: Sequence[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, row_count: int, categories: Sequence[int], seed: int, cores: int) -> BinnedRows:
-        """Bin rows of a label, numbers without nulls, and then one index for each count in ``categories``.
+    def of(
+        cls, rows: DataFrame, row_count: int, fills: Sequence[float], categories: Sequence[int], seed: int, cores: int
+    ) -> BinnedRows:
+        """Bin rows of a label, one number for each of the ``fills``, and one index for each count in ``categories``.
 
         A pass over the blocks takes as few whole waves of tasks on so many ``cores`` as keep each task small.
         """
-        numeric = rows.columns[1 : len(rows.columns) - len(categories)]
-        drawn = rows.sample(min(1.0, _EDGE_ROWS / row_count), seed).select(numeric).collect() if numeric else []
-        edges = [_edges(column) for column in np.array(drawn, dtype=float).T]
+        label, *inputs = rows.columns
+        numbers, edges = as_array(inputs[: len(fills)]).alias("_numbers"), []
+        if fills:
+            drawn = rows.sample(min(1.0, _EDGE_ROWS / row_count), seed).select(numbers).collect()
+            edges = list(map(_edges, _filled(np.array([row[0] for row in drawn], dtype=float).T, fills)))
         kind, width = np.min_scalar_type(max([_BINS, *categories])), len(rows.columns) - 1
 
         def unpack(row: Sequence[bytes]) -> Block:
             return Block(np.frombuffer(row[0], kind).reshape(width, -1), np.frombuffer(row[1], np.int8), None)
 
-        packed = rows.mapInArrow(partial(_pack, edges, kind), "bins binary, signs binary")
+        cells = rows.select(quote(label), numbers, *map(quote, inputs[len(fills) :]))
+        packed = cells.mapInArrow(partial(_pack, fills, edges, kind), "bins binary, signs binary")
         waves = math.ceil(row_count / (cores * _MAX_ROWS_PER_TASK))
         tasks = max(1, min(waves * cores, row_count // _MIN_ROWS_PER_TASK))
         return cls(packed.repartition(tasks).checkpoint().rdd.map(unpack), edges, categories)
@@ -176,7 +184,13 @@ def _edges(column: np.ndarray) -> np.ndarray:
     return middles[chosen]
 
 
-def _pack(edges: Sequence[np.ndarray], kind: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filled(columns: np.ndarray, fills: Sequence[float]) -> np.ndarray:
+    return np.where(np.isnan(columns), np.array(fills)[:, None], columns)
+
+
+def _pack(
+    fills: Sequence[float], edges: Sequence[np.ndarray], kind: np.dtype, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def block(parts: Sequence[np.ndarray]) -> pa.RecordBatch:
         cells = np.hstack(parts)
         signs = 2 * cells[0].astype(np.int8) - 1
@@ -184,11 +198,12 @@ def _pack(edges: Sequence[np.ndarray], kind: np.dtype, batches: Iterable[pa.Reco
 
     parts, size = [], 0
     for batch in batches:
-        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        columns = [batch[0].to_numpy(zero_copy_only=False)]
         if not np.isin(columns[0], (0, 1)).all():
             raise ValueError("labels must be 0 or 1")
-        for place, cuts in enumerate(edges, start=1):
-            columns[place] = (columns[place] > cuts[:, None]).sum(axis=0, dtype=kind)
+        for numbers, cuts in zip(_filled(as_matrix(batch[1], len(fills)), fills), edges, strict=True):
+            columns.append((numbers > cuts[:, None]).sum(axis=0, dtype=kind))
+        columns += [indices.to_numpy(zero_copy_only=False) for indices in batch.columns[2:]]
         parts.append(np.array(columns, dtype=kind))
         size += batch.num_rows
         if size >= _BLOCK_ROWS:

@@ -159,3 +159,10 @@ def test_more_categories_than_fit_a_byte_stay_apart(spark, binned):
     model = fit_ensemble(rows, "label", ["shop"], Boosting(trees=1))
     assert list(model.indicators.values()) == [("shop", "1300")]
     assert with_scores(rows, model).where("prediction != label").isEmpty()
+
+
+def test_blocks_fill_null_and_nan_themselves(spark):
+    rows = [(0, 1.0, 3), (1, None, None), (0, float("nan"), 4), (1, 2.0, 5)]
+    raw = materialize(small_frame(spark, rows, "label int, x double, y int").coalesce(1))
+    (block,) = binned_boosting.BinnedRows.of(raw, len(rows), [7.0, 4.0], [], seed=1, cores=1).blocks.collect()
+    assert block.bins.tolist() == [[0, 2, 2, 1], [0, 1, 1, 2]] and block.signs.tolist() == [-1, 1, -1, 1]
