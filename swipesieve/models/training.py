@@ -132,10 +132,13 @@ class EnsembleStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         stage.set(stage.ensemble, ensemble.to_json())
         return stage
 
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """Add the fraud probability as ``_score``. The ensemble fills and encodes the raw columns itself."""
+        return with_scores(rows, TreeEnsemble.from_json(self.getOrDefault(self.ensemble)), "_")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = with_scores(dataset, TreeEnsemble.from_json(self.getOrDefault(self.ensemble)), "_")
         probability = array_to_vector(F.array(1 - F.col("_score"), "_score"))
-        return scored.select(*map(quote, dataset.columns), probability.alias("probability"))
+        return self.scored(dataset).select(*map(quote, dataset.columns), probability.alias("probability"))
 
 
 def prepare(
@@ -196,10 +199,13 @@ def fit_ensemble(rows: DataFrame, label: str, features: Sequence[str], method: B
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the fraud probability as ``score``, and ``prediction``, from a model of ``fit_classifier``."""
-    # A forest that saw no fraud knows only one class.
-    score = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-    scored = model.transform(rows).select(*rows.columns, score.alias("score"))
-    return scored.withColumn("prediction", exceeds(F.col("score"), 0.5))
+    if isinstance(trees := model.stages[-1], EnsembleStage):
+        scored, score = trees.scored(rows), F.col("_score")
+    else:
+        scored = model.transform(rows)
+        # A forest that saw no fraud knows only one class.
+        score = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+    return scored.select(*rows.columns, score.alias("score")).withColumn("prediction", exceeds(F.col("score"), 0.5))
 
 
 def sized_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:

@@ -166,3 +166,12 @@ def test_blocks_fill_null_and_nan_themselves(spark):
     raw = materialize(small_frame(spark, rows, "label int, x double, y int").coalesce(1))
     (block,) = binned_boosting.BinnedRows.of(raw, len(rows), [7.0, 4.0], [], seed=1, cores=1).blocks.collect()
     assert block.bins.tolist() == [[0, 2, 2, 1], [0, 1, 1, 2]] and block.signs.tolist() == [-1, 1, -1, 1]
+
+
+def test_a_model_from_blocks_classifies_without_building_vectors(payments, binned, capsys):
+    model = fit_classifier(payments, LABEL, ["amount"], BRIEF)
+    scores = classify(payments, model).select(KEY, "score")
+    scores.explain()
+    assert "UDF" not in capsys.readouterr().out
+    by_stages = model.transform(payments).select(KEY, "probability").collect()
+    assert dict(scores.collect()) == {key: probability[1] for key, probability in by_stages}
