@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
@@ -42,6 +43,8 @@ _MAX_COLLECTED_TASKS = 64
 # After so many trees the margins start again from the stored blocks, which keeps the lineage short.
 _TREES_PER_LINEAGE = 10
 
+Categories = Sequence[Sequence[str]]
+
 
 class Block(NamedTuple):
     """Rows as ``bins[column, row]``, with labels of -1 or 1 and half the log-odds of the trees so far."""
@@ -76,9 +79,9 @@ class BinnedRows:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, row_count: int, fills: Sequence[float], categories: Sequence[int], seed: int, cores: int
+        cls, rows: DataFrame, row_count: int, fills: Sequence[float], categories: Categories, seed: int, cores: int
     ) -> BinnedRows:
-        """Bin rows of a label, one number for each of the ``fills``, and one index for each count in ``categories``.
+        """Bin rows of a label, one number for each of the ``fills``, and one text for each list in ``categories``.
 
         A pass over the blocks takes as few whole waves of tasks on so many ``cores`` as keep each task small.
         """
@@ -87,16 +90,17 @@ class BinnedRows:
         if fills:
             drawn = rows.sample(min(1.0, _EDGE_ROWS / row_count), seed).select(numbers).collect()
             edges = list(map(_edges, _filled(np.array([row[0] for row in drawn], dtype=float).T, fills)))
-        kind, width = np.min_scalar_type(max([_BINS, *categories])), len(rows.columns) - 1
+        counts = list(map(len, categories))
+        kind, width = np.min_scalar_type(max([_BINS, *counts])), len(inputs)
 
         def unpack(row: Sequence[bytes]) -> Block:
             return Block(np.frombuffer(row[0], kind).reshape(width, -1), np.frombuffer(row[1], np.int8), None)
 
         cells = rows.select(quote(label), numbers, *map(quote, inputs[len(fills) :]))
-        packed = cells.mapInArrow(partial(_pack, fills, edges, kind), "bins binary, signs binary")
+        packed = cells.mapInArrow(partial(_pack, fills, edges, categories, kind), "bins binary, signs binary")
         waves = math.ceil(row_count / (cores * _MAX_ROWS_PER_TASK))
         tasks = max(1, min(waves * cores, row_count // _MIN_ROWS_PER_TASK))
-        return cls(packed.repartition(tasks).checkpoint().rdd.map(unpack), edges, categories)
+        return cls(packed.repartition(tasks).checkpoint().rdd.map(unpack), edges, counts)
 
     @cached_property
     def widths(self) -> list[int]:
@@ -189,7 +193,11 @@ def _filled(columns: np.ndarray, fills: Sequence[float]) -> np.ndarray:
 
 
 def _pack(
-    fills: Sequence[float], edges: Sequence[np.ndarray], kind: np.dtype, batches: Iterable[pa.RecordBatch]
+    fills: Sequence[float],
+    edges: Sequence[np.ndarray],
+    categories: Categories,
+    kind: np.dtype,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     def block(parts: Sequence[np.ndarray]) -> pa.RecordBatch:
         cells = np.hstack(parts)
@@ -203,7 +211,8 @@ def _pack(
             raise ValueError("labels must be 0 or 1")
         for numbers, cuts in zip(_filled(as_matrix(batch[1], len(fills)), fills), edges, strict=True):
             columns.append((numbers > cuts[:, None]).sum(axis=0, dtype=kind))
-        columns += [indices.to_numpy(zero_copy_only=False) for indices in batch.columns[2:]]
+        for texts, known in zip(batch.columns[2:], categories, strict=True):
+            columns.append(pc.index_in(texts, pa.array(known, texts.type)).fill_null(len(known)).to_numpy())
         parts.append(np.array(columns, dtype=kind))
         size += batch.num_rows
         if size >= _BLOCK_ROWS:

@@ -171,11 +171,10 @@ def prepare(
         preparation = Pipeline(stages=_preparation(fills, categories)).fit(examples)
         indicators = {indicator(name, category): 0.0 for name in categories for category in categories[name]}
         if sizes[number] >= MIN_BINNED_ROWS and all(isinstance(method, Boosting) for method in methods):
-            indices = (quote(f"_index_{name}") for name in categories)
-            indexed = preparation.transform(examples).selectExpr(quote(label), *map(quote, fills), *indices)
+            raw = examples.select(*map(quote, [label, *fills, *categories])).fillna(MISSING)
             cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / len(parts))
-            counts = list(map(len, categories.values()))
-            binned = BinnedRows.of(indexed, sizes[number], list(fills.values()), counts, methods[0].seed, cores)
+            known = list(categories.values())
+            binned = BinnedRows.of(raw, sizes[number], list(fills.values()), known, methods[0].seed, cores)
             return PreparedBins(binned, preparation.stages, fills | indicators)
         # The trees take hundreds of passes. None of them, and no lost executor, should repeat the preparation.
         dealt = sized_for_fitting(examples, sizes[number])

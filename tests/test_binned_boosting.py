@@ -175,3 +175,10 @@ def test_a_model_from_blocks_classifies_without_building_vectors(payments, binne
     assert "UDF" not in capsys.readouterr().out
     by_stages = model.transform(payments).select(KEY, "probability").collect()
     assert dict(scores.collect()) == {key: probability[1] for key, probability in by_stages}
+
+
+def test_blocks_number_texts_exactly_and_pool_the_unknown_ones(spark):
+    rows = [(0, text) for text in ("chip", "", "Chip", "chip ", "é", "web")]
+    raw = materialize(small_frame(spark, rows, "label int, way string").coalesce(1))
+    (block,) = binned_boosting.BinnedRows.of(raw, len(rows), [], [["", "chip", "é"]], seed=1, cores=1).blocks.collect()
+    assert block.bins.tolist() == [[1, 0, 3, 3, 2, 3]]
